@@ -1,0 +1,70 @@
+"""The per-read walk that picks seed intervals, once Spark has counted how often the read's intervals occur."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from readflow.kernels.batches import KernelOutput, numbers
+from readflow.options import ReseedOptions
+
+# (start, end, occurrences, whether these are all of the interval's occurrences), by falling end.
+Evidence = list[tuple[int, int, int, int]]
+
+
+def _ends_and_counts(evidence: Evidence, start: int) -> Iterator[tuple[int, int]]:
+    """Ever shorter intervals from ``start``, each with the occurrences known so far."""
+    matches = repeats = 0
+    for begin, end, count, is_total in evidence:
+        if begin <= start:
+            matches, repeats = (matches, max(repeats, count)) if is_total else (matches + count, repeats)
+            yield end, max(matches, repeats)
+
+
+def _reach(evidence: Evidence, start: int, occurrences: int) -> int:
+    """The end of the longest interval from ``start`` that occurs this often."""
+    return next((end for end, count in _ends_and_counts(evidence, start) if count >= occurrences), start)
+
+
+def _intervals(seq: str, evidence: Evidence, k: int, options: ReseedOptions) -> Iterator[tuple[int, int, int, int]]:
+    def counted(start: int, end: int, round_no: int) -> tuple[int, int, int, int]:
+        return start, end, max((n for at, n in _ends_and_counts(evidence, start) if at >= end), default=0), round_no
+
+    def maximal(relevant: Evidence, occurrences: int, round_no: int) -> Iterator[tuple[int, int, int, int]]:
+        reached = 0
+        for start in sorted({entry[0] for entry in relevant}):
+            end = _reach(relevant, start, occurrences)
+            if end > reached and end - start >= k:
+                reached = end
+                yield counted(start, end, round_no)
+
+    for start, end, count, _ in maximal(evidence, 1, 1):
+        yield start, end, count, 1
+        if end - start >= options.split_length and count <= options.split_occurrences:
+            middle = (start + end) // 2
+            yield from maximal([entry for entry in evidence if entry[0] <= middle < entry[1]], count + 1, 2)
+
+    start = 0
+    while start + k < len(seq):
+        end = max(start + k, _reach(evidence, start, options.tile_occurrences)) + 1
+        unknown = seq.find("N", start, end)
+        if unknown < 0:
+            yield counted(start, end, 3)
+        start = end if unknown < 0 else unknown + 1
+
+
+def pick_intervals(batch: pa.RecordBatch, k: int, options: ReseedOptions) -> KernelOutput:
+    """The intervals of each read's three seeding passes, from its ``seq`` and its ``evidence``."""
+    entries = list(zip(*(c.tolist() for c in numbers(batch["evidence"].flatten(), "q_start", "q_end", "n_occ", "is_total"))))
+    bounds = batch["evidence"].offsets.to_numpy()
+    found = {}
+    for row, (seq, (begin, end)) in enumerate(zip(batch["seq"].to_pylist(), pairwise(bounds - bounds[0]))):
+        for q_start, q_end, count, round_no in _intervals(seq, entries[begin:end], k, options):
+            if count:
+                found.setdefault((row, q_start, q_end, count), round_no)
+    rows, q_start, q_end, count = np.array(list(found), np.int64).reshape(-1, 4).T
+    first_round = np.array(list(found.values()), np.int64)
+    yield rows, {"q_start": q_start, "q_end": q_end, "n_occ": count, "first_round": first_round}
