@@ -103,24 +103,22 @@ def _unclipped(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) ->
     return placed.lengthened(left, right)
 
 
-def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
-    """Extend the paths and report each of their maximal stretches that scores as much as a seed."""
-    scoring = options.scoring
+def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions, split: bool = True) -> KernelOutput:
+    """Extend the paths and report each of their maximal stretches that scores as much as a seed.
+
+    A stretch that had to be cut out of its path may go on better another way, so it is extended once more.
+    """
     placed, _ = _extended(placed, options)
     pending = [placed._replace(paths=slide_gaps_left(*placed.from_start()))]
     while pending:
         placed = pending.pop()
-        placed = placed.where(placed.ends()[0] - placed.query_start >= options.seed_length)
-        if len(placed.row) == 0:
-            continue
-        score, begin, end = best_stretch(*placed.from_start(), scoring)
-        good = score >= options.seed_length * scoring.match
-        stretch, score = placed.columns(begin, end).where(good), score[good]
-        hits = _unclipped(stretch, batch, options)
-        grown = (hits.query_start < stretch.query_start) | (hits.ends()[0] > stretch.ends()[0])
-        score[grown] = best_stretch(*hits.where(grown).from_start(), scoring)[0]
-        yield hits.report(batch, score)
-        pending += [placed.columns(0 * begin, begin).where(good), placed.columns(end).where(good)]
+        score, begin, end = best_stretch(*placed.from_start(), options.scoring)
+        stretch, good = placed.columns(begin, end), score >= options.seed_length * options.scoring.match
+        yield _unclipped(stretch.where(good), batch, options).report(batch, score[good])
+        before, after = good & (begin > 0), good & (stretch.ends()[0] < placed.ends()[0])
+        if split and np.any(before | after):
+            yield from _as_hits(stretch.where(before | after), batch, options, split=False)
+            pending += [placed.columns(0 * begin, begin).where(before), placed.columns(end).where(after)]
 
 
 def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray, options: SearchOptions) -> Iterator:
@@ -133,7 +131,7 @@ def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray,
         along_read, along_ref = read_end[seed] - read_end[earlier], ref_end[seed] - ref_end[earlier]
         added, drift = np.minimum(np.minimum(along_read, along_ref), length[seed]), np.abs(along_read - along_ref)
         gap_cost = (scoring.deletion_open + scoring.deletion_extend * drift) * (drift > 0)
-        total = np.where((added > 0) & (drift <= options.band), score[earlier] + added * scoring.match - gap_cost, 0)
+        total = np.where((added > 0) & (drift <= options.max_gap), score[earlier] + added * scoring.match - gap_cost, 0)
         latest_best = len(total) - 1 - total[::-1].argmax()
         if total[latest_best] > score[seed]:
             score[seed], previous[seed] = total[latest_best], nearest[seed] + latest_best

@@ -224,17 +224,20 @@ def extend(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int)
 
 
 def finish(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int, budget: np.ndarray) -> Paths:
-    """Paths from the first base of both sequences to the query's end, for pairs where that costs under ``budget``."""
+    """Paths from the first base of both sequences to the query's end, for pairs where that costs under ``budget``.
+
+    Pairs that could gain on the way get none: that would be another alignment, not the end of this one.
+    """
     gap_open, gap_extend = _cheapest_gap(scoring)
-    _, _, straight_score = _gapless(query, target, scoring)
-    wanted = (query.length > 0) & (budget > 0)
+    straight_gain, _, straight_score = _gapless(query, target, scoring)
+    wanted = (query.length > 0) & (budget > 0) & (straight_gain == 0) & (query.length <= target.length + band)
     straight = wanted & (query.length <= target.length) & (straight_score > -budget)
     room = scoring.match * np.minimum(query.length, target.length) - gap_open + budget - 1
     bands = np.where(wanted & ~straight, np.minimum(band_class(room // gap_extend), band), 0)
     parts = [Paths.single(np.flatnonzero(straight), MATCH, query.length[straight])]
     for rows, matrices in stacked(query, target.at_most(query.length + bands), scoring, bands, drop):
-        cheap = matrices.row_best[query.length[rows], np.arange(len(rows))] > -budget[rows]
-        last_row = np.where(cheap, query.length[rows], 0)
+        at_end = matrices.row_best[query.length[rows], np.arange(len(rows))]
+        last_row = np.where((at_end > -budget[rows]) & (matrices.row_best.max(axis=0) == 0), query.length[rows], 0)
         parts.append(matrices.trace(last_row, matrices.best_column(last_row)).renumbered(rows))
     return Paths.joined(*parts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,26 @@ def with_oriented_interval(hits: DataFrame) -> DataFrame:
     return hits.withColumns(exprs(left=left, right=right))
 
 
-def with_reach(rows: DataFrame, options: SearchOptions, max_flank: int | None = None) -> DataFrame:
-    """Add the window of the contig that extending the rest of the read, or ``max_flank`` of it, could reach."""
+def with_reach(rows: DataFrame, options: SearchOptions, max_flank: int | None = None, slack: int = 0) -> DataFrame:
+    """Add the window of the contig that extending the rest of the read, or ``max_flank`` of it, could reach.
+
+    On each side that is the rest of the read and the longest deletion that it could pay for, at a loss of ``slack``.
+    """
     scoring = options.scoring
 
     def reach(flank: str) -> str:
-        flank = flank if max_flank is None else f"least({flank}, {max_flank})"
-        paid_gap = f"(({flank}) * {scoring.match} - {scoring.deletion_open}) div {scoring.deletion_extend} + 1"
-        return f"({flank} + least({2 * options.band}, greatest(1, {paid_gap})))"
+        flank = f"({flank})" if max_flank is None else f"least({flank}, {max_flank})"
+        paid_gap = f"({flank} * {scoring.match} + {slack - scoring.deletion_open}) div {scoring.deletion_extend} + 1"
+        return f"({flank} + least({options.max_gap}, greatest(1, {paid_gap})))"
 
     start, end = f"greatest(ref_start - {reach('left')}, 0)", f"ref_end + {reach('read_len - right')}"
     return rows.withColumns(exprs(window_start=start, window_end=end))
 
 
+def _with_extension_window(rows: DataFrame, options: SearchOptions) -> DataFrame:
+    return with_reach(rows, options, options.max_chain_gap, max(options.scoring.clip5, options.scoring.clip3))
+
+
 def align_windows(
     rows: DataFrame, reads: DataFrame, index: ReferenceIndex, kernel: Callable, consumes: Sequence[str] = (), **settings
 ) -> DataFrame:
@@ -73,7 +81,8 @@ def search_hits(
 def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, use_alt: bool = True) -> DataFrame:
     """The local alignments of reads of any length: seed, chain, filter the chains and extend them."""
     runs = seeding.with_repeat_share(seeding.match_runs(reads, index, options))
-    chains = chaining.chain_seeds(runs, options, ["repeat_frac"]).where(f"weight >= {options.min_chain_weight}")
+    chains = chaining.chain_seeds(runs, replace(options, band=options.max_gap), ["repeat_frac"])
+    chains = chains.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else chains
     chains = chaining.filter_chains(with_alt_marks(chains, index.alt_names if use_alt else None), options)
     by_diagonal = "transform(array_distinct(seeds.diagonal), d -> filter(seeds, s -> s.diagonal = d))"
     candidates = chains.selectExpr(
@@ -81,7 +90,7 @@ def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, u
         f"int(weight div {options.seed_length}) AS n_anchors",
         f"explode(if(n_seeds > 1 AND right - left <= {_SHORT_CHAIN}, {by_diagonal}, array(seeds))) AS seeds",
     )
-    windows = with_reach(chaining.with_extents(candidates), options, options.max_chain_gap)
+    windows = _with_extension_window(chaining.with_extents(candidates), options)
     return search_hits(
         windows.drop("ref_start", "ref_end", "left", "right"), reads, index, alignment.align_chains, options
     )
@@ -118,7 +127,8 @@ def extend_chains(chains: DataFrame, reads: DataFrame, index: ReferenceIndex, op
         )
     )
     bases = reads.select("read_id", "seq")
-    hits = align_windows(with_reach(anchors, options), bases, index, alignment.extend_anchors, options=options)
+    windows = _with_extension_window(anchors, options)
+    hits = align_windows(windows, bases, index, alignment.extend_anchors, options=options)
     within = """s.offset >= left AND s.offset + s.n_bases <= right
         AND s.offset + s.diagonal >= ref_start AND s.offset + s.diagonal + s.n_bases <= ref_end"""
     return hits.withColumn("seed_cover", F.expr(f"aggregate(seeds, 0, (sum, s) -> sum + if({within}, s.n_bases, 0))"))

@@ -62,6 +62,11 @@ class SearchOptions:
     redundant_overlap: float = 0.95
     min_score: int = 30
 
+    @property
+    def max_gap(self) -> int:
+        """The longest gap that an alignment bridges between two of its seeds."""
+        return 2 * self.band
+
     def __post_init__(self) -> None:
         if not 1 <= self.seed_length <= MAX_KMER_LENGTH:
             raise ValueError(f"seed_length must be from 1 to {MAX_KMER_LENGTH}, not {self.seed_length}")

@@ -1,4 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables, runs a job and returns its result.
 
-What a job writes goes under ``spark.readflow.output.dir``, or without that setting to the session's scratch folder.
+What a job writes goes under ``spark.readflow.output.dir``, and the reference index under ``spark.readflow.index.dir``.
+Without these settings both go to the session's scratch folder.
 """

@@ -12,6 +12,7 @@ from readflow.sources.storage import Output, hadoop_path, scratch_folder, sessio
 from readflow.sources.tables import read_table
 
 OUTPUT_SETTING = "spark.readflow.output.dir"
+INDEX_SETTING = "spark.readflow.index.dir"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Dataset:
             files = file_system.listStatus(located)
             versions = (f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}" for file in files)
             digest.update("\n".join(sorted(versions)).encode())
-        root = self.spark.conf.get(OUTPUT_SETTING, None) or session_folder(self.spark)
+        root = self.spark.conf.get(INDEX_SETTING, None) or session_folder(self.spark)
         return f"{root}/reference-{digest.hexdigest()[:16]}"
 
     def build_index(self, seed_lengths: tuple[int, ...]) -> ReferenceIndex:
