@@ -7,6 +7,7 @@ oriented read, and the ``cigar`` (without clips), ``nm`` and ``md`` of that inte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 from readflow.kernels import dynamic
 from readflow.kernels.batches import KernelOutput, is_reverse, numbers
+from readflow.kernels.bounds import narrow_targets
 from readflow.kernels.paths import DELETE, LETTERS, MATCH, SKIP, Paths, best_stretch, describe, slide_gaps_left
 from readflow.kernels.spans import N, Spans, alike_rows, size_class
 from readflow.options import Scoring, SearchOptions
@@ -39,19 +41,28 @@ class Placed(NamedTuple):
     def from_start(self) -> tuple[Paths, Spans, Spans]:
         return self.paths, self.query.after(self.query_start), self.target.after(self.target_start)
 
-    def flanks(self) -> tuple[tuple[Spans, Spans], tuple[Spans, Spans]]:
-        """The bases on the left and on the right of the paths, each leading away from them."""
+    def flanks(self) -> tuple[Spans, Spans]:
+        """The query and target bases that lead away from the paths: all left sides, then all right sides."""
         query_end, target_end = self.ends()
-        return (
-            (self.query.backwards_from(self.query_start), self.target.backwards_from(self.target_start)),
-            (self.query.after(query_end), self.target.after(target_end)),
-        )
+        return self.query.around(self.query_start, query_end), self.target.around(self.target_start, target_end)
 
-    def lengthened(self, leftwards: Paths, rightwards: Paths) -> Placed:
+    def lengthened(self, along_flanks: Paths) -> Placed:
+        items, none = np.arange(len(self.row)), np.full(len(self.row), -1)
+        leftwards, rightwards = (along_flanks.renumbered(np.append(*pair)) for pair in ((items, none), (none, items)))
         in_query, in_target = leftwards.consumed(len(self.row))
         paths = Paths.joined(leftwards.reversed(), self.paths, rightwards)
         return Placed(*self[:3], self.query_start - in_query, self.target_start - in_target, paths)
 
+    def followed_by(self, other: Placed) -> Placed:
+        """Both sets of paths, whose sequences must lie in the same buffers."""
+        query, target = (
+            Spans(ours.codes, np.append(ours.start, theirs.start), np.append(ours.length, theirs.length))
+            for ours, theirs in ((self.query, other.query), (self.target, other.target))
+        )
+        starts = np.append(self.query_start, other.query_start), np.append(self.target_start, other.target_start)
+        paths = Paths.joined(self.paths, other.paths._replace(item=other.paths.item + len(self.row)))
+        return Placed(np.append(self.row, other.row), query, target, *starts, paths)
+
     def columns(self, begin: np.ndarray, end: np.ndarray | None = None) -> Placed:
         in_query, in_target = self.paths.columns(0 * begin, begin).consumed(len(self.row))
         paths = self.paths.columns(begin, end)
@@ -74,19 +85,21 @@ def read_and_window(batch: pa.RecordBatch) -> tuple[Spans, Spans]:
     return Spans.of(batch["seq"]).flipped(is_reverse(batch)), Spans.of(batch["window"])
 
 
-def _locally(query: Spans, target: Spans, inner: Spans, scoring: Scoring) -> tuple[Placed, np.ndarray]:
-    """The best local alignments with ``inner``, which are stretches of ``target``."""
+def _locally(query: Spans, target: Spans, inner: Spans, scoring: Scoring, least: int) -> tuple[Placed, np.ndarray]:
+    """The best local alignments with ``inner``, which are stretches of ``target``, where they score ``least``."""
+    inner = narrow_targets(query, inner, scoring, np.full(len(query.length), least))
     best = dynamic.align_locally(query, inner, scoring)
     in_query, in_target = best.paths.consumed(len(best.score))
     starts = best.query_end - in_query, inner.start - target.start + best.target_end - in_target
-    return Placed(np.arange(len(best.score)), query, target, *starts, best.paths), best.score
+    placed = Placed(np.arange(len(best.score)), query, target, *starts, best.paths)
+    return placed.where(best.score >= least), best.score[best.score >= least]
 
 
 def _extended(placed: Placed, options: SearchOptions) -> tuple[Placed, np.ndarray]:
     """The paths, extended on both sides as far as that pays, and the score gained."""
-    limits = options.scoring, options.band, options.score_drop + options.scoring.one_difference
-    left, right = (dynamic.extend(*flank, *limits) for flank in placed.flanks())
-    return placed.lengthened(left.paths, right.paths), left.score + right.score
+    drop = options.score_drop + options.scoring.one_difference
+    best = dynamic.extend(*placed.flanks(), options.scoring, options.band, drop)
+    return placed.lengthened(best.paths), best.score.reshape(2, -1).sum(axis=0)
 
 
 def _clip_penalties(reverse: np.ndarray, scoring: Scoring) -> tuple[np.ndarray, np.ndarray]:
@@ -96,29 +109,34 @@ def _clip_penalties(reverse: np.ndarray, scoring: Scoring) -> tuple[np.ndarray,
 
 def _unclipped(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> Placed:
     """The paths, carried on to each end of the read where that costs less than clipping it."""
-    left, right = (
-        dynamic.finish(*flank, options.scoring, options.band, options.score_drop, budget)
-        for flank, budget in zip(placed.flanks(), _clip_penalties(is_reverse(batch)[placed.row], options.scoring))
-    )
-    return placed.lengthened(left, right)
+    budget = np.append(*_clip_penalties(is_reverse(batch)[placed.row], options.scoring))
+    return placed.lengthened(dynamic.finish(*placed.flanks(), options.scoring, options.band, options.score_drop, budget))
 
 
-def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions, split: bool = True) -> KernelOutput:
-    """Extend the paths and report each of their maximal stretches that scores as much as a seed.
+def _maximal_stretches(placed: Placed, options: SearchOptions, split: bool = True) -> Iterator[tuple[Placed, np.ndarray]]:
+    """Extend the paths, and give each of their maximal stretches that scores as much as a seed, with its score.
 
     A stretch that had to be cut out of its path may go on better another way, so it is extended once more.
     """
     placed, _ = _extended(placed, options)
-    pending = [placed._replace(paths=slide_gaps_left(*placed.from_start()))]
-    while pending:
-        placed = pending.pop()
+    placed, cut_out = placed._replace(paths=slide_gaps_left(*placed.from_start())), []
+    while len(placed.row):
         score, begin, end = best_stretch(*placed.from_start(), options.scoring)
-        stretch, good = placed.columns(begin, end), score >= options.seed_length * options.scoring.match
-        yield _unclipped(stretch.where(good), batch, options).report(batch, score[good])
+        stretch, good = placed.columns(begin, end), score >= options.seed_score
+        yield stretch.where(good), score[good]
         before, after = good & (begin > 0), good & (stretch.ends()[0] < placed.ends()[0])
-        if split and np.any(before | after):
-            yield from _as_hits(stretch.where(before | after), batch, options, split=False)
-            pending += [placed.columns(0 * begin, begin).where(before), placed.columns(end).where(after)]
+        if not (split and np.any(before | after)):
+            break
+        cut_out.append(stretch.where(before | after))
+        placed = placed.columns(0 * begin, begin).where(before).followed_by(placed.columns(end).where(after))
+    if cut_out:
+        yield from _maximal_stretches(reduce(Placed.followed_by, cut_out), options, split=False)
+
+
+def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
+    if found := list(_maximal_stretches(placed, options)):
+        stretches, scores = zip(*found)
+        yield _unclipped(reduce(Placed.followed_by, stretches), batch, options).report(batch, np.concatenate(scores))
 
 
 def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray, options: SearchOptions) -> Iterator:
@@ -215,10 +233,10 @@ def score_in_windows(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
     yield np.arange(batch.num_rows), {"best": best}
 
 
-def align_in_windows(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
-    """The best local alignment of the whole read with the whole window."""
+def align_in_windows(batch: pa.RecordBatch, scoring: Scoring, least: int) -> KernelOutput:
+    """The best local alignment of the whole read with the whole window, if it scores at least ``least``."""
     query, target = read_and_window(batch)
-    placed, score = _locally(query, target, target, scoring)
+    placed, score = _locally(query, target, target, scoring, least)
     yield placed.report(batch, score)
 
 
@@ -227,8 +245,8 @@ def search_windows(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutpu
     query, target = read_and_window(batch)
     origin, *bounds = numbers(batch, "window_start", "search_start", "search_end")
     inner = target.between(*(np.clip(bound - origin, 0, target.length) for bound in bounds))
-    placed, score = _locally(query, target, inner, options.scoring)
-    yield from _as_hits(placed.where(score >= options.seed_length * options.scoring.match), batch, options)
+    placed, _ = _locally(query, target, inner, options.scoring, options.seed_score)
+    yield from _as_hits(placed, batch, options)
 
 
 def align_end_to_end(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
@@ -257,7 +275,7 @@ def lengthen_matches(batch: pa.RecordBatch) -> KernelOutput:
     offset, diagonal, length, origin = numbers(batch, "offset", "diagonal", "n_bases", "window_start")
     rows = np.arange(batch.num_rows)
     placed = Placed(rows, *read_and_window(batch), offset, offset + diagonal - origin, Paths.single(rows, MATCH, length))
-    left, right = (_common_prefix(*flank) for flank in placed.flanks())
+    left, right = _common_prefix(*placed.flanks()).reshape(2, -1)
     yield rows, {"offset": offset - left, "n_bases": left + length + right}
 
 

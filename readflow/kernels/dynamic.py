@@ -1,8 +1,7 @@
 """Affine-gap dynamic programming over many sequence pairs at once.
 
 Pairs of similar size are stacked along the last array axis, so one numpy call advances a matrix row of all of
-them. Within a row, deletions become a running maximum, which removes the left-to-right dependence. A pair's
-band depends on that pair alone, so its result never depends on the batch that it arrives in.
+them. A pair's band depends on that pair alone, so its result never depends on the batch that it arrives in.
 """
 
 from __future__ import annotations
@@ -11,14 +10,17 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
+from readflow.kernels.bounds import narrow_bands
 from readflow.kernels.paths import DELETE, INSERT, MATCH, Paths
-from readflow.kernels.spans import N, Spans, alike_rows, portions, size_class
+from readflow.kernels.spans import N, Spans, alike_rows, size_class
 from readflow.options import Scoring
 
 PAD = 5
+_WHOLE = 1 << 30  # the band of a matrix that is filled completely
 _CELLS_AT_ONCE = 1 << 24
-_ROW_CELLS_AT_ONCE = 1 << 16
+_CACHED_CELLS = 1 << 16
 _TRACE_STRIDE = 24
 
 
@@ -31,98 +33,108 @@ class Aligned(NamedTuple):
     paths: Paths
 
 
-def substitution_scores(ours: np.ndarray, theirs: np.ndarray, scoring: Scoring, padding: int = 0) -> np.ndarray:
-    """The score of facing base codes; ``padding`` where either sequence has ended."""
-    table = np.full((PAD + 1, PAD + 1), padding, np.int32)
+def substitution_scores(ours: np.ndarray, theirs: np.ndarray, scoring: Scoring) -> np.ndarray:
+    """The score of facing base codes; 0 where either sequence has ended."""
+    table = np.zeros((PAD + 1, PAD + 1), np.int32)
     table[:PAD, :PAD] = -scoring.ambiguous
     table[:N, :N] = np.where(np.eye(N), scoring.match, -scoring.mismatch)
     return table.ravel().take(ours * np.uint8(PAD + 1) + theirs)
 
 
 class ScoreMatrices:
-    """The filled score matrices of equally sized pairs, within ``band`` of the main diagonal.
+    """The filled score matrices of a stack of pairs, within ``band`` of the main diagonal.
 
-    Alignments start at the origin, or anywhere if ``local``. With ``drop``, filling stops early once every
-    pair has fallen that far below its best.
+    Alignments start at the origin, or anywhere if ``local``. With ``drop``, filling stops once every pair has
+    fallen that far below its best. Cells are stored with the gap extension costs up to them added back. A gap
+    of any length then costs just its opening, and the best one into a cell is a running maximum.
     """
 
-    def __init__(self, query: Spans, target: Spans, scoring: Scoring, band: int, local=False, drop: int | None = None):
+    def __init__(self, query: Spans, target: Spans, scoring: Scoring, band: int, local: bool, drop: int | None):
         self.query, self.target = query.matrix(PAD), target.matrix(PAD)
         self.scoring, self.band, self.local = scoring, band, local
-        (height, pairs), width = self.query.shape, len(self.target)
-        extend = max(scoring.insertion_extend, scoring.deletion_extend)
-        bound = (height + width) * (scoring.match + extend) + 3 * scoring.one_difference
-        dtype = np.int16 if bound < 8_000 else np.int32
+        (height, pairs), self.slope = self.query.shape, int(band < _WHOLE)
+        width = 2 * band + 1 if self.slope else len(self.target) + 1
+        per_base = scoring.one_difference + scoring.insertion_extend + scoring.deletion_extend
+        dtype = np.int16 if (height + 3) * per_base + width * scoring.deletion_extend < 15_000 else np.int32
         self.outside = np.iinfo(dtype).min // 2
-        self.cells = np.empty((height + 1, min(width + 1, 2 * band + 2), pairs), dtype)
-        self.row_best = np.full((height + 1, pairs), self.outside, dtype)
+        self.cells = np.empty((height + 1, width, pairs), dtype)
+        self.row_best = np.full((height + 1, pairs), self.outside, np.int64)
         self._fill(query.length, drop)
         self.row_best[np.arange(height + 1)[:, None] > query.length] = self.outside
 
-    def _first_column(self, row):
-        return np.maximum(row - self.band - 1, 0)
+    def _first_column(self, row: np.ndarray | int) -> np.ndarray | int:
+        return self.slope * (row - self.band)
+
+    def _added_back(self, row: np.ndarray | int, column: np.ndarray | int) -> np.ndarray:
+        return self.scoring.insertion_extend * row + self.scoring.deletion_extend * column
+
+    def _by_row(self, by_column: np.ndarray) -> np.ndarray:
+        """A view of values per target base, laid out like the cells."""
+        if self.slope:
+            return sliding_window_view(by_column, self.cells.shape[1], axis=0).transpose(0, 2, 1)
+        return np.broadcast_to(by_column, self.cells.shape)
 
     def _fill(self, query_length: np.ndarray, drop: int | None) -> None:
-        scoring, band, number = self.scoring, self.band, self.cells.dtype.type
-        width, pairs = self.target.shape
-        targets = np.where(self.target >= N, np.uint8(PAD + 1), self.target)
-        against_n = np.where(self.target == PAD, number(self.outside), number(-scoring.ambiguous))
-        unequal = np.where(self.target < N, number(-scoring.mismatch), against_n)
-        rows_with_n = (self.query == N).any(axis=1)
-        ramp = np.repeat(np.arange(self.cells.shape[1], dtype=number)[:, None] * scoring.deletion_extend, pairs, axis=1)
-        deletion_cost = ramp + number(scoring.deletion_open)
-
-        scores = np.full((width + 1, pairs), 0 if self.local else self.outside, number)
-        if not self.local:
-            scores[: band + 1] = -deletion_cost[: band + 1]
-            scores[0] = 0
-        inserting = np.full_like(scores, self.outside)
-        zeros = np.zeros_like(ramp)
-        self.cells[0], self.row_best[0] = scores[: len(ramp)], 0
-
-        for row, bases in enumerate(self.query[: width + band], start=1):
-            first, last = max(row - band - 1, 0), min(row + band, width)
-            cells, insert = scores[first : last + 1], inserting[first + 1 : last + 1]
-            diagonal = (targets[first:last] == bases).astype(number)
-            diagonal *= scoring.match + scoring.mismatch
-            diagonal += unequal[first:last]
-            if rows_with_n[row - 1]:
-                diagonal[:, bases == N] = against_n[first:last, bases == N]
-            diagonal += cells[:-1]
-            np.maximum(insert, cells[1:] - scoring.insertion_open, out=insert)
-            insert -= scoring.insertion_extend
-            np.maximum(diagonal, insert, out=cells[1:])
-            if self.local:
-                np.maximum(cells, zeros, out=cells)
-            else:
-                cells[0] = -scoring.insertion_open - scoring.insertion_extend * row if row <= band else self.outside
-
-            deleting = _running_maximum(cells[:-1] + ramp[: last - first])
-            deleting -= deletion_cost[1 : len(cells)]
-            np.maximum(cells[1:], deleting, out=cells[1:])
-            self.cells[row, : len(cells)] = cells
-            self.row_best[row] = cells.max(axis=0)
-            if drop is not None and row % 64 == 0:
-                fallen = self.row_best[row] < self.row_best[:row].max(axis=0).astype(np.int64) - drop
-                if np.all(fallen | (query_length <= row)):
+        scoring, cells, number, slope = self.scoring, self.cells, self.cells.dtype.type, self.slope
+        (n_rows, width, pairs), origin = cells.shape, -self._first_column(0)
+        bases = np.full((width + slope * (n_rows - 1), pairs), PAD, np.uint8)
+        bases[: origin + 1] = N
+        bases[origin + 1 :][: len(self.target)] = self.target[: len(bases) - origin - 1]
+        step = self._added_back(1, 1)
+        facing_n = np.where(bases == PAD, number(self.outside), number(step - scoring.ambiguous))
+        unequal = self._by_row(np.where(bases < N, number(step - scoring.mismatch), facing_n))
+        facing_n, bases = self._by_row(facing_n), self._by_row(np.where(bases < N, bases, np.uint8(PAD + 1)))
+        ramp = np.repeat(self._added_back(0, np.arange(width)).astype(number)[:, None], pairs, axis=1)
+        insertion_open, deletion_open = number(scoring.insertion_open), number(scoring.deletion_open)
+
+        cells[0] = ramp if self.local else -deletion_open
+        cells[0, :origin], cells[0, origin], self.row_best[0] = self.outside, 0, 0
+        column_best = np.full((width + slope * n_rows, pairs), self.outside, number)
+        column_best[:width] = cells[0]
+        best, rows_at_once = np.zeros(pairs, np.int64), min(max(_CACHED_CELLS // (width * pairs), 1), 64)
+
+        for first in range(1, n_rows, rows_at_once):
+            block = slice(first, min(first + rows_at_once, n_rows))
+            ours = self.query[first - 1 : block.stop - 1, None]
+            np.multiply(bases[block] == ours, number(scoring.match + scoring.mismatch), out=cells[block])
+            cells[block] += unequal[block]
+            at_row, _, at_pair = np.nonzero(ours == N)
+            cells[first + at_row, :, at_pair] = facing_n[first + at_row, :, at_pair]
+            for row in range(first, block.stop):
+                here, above = cells[row], column_best[slope * row : slope * row + width]
+                if slope:
+                    here += cells[row - 1]
+                else:
+                    here[1:] += cells[row - 1, :-1]
+                    here[0] = self.outside
+                np.maximum(here, above - insertion_open, out=here)
+                if self.local:
+                    np.maximum(here, ramp + number(scoring.insertion_extend * row), out=here)
+                np.maximum(here, _running_maximum(here - deletion_open), out=here)
+                np.maximum(above, here, out=above)
+            rows = np.arange(first, block.stop)[:, None]
+            self.row_best[block] = (cells[block] - ramp).max(axis=1) - self._added_back(rows, self._first_column(rows))
+            if drop is not None:
+                best = np.maximum(best, self.row_best[block].max(axis=0))
+                if np.all((self.row_best[row] < best - drop) | (query_length <= row)):
                     break
 
     def at(self, row: np.ndarray, column: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Cell values; a very low one outside the matrix or the band."""
-        inside = (row >= 0) & (column >= 0) & (column <= len(self.target)) & (np.abs(row - column) <= self.band)
-        _, stored, pairs = self.cells.shape
-        flat = (row * stored + column - self._first_column(row)) * pairs + pair
-        return np.where(inside, self.cells.take(flat, mode="clip"), np.int64(self.outside))
+        """Cell scores; a very low one outside the matrix or the band."""
+        (_, width, pairs), stored = self.cells.shape, column - self._first_column(row)
+        inside = (row >= 0) & (np.minimum(column, stored) >= 0) & (column <= len(self.target)) & (stored < width)
+        scores = self.cells.take((row * width + stored) * pairs + pair, mode="clip") - self._added_back(row, column)
+        return np.where(inside, scores, self.outside)
 
     def best_column(self, row: np.ndarray) -> np.ndarray:
         """For each pair, the first column that holds the best score of its given row."""
-        columns = self._first_column(row) + np.arange(self.cells.shape[1])[:, None]
-        return self._first_column(row) + self.at(row, columns, np.arange(len(row))).argmax(axis=0)
+        stored = self.cells[row, :, np.arange(len(row))] - self._added_back(0, np.arange(self.cells.shape[1]))
+        return self._first_column(row) + stored.argmax(axis=1)
 
     def trace(self, row: np.ndarray, column: np.ndarray) -> Paths:
         """A best path to each pair's given cell. Diagonal steps are preferred, which puts gaps early."""
-        scoring, pair, parts = self.scoring, np.arange(len(row)), []
-        back = np.arange(_TRACE_STRIDE + 1)[:, None]
+        scoring, pair, parts = self.scoring, np.flatnonzero(row + column), []
+        row, column, back = row[pair], column[pair], np.arange(_TRACE_STRIDE + 1)[:, None]
         gap = np.arange(1, min(2 * self.band, max(len(self.query), len(self.target))) + 1)[:, None]
         while len(pair):
             rows, columns = row - back, column - back
@@ -135,40 +147,67 @@ class ScoreMatrices:
             going = here > 0 if self.local else (row > 0) | (column > 0)
 
             turn = np.flatnonzero(going & (steps < _TRACE_STRIDE))
-            i, j, whose, value = row[turn], column[turn], pair[turn], here[turn]
-            deletes = self.at(i, j - gap, whose) - scoring.deletion_open - scoring.deletion_extend * gap == value
-            inserts = self.at(i - gap, j, whose) - scoring.insertion_open - scoring.insertion_extend * gap == value
-            deleted = np.where(deletes.any(axis=0), deletes.argmax(axis=0) + 1, 0)
-            inserted = np.where(deleted == 0, inserts.argmax(axis=0) + 1, 0)
-            parts += [Paths.single(whose, DELETE, deleted), Paths.single(whose, INSERT, inserted)]
-            row[turn] -= inserted
-            column[turn] -= deleted
+            if len(turn):
+                i, j, whose, value = row[turn], column[turn], pair[turn], here[turn]
+                deletes = self.at(i, j - gap, whose) - scoring.deletion_open - scoring.deletion_extend * gap == value
+                inserts = self.at(i - gap, j, whose) - scoring.insertion_open - scoring.insertion_extend * gap == value
+                deleted = np.where(deletes.any(axis=0), deletes.argmax(axis=0) + 1, 0)
+                inserted = np.where(deleted == 0, inserts.argmax(axis=0) + 1, 0)
+                parts += [Paths.single(whose, DELETE, deleted), Paths.single(whose, INSERT, inserted)]
+                row[turn] -= inserted
+                column[turn] -= deleted
             row, column, pair = row[going], column[going], pair[going]
         return Paths.joined(*parts[::-1])
 
 
+def _running_maximum(values: np.ndarray) -> np.ndarray:
+    """Running maximum down the first axis, in place. Unlike ``accumulate``, whole rows or doubled steps vectorize."""
+    if values.size < 2_000:
+        return np.maximum.accumulate(values, out=values)
+    if values.shape[1] >= 1_000:
+        for earlier, later in zip(values, values[1:]):
+            np.maximum(earlier, later, out=later)
+        return values
+    spare, step = np.empty_like(values), 1
+    while step < len(values):
+        spare[:step] = values[:step]
+        np.maximum(values[step:], values[:-step], out=spare[step:])
+        values, spare, step = spare, values, 2 * step
+    return values
+
+
 def stacked(
     query: Spans, target: Spans, scoring: Scoring, bands: np.ndarray | None, drop: int | None = None
 ) -> Iterator[tuple[np.ndarray, ScoreMatrices]]:
     """Fill the matrices of all pairs with a positive band, a stack at a time; without bands, local ones."""
     local = bands is None
-    bands = np.ones_like(query.length) if local else bands
-    for rows in alike_rows(bands, size_class(query.length), size_class(target.length) * local):
-        height, width = int(query.length[rows].max()) + 1, int(target.length[rows].max()) + 1
-        band = height + width if local else int(bands[rows[0]])
-        stored = min(width, 2 * band + 2)
-        if band > 0:
-            for stack in portions(rows, min(_CELLS_AT_ONCE // (height * stored), _ROW_CELLS_AT_ONCE // stored)):
-                yield stack, ScoreMatrices(query.take(stack), target.take(stack), scoring, band, local, drop)
+    bands = _WHOLE * np.sign(query.length * target.length) if local else bands
+    bands = np.where((bands > 0) & (2 * bands >= target.length), _WHOLE, bands)
+    for band in np.unique(bands[bands > 0]).tolist():
+        rows = np.flatnonzero(bands == band)
+        height = query.length[rows] + 1
+        width = np.minimum(target.length[rows], 2 * band) + 1
+        order = np.lexsort((-width, -size_class(height) if band == _WHOLE else -height))
+        while len(order):
+            stack = order[: _stack_size(height[order], width[order])]
+            order, chosen = order[len(stack) :], rows[stack]
+            yield chosen, ScoreMatrices(query.take(chosen), target.take(chosen), scoring, band, local, drop)
+
+
+def _stack_size(height: np.ndarray, width: np.ndarray) -> int:
+    """How many of these pairs fit in memory together, and pad to a common size cheaper than a new stack would be."""
+    tallest, row_cells = np.maximum.accumulate(height), np.maximum.accumulate(width) * np.arange(1, len(width) + 1)
+    padding = tallest * row_cells - np.cumsum(height * width)
+    fits = (row_cells <= _CACHED_CELLS) & (tallest * row_cells <= _CELLS_AT_ONCE) & (padding <= tallest * 4_000)
+    return max(1, np.count_nonzero(np.logical_and.accumulate(fits)))
 
 
 def _gapless(query: Spans, target: Spans, scoring: Scoring) -> np.ndarray:
     """Along the main diagonal: the best score of a prefix, that prefix's length, and the score of all of it."""
     length = np.minimum(query.length, target.length)
-    result = np.zeros((3, len(length)), np.int64)
-    for rows in alike_rows(size_class(length)):
-        height = max(1, length[rows].max())
-        facing = (spans.take(rows).matrix(PAD, height) for spans in (query, target))
+    result, nonempty = np.zeros((3, len(length)), np.int64), np.flatnonzero(length)
+    for rows in (nonempty[alike] for alike in alike_rows(size_class(length[nonempty]))):
+        facing = (spans.take(rows).matrix(PAD, length[rows].max()) for spans in (query, target))
         sums = substitution_scores(*facing, scoring).cumsum(axis=0, dtype=np.int32)
         best = np.maximum(sums.max(axis=0), 0)
         result[:, rows] = best, np.where(best > 0, sums.argmax(axis=0) + 1, 0), sums[-1]
@@ -176,17 +215,14 @@ def _gapless(query: Spans, target: Spans, scoring: Scoring) -> np.ndarray:
 
 
 def band_class(needed: np.ndarray) -> np.ndarray:
-    """Round bands up to a few sizes, so that many pairs share a stack."""
-    return np.where(needed > 0, 3 ** np.ceil(np.log(np.maximum(needed, 3)) / np.log(3) - 1e-9), 0).astype(np.int64)
-
-
-def _cheapest_gap(scoring: Scoring) -> tuple[int, int]:
-    return min(scoring.insertion_open, scoring.deletion_open), min(scoring.insertion_extend, scoring.deletion_extend)
+    """Round bands up to 2, 8, 32 and so on, so that many pairs share a stack."""
+    sizes = np.append(0, 2 << np.arange(0, 30, 2))
+    return sizes[np.searchsorted(sizes, needed)]
 
 
 def align_ends(query: Spans, target: Spans, scoring: Scoring, max_detour: int | None = None) -> Aligned:
     """Best end-to-end alignments. The band is as wide as a gap could pay for, or as ``max_detour`` allows."""
-    gap_open, gap_extend = _cheapest_gap(scoring)
+    gap_open, gap_extend = scoring.cheapest_gap
     shorter, surplus = np.minimum(query.length, target.length), np.abs(query.length - target.length)
     _, _, score = _gapless(query, target, scoring)
     closing_gap = np.where(
@@ -206,17 +242,17 @@ def align_ends(query: Spans, target: Spans, scoring: Scoring, max_detour: int |
 
 def extend(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int) -> Aligned:
     """Best alignments that start at the first base of both sequences and end anywhere."""
-    gap_open, gap_extend = _cheapest_gap(scoring)
+    gap_open, gap_extend = scoring.cheapest_gap
     score, query_end, _ = _gapless(query, target, scoring)
     target_end = query_end.copy()
     room = scoring.match * np.minimum(query.length, target.length) - gap_open - score - 1
-    bands = np.minimum(band_class(room // gap_extend), band)
+    needed = narrow_bands(query, target, scoring, np.minimum(room // gap_extend, band), score, to_beat=score)
+    bands = np.minimum(band_class(needed), band)
     parts = [Paths.single(np.flatnonzero(bands == 0), MATCH, query_end[bands == 0])]
     query, target = query.at_most(target.length + bands), target.at_most(query.length + bands)
     for rows, matrices in stacked(query, target, scoring, bands, drop):
-        best = matrices.row_best.astype(np.int64)
-        given_up = np.logical_or.accumulate(best < np.maximum.accumulate(best) - drop)
-        best[given_up] = -1
+        best = matrices.row_best
+        best[np.logical_or.accumulate(best < np.maximum.accumulate(best) - drop)] = -1
         score[rows], query_end[rows] = best.max(axis=0), best.argmax(axis=0)
         target_end[rows] = matrices.best_column(query_end[rows])
         parts.append(matrices.trace(query_end[rows], target_end[rows]).renumbered(rows))
@@ -228,16 +264,20 @@ def finish(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int,
 
     Pairs that could gain on the way get none: that would be another alignment, not the end of this one.
     """
-    gap_open, gap_extend = _cheapest_gap(scoring)
+    gap_open, gap_extend = scoring.cheapest_gap
+    query = query.at_most(query.length * ((budget > 0) & (query.length <= target.length + band)))
     straight_gain, _, straight_score = _gapless(query, target, scoring)
-    wanted = (query.length > 0) & (budget > 0) & (straight_gain == 0) & (query.length <= target.length + band)
+    wanted = (query.length > 0) & (straight_gain == 0)
     straight = wanted & (query.length <= target.length) & (straight_score > -budget)
     room = scoring.match * np.minimum(query.length, target.length) - gap_open + budget - 1
-    bands = np.where(wanted & ~straight, np.minimum(band_class(room // gap_extend), band), 0)
+    needed = np.where(wanted & ~straight, np.minimum(room // gap_extend, band), 0)
+    bands = np.minimum(band_class(narrow_bands(query, target, scoring, needed, straight_gain, to_beat=-budget)), band)
+    bands[query.length > target.length + bands] = 0
     parts = [Paths.single(np.flatnonzero(straight), MATCH, query.length[straight])]
     for rows, matrices in stacked(query, target.at_most(query.length + bands), scoring, bands, drop):
-        at_end = matrices.row_best[query.length[rows], np.arange(len(rows))]
-        last_row = np.where((at_end > -budget[rows]) & (matrices.row_best.max(axis=0) == 0), query.length[rows], 0)
+        best, last = matrices.row_best, (query.length[rows], np.arange(len(rows)))
+        cheap = (best[last] > -budget[rows]) & (best.max(axis=0) == 0) & (np.minimum.accumulate(best)[last] >= -drop)
+        last_row = query.length[rows] * cheap
         parts.append(matrices.trace(last_row, matrices.best_column(last_row)).renumbered(rows))
     return Paths.joined(*parts)
 
@@ -251,15 +291,3 @@ def align_locally(query: Spans, target: Spans, scoring: Scoring) -> Aligned:
         target_end[rows] = matrices.best_column(query_end[rows])
         parts.append(matrices.trace(query_end[rows], target_end[rows]).renumbered(rows))
     return Aligned(score, query_end, target_end, Paths.joined(*parts))
-
-
-def _running_maximum(values: np.ndarray) -> np.ndarray:
-    """Running maximum down the first axis. Doubling steps are vectorized, which ``accumulate`` is not."""
-    if values.size < 4_000:
-        return np.maximum.accumulate(values)
-    spare, step = np.empty_like(values), 1
-    while step < len(values):
-        spare[:step] = values[:step]
-        np.maximum(values[step:], values[:-step], out=spare[step:])
-        values, spare, step = spare, values, 2 * step
-    return values

@@ -104,6 +104,8 @@ def check_candidates(batch: pa.RecordBatch, options: BacktrackOptions) -> Kernel
             hopeful = gap_may_count & (abs(shift) <= allowed) & ((straight & shifted).sum(axis=0) <= allowed)
             for first_shift, last_shift, head, tail in ((0, shift, straight, shifted), (shift, 0, shifted, straight)):
                 pairs = np.flatnonzero(hopeful & inside(everyone, first_shift, last_shift))
+                if len(pairs) == 0:
+                    continue
                 gap = last_shift - first_shift
                 at, mismatches = _best_gap(head[:, pairs], tail[:, pairs], in_seed[:, pairs], length[pairs], gap, options)
                 good = mismatches + abs(gap) <= allowed[pairs]
@@ -130,7 +132,7 @@ def _best_gap(
     resumed = np.minimum(at + max(-gap, 0), len(head))
 
     def before(marks: np.ndarray) -> np.ndarray:
-        return np.pad(marks.cumsum(axis=0, dtype=np.int32), ((1, 0), (0, 0)))
+        return np.cumulative_sum(marks, axis=0, dtype=np.int32, include_initial=True)
 
     def outside_gap(head_marks: np.ndarray, tail_marks: np.ndarray) -> np.ndarray:
         in_tail = before(tail_marks)

@@ -38,12 +38,11 @@ def size_class(length: np.ndarray) -> np.ndarray:
 
 
 class Spans(NamedTuple):
-    """Sequence i is ``length[i]`` codes from ``start[i]``, read forwards (``step`` 1) or backwards (-1)."""
+    """Sequence i is the ``length[i]`` codes from ``start[i]``."""
 
     codes: np.ndarray
     start: np.ndarray
     length: np.ndarray
-    step: int = 1
 
     @staticmethod
     def of(strings: pa.Array) -> Spans:
@@ -60,17 +59,22 @@ class Spans(NamedTuple):
         return Spans(both, np.where(flip, len(both) - self.start - self.length, self.start), self.length)
 
     def take(self, rows: np.ndarray) -> Spans:
-        return Spans(self.codes, self.start[rows], self.length[rows], self.step)
+        return Spans(self.codes, self.start[rows], self.length[rows])
 
     def between(self, begin: np.ndarray | int, end: np.ndarray) -> Spans:
-        return Spans(self.codes, self.start + self.step * begin, end - begin, self.step)
+        return Spans(self.codes, self.start + begin, end - begin)
 
     def after(self, place: np.ndarray) -> Spans:
         return self.between(place, self.length)
 
     def backwards_from(self, place: np.ndarray) -> Spans:
-        """The bases before ``place``, nearest first."""
-        return Spans(self.codes, self.start + self.step * (place - 1), place, -self.step)
+        """The bases before ``place``, nearest first. They are complemented, which no comparison of two notices."""
+        return self.between(0, place).flipped()
+
+    def around(self, begin: np.ndarray, end: np.ndarray) -> Spans:
+        """Everything leading away from an interval: first all sequences backwards from it, then all after it."""
+        start, length = np.append(self.start, self.start + end), np.append(begin, self.length - end)
+        return Spans(self.codes, start, length).flipped(np.arange(len(start)) < len(begin))
 
     def at_most(self, length: np.ndarray | int) -> Spans:
         return self.between(0, np.minimum(self.length, length))
@@ -78,13 +82,13 @@ class Spans(NamedTuple):
     def matrix(self, fill: int, height: int | None = None) -> np.ndarray:
         """One sequence per column, padded with ``fill``."""
         places = np.arange(max(1, self.length.max()) if height is None else height)[:, None]
-        codes = self.codes.take(self.start + self.step * places, mode="clip")
+        codes = self.codes.take(self.start + places, mode="clip")
         return np.where(places < self.length, codes, np.uint8(fill))
 
     def flat(self) -> np.ndarray:
         """All sequences end to end."""
-        first = self.start - self.step * (np.cumsum(self.length) - self.length)
-        return self.codes[np.repeat(first, self.length) + np.arange(0, self.step * self.length.sum(), self.step)]
+        first = self.start - (np.cumsum(self.length) - self.length)
+        return self.codes[np.repeat(first, self.length) + np.arange(self.length.sum())]
 
     def strings(self) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(self.length)]).astype(np.int32)

@@ -12,8 +12,8 @@ from readflow.kernels.spans import N, Spans, ragged_range
 
 
 def pack(codes: np.ndarray, k: int) -> np.ndarray:
-    """The k bases from every position as one number, first base highest. N counts as A."""
-    words = np.concatenate([codes & 3, np.zeros(31, np.uint8)])
+    """The k bases from every position along the first axis as one number, first base highest. N counts as A."""
+    words = np.concatenate([codes & 3, np.zeros((31, *codes.shape[1:]), np.uint8)])
     for bases, dtype in ((1, np.uint8), (2, np.uint8), (4, np.uint16), (8, np.uint32), (16, np.uint64)):
         words = (words[:-bases].astype(dtype) << (2 * bases)) | words[bases:]
     return (words >> (64 - 2 * k)).view(np.int64)

@@ -69,11 +69,10 @@ def align_exons(allele_exons: DataFrame, sequences: DataFrame, options: SearchOp
         alignment.PLACEMENT,
         ["seq", "window"],
         scoring=scoring,
+        least=options.min_score,
     )
-    best = (
-        aligned.where(f"score >= {options.min_score}")
-        .groupBy("long_id", "exon_id", "strand")
-        .agg(F.expr("min(struct(-score AS shortfall, ref_start, left, right, cigar, nm)) AS best"))
+    best = aligned.groupBy("long_id", "exon_id", "strand").agg(
+        F.expr("min(struct(-score AS shortfall, ref_start, left, right, cigar, nm)) AS best")
     )
     whole_exon = cigar.with_clips(F.col("best.left"), "best.cigar", F.expr("length(seq) - best.right"))
     return best.join(exons, "exon_id").select(

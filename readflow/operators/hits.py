@@ -132,7 +132,7 @@ def mark_primary(hits: DataFrame, options: SearchOptions, keys: tuple[str, ...]
 def mapq_formula(sub_score: str, options: SearchOptions) -> str:
     """SQL for a marked hit's mapping quality: its lead over the runner-up, damped by errors, length and repeats."""
     match, mismatch = options.scoring.match, options.scoring.mismatch
-    runner_up = f"greatest(tandem_score, if({sub_score} = 0, {options.seed_length * match}, {sub_score}))"
+    runner_up = f"greatest(tandem_score, if({sub_score} = 0, {options.seed_score}, {sub_score}))"
     length = "double(greatest(q_end - q_start, ref_end - ref_start))"
     identity = f"1 - ({length} * {match} - score) / ({match + mismatch} * {length})"
     damping = f"pow({identity}, 2) * if({length} >= 50, 3 / ln({length}), 1)"

@@ -86,7 +86,7 @@ def learn_orientations(hits: DataFrame, options: MemOptions) -> DataFrame:
         .withColumn("top", F.expr(f"{top} OVER (PARTITION BY read_id ORDER BY score DESC, hit_id)"))
         .selectExpr("read_id", *TEMPLATE_KEY, "mate", f"if({rival}, score, NULL) AS rival_score", "top.*")
         .groupBy("read_id", *TEMPLATE_KEY, "mate", "score", *place)
-        .agg(F.expr(f"coalesce(max(rival_score), {options.seed_length * options.scoring.match}) AS runner_up"))
+        .agg(F.expr(f"coalesce(max(rival_score), {options.seed_score}) AS runner_up"))
         .where(compare_share("runner_up", "<=", UNIQUE_RATIO, "score"))
     )
     pairs = (

@@ -35,6 +35,11 @@ class Scoring:
         """Scoring that treats insertions like deletions and both read ends alike."""
         return cls(match, mismatch, ambiguous, gap_open, gap_extend, gap_open, gap_extend, clip, clip)
 
+    @property
+    def cheapest_gap(self) -> tuple[int, int]:
+        """The lower of the two opening penalties, and of the two extension penalties."""
+        return min(self.insertion_open, self.deletion_open), min(self.insertion_extend, self.deletion_extend)
+
     @property
     def one_difference(self) -> int:
         """The most that a single mismatch or one-base gap lowers a score."""
@@ -62,6 +67,11 @@ class SearchOptions:
     redundant_overlap: float = 0.95
     min_score: int = 30
 
+    @property
+    def seed_score(self) -> int:
+        """The score of the shortest seed, and so the least that any hit has."""
+        return self.seed_length * self.scoring.match
+
     @property
     def max_gap(self) -> int:
         """The longest gap that an alignment bridges between two of its seeds."""

@@ -78,8 +78,9 @@ def rescue_mates(
     reads = searched_reads.withColumn("read_len", F.length("seq"))
     tries = hits.in_range(pairing.plan_rescues(kept, reads, materialize(models, "sizes"), options), index.contigs)
     windows = tries.withColumnsRenamed({"search_start": "window_start", "search_end": "window_end"})
-    found = extension.align_windows(windows, searched_bases(reads), index, align_in_windows, scoring=options.scoring)
-    found = found.where(f"score >= {options.seed_length * options.scoring.match}")
+    found = extension.align_windows(
+        windows, searched_bases(reads), index, align_in_windows, scoring=options.scoring, least=options.seed_score
+    )
     rescued = materialize(found.select("anchor_hit_id", "orientation", *hits.FINDING), "rescued")
 
     together = kept.select("hit_id", *hits.FINDING).unionByName(rescued, allowMissingColumns=True)
