@@ -9,7 +9,6 @@ from readflow.aligners.result import Aligned
 from readflow.functions.arithmetic import exprs
 from readflow.operators import extension, insert_size, pairing, records
 from readflow.operators.hits import drop_redundant, mark_primary, rate_hits
-from readflow.operators.reference import with_alt_marks
 from readflow.options import MemOptions
 from readflow.session import spread
 from readflow.sources.index import ReferenceIndex
@@ -52,7 +51,7 @@ def _rescued(
     hits: DataFrame, reads: DataFrame, models: DataFrame, index: ReferenceIndex, options: MemOptions
 ) -> DataFrame:
     searches = pairing.plan_rescues(hits, reads, models, options).drop("anchor_hit_id", "ref_end", "orientation")
-    searches = with_alt_marks(searches.distinct(), None if options.ignore_alt else index.alt_names)
+    searches = index.with_alt_marks(searches.distinct(), use_alt=not options.ignore_alt)
     return extension.search_between(searches, reads, index, options).withColumns(exprs(repeat_frac="0D", n_anchors="0"))
 
 

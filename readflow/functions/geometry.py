@@ -1,10 +1,18 @@
-"""SQL for how the hits of two mates lie to each other. Arguments name structs with strand, ref_start and ref_end."""
+"""SQL for how two hits lie to each other. The arguments name structs with the hits' columns."""
 
 from __future__ import annotations
 
+from readflow.functions.arithmetic import compare_share
+
 PLACE = "struct(contig, strand, ref_start, ref_end)"
 
 
+def rivals(share: float, a: str, b: str) -> str:
+    """Whether two hits of one read overlap on it by at least ``share`` of the shorter."""
+    overlap = f"least({a}.q_end, {b}.q_end) - greatest({a}.q_start, {b}.q_start)"
+    return compare_share(overlap, ">=", share, f"least({a}.q_end - {a}.q_start, {b}.q_end - {b}.q_start)")
+
+
 def five_prime(hit: str) -> str:
     """The contig position of the hit's first sequenced base."""
     return f"if({hit}.strand = '+', {hit}.ref_start, {hit}.ref_end - 1)"

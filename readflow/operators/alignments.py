@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from readflow.functions import cigar, flags, tags
 from readflow.functions.arithmetic import compare_share, exprs, named
 from readflow.functions.bases import normalize, oriented, oriented_qualities
-from readflow.functions.geometry import PLACE, five_prime
+from readflow.functions.geometry import PLACE, five_prime, rivals
 from readflow.kernels import alignment
 from readflow.kernels.batches import apply_kernel
-from readflow.operators.greedy import rivals
 from readflow.operators.insert_size import CONFIDENT_COLUMNS
 from readflow.operators.intervals import overlap_join
-from readflow.operators.ordering import with_sorted_totals
+from readflow.operators.ordering import with_sort_numbers
 from readflow.operators.reference import fetch_windows, with_alt_marks
+from readflow.operators.skew import splittable
 from readflow.options import MemOptions
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.sam import FIELDS, READ_KEY
@@ -150,7 +150,7 @@ def fold_alternatives(mapped: DataFrame, alt_placements: DataFrame, options: Mem
     )
     counts = alternatives.groupBy("parent_id").agg(*named(n_alternatives="int(count(*))", has_alt="max(is_alt)"))
     few = counts.where(f"n_alternatives <= if(has_alt, {options.max_alternatives_with_alt}, {options.max_alternatives})")
-    listed = alternatives.join(few, "parent_id", "left_semi").groupBy("parent_id")
+    listed = alternatives.join(splittable(few), "parent_id", "left_semi").groupBy("parent_id")
     listed = listed.agg(*named(xa="array_join(sort_array(collect_list(listing)).entry, '')"))
     return counts.join(listed, "parent_id", "left").withColumnRenamed("parent_id", "line_id")
 
@@ -203,7 +203,7 @@ def count_unknown_bases(mapped: DataFrame, holes: DataFrame) -> DataFrame:
 def with_coordinate_order(alignments: DataFrame, contigs: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add ``sort_no``, a line's place in its run by reference order, position, strand and ``ties``.
 
-    Lines without a known contig come last, by ``ties`` alone. ``primary_no`` counts only the primary lines.
+    Lines without a known contig come last, by ``ties`` alone.
     """
     keyed = alignments.join(contigs.select("contig", "contig_no"), "contig", "left").withColumns(
         exprs(
@@ -211,9 +211,8 @@ def with_coordinate_order(alignments: DataFrame, contigs: DataFrame, ties: Seque
             place_order=f"if(contig_no IS NULL, 0, 2 * pos + int({flags.has(flags.REVERSE)}))",
         )
     )
-    order = ["contig_order", "place_order", *ties]
-    numbered = with_sorted_totals(keyed, ["run_id"], order, sort_no="1", primary_no="int(is_primary)")
-    return numbered.select(*alignments.columns, "sort_no", "primary_no")
+    numbered = with_sort_numbers(keyed, ["run_id"], ["contig_order", "place_order", *ties], "sort_no")
+    return numbered.select(*alignments.columns, "sort_no")
 
 
 def summarize_mapping(alignments: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from readflow.kernels import alignment
 from readflow.kernels.batches import apply_kernel
 from readflow.operators.intervals import covered_length
 from readflow.operators.kmers import read_kmers
+from readflow.operators.skew import splittable
 from readflow.options import SearchOptions, TypingOptions
 from readflow.session import spread
 from readflow.sources.storage import materialize
@@ -160,7 +161,7 @@ def score_pairs(matches: DataFrame, options: TypingOptions, extra_keys: Sequence
         .agg(*named(errors="min(errors)", span="max(span)"))
         .groupBy(*exon, "contig")
         .agg(*named(fewest="min(errors)", span="max(span)", errors="map_from_entries(collect_list(struct(allele, errors)))"))
-        .join(exons, exon)
+        .join(splittable(exons), exon)
         .withColumn("costs", F.expr(f"if(fewest > {options.max_contig_errors} OR ({is_short}), NULL, {costs})"))
         .groupBy(*exon, "alleles", "costs")
         .agg(F.expr("count(costs) AS n"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import compare_share, exprs
 from readflow.functions.bases import on_other_strand
-from readflow.operators.greedy import KEPT, ROW, fold_groups, greedy, rivals, shorter
+from readflow.operators.greedy import fold_groups, greedy, interval_fields, overlap_enough
 from readflow.operators.intervals import covered_length
 from readflow.options import SearchOptions
 
@@ -68,6 +68,11 @@ def with_extents(rows: DataFrame) -> DataFrame:
     )
 
 
+def is_outweighed(light: str, heavy: str, options: SearchOptions) -> str:
+    """SQL for whether one number of seed bases is negligible beside another, both as a share and in bases."""
+    return f"({heavy} - {light} >= {2 * options.seed_length} AND {compare_share(light, '<', options.drop_ratio, heavy)})"
+
+
 def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
     """Drop chains that a much heavier one shadows on the read. Adds ``chain_rank`` and ``status``.
 
@@ -76,20 +81,24 @@ def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
     """
 
     def shadows(a: str, b: str) -> str:
-        comparable = f"({b}.is_alt OR NOT {a}.is_alt) AND {shorter('q', a, b)} < {options.max_chain_gap}"
-        return f"({rivals(options.rival_overlap, a, b)} AND {comparable})"
+        return f"{overlap_enough('q', a, b)} AND {a}.is_alt <= {b}.is_alt AND ({a}.is_short OR {b}.is_short)"
 
     def outweighs(a: str) -> str:
-        by_ratio = compare_share(f"{ROW}.weight", "<", options.drop_ratio, f"{a}.weight")
-        return f"({by_ratio} AND {a}.weight - {ROW}.weight >= {2 * options.seed_length})"
+        return is_outweighed("b.weight", f"{a}.weight", options)
 
-    rejects, is_light = f"{outweighs(KEPT)} AND {shadows(KEPT, ROW)}", outweighs("items[0]")
+    rejects, is_light = f"{outweighs('a')} AND {shadows('a', 'b')}", outweighs("group[0]")
     verdict = f"""named_struct(
-        'rejecter', if({is_light}, get(filter(kept, i -> {rejects}), 0), NULL),
-        'is_shadowed', exists(kept, i -> i < j AND {shadows(KEPT, ROW)}),
-        'shadows_kept', exists(kept, i -> i > j AND {shadows(ROW, KEPT)}))"""
-    order = ["-weight", "contig", "strand", "diagonal", "ref_start"]
-    judged = fold_groups(chains, ["read_id"], order, verdict=greedy(rejects, verdict, is_light))
+        'rejecter', if({is_light}, get(filter(kept, a -> {rejects}), 0).place, NULL),
+        'is_shadowed', exists(kept, a -> a.place < b.place AND {shadows("a", "b")}),
+        'shadows_kept', exists(reverse(kept), later -> later.place > b.place AND {shadows("b", "later")}))"""
+    is_short = f"q_end - q_start < {options.max_chain_gap} AS is_short"
+    judged = fold_groups(
+        chains,
+        keys=["read_id"],
+        order=["-weight", "contig", "strand", "diagonal", "ref_start"],
+        fields=["weight", "is_alt", is_short, *interval_fields("q", options.rival_overlap)],
+        verdict=greedy(rejects, verdict, is_light),
+    )
 
     family = "OVER (PARTITION BY read_id, coalesce(verdict.rejecter, place))"
     status = f"""CASE WHEN verdict.rejecter IS NULL THEN if(verdict.is_shadowed, 'overlapping', 'clear')

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readflow.functions import tags
 from readflow.functions.arithmetic import named
 from readflow.kernels import graphs
+from readflow.operators.skew import splittable, with_group_summary
 from readflow.sources.storage import materialize
 
 _WINDOW_DIGITS = 19
@@ -33,14 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of the node and its neighbours."""
     least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return edges.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return edges.join(splittable(least), "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    linked = edges.join(least, "node").selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
-    return linked.distinct()
+    linked = with_group_summary(edges, ["node"], ["parent"], least="min(parent)")
+    return linked.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
 def cluster_loci(alignments: DataFrame, window_size: int = 1000) -> DataFrame:
@@ -65,7 +65,7 @@ def cluster_loci(alignments: DataFrame, window_size: int = 1000) -> DataFrame:
         .agg(F.count("*").alias("n_neighbours"))
         .join(roots, "node", "left")
         .withColumn("parent", F.coalesce("parent", "node"))
-        .join(sizes, "parent")
+        .join(splittable(sizes), "parent")
         .selectExpr(
             *parts("node", "contig", "window_no"),
             *parts("parent", "cluster_contig", "cluster_window"),

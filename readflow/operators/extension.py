@@ -14,11 +14,12 @@ from readflow.kernels import alignment
 from readflow.kernels.batches import apply_kernel
 from readflow.operators import chains as chaining
 from readflow.operators import seeds as seeding
-from readflow.operators.reference import fetch_windows, with_alt_marks
+from readflow.operators.reference import fetch_windows
 from readflow.options import SearchOptions
 from readflow.sources.index import ReferenceIndex
 
-# A chain up to this long is extended from each of its diagonals, which also finds every copy of a tandem repeat.
+# A chain up to this long is extended from each of its diagonals, which also finds the copies in a tandem repeat.
+# Only diagonals that faintly echo the chain's longest seed are left out.
 _SHORT_CHAIN = 300
 _SEED_MARGIN = 50
 _MAX_RESCORED_WINDOW = 200
@@ -83,8 +84,12 @@ def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, u
     runs = seeding.with_repeat_share(seeding.match_runs(reads, index, options))
     chains = chaining.chain_seeds(runs, replace(options, band=options.max_gap), ["repeat_frac"])
     chains = chains.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else chains
-    chains = chaining.filter_chains(with_alt_marks(chains, index.alt_names if use_alt else None), options)
-    by_diagonal = "transform(array_distinct(seeds.diagonal), d -> filter(seeds, s -> s.diagonal = d))"
+    chains = chaining.filter_chains(index.with_alt_marks(chains, use_alt), options)
+    longest = "array_max(transform(seeds, s -> struct(s.n_bases, s.offset)))"
+    is_echo = f"""{chaining.is_outweighed("s.n_bases", "top.n_bases", options)}
+        AND s.offset + s.n_bases div 2 BETWEEN top.offset AND top.offset + top.n_bases"""
+    by_diagonal = f"""transform(array({longest}), top -> transform(
+        array_distinct(filter(seeds, s -> NOT ({is_echo})).diagonal), d -> filter(seeds, s -> s.diagonal = d)))[0]"""
     candidates = chains.selectExpr(
         *["read_id", "read_len", "repeat_frac", "contig", "strand", "is_alt"],
         f"int(weight div {options.seed_length}) AS n_anchors",

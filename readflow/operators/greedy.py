@@ -7,60 +7,67 @@ small by construction: a read has at most its length times the occurrence cap in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import compare_share
 
-# In the SQL of a rule, these name a kept row and the row under consideration.
-KEPT, ROW = "items[i]", "items[j]"
-
-
-def fold_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: str) -> DataFrame:
+def fold_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], **folds: str) -> DataFrame:
     """Sort each group by the ascending SQL ``order`` and add a column for each fold, and ``place`` from 0.
 
-    A fold is SQL over the sorted array ``items`` that gives one value per item.
+    A fold is SQL that gives one value for each element of ``group``: the sorted rows' places and SQL ``fields``.
     """
     others = [name for name in df.columns if name not in {*keys, "place"}]
-    sort_keys = [f"{key} AS _order{at}" for at, key in enumerate(order)]
-    items = F.expr(f"sort_array(collect_list(struct({', '.join(sort_keys + others)}))) AS items")
-    results = F.arrays_zip("items", *(F.expr(fold).alias(name) for name, fold in folds.items()))
+    names = [field.rpartition(" AS ")[2] for field in fields]
+    item = f"struct(struct({', '.join(order)}), struct({', '.join(fields)}) AS seen, {', '.join(others)})"
+    group = f"transform(items, (item, place) -> struct(place, {', '.join(f'item.seen.{name}' for name in names)}))"
+    results = f"transform(array({group}), group -> arrays_zip(items, {', '.join(folds.values())}))[0]"
     return (
         df.groupBy(*keys)
-        .agg(items)
-        .select(*keys, F.posexplode(results).alias("place", "result"))
-        .selectExpr(*keys, *(f"result.items.{name}" for name in others), "place", *(f"result.{name}" for name in folds))
+        .agg(F.expr(f"sort_array(collect_list({item})) AS items"))
+        .selectExpr(*keys, f"posexplode({results}) AS (place, result)")
+        .selectExpr(
+            *[*keys, *(f"result.items.{name}" for name in others), "place"],
+            *(f"result.`{at}` AS {name}" for at, name in enumerate(folds, start=1)),
+        )
     )
 
 
 def greedy(covers: str, result: str, may_be_covered: str = "true") -> str:
-    """A fold that selects greedily by ``covers``, and then gives ``result`` for each row.
+    """A fold that keeps each row ``b`` unless a kept row ``a`` covers it, and then gives ``result`` for each ``b``.
 
-    ``result`` may use ``kept``, the places of the kept rows. ``may_be_covered`` is a cheap test that spares
-    the comparisons for rows that nothing can cover.
+    ``result`` may use the array ``kept``. ``may_be_covered`` is a cheap test that spares the comparisons for rows
+    that nothing can cover.
     """
-    places = "sequence(0, size(items) - 1)"
-    return f"""aggregate({places}, cast(array() AS array<int>),
-        (kept, j) -> if({may_be_covered} AND exists(kept, i -> {covers}), kept, concat(kept, array(j))),
-        kept -> transform({places}, j -> {result}))"""
+    return f"""aggregate(group, slice(group, 1, 0),
+        (kept, b) -> if({may_be_covered} AND exists(kept, a -> {covers}), kept, concat(kept, array(b))),
+        kept -> transform(group, b -> {result}))"""
 
 
 def first_cover(covers: str) -> str:
-    """A fold that gives each row the first earlier kept row that covers it, and null to the kept rows."""
-    return greedy(covers, f"get(items, get(filter(kept, i -> i < j AND {covers}), 0))")
-
+    """A fold that gives each row the first kept row that covers it, and null to the kept rows."""
+    return greedy(covers, f"if(array_contains(kept.place, b.place), NULL, filter(kept, a -> {covers})[0])")
 
-def overlap(axis: str, a: str = KEPT, b: str = ROW) -> str:
-    """SQL for the bases that two rows share on the read (``q``) or the contig (``ref``); negative if apart."""
-    return f"(least({a}.{axis}_end, {b}.{axis}_end) - greatest({a}.{axis}_start, {b}.{axis}_start))"
 
+def interval_fields(axis: str, share: float, more_than: bool = False) -> list[str]:
+    """A row's interval on the read (``q``) or the contig (``ref``), prepared for ``overlap_enough``.
 
-def shorter(axis: str, a: str = KEPT, b: str = ROW) -> str:
-    """SQL for the length of the shorter of two rows' intervals."""
-    return f"least({a}.{axis}_end - {a}.{axis}_start, {b}.{axis}_end - {b}.{axis}_start)"
-
-
-def rivals(share: float, a: str = KEPT, b: str = ROW) -> str:
-    """SQL for whether two rows overlap on the read by at least ``share`` of the shorter."""
-    return compare_share(overlap("q", a, b), ">=", share, shorter("q", a, b))
+    Another interval overlaps ``share`` of this one if it starts by ``latest`` and ends from ``earliest``. Working
+    that out once per row leaves only comparisons for the folds' inner loops.
+    """
+    fraction = Fraction(str(share))
+    rounding = fraction.denominator - (not more_than)
+    needed = f"({fraction.numerator}L * ({axis}_end - {axis}_start) + {rounding}) div {fraction.denominator}"
+    return [
+        f"bigint({axis}_start) AS {axis}_start",
+        f"bigint({axis}_end) AS {axis}_end",
+        f"{axis}_end - {needed} AS {axis}_latest",
+        f"{axis}_start + {needed} AS {axis}_earliest",
+    ]
+
+
+def overlap_enough(axis: str, a: str = "a", b: str = "b") -> str:
+    """SQL for whether two rows' intervals share the prepared part of the shorter one."""
+    either = (f"{x}.{axis}_start <= {y}.{axis}_latest AND {x}.{axis}_end >= {y}.{axis}_earliest" for x, y in ((a, b), (b, a)))
+    return f"({' OR '.join(either)})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import clamped, compare_share, exprs, named, rounded
-from readflow.operators.greedy import KEPT, ROW, first_cover, fold_groups, greedy, overlap, rivals, shorter
+from readflow.operators.greedy import first_cover, fold_groups, greedy, interval_fields, overlap_enough
 from readflow.operators.reads import least_score
 from readflow.options import MemOptions, SearchOptions, SwOptions
 from readflow.session import spread
@@ -79,10 +79,14 @@ def merge_scans(hits: DataFrame) -> DataFrame:
 
 def mark_redundant(hits: DataFrame, options: SearchOptions) -> DataFrame:
     """Add ``absorbed_by``: the better, kept hit that lies at nearly the same place on read and contig, if any."""
-    covers = " AND ".join(
-        compare_share(overlap(axis), ">", options.redundant_overlap, shorter(axis)) for axis in ("ref", "q")
+    intervals = (field for axis in ("ref", "q") for field in interval_fields(axis, options.redundant_overlap, True))
+    marked = fold_groups(
+        hits,
+        keys=["read_id", "contig", "strand"],
+        order=["-score", "hit_id"],
+        fields=["hit_id", *intervals],
+        cover=first_cover(f"{overlap_enough('ref')} AND {overlap_enough('q')}"),
     )
-    marked = fold_groups(hits, ["read_id", "contig", "strand"], ["-score", "hit_id"], cover=first_cover(covers))
     return marked.withColumn("absorbed_by", F.col("cover.hit_id")).drop("cover", "place")
 
 
@@ -97,13 +101,13 @@ def mark_primary(hits: DataFrame, options: SearchOptions, keys: tuple[str, ...]
     the primary assembly. Adds ``hit_rank``, ``parent_id``, ``parent_score``, the children's best ``sub_score``,
     ``n_close``, ``alt_score``, and ``family_id``, which a hit shares with its parent among all hits.
     """
-    competes = rivals(options.rival_overlap)
     judged = fold_groups(
         hits,
         keys,
-        ["-score", "is_alt", "hit_id"],
-        among_all=first_cover(competes),
-        among_alike=first_cover(f"{KEPT}.is_alt = {ROW}.is_alt AND {competes}"),
+        order=["-score", "is_alt", "hit_id"],
+        fields=["hit_id", "score", "is_alt", *interval_fields("q", options.rival_overlap)],
+        among_all=first_cover(overlap_enough("q")),
+        among_alike=first_cover(f"a.is_alt = b.is_alt AND {overlap_enough('q')}"),
     )
 
     def of_children(measure: str) -> str:
@@ -170,17 +174,19 @@ def resolve_overlaps(hits: DataFrame, options: SwOptions) -> DataFrame:
 
     Adds ``sub_score``, ``mapq``, ``hit_rank`` and ``is_tied``, which says that a rival scores the same.
     """
-
-    def conflicts(a: str, b: str) -> str:
-        staggered = f"{overlap('q', a, b)} < {shorter('q', a, b)}"
-        same_place = f"{a}.contig = {b}.contig AND {overlap('ref', a, b)} > 0"
-        return f"{rivals(options.rival_overlap, a, b)} AND NOT ({same_place} AND {staggered})"
-
-    verdict = f"""if(array_contains(kept, j), named_struct(
-        'sub_score', coalesce(array_max(filter(items, (other, at) -> at > j AND {conflicts(ROW, "other")}).score), 0),
-        'is_tied', size(filter(items, other -> other.score = {ROW}.score
-            AND {rivals(options.rival_overlap, ROW, "other")})) > 1), NULL)"""
-    judged = fold_groups(hits, ["read_id"], ["-score", "hit_id"], verdict=greedy(conflicts(KEPT, ROW), verdict))
+    staggered = "(a.q_start - b.q_start) * (a.q_end - b.q_end) > 0"
+    same_place = "a.contig = b.contig AND a.ref_start < b.ref_end AND b.ref_start < a.ref_end"
+    conflict = f"{overlap_enough('q')} AND NOT ({same_place} AND {staggered})"
+    verdict = f"""if(array_contains(kept.place, b.place), named_struct(
+        'sub_score', coalesce(array_max(filter(group, a -> a.place > b.place AND {conflict}).score), 0),
+        'is_tied', exists(group, a -> a.score = b.score AND a.place != b.place AND {overlap_enough("q")})), NULL)"""
+    judged = fold_groups(
+        hits,
+        keys=["read_id"],
+        order=["-score", "hit_id"],
+        fields=["score", "contig", "ref_start", "ref_end", *interval_fields("q", options.rival_overlap)],
+        verdict=greedy(conflict, verdict),
+    )
     trust = "if(support IN (1, 2), 0.5D, 1D) * if(n_anchors < 2, 0.2D, 1D)"
     lead = f"(score - greatest(verdict.sub_score, {least_score(options)}))"
     mapq = rounded(f"{trust} * {lead} * (250 / score + 0.03D / {options.scoring.match})")

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import compare_share, exprs, named, rounded
-from readflow.functions.geometry import distance, orientation, outer_size
-from readflow.operators.greedy import rivals
+from readflow.functions.geometry import distance, orientation, outer_size, rivals
 from readflow.operators.mates import TEMPLATE_KEY
 from readflow.options import BacktrackOptions, MemOptions, SwOptions
 
@@ -48,6 +47,7 @@ def _histogram(pairs: DataFrame, keys: Sequence[str], index_bias: int) -> DataFr
     return (
         pairs.groupBy(*keys, "size")
         .agg(*named(n="count(size)", longest="max(if(size IS NULL, NULL, longest))"))
+        .repartition(*(key for key in keys if key != "orientation"))
         .withColumns(
             exprs(
                 so_far=f"sum(n) OVER ({group} ORDER BY size)",
@@ -83,9 +83,10 @@ def learn_orientations(hits: DataFrame, options: MemOptions) -> DataFrame:
     rival = f"hit_id != top.hit_id AND {rivals(options.rival_overlap, 'top', 'struct(q_start, q_end)')}"
     unique = (
         hits.where("mate IN (1, 2)")
-        .withColumn("top", F.expr(f"{top} OVER (PARTITION BY read_id ORDER BY score DESC, hit_id)"))
-        .selectExpr("read_id", *TEMPLATE_KEY, "mate", f"if({rival}, score, NULL) AS rival_score", "top.*")
-        .groupBy("read_id", *TEMPLATE_KEY, "mate", "score", *place)
+        .repartition(*TEMPLATE_KEY)
+        .withColumn("top", F.expr(f"{top} OVER (PARTITION BY run_id, template_no, mate ORDER BY score DESC, hit_id)"))
+        .selectExpr(*TEMPLATE_KEY, "mate", f"if({rival}, score, NULL) AS rival_score", "top.*")
+        .groupBy(*TEMPLATE_KEY, "mate", "score", *place)
         .agg(F.expr(f"coalesce(max(rival_score), {options.seed_score}) AS runner_up"))
         .where(compare_share("runner_up", "<=", UNIQUE_RATIO, "score"))
     )
@@ -107,15 +108,19 @@ def learn_orientations(hits: DataFrame, options: MemOptions) -> DataFrame:
 
 
 def models_in_force(learned: DataFrame, runs: DataFrame) -> DataFrame:
-    """The valid learned models, except that a run with a stated size has one inward-facing model of that size."""
+    """The valid learned models, except that a run with a stated size has one inward-facing model of that size.
+
+    If the runs have the optional columns ``insert_low`` and ``insert_high``, these override the stated model's window.
+    """
+    low, high = (f"int({name if name in runs.columns else 'NULL'})" for name in ("insert_low", "insert_high"))
     stated = runs.where("insert_mean > 0 AND NOT isnan(insert_mean)").select(
         "run_id",
         *named(
             orientation="'FR'",
             mean="insert_mean",
             std="if(insert_std > 0 AND NOT isnan(insert_std), insert_std, insert_mean / 10)",
-            low=f"greatest(1, {rounded('mean - 4 * std')})",
-            high=rounded("mean + 4 * std"),
+            low=f"greatest(1, coalesce({low}, {rounded('mean - 4 * std')}))",
+            high=f"coalesce({high}, {rounded('mean + 4 * std')})",
         ),
     )
     valid = learned.where("valid").select(*stated.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
 from readflow.operators.ordering import block_of, with_row_numbers, with_totals_before
-from readflow.session import spread
 from readflow.sources import fastq
 from readflow.sources.storage import materialize
 
@@ -215,7 +214,7 @@ def number_templates(templates: DataFrame) -> DataFrame:
     The numbers only serve as compact join keys, and no result depends on their values. They differ from one
     evaluation to the next, so the result must be stored before it is shuffled or used twice.
     """
-    numbered = spread(templates, "run_id", "position").withColumn("template_no", F.monotonically_increasing_id())
+    numbered = templates.withColumn("template_no", F.monotonically_increasing_id())
     reads = numbered.select("*", F.inline("reads")).drop("reads")
     return reads.withColumn("read_id", F.expr("2 * template_no + int(mate = 2)"))
 

@@ -23,15 +23,6 @@ def block_of(ordinal: str) -> Column:
     return F.shiftright(ordinal, BLOCK_BITS)
 
 
-def with_sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``, which rises with ``order`` and is equally filled however the values are distributed.
-
-    The result is stored, because sampled range bounds would differ from one evaluation to the next.
-    """
-    ranges = df.repartitionByRange(task_count(df.sparkSession), *order)
-    return materialize(ranges.withColumn("block", F.spark_partition_id()), "sorted-blocks")
-
-
 def with_totals_before(
     df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], **values: str
 ) -> DataFrame:
@@ -78,7 +69,21 @@ def with_row_numbers(df: DataFrame, keys: Sequence[str], ordinal: str, name: str
     return with_totals_before(df, keys, block_of(ordinal), [ordinal], **{name: "1"})
 
 
-def with_sorted_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
-    """Like ``with_totals_before`` for any total order, with blocks from a range partitioning."""
-    blocks = with_sorted_blocks(df, [*keys, *order])
-    return with_totals_before(blocks, keys, F.col("block"), order, **values).drop("block")
+def with_sort_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0 without gaps, in any total order, by one range-partitioned sort."""
+    ordered = df.repartitionByRange(task_count(df.sparkSession), *keys, *order).sortWithinPartitions(*keys, *order)
+    return with_scan_numbers(ordered.withColumn("piece", F.spark_partition_id()), keys, name)
+
+
+def with_scan_numbers(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows as they stand, given that a ``piece`` of a group is consecutive rows of one task.
+
+    The rows are stored with their places in their tasks, which could differ in another evaluation. Only one
+    count per piece is shuffled.
+    """
+    rows = materialize(df.withColumn("_row_id", F.monotonically_increasing_id()), "numbered")
+    earlier = Window.partitionBy(*keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.groupBy(*keys, "piece").agg(F.min("_row_id").alias("first_id"), F.count("*").alias("n_rows"))
+    shift = F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)) - F.col("first_id")
+    numbered = rows.join(pieces.select(*keys, "piece", shift.alias("_shift")), [*keys, "piece"])
+    return numbered.withColumn(name, F.expr("_row_id + _shift")).drop("piece", "_row_id", "_shift")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
-from readflow.operators.greedy import ROW, fold_groups, rivals
+from readflow.operators.greedy import fold_groups, interval_fields, overlap_enough
 from readflow.operators.hits import FINDING, mark_redundant
 from readflow.operators.mates import TEMPLATE_KEY
 from readflow.options import SearchOptions
@@ -45,9 +45,7 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
     The main feature is a hit's ``share`` among the rivals for its stretch of the read, weighted by score and by
     the nearness of a hit of the mate. Copies of one finding are described once and share the result.
     """
-    findings = hits.groupBy(*FINDING, *TEMPLATE_KEY, "mate", "read_len", "repeat_frac", "is_alt").agg(
-        F.expr("collect_list(struct(hit_id AS id, is_origin)) AS copies")
-    )
+    findings = hits.select(*FINDING, *TEMPLATE_KEY, "mate", "read_len", "repeat_frac", "is_alt").distinct()
     findings = mark_redundant(findings.withColumn("hit_id", F.xxhash64(*FINDING[1:])), options)
 
     along = f"PARTITION BY {', '.join(TEMPLATE_KEY)}, contig ORDER BY ref_start"
@@ -65,15 +63,15 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
             evidence="(bigint(score) + bonus - if(is_alt, 2, 0)) / 2",
         )
     )
-    share = f"""transform(sequence(0, size(items) - 1), j -> if({ROW}.is_absorbed, 0D, 1 / aggregate(
-        filter(items, other -> NOT other.is_absorbed AND {rivals(options.rival_overlap, ROW, "other")}),
-        0D, (sum, other) -> sum + exp(other.evidence - {ROW}.evidence))))"""
-    shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], share=share)
+    share = f"""transform(group, b -> if(b.is_absorbed, 0D, 1 / aggregate(
+        filter(group, a -> NOT a.is_absorbed AND {overlap_enough("q")}), 0D, (sum, a) -> sum + exp(a.evidence - b.evidence))))"""
+    fields = ["is_absorbed", "evidence", *interval_fields("q", options.rival_overlap)]
+    shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], fields, share=share)
     split = f"""CASE WHEN is_origin IS NULL THEN 'unlabelled'
         WHEN template_no % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
     features = {name: f"double({value})" for name, value in _FEATURES.items()}
-    copies = shared.selectExpr("*", "inline(copies)")
-    return copies.select(*named(hit_id="id", split=split, label="double(is_origin)", **features))
+    copies = shared.drop("hit_id").join(hits.select(*FINDING, "hit_id", "is_origin"), FINDING)
+    return copies.select("hit_id", *named(split=split, label="double(is_origin)", **features))
 
 
 def fit_model(described: DataFrame) -> PipelineModel | None:

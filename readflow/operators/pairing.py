@@ -9,6 +9,7 @@ from readflow.functions.arithmetic import clamped, exprs, named, normal_tails, r
 from readflow.functions.geometry import PLACE, distance, five_prime, orientation, other_strand
 from readflow.operators.hits import MAX_MAPQ, PHRED_PER_LOG, PHRED_PER_SCORE, mapq_formula
 from readflow.operators.mates import TEMPLATE_KEY, of_mate
+from readflow.operators.skew import splittable
 from readflow.options import MemOptions
 
 BIN_BITS = 12
@@ -84,7 +85,7 @@ def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions)
         return " + ".join(f"max(if(mate = {mate}, {value}, NULL)) OVER ({_TEMPLATE})" for mate in (1, 2))
 
     templates = (
-        rated.join(windows, "run_id", "left")
+        rated.join(splittable(windows), "run_id", "left")
         .join(pairs, TEMPLATE_KEY, "left")
         .withColumns(
             exprs(

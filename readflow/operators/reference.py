@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from readflow.functions.arithmetic import exprs, named
 from readflow.functions.bases import normalize, upper_bases
 from readflow.operators.ordering import block_of, with_totals_before
+from readflow.operators.skew import splittable
 from readflow.session import spread
 
 TILE_SIZE = 2048
@@ -20,7 +21,7 @@ def with_alt_marks(df: DataFrame, alt_placements: DataFrame | None) -> DataFrame
     if alt_placements is None:
         return df.withColumn("is_alt", F.lit(False))
     names = alt_placements.selectExpr("alt_name AS contig", "true AS is_alt").distinct()
-    return df.join(names, "contig", "left").fillna({"is_alt": False})
+    return df.join(splittable(names), "contig", "left").fillna({"is_alt": False})
 
 
 def catalogue_contigs(records: DataFrame, alt_placements: DataFrame | None) -> DataFrame:

@@ -21,6 +21,8 @@ from readflow.sources import fastq, sam
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output, materialize
 
+_LONG_READS_PER_FILE = 1 << 15
+
 
 def take_in(records: DataFrame, runs: DataFrame, layouts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The reads of the runs with these layouts as the aligners need them, and the records that were refused."""
@@ -44,8 +46,7 @@ def publish(
     header: sam.Header,
     output: Output,
     order: Sequence[str] = ("file_no", "mate", "line_no"),
-    keys: Sequence[str] = ("run_id",),
-    file_settings: DataFrame | None = None,
+    layout: sam.FileLayout = sam.FileLayout(),
     **tables: DataFrame,
 ) -> DataFrame:
     """Write the records as SAM, and the reports and further ``tables`` under their names; return the records."""
@@ -53,7 +54,7 @@ def publish(
     lines = records.withColumn("line_text", sam.line_text())
     run_together(
         output.spark,
-        partial(sam.write_sam, lines, header, output, order, keys, file_settings),
+        partial(sam.write_sam, lines, header, output, order, layout),
         *(partial(output.write_table, name, table) for name, table in (aligned.reports | tables).items()),
     )
     return records
@@ -67,18 +68,17 @@ def align_fastq(
     options: AlignerOptions = MemOptions(),
     layouts: Sequence[str] = mates.LAYOUTS,
     header_lines: Sequence[str] = (),
-    split_as_submitted: bool = False,
+    files: sam.FileLayout = sam.FileLayout(),
 ) -> DataFrame:
     """Align the runs that have these layouts, and return the SAM records with their FASTQ record's key.
 
     Publishes ``sam`` (one folder per run, in record order), ``quarantine`` (faulty records, lone mates and mates
-    whose names differ) and the aligner's reports. With ``split_as_submitted`` the runs' n_splits and single_file
-    decide the number of files; otherwise the amount of data does.
+    whose names differ) and the aligner's reports.
     """
     header = sam.Header(index=index, extra_lines=header_lines, run_lines=sam.read_group_lines(runs), program="align")
     reads, refused = take_in(fastq.as_records(output.spark, source), runs, layouts)
     aligned = aligners.align(reads, index, runs, options, paired=set(layouts) != {"single"})
-    return publish(aligned, header, output, file_settings=runs if split_as_submitted else None, quarantine=refused)
+    return publish(aligned, header, output, layout=files, quarantine=refused)
 
 
 def report_placements(
@@ -126,7 +126,8 @@ def align_long_reads(
         return aligners.align(reads.where(F.col("kind") == kind), index, None, settings[kind], paired=False).records
 
     records = reduce(DataFrame.unionByName, run_together(output.spark, *(partial(align_kind, kind) for kind in kinds)))
-    return publish(Aligned(records), sam.Header(index=index, program="align-long"), output, ["line_no"], ["kind"])
+    layout = sam.FileLayout(["kind"], _LONG_READS_PER_FILE)
+    return publish(Aligned(records), sam.Header(index=index, program="align-long"), output, ["line_no"], layout)
 
 
 def realign(

@@ -43,7 +43,7 @@ def convert_fasta(lines: DataFrame, output: Output) -> DataFrame:
     good = records.where("status = 'ok'").withColumns(exprs(position="record_no", line_text=line_text))
     run_together(
         output.spark,
-        lambda: text.write_lines(text.with_parts(good, ["file_name"]), output, "fastq", ["file_name"], ["position"]),
+        lambda: text.write_lines(text.with_parts(good), output, "fastq", ["file_name"], ["position"]),
         lambda: output.write_table("quarantine", records.where("status != 'ok'")),
     )
     return records
@@ -78,7 +78,8 @@ def pair_files(source: fastq.FastqInput, runs: DataFrame, output: Output) -> Dat
 
     def write_pairs() -> None:
         limits = runs.selectExpr("run_id", "n_splits AS n_files")
-        parts = text.with_parts(pairs.withColumn("position", F.col("pair_no")), ["run_id"], limits).drop("position")
+        placed = pairs.withColumn("position", F.col("pair_no"))
+        parts = text.with_limited_parts(placed, ["run_id"], limits, as_shards=False).drop("position")
         with output.publish("pairs") as folder:
             text.in_file_order(parts, ["run_id"], ["pair_no"]).write.partitionBy("run_id", "part").parquet(folder)
 
@@ -100,7 +101,7 @@ def interleave_files(source: fastq.FastqInput, runs: DataFrame, output: Output)
     pairs = materialize(mates.pairs_of(mates.match_files(fastq.as_records(output.spark, source), runs)), "pairs")
     records = mates.interleave(pairs)
     lines = records.withColumns(exprs(position="out_no div 2", line_text="record_text"))
-    text.write_lines(text.with_parts(lines, ["run_id"]), output, "fastq", ["run_id"], ["out_no"])
+    text.write_lines(text.with_parts(lines), output, "fastq", ["run_id"], ["out_no"])
     return records
 
 
@@ -121,7 +122,7 @@ def merge_overlapping(
     reads = materialize(merging.merge_pairs(mates.pairs_of(matched), runs, options), "merged")
     kept = reads.where(_MERGE_SELECTIONS[keep])
     line_text = fastq.record_text("read_name, if(mate = 0, ' merged', '/' || mate)")
-    lines = text.with_parts(kept.withColumns(exprs(position="record_no", line_text=line_text)), ["run_id"])
+    lines = text.with_parts(kept.withColumns(exprs(position="record_no", line_text=line_text)))
     run_together(
         output.spark,
         lambda: text.write_lines(lines, output, "fastq", ["run_id"], ["position", "mate"]),

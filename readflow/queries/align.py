@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readflow.aligners import AlignerOptions
 from readflow.operators.hits import hit_type
+from readflow.operators.ordering import with_row_numbers
 from readflow.operators.reads import least_score
 from readflow.options import BacktrackOptions, MemOptions, SwOptions
 from readflow.plans import align, submission, workflow
@@ -115,6 +116,6 @@ def map_mark_sort_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     inputs = data["fastq_records"], data["seq_runs"], data.index(), data["alt_placements"]
     lines = workflow.map_mark_sort(*inputs, data.output("map_mark_sort_workflow"))
-    return lines.where("is_primary").selectExpr(
+    return with_row_numbers(lines.where("is_primary"), ["run_id"], "sort_no", "primary_no").selectExpr(
         *RECORD_KEY, "read_name", "primary_no AS sort_no", "flag", "contig", "pos", "mapq", "cigar"
     )

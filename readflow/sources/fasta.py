@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
 from readflow.operators.ordering import block_of, with_totals_before
+from readflow.operators.skew import with_group_summary
 from readflow.sources.storage import materialize
 from readflow.sources.text import read_lines, without_carriage_return
 
@@ -61,10 +62,23 @@ def list_records(labelled: DataFrame, file_key: str, name_scope: Sequence[str])
             place=F.struct(file_key, "record_no"),
         )
     )
-    firsts = records.groupBy(*name_scope, "name").agg(F.min("place").alias("first_place"))
+    records = with_group_summary(records, [*name_scope, "name"], ["place"], first_place="min(place)")
     ignored = F.expr("CASE WHEN name = '' THEN 'empty_name' WHEN place != first_place THEN 'repeated_name' END")
-    records = records.join(firsts, [*name_scope, "name"]).withColumn("ignored", ignored)
-    return records.drop("header", "place", "first_place")
+    return records.withColumn("ignored", ignored).drop("header", "place", "first_place")
+
+
+def read_sequences(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The records of one FASTA file as long reads of this kind, without qualities or donor."""
+    labelled = label_lines(read_fasta_lines(spark, [path]), "file_id")
+    return labelled.groupBy(F.col("record_no").alias("long_id")).agg(
+        *named(
+            read_name="max(if(is_header, regexp_extract(line_text, '^>([^ \\t]*)', 1), NULL))",
+            donor_id="bigint(NULL)",
+            kind=F.lit(kind),
+            seq="array_join(sort_array(collect_list(struct(line_no, letters))).letters, '')",
+            qual="string(NULL)",
+        )
+    )
 
 
 def join_qualities(lines: DataFrame) -> DataFrame:

@@ -95,26 +95,29 @@ class ReferenceIndex:
     def _table(self, name: str, folder: str | None = None) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{folder or self.folder}/{name}")
 
-    @property
+    @cached_property
     def contigs(self) -> DataFrame:
         return self._table("contigs")
 
-    @property
+    @cached_property
     def tiles(self) -> DataFrame:
         return self._table("tiles")
 
-    @property
+    @cached_property
     def holes(self) -> DataFrame:
         return self._table("holes")
 
-    @property
+    @cached_property
     def ignored_records(self) -> DataFrame:
         """FASTA records that were left out for an empty or repeated name."""
         return self._table("ignored_records")
 
-    @property
-    def alt_names(self) -> DataFrame:
-        return self.contigs.where("is_alt").selectExpr("contig AS alt_name")
+    def with_alt_marks(self, df: DataFrame, use_alt: bool = True) -> DataFrame:
+        """Add ``is_alt`` to rows on the index's contigs; without ``use_alt`` it is always false."""
+        if not use_alt:
+            return df.withColumn("is_alt", F.lit(False))
+        marks = self.contigs.where("is_alt").select("contig", "is_alt")
+        return df.join(marks, "contig", "left").fillna({"is_alt": False})
 
     @cached_property
     def size(self) -> Row:

@@ -50,6 +50,19 @@ def read_sam(spark: SparkSession, files: Mapping[int, Sequence[str]]) -> DataFra
     )
 
 
+def read_alt_placements(spark: SparkSession, path: str) -> DataFrame:
+    """An ALT list as a table of placements. Its lines are SAM alignments of the ALT contigs, or just their names."""
+    lines = text.read_lines(spark, path).withColumn("fields", F.split(text.without_carriage_return("line_text"), "\t"))
+    return lines.where("fields[0] NOT RLIKE '^(@|$)'").selectExpr(
+        "line_no AS placement_id",
+        "fields[0] AS alt_name",
+        f"coalesce(try_cast(get(fields, 1) AS int), {flags.UNMAPPED}) AS flag",
+        "nullif(get(fields, 2), '*') AS contig",
+        "try_cast(get(fields, 3) AS bigint) AS pos",
+        "nullif(get(fields, 5), '*') AS cigar",
+    )
+
+
 def as_lines(spark: SparkSession, source: SamInput) -> DataFrame:
     """The lines of either kind of input."""
     return source if isinstance(source, DataFrame) else read_sam(spark, source)
@@ -155,10 +168,12 @@ class Header:
     run_lines: DataFrame | None = None
     program: str | None = None
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
-        """The header of each row of ``files``, as that row with (section, line_no, line_text)."""
+    def __post_init__(self) -> None:
         if any(not line.startswith("@") for line in self.extra_lines):
             raise ValueError("every extra header line must start with @")
+
+    def lines_for(self, files: DataFrame) -> DataFrame:
+        """The header of each row of ``files``, as that row with (section, line_no, line_text)."""
         given_contigs = [line for line in self.extra_lines if line.startswith("@SQ\t")]
         if given_contigs and self.index and len(given_contigs) != self.index.size.n_contigs:
             counts = f"{len(given_contigs)} @SQ lines were given for {self.index.size.n_contigs} contigs"
@@ -197,26 +212,36 @@ class Header:
         return files.withColumn("chunk", chunks).join(contigs, "chunk")
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How SAM lines are divided: a folder per value of ``keys``, and in it ranges of positions as files.
+
+    ``limits`` (the keys and ``n_files``) restrict the number of files of the groups that they name.
+    """
+
+    keys: Sequence[str] = ("run_id",)
+    positions_per_file: int = text.POSITIONS_PER_PART
+    limits: DataFrame | None = None
+
+    @classmethod
+    def as_submitted(cls, runs: DataFrame) -> FileLayout:
+        """The layout that the runs' single_file and n_splits ask for."""
+        return cls(limits=runs.selectExpr("run_id", "if(single_file, 1, n_splits) AS n_files"))
+
+
 def write_sam(
-    lines: DataFrame,
-    header: Header,
-    output: Output,
-    order: Sequence[str] = (),
-    keys: Sequence[str] = ("run_id",),
-    file_settings: DataFrame | None = None,
+    lines: DataFrame, header: Header, output: Output, order: Sequence[str] = (), layout: FileLayout = FileLayout()
 ) -> str:
-    """Publish ``line_text`` as one folder of SAM files per run, each file with its header; return the folder.
+    """Publish ``line_text`` as one folder of SAM files per group, each file with its header; return the folder.
 
-    Lines are written by ``position`` and then ``order``, and lines of one position share a file. ``file_settings``
-    (the keys, ``n_splits`` and ``single_file``) limits a run's number of files.
+    Lines are written by ``position`` and then ``order``, and lines of one position share a file.
     """
+    keys = layout.keys
     lines = lines.select(*dict.fromkeys([*keys, "position", *order, "line_text"]))
-    if file_settings is None:
-        body = text.with_parts(lines, keys)
+    if layout.limits is None:
+        body = text.with_parts(lines, layout.positions_per_file)
     else:
-        limits = file_settings.selectExpr(*keys, "if(single_file, NULL, n_splits) AS n_files")
-        body = text.with_parts(lines, keys, limits).join(file_settings.select(*keys, "single_file"), list(keys), "left")
-        body = text.as_shards(body, output, "single_file").drop("single_file")
+        body = text.with_limited_parts(lines, keys, layout.limits, text.can_concatenate(output))
     headers = header.lines_for(text.file_starts(body, keys)).withColumnRenamed("line_no", "position")
     everything = body.withColumn("section", F.lit(_BODY)).unionByName(headers, allowMissingColumns=True)
     return text.write_lines(everything, output, "sam", keys, ["section", "position", *order])

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import exprs, named
+from readflow.functions.arithmetic import named
+from readflow.operators.ordering import with_scan_numbers
 from readflow.session import spread
-from readflow.sources.storage import Output, hadoop_path, materialize
+from readflow.sources.storage import Output, hadoop_path
 
-POSITIONS_PER_FILE = 1 << 20
-_SHARD_PREFIX = "shard-"
+POSITIONS_PER_PART = 1 << 20
+_SHARD = "-shard-"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -22,25 +24,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     earlier pieces, so it does not depend on how a file is split. Carriage returns stay in the text.
     """
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
-    pieces = text.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
-    )
-    pieces = materialize(pieces, "text-lines")
-    earlier = Window.partitionBy("file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        pieces.groupBy("file_path", "piece")
-        .agg(*named(first_id="min(row_id)", n_lines="count(*)"))
-        .withColumn("lines_before", F.sum("n_lines").over(earlier))
-    )
-    return pieces.join(starts, ["file_path", "piece"]).selectExpr(
-        "file_path",
-        "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name",
-        "coalesce(lines_before, 0) + row_id - first_id AS line_no",
-        "line_text",
-    )
+    pieces = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS piece", "value AS line_text")
+    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
+    return with_scan_numbers(pieces, ["file_path"], "line_no").selectExpr("file_path", file_name, "line_no", "line_text")
 
 
 def measure_files(lines: DataFrame) -> DataFrame:
@@ -55,55 +41,53 @@ def without_carriage_return(line: str) -> Column:
     return F.expr(f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")
 
 
-def with_parts(df: DataFrame, keys: Sequence[str], max_files: DataFrame | None = None) -> DataFrame:
-    """Add ``part``, the file of its group that a row goes to. Files hold consecutive ranges of ``position``.
+def with_parts(df: DataFrame, positions_per_part: int = POSITIONS_PER_PART) -> DataFrame:
+    """Add ``part``, the file that a row goes to: a fixed range of ``position``, so that any group has many writers."""
+    return df.withColumn("part", F.expr(_label(f"position div {positions_per_part}")))
 
-    The ranges have a fixed width, so a group of any size is written by many tasks. Where ``max_files`` (the keys
-    and ``n_files``) gives a group a positive number, its positions are cut into that many ranges instead.
+
+def with_limited_parts(df: DataFrame, keys: Sequence[str], limits: DataFrame, as_shards: bool) -> DataFrame:
+    """Like ``with_parts``, but a group that ``limits`` give a positive ``n_files`` gets at most that many files.
+
+    With ``as_shards`` a large file is still written by many tasks, and ``write_lines`` then concatenates it.
     """
-    part = f"position div {POSITIONS_PER_FILE}"
-    if max_files is None:
-        return df.withColumn("part", F.expr(f"format_string('%08d', {part})"))
     extents = df.groupBy(*keys).agg(*named(lowest="min(position)", extent="max(position) - min(position)"))
-    widths = extents.join(max_files.where("n_files > 0"), list(keys))
+    widths = extents.join(limits.where("n_files > 0"), list(keys))
     widths = widths.selectExpr(*keys, "lowest", "extent div n_files + 1 AS width")
-    part = f"format_string('%08d', coalesce((position - lowest) div width, {part}))"
+    fixed, file = _label(f"position div {POSITIONS_PER_PART}"), _label("(position - lowest) div width")
+    part = f"""CASE WHEN width IS NULL THEN {fixed}
+        WHEN {as_shards} AND width > {POSITIONS_PER_PART} THEN concat({file}, '{_SHARD}', {fixed}) ELSE {file} END"""
     return df.join(widths, list(keys), "left").withColumn("part", F.expr(part)).drop("lowest", "width")
 
 
+def can_concatenate(output: Output) -> bool:
+    """Whether the output's file system joins files itself, as HDFS does without moving a byte."""
+    file_system, located = _plain_file_system(output.spark, output.folder)
+    return file_system.hasPathCapability(located, "fs.capability.paths.concat")
+
+
+def file_starts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``part`` of every part that begins a file, and so is the place for a header."""
+    file = F.substring_index("part", _SHARD, 1).alias("file")
+    return df.groupBy(*keys, file).agg(F.min("part").alias("part")).drop("file")
+
+
 def in_file_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Bring each part's rows together and in order, ready for a write that is partitioned by the keys and ``part``."""
     return spread(df, *keys, "part").sortWithinPartitions(*keys, "part", *order)
 
 
 def write_lines(df: DataFrame, output: Output, name: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    """Publish ``line_text`` as one file per group and ``part``, and return the folder.
-
-    A group's files are in order when read by name. Parts marked by ``as_shards`` end up as one file.
-    """
+    """Publish ``line_text`` as one file per group and ``part``, in order when read by name; return the folder."""
     with output.publish(name) as folder:
         lines = in_file_order(df, keys, order).select(*keys, "part", "line_text")
         lines.write.partitionBy(*keys, "part").text(folder)
-        _join_shards(output.spark, folder, len(keys), f"merged.{name}")
+        _join_shards(output.spark, folder, len(keys))
     return folder
 
 
-def as_shards(df: DataFrame, output: Output, chosen: str = "true") -> DataFrame:
-    """Mark the parts of the ``chosen`` rows as shards of one file per group.
-
-    The shards are written in parallel and then concatenated by the file system, which on HDFS moves no bytes.
-    Where the file system cannot concatenate, one file needs one writer, and the group becomes a single part.
-    """
-    file_system, located = _plain_file_system(output.spark, output.folder)
-    can_concatenate = file_system.hasPathCapability(located, "fs.capability.paths.concat")
-    shard = f"'{_SHARD_PREFIX}' || part" if can_concatenate else "'whole'"
-    return df.withColumns(exprs(part=f"if({chosen}, {shard}, part)"))
-
-
-def file_starts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys and ``part`` of every part that begins a file, and so is the place for a header."""
-    file = F.expr(f"if(startswith(part, '{_SHARD_PREFIX}'), '', part)")
-    return df.groupBy(*keys, file.alias("file")).agg(F.min("part").alias("part")).drop("file")
+def _label(number: str) -> str:
+    return f"format_string('%010d', {number})"
 
 
 def _plain_file_system(spark: SparkSession, path: str):
@@ -113,29 +97,21 @@ def _plain_file_system(spark: SparkSession, path: str):
     return (file_system.getRawFileSystem() if is_local else file_system), located
 
 
-def _join_shards(spark: SparkSession, fresh_folder: str, depth: int, file_name: str) -> None:
+def _join_shards(spark: SparkSession, fresh_folder: str, depth: int) -> None:
     """Concatenate the shards that were just written to ``fresh_folder``; remove them once their file is whole."""
-    file_system, pattern = _plain_file_system(spark, f"{fresh_folder}{'/*' * depth}/part={_SHARD_PREFIX}*/part-*")
-    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    groups: dict[str, list[str]] = {}
-    for shard in sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or []):
-        groups.setdefault(shard.rsplit("/", 2)[0], []).append(shard)
-
-    for group, shards in groups.items():
+    file_system, pattern = _plain_file_system(spark, f"{fresh_folder}{'/*' * depth}/part=*{_SHARD}*/part-*")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    written = sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+    for folder, group in groupby(written, key=lambda shard: shard.rpartition(_SHARD)[0]):
+        shards, whole = list(group), path(f"{folder}/part-whole.txt")
+        file_system.create(whole, False).close()
         # HDFS concatenates only files of one folder.
-        sources = spark.sparkContext._gateway.new_array(path_class, len(shards))
-        first_folder = shards[0].rsplit("/", 1)[0]
+        sources = spark.sparkContext._gateway.new_array(path, len(shards))
         for number, shard in enumerate(shards):
-            sources[number] = path_class(f"{first_folder}/{number}")
-            _rename(file_system, path_class(shard), sources[number])
-        growing = path_class(f"{first_folder}/{file_name}")
-        file_system.create(growing, False).close()
-        file_system.concat(growing, sources)
-        _rename(file_system, growing, path_class(f"{group}/{file_name}"))
-        for shard in shards:
-            file_system.delete(path_class(shard).getParent(), True)
-
-
-def _rename(file_system, source, target) -> None:
-    if not file_system.rename(source, target):
-        raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+            sources[number] = path(f"{folder}/_shard-{number}")
+            if not file_system.rename(path(shard), sources[number]):
+                raise OSError(f"could not move {shard} to {folder}")
+        file_system.concat(whole, sources)
+        for shard, source in zip(shards, sources):
+            file_system.delete(source, False)
+            file_system.delete(path(shard).getParent(), True)

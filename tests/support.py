@@ -1,6 +1,7 @@
 """Comparing results and reading written files."""
 
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -66,3 +67,21 @@ def written_alignments(output):
                 line.read_name = line.read_name[1:]
             groups.setdefault(group, []).extend(parsed)
     return groups
+
+
+@contextmanager
+def configured(spark, settings):
+    """Run a block with other session settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def write_text(path, lines):
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
