@@ -82,7 +82,7 @@ def _gapless_overlaps(first: Spans, second: Spans, wanted: np.ndarray, scoring:
     for alike in alike_rows(size_class(limit[wanted])):
         rows = np.flatnonzero(wanted)[alike]
         height = max(2, limit[rows].max())
-        tails = first.backwards_from(first.length).take(rows).matrix(dynamic.PAD, height)[::-1]
+        tails = first.after(first.length - height).take(rows).matrix(dynamic.PAD)
         heads = second.take(rows).matrix(dynamic.PAD, height)
         scores = np.zeros((height, len(rows)), np.int64)
         for length in range(1, height):

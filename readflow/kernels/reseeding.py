@@ -41,8 +41,9 @@ def _intervals(seq: str, evidence: Evidence, k: int, options: ReseedOptions) ->
                 reached = end
                 yield counted(start, end, round_no)
 
-    for start, end, count, _ in maximal(evidence, 1, 1):
-        yield start, end, count, 1
+    supermaximal = list(maximal(evidence, 1, 1))
+    yield from supermaximal
+    for start, end, count, _ in supermaximal:
         if end - start >= options.split_length and count <= options.split_occurrences:
             middle = (start + end) // 2
             yield from maximal([entry for entry in evidence if entry[0] <= middle < entry[1]], count + 1, 2)
