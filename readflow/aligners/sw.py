@@ -60,7 +60,9 @@ def align(reads: DataFrame, index: ReferenceIndex, runs: DataFrame | None, optio
     return Aligned(records.sam_records(reads, lines, _TAGS, paired, inherit_place=False), reports)
 
 
-def _pair(lines: DataFrame, reads: DataFrame, models: DataFrame, index: ReferenceIndex, options: SwOptions) -> DataFrame:
+def _pair(
+    lines: DataFrame, reads: DataFrame, models: DataFrame, index: ReferenceIndex, options: SwOptions
+) -> DataFrame:
     read = ["read_id", *TEMPLATE_KEY, "mate", "read_len"]
     lines = (
         reads.select(*read)
@@ -73,7 +75,8 @@ def _pair(lines: DataFrame, reads: DataFrame, models: DataFrame, index: Referenc
     faces_mate = f"""coalesce(line_no = 0 AND contig = other.contig AND {orientation(PLACE, "other")} = 'FR'
         AND {outer_size(PLACE, "other")} <= high, false)"""
     lines = lines.withColumn("other", mate)
-    misplaced = f"{options.rescue_mates} AND line_no = 0 AND other IS NOT NULL AND high IS NOT NULL AND NOT {faces_mate}"
+    can_search = f"{options.rescue_mates} AND other IS NOT NULL AND high IS NOT NULL"
+    misplaced = f"{can_search} AND line_no = 0 AND NOT {faces_mate}"
     searches = lines.where(misplaced).selectExpr(
         "read_id",
         "read_len",

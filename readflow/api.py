@@ -85,7 +85,8 @@ class Alignment:
         run = {"run_id": _RUN_ID, "aligner": aligner, **self.settings}
         runs = self.spark.createDataFrame([run], f"{SCHEMAS['seq_runs']}, insert_low double, insert_high double")
         output, options = Output(self.spark, output_folder), {aligner: self.options}
-        status = run_submitted({_RUN_ID: self.files}, runs, self.index_folder, output, options, self.header_lines).first()
+        statuses = run_submitted({_RUN_ID: self.files}, runs, self.index_folder, output, options, self.header_lines)
+        status = statuses.first()
         if status.status != "done":
             raise ValueError(f"the run was refused: {status.status}")
         return status

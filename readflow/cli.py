@@ -87,7 +87,8 @@ def _index(spark: SparkSession, given: argparse.Namespace) -> None:
     alt = sam.read_alt_placements(spark, given.alt) if given.alt else None
     lines = fasta.read_fasta_lines(spark, given.fasta)
     index = ReferenceIndex.build(lines, alt, given.output, tuple(given.seed_lengths))
-    print(f"{index.size.n_contigs} contigs, {index.size.n_bases} bases, {index.ignored_records.count()} records ignored")
+    n_ignored = index.ignored_records.count()
+    print(f"{index.size.n_contigs} contigs, {index.size.n_bases} bases, {n_ignored} records ignored")
 
 
 def _align(spark: SparkSession, given: argparse.Namespace) -> None:

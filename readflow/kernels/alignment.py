@@ -110,10 +110,13 @@ def _clip_penalties(reverse: np.ndarray, scoring: Scoring) -> tuple[np.ndarray,
 def _unclipped(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> Placed:
     """The paths, carried on to each end of the read where that costs less than clipping it."""
     budget = np.append(*_clip_penalties(is_reverse(batch)[placed.row], options.scoring))
-    return placed.lengthened(dynamic.finish(*placed.flanks(), options.scoring, options.band, options.score_drop, budget))
+    tails = dynamic.finish(*placed.flanks(), options.scoring, options.band, options.score_drop, budget)
+    return placed.lengthened(tails)
 
 
-def _maximal_stretches(placed: Placed, options: SearchOptions, split: bool = True) -> Iterator[tuple[Placed, np.ndarray]]:
+def _maximal_stretches(placed: Placed, options: SearchOptions, split: bool = True) -> Iterator[
+    tuple[Placed, np.ndarray]
+]:
     """Extend the paths, and give each of their maximal stretches that scores as much as a seed, with its score.
 
     A stretch that had to be cut out of its path may go on better another way, so it is extended once more.
@@ -274,7 +277,8 @@ def lengthen_matches(batch: pa.RecordBatch) -> KernelOutput:
     """The ``offset`` and ``n_bases`` of each exact match once it has been lengthened at both ends."""
     offset, diagonal, length, origin = numbers(batch, "offset", "diagonal", "n_bases", "window_start")
     rows = np.arange(batch.num_rows)
-    placed = Placed(rows, *read_and_window(batch), offset, offset + diagonal - origin, Paths.single(rows, MATCH, length))
+    matches = Paths.single(rows, MATCH, length)
+    placed = Placed(rows, *read_and_window(batch), offset, offset + diagonal - origin, matches)
     left, right = _common_prefix(*placed.flanks()).reshape(2, -1)
     yield rows, {"offset": offset - left, "n_bases": left + length + right}
 

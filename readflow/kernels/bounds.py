@@ -88,7 +88,8 @@ def narrow_targets(query: Spans, target: Spans, scoring: Scoring, least: np.ndar
             theirs = np.pad(target.take(rows).matrix(0), ((len(ours), len(ours)), (0, 0)))
             gains = _diagonal_gains(ours, query.length[rows], theirs, scoring).clip(0) - gap_extend
             sums = np.pad(gains.T.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
-            best_through = np.maximum.accumulate(sums[:, :0:-1], axis=1)[:, ::-1] - np.minimum.accumulate(sums[:, :-1], axis=1)
+            highest_after = np.maximum.accumulate(sums[:, :0:-1], axis=1)[:, ::-1]
+            best_through = highest_after - np.minimum.accumulate(sums[:, :-1], axis=1)
             hopeful = best_through >= (least[rows] - gap_open - gap_extend - _leniency(ours, theirs, scoring))[:, None]
             end[rows] = np.minimum(len(gains) - hopeful[:, ::-1].argmax(axis=1), end[rows]) * hopeful.any(axis=1)
             begin[rows] = np.clip(hopeful.argmax(axis=1) - len(ours), 0, end[rows])

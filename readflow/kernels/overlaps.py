@@ -46,9 +46,10 @@ def classify_overlaps(batch: pa.RecordBatch, options: MergeOptions) -> KernelOut
     ]
     best, overlap, runner_up, other = _gapless_overlaps(first, second, ~np.any(objections, axis=0), scoring)
     if_as_long = runner_up + scoring.match * (overlap - other)
+    repeats_at_shorter = (runner_up >= options.min_score) & comes_close(if_as_long, best)
     objections += [
         (best < options.min_score) | (first.length - overlap != offset),
-        np.where(other < overlap, (runner_up >= options.min_score) & comes_close(if_as_long, best), comes_close(runner_up, best)),
+        np.where(other < overlap, repeats_at_shorter, comes_close(runner_up, best)),
     ]
     code = np.select(objections, range(1, len(objections) + 1), default=0)
     yield np.arange(batch.num_rows), {"code": code, "overlap": pa.array(overlap, mask=code != 0)}

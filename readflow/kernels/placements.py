@@ -48,7 +48,8 @@ def search_keys(batch: pa.RecordBatch, k: int, options: BacktrackOptions) -> Ker
     def keys(rows: np.ndarray, offset: np.ndarray, piece: np.ndarray, sources=np.arange(k), changes=0):
         bases = (seq.codes[(seq.start[rows] + offset)[:, None] + sources] + changes) & 3
         forward, backward = bases @ weights[::-1], (3 - bases) @ weights
-        return rows, {"piece": piece, "offset": offset, "kmer": np.minimum(forward, backward), "flipped": backward < forward}
+        kmer, flipped = np.minimum(forward, backward), backward < forward
+        return rows, {"piece": piece, "offset": offset, "kmer": kmer, "flipped": flipped}
 
     by_pieces = seq.length // k > max_diff
     rows, piece = ragged_range(seq.length // k * by_pieces)
@@ -107,7 +108,8 @@ def check_candidates(batch: pa.RecordBatch, options: BacktrackOptions) -> Kernel
                 if len(pairs) == 0:
                     continue
                 gap = last_shift - first_shift
-                at, mismatches = _best_gap(head[:, pairs], tail[:, pairs], in_seed[:, pairs], length[pairs], gap, options)
+                marks = head[:, pairs], tail[:, pairs], in_seed[:, pairs]
+                at, mismatches = _best_gap(*marks, length[pairs], gap, options)
                 good = mismatches + abs(gap) <= allowed[pairs]
                 found.append((pairs[good], first_shift, gap, at[good], mismatches[good]))
 

@@ -59,7 +59,8 @@ def _intervals(seq: str, evidence: Evidence, k: int, options: ReseedOptions) ->
 
 def pick_intervals(batch: pa.RecordBatch, k: int, options: ReseedOptions) -> KernelOutput:
     """The intervals of each read's three seeding passes, from its ``seq`` and its ``evidence``."""
-    entries = list(zip(*(c.tolist() for c in numbers(batch["evidence"].flatten(), "q_start", "q_end", "n_occ", "is_total"))))
+    columns = numbers(batch["evidence"].flatten(), "q_start", "q_end", "n_occ", "is_total")
+    entries = list(zip(*(column.tolist() for column in columns)))
     bounds = batch["evidence"].offsets.to_numpy()
     found = {}
     for row, (seq, (begin, end)) in enumerate(zip(batch["seq"].to_pylist(), pairwise(bounds - bounds[0]))):

@@ -35,7 +35,8 @@ def suffix_keys(batch: pa.RecordBatch, both_strands: bool) -> KernelOutput:
 
     for spans, offset, position in strands:
         at, unknown = spans.start[rows] + offset, np.append(np.flatnonzero(spans.codes == N), len(spans.codes))
-        length = np.minimum(unknown[np.searchsorted(unknown, at)] - at, spans.length[rows] - offset).clip(max=MAX_LENGTH)
+        until_unknown = unknown[np.searchsorted(unknown, at)] - at
+        length = np.minimum(until_unknown, spans.length[rows] - offset).clip(max=MAX_LENGTH)
         quads = np.append(pack(spans.codes, 4).astype(np.uint8), np.zeros(4 * _PACKED_BYTES, np.uint8))
         packed = np.lib.stride_tricks.sliding_window_view(quads, 4 * _PACKED_BYTES)[:, ::4]
         for some in portions(np.arange(len(rows)), _KEYS_AT_ONCE):
@@ -59,7 +60,9 @@ def _minimum_since(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate(values - step) + step
 
 
-def nearest_matches(batches: Iterator[pa.RecordBatch], borders: dict[int, list[bytes | None]]) -> Iterator[pa.RecordBatch]:
+def nearest_matches(batches: Iterator[pa.RecordBatch], borders: dict[int, list[bytes | None]]) -> Iterator[
+    pa.RecordBatch
+]:
     """For one sorted ``block`` of suffixes: the most bases that each shares with another suffix ``in_reference``.
 
     That suffix is the nearest one before or after it. ``borders`` holds, per block, the nearest outside it.

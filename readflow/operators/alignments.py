@@ -26,9 +26,8 @@ from readflow.sources.storage import materialize
 CONFIDENT_MAPQ = 20
 MAX_RELIABLE_AMBIGUOUS = 10
 # What a line made from an XA entry keeps of its source's flag: all about the read and its mate, but not the pairing.
-_INHERITED_BITS = (
-    flags.PAIRED | flags.MATE_UNMAPPED | flags.MATE_REVERSE | flags.FIRST | flags.SECOND | flags.FAILED | flags.DUPLICATE
-)
+_MATE_BITS = flags.PAIRED | flags.MATE_UNMAPPED | flags.MATE_REVERSE | flags.FIRST | flags.SECOND
+_INHERITED_BITS = _MATE_BITS | flags.FAILED | flags.DUPLICATE
 
 
 def with_read_clips(alignments: DataFrame) -> DataFrame:
@@ -115,7 +114,8 @@ def expand_alternatives(lines: DataFrame) -> DataFrame:
     entries = F.when(F.col("kind") == "alignment", F.array_prepend(tags.alternative_hits(), F.lit(None)))
     return (
         lines.withColumn("entry", F.explode_outer(entries))
-        .withColumns(exprs(entry_no="coalesce(entry.entry_no, 0)", mate_contig="if(mate_contig = '=', contig, mate_contig)"))
+        .withColumn("entry_no", F.expr("coalesce(entry.entry_no, 0)"))
+        .withColumn("mate_contig", F.expr("if(mate_contig = '=', contig, mate_contig)"))
         .withColumns({name: F.when(is_new, value).otherwise(F.col(name)) for name, value in new_line.items()})
         .drop("entry")
     )
@@ -149,7 +149,8 @@ def fold_alternatives(mapped: DataFrame, alt_placements: DataFrame, options: Mem
         .selectExpr("-parent.earliness AS parent_id", "is_alt", "struct(-score, line_id, entry) AS listing")
     )
     counts = alternatives.groupBy("parent_id").agg(*named(n_alternatives="int(count(*))", has_alt="max(is_alt)"))
-    few = counts.where(f"n_alternatives <= if(has_alt, {options.max_alternatives_with_alt}, {options.max_alternatives})")
+    limit = f"if(has_alt, {options.max_alternatives_with_alt}, {options.max_alternatives})"
+    few = counts.where(f"n_alternatives <= {limit}")
     listed = alternatives.join(splittable(few), "parent_id", "left_semi").groupBy("parent_id")
     listed = listed.agg(*named(xa="array_join(sort_array(collect_list(listing)).entry, '')"))
     return counts.join(listed, "parent_id", "left").withColumnRenamed("parent_id", "line_id")
@@ -171,7 +172,8 @@ def link_split_reads(mapped: DataFrame, alt_placements: DataFrame) -> DataFrame:
         .withColumn("mapq", F.expr("if(is_alt, mapq, least(mapq, first.mapq))"))
         .withColumn("entry", tags.split_entry(F.col("cigar")))
         .withColumn("pieces", F.expr(f"sort_array(collect_list(struct(is_later, line_id, entry)) {read})"))
-        .selectExpr("line_id", "n_pieces", "mapq", "array_join(filter(pieces, p -> p.line_id != line_id).entry, '') AS sa")
+        .withColumn("sa", F.expr("array_join(filter(pieces, piece -> piece.line_id != line_id).entry, '')"))
+        .select("line_id", "n_pieces", "mapq", "sa")
     )
 
 
@@ -186,7 +188,9 @@ def recompute_edits(mapped: DataFrame, index: ReferenceIndex) -> DataFrame:
     with_bases = fetch_windows(lines, index.tiles, ["line_id"]).select(
         "line_id", "stored_nm", "seq", "window", cigar.operations("cigar").alias("operations")
     )
-    compared = apply_kernel(with_bases, alignment.compare_by_cigar, "nm int, md string", ["seq", "window", "operations"])
+    compared = apply_kernel(
+        with_bases, alignment.compare_by_cigar, "nm int, md string", ["seq", "window", "operations"]
+    )
     return compared.selectExpr("line_id", "nm", "md", "stored_nm", "coalesce(stored_nm != nm, false) AS stale")
 
 
@@ -196,7 +200,8 @@ def count_unknown_bases(mapped: DataFrame, holes: DataFrame) -> DataFrame:
     return (
         overlap_join(mapped.select("line_id", "contig", "ref_start", "ref_end"), regions)
         .groupBy("line_id")
-        .agg(*named(n_ambiguous="sum(overlap)", n_holes="count(*)", unreliable=f"sum(overlap) > {MAX_RELIABLE_AMBIGUOUS}"))
+        .agg(*named(n_ambiguous="sum(overlap)", n_holes="count(*)"))
+        .withColumn("unreliable", F.col("n_ambiguous") > MAX_RELIABLE_AMBIGUOUS)
     )
 
 
@@ -218,7 +223,9 @@ def with_coordinate_order(alignments: DataFrame, contigs: DataFrame, ties: Seque
 def summarize_mapping(alignments: DataFrame) -> DataFrame:
     """Count each read once per run, contig and strand, with subtotals per contig and per run."""
     lines = alignments.withColumns(
-        exprs(contig="if(mapped, contig, '*')", strand="if(mapped, strand, '*')", n_bases="if(seq = '*', 0, length(seq))")
+        exprs(
+            contig="if(mapped, contig, '*')", strand="if(mapped, strand, '*')", n_bases="if(seq = '*', 0, length(seq))"
+        )
     )
     is_split = F.expr(f"max(mapped AND {flags.has(flags.SUPPLEMENTARY)}) AS is_split")
     reads = main_lines(lines, ["contig", "strand", "mapped", "flag", "mapq", "n_bases"], is_split)

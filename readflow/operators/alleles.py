@@ -47,7 +47,7 @@ def align_exons(allele_exons: DataFrame, sequences: DataFrame, options: SearchOp
     alignment can span, so the best over the slices is the best over the whole, however long it is.
     """
     k, scoring = options.seed_length, options.scoring
-    exons = allele_exons.groupBy(normalize("seq").alias("seq")).agg(*named(exon_names="sort_array(collect_set(exon_name))"))
+    exons = allele_exons.groupBy(normalize("seq").alias("seq")).agg(F.collect_set("exon_name").alias("exon_names"))
     exons = materialize(exons.withColumn("exon_id", F.monotonically_increasing_id()), "distinct-exons")
     exon_kmers = read_kmers(exons.select("exon_id", "seq"), k, "kmer bigint, flipped boolean").distinct()
     compared = (
@@ -62,7 +62,9 @@ def align_exons(allele_exons: DataFrame, sequences: DataFrame, options: SearchOp
         "long_id",
         "binary(seq) AS bases",
         f"explode(sequence(0L, greatest(length(seq) - {overlap + 1}L, 0), {_SLICE_STEP}L)) AS window_start",
-    ).selectExpr("long_id", "window_start", f"string(substr(bases, int(window_start) + 1, {_SLICE_STEP + overlap})) AS window")
+    )
+    window = f"string(substr(bases, int(window_start) + 1, {_SLICE_STEP + overlap})) AS window"
+    slices = slices.selectExpr("long_id", "window_start", window)
     pairs = spread(compared.join(slices, "long_id"), "long_id", "exon_id", "window_start")
     aligned = apply_kernel(
         pairs.join(exons.select("exon_id", "seq"), "exon_id"),
@@ -155,12 +157,13 @@ def score_pairs(matches: DataFrame, options: TypingOptions, extra_keys: Sequence
     exons = matches.groupBy(*exon).agg(*named(alleles="sort_array(collect_set(allele))", longest_span="max(span)"))
     is_short = f"span < {options.min_span} AND {compare_share('span', '<', options.min_span_ratio, 'longest_span')}"
     costs = f"transform(alleles, a -> least(try_element_at(errors, a), {MAX_COST}))"
+    errors_by_allele = "map_from_entries(collect_list(struct(allele, errors)))"
     # Contigs on which the alleles cost the same are counted together; a dropped contig has no costs.
     profiles = (
         matches.groupBy(*exon, "contig", "allele")
         .agg(*named(errors="min(errors)", span="max(span)"))
         .groupBy(*exon, "contig")
-        .agg(*named(fewest="min(errors)", span="max(span)", errors="map_from_entries(collect_list(struct(allele, errors)))"))
+        .agg(*named(fewest="min(errors)", span="max(span)", errors=errors_by_allele))
         .join(splittable(exons), exon)
         .withColumn("costs", F.expr(f"if(fewest > {options.max_contig_errors} OR ({is_short}), NULL, {costs})"))
         .groupBy(*exon, "alleles", "costs")
@@ -179,7 +182,8 @@ def score_pairs(matches: DataFrame, options: TypingOptions, extra_keys: Sequence
         )
     )
     needs_both = "allele1 = allele2 OR n_led BETWEEN 1 AND n_contigs - 1"
-    return pairs.withColumn("cost", F.expr(f"int(least(if({needs_both}, total, NULL), {MAX_COST}))")).drop("total", "n_led")
+    cost = F.expr(f"int(least(if({needs_both}, total, NULL), {MAX_COST}))")
+    return pairs.withColumn("cost", cost).drop("total", "n_led")
 
 
 def call_genotypes(matches: DataFrame, options: TypingOptions) -> DataFrame:
@@ -210,8 +214,8 @@ def call_genotypes(matches: DataFrame, options: TypingOptions) -> DataFrame:
             )
         )
         .where("n_scored = n_primary")
-        .withColumn("rank", F.expr(f"rank() OVER (PARTITION BY {', '.join(GENE_KEY)}, perfect_mode ORDER BY primary_cost)"))
-        .where("rank = 1")
+        .withColumn("least_cost", F.expr(f"min(primary_cost) {mode}"))
+        .where("primary_cost = least_cost")
         .withColumn("used", F.expr(f"flatten(collect_set(filter(others, e -> e.cost < {MAX_COST}).exon_no) {mode})"))
         .withColumn("counted", F.expr("filter(others, e -> array_contains(used, e.exon_no))"))
         .withColumns(
@@ -228,7 +232,8 @@ def call_genotypes(matches: DataFrame, options: TypingOptions) -> DataFrame:
     # Among equals, prefer expressed alleles (no letter suffix) and lower subtype numbers, which are the common ones.
     suffixes = of_both_names(r"int({} RLIKE r'[A-Z]\z')")
     subtypes = of_both_names("coalesce(try_cast(regexp_extract({}, '^[^:]*:([0-9]+)', 1) AS bigint), 0)")
-    ranking = f"PARTITION BY {', '.join(GENE_KEY)} ORDER BY total_cost, n_exons DESC, {suffixes}, {subtypes}, allele1, allele2"
+    preference = f"total_cost, n_exons DESC, {suffixes}, {subtypes}, allele1, allele2"
+    ranking = f"PARTITION BY {', '.join(GENE_KEY)} ORDER BY {preference}"
     return (
         candidates.withColumn("best", F.expr(f"min(struct(primary_cost, total_cost, perfect_mode)) {gene}"))
         .where("perfect_mode = best.perfect_mode AND total_cost <= best.total_cost + 1")

@@ -70,7 +70,8 @@ def with_extents(rows: DataFrame) -> DataFrame:
 
 def is_outweighed(light: str, heavy: str, options: SearchOptions) -> str:
     """SQL for whether one number of seed bases is negligible beside another, both as a share and in bases."""
-    return f"({heavy} - {light} >= {2 * options.seed_length} AND {compare_share(light, '<', options.drop_ratio, heavy)})"
+    as_share = compare_share(light, "<", options.drop_ratio, heavy)
+    return f"({heavy} - {light} >= {2 * options.seed_length} AND {as_share})"
 
 
 def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:

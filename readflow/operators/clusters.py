@@ -54,7 +54,8 @@ def cluster_loci(alignments: DataFrame, window_size: int = 1000) -> DataFrame:
         name = f"left({text}, length({text}) - {_WINDOW_DIGITS + 1}) AS {contig}"
         return [name, f"bigint(right({text}, {_WINDOW_DIGITS})) AS {window}"]
 
-    ends = alignments.withColumn("entry", F.explode(tags.alternative_hits())).select(*named(a=locus(""), b=locus("entry.")))
+    entries = alignments.withColumn("entry", F.explode(tags.alternative_hits()))
+    ends = entries.select(*named(a=locus(""), b=locus("entry.")))
     links = ends.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
     links = materialize(links, "locus-links")
     roots = connected_components(links)

@@ -121,7 +121,8 @@ def extend_diagonals(runs: DataFrame, reads: DataFrame, index: ReferenceIndex, o
 
 def extend_chains(chains: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
     """The best alignment through each chain's longest seed, and ``seed_cover``, the seed bases within it."""
-    longest = "array_min(transform(seeds, s -> struct(-s.n_bases, s.offset + s.diagonal, if(strand = '+', 1, -1) * s.offset, s))).s"
+    preference = "-s.n_bases, s.offset + s.diagonal, if(strand = '+', s.offset, -s.offset)"
+    longest = f"array_min(transform(seeds, s -> struct({preference}, s))).s"
     anchors = chains.select("read_id", "read_len", "chain_rank", "contig", "strand", "seeds").withColumns(
         exprs(
             anchor=longest,
@@ -165,7 +166,9 @@ def rescore_seeds(seeds: DataFrame, reads: DataFrame, index: ReferenceIndex, opt
         .join(reads.selectExpr("read_id", "binary(seq) AS bases"), "read_id")
         .select(*seeds.columns, "is_long", "window", piece.alias("seq"))
     )
-    scored = apply_kernel(with_bases, alignment.score_in_windows, "best int", ["seq", "window"], scoring=options.scoring)
+    scored = apply_kernel(
+        with_bases, alignment.score_in_windows, "best int", ["seq", "window"], scoring=options.scoring
+    )
     least = rounded(f"{_CHANCE_SCORE_PER_LOG_LENGTH * options.scoring.match}D * ln(read_len)")
     verdict = exprs(score=f"if(is_long, n_bases * {options.scoring.match}, best)", kept=f"is_long OR best >= {least}")
     return scored.withColumns(verdict).drop("is_long", "best")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fold_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], **folds: str) -> DataFrame:
+def fold_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], **folds: str
+) -> DataFrame:
     """Sort each group by the ascending SQL ``order`` and add a column for each fold, and ``place`` from 0.
 
     A fold is SQL that gives one value for each element of ``group``: the sorted rows' places and SQL ``fields``.
@@ -69,5 +71,8 @@ def interval_fields(axis: str, share: float, more_than: bool = False) -> list[st
 
 def overlap_enough(axis: str, a: str = "a", b: str = "b") -> str:
     """SQL for whether two rows' intervals share the prepared part of the shorter one."""
-    either = (f"{x}.{axis}_start <= {y}.{axis}_latest AND {x}.{axis}_end >= {y}.{axis}_earliest" for x, y in ((a, b), (b, a)))
-    return f"({' OR '.join(either)})"
+
+    def enough_of(one: str, other: str) -> str:
+        return f"{other}.{axis}_start <= {one}.{axis}_latest AND {other}.{axis}_end >= {one}.{axis}_earliest"
+
+    return f"({enough_of(a, b)} OR {enough_of(b, a)})"

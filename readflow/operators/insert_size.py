@@ -25,8 +25,9 @@ MIN_CONFIDENT_PAIRS, MIN_CONFIDENT_MAPQ, MAX_CONFIDENT_SIZE = 20, 20, 100_000
 
 def side_by_side(reads: DataFrame, columns: Sequence[str], keys: Sequence[str] = TEMPLATE_KEY) -> DataFrame:
     """The templates that have a row for each mate, with those rows' columns as the structs ``a`` and ``b``."""
-    sides = (f"max(if(mate = {mate}, struct({', '.join(columns)}), NULL)) AS {side}" for mate, side in ((1, "a"), (2, "b")))
-    return reads.groupBy(*keys).agg(*map(F.expr, sides)).where("a IS NOT NULL AND b IS NOT NULL")
+    row = f"struct({', '.join(columns)})"
+    sides = named(a=f"max(if(mate = 1, {row}, NULL))", b=f"max(if(mate = 2, {row}, NULL))")
+    return reads.groupBy(*keys).agg(*sides).where("a IS NOT NULL AND b IS NOT NULL")
 
 
 def _histogram(pairs: DataFrame, keys: Sequence[str], index_bias: int) -> DataFrame:

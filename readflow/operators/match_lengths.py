@@ -81,14 +81,22 @@ def _count_bases(all_suffixes: DataFrame, n_suffixes: int) -> DataFrame:
     # Two keys for each task of the sort: small by construction.
     borders = spark.sparkContext.broadcast({block: keys for block, *keys in neighbours.collect()})
     matches = ordered.mapInArrow(
-        lambda batches: suffixes.nearest_matches(batches, borders.value), "sequence_no bigint, position bigint, length int"
+        lambda batches: suffixes.nearest_matches(
+            batches, borders.value
+        ), "sequence_no bigint, position bigint, length int"
     )
 
     touched = f"explode(sequence(position div {TILE_SIZE}, (position + length - 1) div {TILE_SIZE}))"
-    entries = matches.where("length > 0").withColumn("tile", F.expr(touched))
-    entries = entries.selectExpr("sequence_no", "tile", f"int(position - tile * {TILE_SIZE} + {MAX_LENGTH}) * 256 + length AS match")
-    tiles = spread(entries, "sequence_no", "tile").groupBy("sequence_no", "tile").agg(F.collect_list("match").alias("matches"))
-    return apply_kernel(tiles, suffixes.count_covering_lengths, "match_len int, n_bases bigint", ["matches"], tile_size=TILE_SIZE)
+    packed = f"int(position - tile * {TILE_SIZE} + {MAX_LENGTH}) * 256 + length AS match"
+    entries = matches.where("length > 0").withColumn("tile", F.expr(touched)).selectExpr("sequence_no", "tile", packed)
+    tiles = spread(entries, "sequence_no", "tile").groupBy("sequence_no", "tile")
+    return apply_kernel(
+        tiles.agg(F.collect_list("match").alias("matches")),
+        suffixes.count_covering_lengths,
+        "match_len int, n_bases bigint",
+        consumes=["matches"],
+        tile_size=TILE_SIZE,
+    )
 
 
 def _whole_histogram(counts: DataFrame, totals: DataFrame) -> DataFrame:

@@ -91,11 +91,12 @@ def summarize_matching(matched: DataFrame, runs: DataFrame) -> DataFrame:
 
 def interleave(pairs: DataFrame) -> DataFrame:
     """Two rows per pair with ``out_no``, their place in the run's interleaved file, and ``record_text``."""
-    mates = "inline(array(struct(1 AS file_no, seq1 AS seq, qual1 AS qual), struct(2 AS file_no, seq2 AS seq, qual2 AS qual)))"
+    first, second = (f"struct({side} AS file_no, seq{side} AS seq, qual{side} AS qual)" for side in (1, 2))
     return (
         with_row_numbers(pairs, ["run_id"], "record_no", "pair_no")
-        .selectExpr("run_id", "record_no", "pair_no", "read_name", mates)
-        .withColumns(exprs(out_no="2 * pair_no + file_no - 1", record_text=fastq.record_text("read_name, '/', file_no")))
+        .selectExpr("run_id", "record_no", "pair_no", "read_name", f"inline(array({first}, {second}))")
+        .withColumn("out_no", F.expr("2 * pair_no + file_no - 1"))
+        .withColumn("record_text", fastq.record_text("read_name, '/', file_no"))
         .select("run_id", "out_no", "record_no", "file_no", "record_text")
     )
 
@@ -153,7 +154,8 @@ def couple_neighbours(reads: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried_start = F.coalesce("head_streak", F.max(F.expr("coalesce(base + tail_streak, head_streak)")).over(earlier))
-    borders = blocks.select(*file, "block", "before_block", "after_block", (carried_start - F.col("base")).alias("carried"))
+    carried = (carried_start - F.col("base")).alias("carried")
+    borders = blocks.select(*file, "block", "before_block", "after_block", carried)
 
     mate = """CASE WHEN (place - coalesce(streak_start, carried)) % 2 = 1 THEN 2
         WHEN coalesce(following, after_block).read_name = read_name THEN 1 ELSE 0 END"""

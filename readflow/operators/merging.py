@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import exprs
 from readflow.functions.bases import at_offset_33, normalize, reverse_complement
 from readflow.kernels import overlaps
 from readflow.kernels.batches import apply_kernel
@@ -25,8 +24,10 @@ _CONSENSUS = """CASE WHEN c.b1 = 'N' THEN named_struct('base', c.b2, 'quality',
 
 def classify_pairs(pairs: DataFrame, options: MergeOptions) -> DataFrame:
     """Add ``code``, which is 0 if the mates overlap cleanly and otherwise says why not, and their ``overlap``."""
-    bases = spread(pairs, "run_id", "record_no").withColumns({f"bases{side}": normalize(f"seq{side}") for side in (1, 2)})
-    return apply_kernel(bases, overlaps.classify_overlaps, "code int, overlap int", ["bases1", "bases2"], options=options)
+    bases = spread(pairs, "run_id", "record_no").withColumns({"bases1": normalize("seq1"), "bases2": normalize("seq2")})
+    return apply_kernel(
+        bases, overlaps.classify_overlaps, "code int, overlap int", ["bases1", "bases2"], options=options
+    )
 
 
 def merge_pairs(pairs: DataFrame, runs: DataFrame, options: MergeOptions) -> DataFrame:
@@ -55,7 +56,8 @@ def merge_pairs(pairs: DataFrame, runs: DataFrame, options: MergeOptions) -> Dat
                 substr(m.bases2, overlap + 1)),
             'qual', concat(left(m.scores1, length(m.scores1) - overlap),
                 array_join(transform(consensus, c -> chr(c.quality + 33)), ''), substr(m.scores2, overlap + 1)))),
-        array(named_struct('mate', 1, 'seq', seq1, 'qual', qual1), named_struct('mate', 2, 'seq', seq2, 'qual', qual2))))"""
+        array(named_struct('mate', 1, 'seq', seq1, 'qual', qual1),
+            named_struct('mate', 2, 'seq', seq2, 'qual', qual2))))"""
     return (
         agreed.withColumn("code", F.expr(f"if({errors} > {options.max_error_sum}, {TOO_MANY_ERRORS}, code)"))
         .selectExpr("run_id", "record_no", "read_name", "code", reads)

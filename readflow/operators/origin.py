@@ -63,8 +63,9 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
             evidence="(bigint(score) + bonus - if(is_alt, 2, 0)) / 2",
         )
     )
-    share = f"""transform(group, b -> if(b.is_absorbed, 0D, 1 / aggregate(
-        filter(group, a -> NOT a.is_absorbed AND {overlap_enough("q")}), 0D, (sum, a) -> sum + exp(a.evidence - b.evidence))))"""
+    contenders = f"filter(group, a -> NOT a.is_absorbed AND {overlap_enough('q')})"
+    relative_total = f"aggregate({contenders}, 0D, (sum, a) -> sum + exp(a.evidence - b.evidence))"
+    share = f"transform(group, b -> if(b.is_absorbed, 0D, 1 / {relative_total}))"
     fields = ["is_absorbed", "evidence", *interval_fields("q", options.rival_overlap)]
     shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], fields, share=share)
     split = f"""CASE WHEN is_origin IS NULL THEN 'unlabelled'

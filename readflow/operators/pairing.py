@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readflow.functions.arithmetic import clamped, exprs, named, normal_tails, rounded
 from readflow.functions.geometry import PLACE, distance, five_prime, orientation, other_strand
 from readflow.operators.hits import MAX_MAPQ, PHRED_PER_LOG, PHRED_PER_SCORE, mapq_formula
-from readflow.operators.mates import TEMPLATE_KEY, of_mate
+from readflow.operators.mates import TEMPLATE_KEY
 from readflow.operators.skew import splittable
 from readflow.options import MemOptions
 
@@ -63,7 +63,9 @@ def best_pairs(hits: DataFrame, models: DataFrame, options: MemOptions) -> DataF
     close = f"rank > 1 AND pair_score >= second_score - {options.scoring.one_difference}"
     return (
         combinations.withColumns(
-            exprs(rank=f"row_number() OVER ({ranked})", second_score=f"coalesce(nth_value(pair_score, 2) {everything}, 0)")
+            exprs(
+                rank=f"row_number() OVER ({ranked})", second_score=f"coalesce(nth_value(pair_score, 2) {everything}, 0)"
+            )
         )
         .withColumn("n_second", F.expr(f"count_if({close}) {everything}"))
         .where("rank = 1")

@@ -51,7 +51,8 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
         margin = options.max_gap_length
         windows = exprs(window_start=f"greatest(diagonal - {margin}, 0)", window_end=f"diagonal + read_len + {margin}")
         bases = reads.selectExpr("read_id", "seq", "xxhash64(seq) AS seq_hash")
-        found = align_windows(diagonals.withColumns(windows), bases, index, placements.check_candidates, options=options)
+        candidates = diagonals.withColumns(windows)
+        found = align_windows(candidates, bases, index, placements.check_candidates, options=options)
         return found.selectExpr(
             *["read_id", "read_len", "max_diff", "contig", "strand", "ref_start", "ref_end", "cigar", "nm", "md"],
             "score AS penalty",
@@ -74,7 +75,8 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
     bounds = first.groupBy("read_id").agg(
         F.expr(f"(min(penalty) + {options.mismatch_penalty}) div {per_difference} AS differences")
     )
-    needed = keys.where("waits").join(bounds, "read_id", "left").where("rarer_pieces <= coalesce(differences, max_diff)")
+    waiting = keys.where("waits").join(bounds, "read_id", "left")
+    needed = waiting.where("rarer_pieces <= coalesce(differences, max_diff)")
     return _keep_best(first.unionByName(search(needed)), options)
 
 

@@ -42,14 +42,14 @@ def with_alternatives(hits: DataFrame, options: MemOptions) -> DataFrame:
     """
     family = "OVER (PARTITION BY read_id, family_id)"
     limit = f"if(max(is_good AND is_alt) {family}, {options.max_alternatives_with_alt}, {options.max_alternatives})"
-    others = "filter(sort_array(listed), other -> other.hit_rank != hit_rank).entry"
+    others = "array_join(filter(sort_array(listed), other -> other.hit_rank != hit_rank).entry, '')"
     return (
         hits.withColumns(exprs(is_good=compare_share("score", ">=", options.alternative_ratio, f"max(score) {family}")))
         .withColumn("is_listed", F.expr(f"is_good AND count_if(is_good) {family} - 1 <= {limit}"))
         .withColumn("entry", F.when(F.col("is_listed"), tags.alternative_entry(clipped_cigar())))
         .withColumn("listed", F.expr(f"collect_list(if(is_listed, struct(hit_rank, entry), NULL)) {family}"))
         .where("role IS NOT NULL")
-        .withColumn("xa", F.expr(f"if(alt_score IS NULL AND role != 'secondary', nullif(array_join({others}, ''), ''), NULL)"))
+        .withColumn("xa", F.expr(f"if(alt_score IS NULL AND role != 'secondary', nullif({others}, ''), NULL)"))
         .drop("is_good", "is_listed", "entry", "listed")
     )
 
@@ -120,7 +120,8 @@ def sam_records(
     """
     records = reads.join(lines, "read_id", "left").fillna({"line_no": 0, "mapq": 0, "hard_clip": False})
     is_reverse = F.col("strand").eqNullSafe("-")
-    seq, qual = (F.expr(f"if(hard_clip, substr({text}, q_start + 1, q_end - q_start), {text})") for text in ("seq", "qual"))
+    shown = "if(hard_clip, substr({0}, q_start + 1, q_end - q_start), {0})"
+    seq, qual = F.expr(shown.format("seq")), F.expr(shown.format("qual"))
     return with_mate_fields(records, paired, inherit_place).withColumns(
         exprs(
             cigar=F.when(F.col("cigar").isNotNull(), clipped_cigar("hard_clip")),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readflow.options import SearchOptions
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output, hadoop_path, scratch_folder, session_folder
 from readflow.sources.tables import read_table
@@ -38,13 +39,14 @@ class Dataset:
         root = self.spark.conf.get(INDEX_SETTING, None) or session_folder(self.spark)
         return f"{root}/reference-{digest.hexdigest()[:16]}"
 
-    def build_index(self, seed_lengths: tuple[int, ...]) -> ReferenceIndex:
+    def build_index(self, with_kmers: bool = True) -> ReferenceIndex:
         tables = self["reference_lines"], self["alt_placements"]
+        seed_lengths = (SearchOptions().seed_length,) if with_kmers else ()
         return ReferenceIndex.build(*tables, self.index_location(), seed_lengths)
 
     def index(self) -> ReferenceIndex:
-        """The stored index. If there is none yet, its contigs and bases are built, and k-mers when first needed."""
+        """The stored index, built if there is none. One that ends with the session gets k-mers only on demand."""
         location = self.index_location()
         if ReferenceIndex.is_built(self.spark, location):
             return ReferenceIndex.load(self.spark, location)
-        return self.build_index(seed_lengths=())
+        return self.build_index(with_kmers=self.spark.conf.get(INDEX_SETTING, None) is not None)

@@ -35,7 +35,8 @@ INPUT_SIZE_REPORT = """
 
 FASTQ_REJECTS = f"""
     WITH {_RECORDS}
-    SELECT run_id, file_no, record_no, reason, CAST(length(seq) AS INT) AS seq_len, CAST(length(qual) AS INT) AS qual_len
+    SELECT run_id, file_no, record_no, reason,
+        CAST(length(seq) AS INT) AS seq_len, CAST(length(qual) AS INT) AS qual_len
     FROM records WHERE reason IS NOT NULL"""
 
 PAIR_MATES = f"WITH {_RECORDS} SELECT * FROM pairs"
@@ -63,7 +64,8 @@ ATTACH_HITS = f"""
         SELECT read_id, read_name, max(score) AS best_score, count(*) FILTER (WHERE place = 1) AS n_best,
             count(*) FILTER (WHERE place > 1) AS n_other, count(*) FILTER (WHERE score >= 30) AS n_reportable
         FROM searched_reads
-        LEFT JOIN (SELECT *, rank() OVER (PARTITION BY read_id ORDER BY score DESC) AS place FROM findings) USING (read_id)
+        LEFT JOIN (SELECT *, rank() OVER (PARTITION BY read_id ORDER BY score DESC) AS place FROM findings)
+            USING (read_id)
         GROUP BY read_id, read_name)
     SELECT read_id, read_name, best_score, n_best, n_other,
         CASE n_best WHEN 0 THEN 'N' WHEN 1 THEN 'U' ELSE 'R' END AS hit_type, n_reportable,

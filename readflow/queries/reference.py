@@ -15,7 +15,7 @@ from readflow.queries.dataset import Dataset
 def reference_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the index that all alignment jobs load; one row per contig, counted from what was stored."""
     options = SearchOptions()
-    index = Dataset(spark, data_dir).build_index((options.seed_length,))
+    index = Dataset(spark, data_dir).build_index()
     positions = index.kmers(options.seed_length, options.max_occurrences).positions
     holes = index.holes.groupBy("contig").agg(*named(n_ambiguous="sum(n_bases)", n_holes="count(*)"))
     return (

@@ -83,4 +83,5 @@ def valid_reads(records: DataFrame) -> DataFrame:
 
 def record_text(header: str) -> Column:
     """``seq`` and ``qual`` as a FASTQ record under the SQL ``header``, or as a FASTA record without qualities."""
-    return F.expr(f"if(qual IS NULL, concat('>', {header}, '\\n', seq), concat('@', {header}, '\\n', seq, '\\n+\\n', qual))")
+    as_fasta, as_fastq = f"concat('>', {header}, '\\n', seq)", f"concat('@', {header}, '\\n', seq, '\\n+\\n', qual)"
+    return F.expr(f"if(qual IS NULL, {as_fasta}, {as_fastq})")

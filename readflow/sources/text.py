@@ -26,13 +26,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
     pieces = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS piece", "value AS line_text")
     file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
-    return with_scan_numbers(pieces, ["file_path"], "line_no").selectExpr("file_path", file_name, "line_no", "line_text")
+    numbered = with_scan_numbers(pieces, ["file_path"], "line_no")
+    return numbered.selectExpr("file_path", file_name, "line_no", "line_text")
 
 
 def measure_files(lines: DataFrame) -> DataFrame:
     """Each file's lines, its bytes as UTF-8 with line feeds, its longest line and its share of all bytes."""
     sizes = lines.selectExpr("file_name", "line_no", "bigint(octet_length(line_text)) AS size").distinct()
-    files = sizes.groupBy("file_name").agg(*named(n_lines="count(*)", n_bytes="sum(size + 1)", longest_line="max(size)"))
+    files = sizes.groupBy("file_name").agg(
+        *named(n_lines="count(*)", n_bytes="sum(size + 1)", longest_line="max(size)")
+    )
     return files.withColumn("byte_share", F.col("n_bytes") / files.agg(F.sum("n_bytes")).scalar())
 
 

@@ -4,8 +4,6 @@ import math
 from functools import cache
 from itertools import count, permutations, product
 
-import numpy as np
-
 from tests.bruteforce import hits as stored
 from tests.bruteforce.basics import (
     DEFAULT_SCORES,

@@ -47,7 +47,9 @@ def parse(text):
     line.mapped = not line.flag & 4 and contig != "*" and line.pos >= 1 and "M" in cigar
     line.mate, line.strand = 1 if line.flag & 64 else 2 if line.flag & 128 else 0, "+-"[line.flag >> 4 & 1]
     line.start, line.end = (line.pos - 1, line.pos - 1 + total(operations, "MDN")) if line.mapped else (None, None)
-    entries = (re.fullmatch(f"([^,]+),([+-])({NUMBER}),([^,]+),({NUMBER})", e) for e in line.tags.get("XA", "").split(";"))
+    entries = (
+        re.fullmatch(f"([^,]+),([+-])({NUMBER}),([^,]+),({NUMBER})", e) for e in line.tags.get("XA", "").split(";")
+    )
     line.entries = [
         Row(contig=entry[1], strand=entry[2], pos=int(entry[3]), cigar=entry[4], nm=int(entry[5]))
         for entry in entries
@@ -145,14 +147,18 @@ def stream_duplicate_rates(tables):
 
 
 def stream_mapping_totals(tables):
-    hours = grouped(tables.sam_lines, lambda row: (row.run_id, row.written_at.replace(minute=0, second=0, microsecond=0)))
+    hours = grouped(
+        tables.sam_lines, lambda row: (row.run_id, row.written_at.replace(minute=0, second=0, microsecond=0))
+    )
     for key, rows in hours.items():
         headers = sum(row.line_text.startswith("@") for row in rows)
         parsed = list(filter(None, (parse(row.line_text) for row in rows)))
         primary = [line for line in parsed if not line.flag & 0x900]
         placed = [line for line in primary if line.mapped]
         counts = len(parsed), len(primary), len(placed), sum(line.flag >> 1 & 1 for line in placed)
-        yield *key, headers, len(rows) - headers - len(parsed), *counts, sum(len(a.seq) for a in primary if a.seq != "*")
+        yield *key, headers, len(rows) - headers - len(parsed), *counts, sum(
+            len(a.seq) for a in primary if a.seq != "*"
+        )
 
 
 def reads_from_alignments(tables):
@@ -195,7 +201,9 @@ def alternative_hit_tags(tables):
 
 def split_read_tags(tables):
     for lines in by_read(tables).values():
-        copies = grouped((a for a in lines if a.mapped and not a.flag & 256), lambda a: (a.flag, a.contig, a.pos, a.cigar))
+        copies = grouped(
+            (a for a in lines if a.mapped and not a.flag & 256), lambda a: (a.flag, a.contig, a.pos, a.cigar)
+        )
         pieces = sorted((some[0] for some in copies.values()), key=lambda line: line.flag & 2048)
         capped = [line.mapq if line.contig in tables.alt_names else min(line.mapq, pieces[0].mapq) for line in pieces]
         texts = [
@@ -233,7 +241,9 @@ def mapping_report(tables):
         n_bases = sum(len(line.seq) for line, _ in rows if line.seq != "*")
         by_flag = [sum(line.flag & bits == bits for line in placed) for bits in (2, 9)]
         counts = sum(line.mapq >= 20 for line in placed), sum(line.mapped and is_split for line, is_split in rows)
-        yield *key, len(rows), n_bases, len(placed), *by_flag, *counts, fmean(a.mapq for a in placed) if placed else None
+        yield *key, len(rows), n_bases, len(placed), *by_flag, *counts, fmean(
+            a.mapq for a in placed
+        ) if placed else None
 
 
 def sam_pairs(tables):
@@ -345,7 +355,9 @@ def placements(tables):
             continue
         targets, place = [], row.pos - 1
         for length, op in operations:
-            targets += {"M": range(place, place + length), "I": [place] * length, "D": [], "N": []}.get(op, [None] * length)
+            targets += {"M": range(place, place + length), "I": [place] * length, "D": [], "N": []}.get(
+                op, [None] * length
+            )
             place += length * (op in "MDN")
         targets = dict(enumerate(targets[::-1] if row.flag & 16 else targets))
         found[row.alt_name].append(Row(**vars(row), targets=targets, end=place))

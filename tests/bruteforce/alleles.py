@@ -86,7 +86,9 @@ def candidates(primary, matches):
     by_pair = {}
     for (exon_no, *pair), (_, cost) in pair_costs(primary, matches).items():
         by_pair.setdefault(tuple(pair), {})[exon_no] = cost
-    sums = {pair: min(255, sum(costs[no] for no in primary)) for pair, costs in by_pair.items() if primary <= costs.keys()}
+    sums = {
+        pair: min(255, sum(costs[no] for no in primary)) for pair, costs in by_pair.items() if primary <= costs.keys()
+    }
     best = [pair for pair, cost in sums.items() if cost == min(sums.values())]
     used = primary | {no for pair in best for no, cost in by_pair[pair].items() if cost < 255}
     counted = {pair: [cost for no, cost in by_pair[pair].items() if no in used] for pair in best}

@@ -70,7 +70,8 @@ def facing_score(ours, theirs, scores=DEFAULT_SCORES):
 def score_rows(query, target, scores=DEFAULT_SCORES, local=False):
     """The rows of the full affine-gap matrix, one after the other."""
     gap_open, extend = scores[3:]
-    profile = {base: np.array([facing_score(base, other, scores) for other in target], int) for base in set(query)}
+    letters = np.searchsorted(list(b"ACGNT"), np.frombuffer(target.encode(), np.uint8))
+    profile = {base: np.array([facing_score(base, other, scores) for other in "ACGNT"])[letters] for base in set(query)}
     steps = np.arange(len(target) + 1) * extend
     row = 0 * steps if local else np.where(steps > 0, -gap_open - steps, 0)
     inserting = np.full(len(row), VERY_LOW)

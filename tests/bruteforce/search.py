@@ -205,7 +205,9 @@ def chains_of(tables, bases, band=100):
                 setattr(chain, field, pick(getattr(seed, field) for seed in seeds))
             on_read = {at for seed in seeds for at in range(seed.start, seed.end)}
             on_contig = {at for seed in seeds for at in range(seed.ref_start, seed.ref_end)}
-            chain.weight, chain.key = min(len(on_read), len(on_contig)), (contig, strand, chain.diagonal, chain.ref_start)
+            chain.weight, chain.key = min(len(on_read), len(on_contig)), (
+                contig, strand, chain.diagonal, chain.ref_start
+            )
             chains.append(chain)
     return chains
 

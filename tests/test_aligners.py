@@ -134,7 +134,9 @@ def test_written_sam_holds_the_returned_lines_and_their_tags(query, run, tables)
 def test_every_record_of_a_paired_run_is_aligned_or_quarantined(run, tables):
     result = run(align.align_paired_end)
     refused = result.output.read_table("quarantine").collect()
-    records = [(r.run_id, r.file_no, r.record_no) for r in tables.fastq_records if tables.runs[r.run_id].layout == "paired"]
+    records = [
+        (r.run_id, r.file_no, r.record_no) for r in tables.fastq_records if tables.runs[r.run_id].layout == "paired"
+    ]
     assert sorted([*by_record(result), *(row[:3] for row in refused)]) == sorted(records)
     assert all(row.reason for row in refused) and result.output.current("size_models")
 
@@ -143,19 +145,25 @@ def test_backtrack_single(run, tables):
     result = run(align.align_backtrack_single)
     reads = {key: read for key, read in cleaned(tables).items() if tables.runs[key[0]].layout == "single"}
     lines = by_record(result)
-    written = [line for _, some in sorted(written_alignments(result.output).items(), key=lambda g: int(g[0])) for line in some]
+    written = [
+        line for _, some in sorted(written_alignments(result.output).items(), key=lambda g: int(g[0])) for line in some
+    ]
     assert lines.keys() == reads.keys()
     for (key, read), sam in zip(in_file_order(reads), written, strict=True):
         line, (found, best, mapq) = lines[key], slow.judge_placements(tables, read.bases)
         n_listed = len(found) - 1 if 1 <= len(found) <= 4 else 0
         summary = "NUR"[min(len(best), 2)], len(best), len(found) - len(best), best[0].penalty if best else None
         assert (line.hit_type, line.n_best, line.n_other, line.penalty) == summary
-        assert (line.mapq, line.n_listed, len(sam.entries), sam.tags.get("BC")) == (mapq, n_listed, n_listed, read.barcode)
+        assert (line.mapq, line.n_listed, len(sam.entries), sam.tags.get("BC")) == (
+            mapq, n_listed, n_listed, read.barcode
+        )
         if not best:
             assert (line.contig, line.strand, line.pos, line.cigar) == (None, None, None, None)
             continue
         (chosen,) = [p for p in best if (p.contig, p.strand, p.ref_start + 1) == (line.contig, line.strand, line.pos)]
-        walk = replay(orient(read.full, line.strand), tables.contigs[line.contig], line.pos - 1, parse_cigar(line.cigar))
+        walk = replay(
+            orient(read.full, line.strand), tables.contigs[line.contig], line.pos - 1, parse_cigar(line.cigar)
+        )
         assert (walk.end, walk.nm, walk.used) == (chosen.ref_end, chosen.n_mismatch + chosen.gap_len, len(read.full))
         assert clips(parse_cigar(line.cigar))[line.strand == "+"] == len(read.full) - len(read.bases)
         tags = [sam.tags[tag] for tag in ("X0", "X1", "XM", "XO", "XG", "MD")]
@@ -308,7 +316,16 @@ def test_workflow_is_alignment_then_marking_correction_and_sorting(run, tables):
             final.append(Row(**vars(line) | dict(flag=line.flag | 1024 * (bool(ends) and molecule in seen), mapq=mapq)))
         seen.add(molecule)
     expected = [
-        (*a.line_id, a.read_name, no, a.flag, a.pos and a.contig or None, a.pos or None, a.mapq, a.mapped and a.cigar or None)
+        (
+            *a.line_id,
+            a.read_name,
+            no,
+            a.flag,
+            a.pos and a.contig or None,
+            a.pos or None,
+            a.mapq,
+            a.mapped and a.cigar or None,
+        )
         for lines in grouped(final, lambda line: line.line_id[0]).values()
         for no, a in enumerate(sorted(lines, key=slow_sam.coordinate_key(tables)))
     ]
@@ -317,5 +334,7 @@ def test_workflow_is_alignment_then_marking_correction_and_sorting(run, tables):
     for lines in written_alignments(result.output).values():
         assert lines == sorted(lines, key=slow_sam.coordinate_key(tables))
     counts = result.output.read_table("duplicate_counts").collect()
-    assert 2 * sum(row.n_templates - row.n_molecules for row in counts) == sum(row.flag >> 10 & 1 for row in result.rows)
+    assert 2 * sum(row.n_templates - row.n_molecules for row in counts) == sum(
+        row.flag >> 10 & 1 for row in result.rows
+    )
     assert all(len(lines) % 4 == 0 for lines in written_lines(result.output, "gene_reads").values())

@@ -25,7 +25,9 @@ def index_folder(spark, world):
 
 
 def fastq_file(path, sequences):
-    return write_text(path, [line for n, seq in enumerate(sequences) for line in (f"@r{n} BC:Z:x", seq, "+", "I" * len(seq))])
+    return write_text(
+        path, [line for n, seq in enumerate(sequences) for line in (f"@r{n} BC:Z:x", seq, "+", "I" * len(seq))]
+    )
 
 
 def test_index_and_align_files_from_the_command_line(spark, world, tmp_path, capsys):
@@ -42,7 +44,9 @@ def test_index_and_align_files_from_the_command_line(spark, world, tmp_path, cap
 
     assert "8 of 8 reads mapped" in capsys.readouterr().out
     output = Output(spark, f"{out}/mem")
-    assert [file[:3] for file in written_files(output, "sam")["1"]] == [["@SQ\tSN:g\tLN:3000", "@CO\tnote", "@RG\tID:x"]] * 2
+    assert [file[:3] for file in written_files(output, "sam")["1"]] == [
+        ["@SQ\tSN:g\tLN:3000", "@CO\tnote", "@RG\tID:x"]
+    ] * 2
     lines = written_alignments(output)["1"]
     assert [(line.flag, line.start) for line in lines] == [row for at in starts for row in ((99, at), (147, at + 230))]
     assert {(line.tags["RG"], line.tags["XR"], line.tags["BC"]) for line in lines} == {("x", "a genome", "x")}
@@ -125,6 +129,8 @@ def test_wrong_requests_are_refused_before_any_work(spark, data, output, tmp_pat
         reads.prepare(data["fastq_records"], data["seq_runs"], output, barcode_len=64)
     with pytest.raises(ValueError, match="name the reads"):
         Alignment(spark, str(tmp_path)).run(output.folder)
-    for invalid in (lambda: Scoring(mismatch=-1), lambda: MemOptions(seed_length=32), lambda: BacktrackOptions(min_length=2)):
+    for invalid in (
+        lambda: Scoring(mismatch=-1), lambda: MemOptions(seed_length=32), lambda: BacktrackOptions(min_length=2)
+    ):
         with pytest.raises(ValueError):
             invalid()

@@ -49,7 +49,9 @@ def test_fasta_and_qualities_become_fastq(spark, world, uploads, output):
     expected = [(f"up{name}", *rest) for name, *rest in slow_reads.fasta_qual_to_fastq(world.tables)]
     assert_same_rows(Result.of(records), expected)
     assert written_lines(output, "fastq") == {"upplate.fasta": ["@a one", "ACgtN", "+", "!~((-", "@e", "", "+", ""]}
-    assert {row.status for row in output.read_table("quarantine").collect()} == {"no_quality", "bad_value", "length_mismatch"}
+    assert {row.status for row in output.read_table("quarantine").collect()} == {
+        "no_quality", "bad_value", "length_mismatch"
+    }
 
 
 def test_plain_and_compressed_fastq_files_give_numbered_records(spark, tmp_path):

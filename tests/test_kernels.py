@@ -53,7 +53,9 @@ def test_end_to_end_alignment_is_optimal(pairs, scores):
     for paths in (best.paths, slide_gaps_left(best.paths, query, target)):
         assert [(walk.total, walk.used, walk.end) for walk in walks(paths, pairs, scores)] == due
     assert best.score.tolist() == [row[0] for row in due]
-    assert best_stretch(best.paths, query, target, scoring)[0].tolist() == [w.best for w in walks(best.paths, pairs, scores)]
+    assert best_stretch(best.paths, query, target, scoring)[0].tolist() == [
+        w.best for w in walks(best.paths, pairs, scores)
+    ]
 
 
 @on_batches
@@ -88,7 +90,9 @@ def test_local_alignment_is_optimal_and_survives_narrowing(pairs, scores):
     query, target, scoring = encoded(pairs, scores)
     due = [local_score(*pair, scores) for pair in pairs]
     assert dynamic.align_locally(query, target, scoring).score.tolist() == due
-    assert dynamic.align_locally(query, narrow_targets(query, target, scoring, np.array(due)), scoring).score.tolist() == due
+    assert dynamic.align_locally(
+        query, narrow_targets(query, target, scoring, np.array(due)), scoring
+    ).score.tolist() == due
 
 
 def test_insertions_and_deletions_have_their_own_penalties():

@@ -131,8 +131,12 @@ def test_typing_from_contigs_recovers_the_alleles_they_were_made_from(spark, wor
 
 def test_distinct_kmer_estimates(run, tables):
     rows = {row.run_id: row for row in run(reads.approx_distinct_kmers).rows}
-    counts = {key: count_kmers(r.bases for r in some) for key, some in grouped(tables.reads, lambda r: r.run_id).items()}
-    assert {key: row.n_windows for key, row in rows.items()} == {key: some.total() for key, some in counts.items() if some}
+    counts = {
+        key: count_kmers(r.bases for r in some) for key, some in grouped(tables.reads, lambda r: r.run_id).items()
+    }
+    assert {key: row.n_windows for key, row in rows.items()} == {
+        key: some.total() for key, some in counts.items() if some
+    }
     assert all(math.isclose(row.approx_distinct, len(counts[key]), rel_tol=0.04) for key, row in rows.items())
 
 

@@ -61,7 +61,9 @@ def test_merging_writes_named_reads_and_counts_every_outcome(run, data, output):
 
 
 def test_counts_of_single_kmers_are_stored_too(run, tables):
-    assert run(reference.repeated_kmers).output.read_table("kmer_counts").count() == len(count_kmers(tables.contigs.values()))
+    assert run(reference.repeated_kmers).output.read_table("kmer_counts").count() == len(
+        count_kmers(tables.contigs.values())
+    )
 
 
 def test_exact_matches_are_stored_under_every_read(run, tables):
@@ -78,9 +80,14 @@ def test_unusable_hits_are_quarantined_even_of_unknown_reads(run, tables):
 
 def test_ingested_sam_keeps_every_line_and_tag(run, tables):
     output = run(alignments.sam_ingest).output
-    stored = {row.line_id: {name: tag.value for name, tag in row.tags.items()} for row in output.read_table("alignments").collect()}
+    stored = {
+        row.line_id: {name: tag.value for name, tag in row.tags.items()}
+        for row in output.read_table("alignments").collect()
+    }
     assert stored == {line.line_id: line.tags for line in slow_sam.alignments(tables)}
-    assert sum(output.read_table(name).count() for name in ("headers", "quarantine")) == len(tables.sam_lines) - len(stored)
+    assert sum(output.read_table(name).count() for name in ("headers", "quarantine")) == len(
+        tables.sam_lines
+    ) - len(stored)
 
 
 def test_written_headers_end_in_a_program_line(run):
@@ -100,17 +107,24 @@ def test_given_contig_lines_replace_those_of_the_reference(data, output):
 def test_merging_leaves_one_file_per_run(run):
     result = run(alignments.merge_sam_shards)
     expected = grouped(sorted(result), lambda row: str(row[0]))
-    assert written_files(result.output, "sam") == {run_id: [[row[2] for row in rows]] for run_id, rows in expected.items()}
+    assert written_files(result.output, "sam") == {
+        run_id: [[row[2] for row in rows]] for run_id, rows in expected.items()
+    }
 
 
 @pytest.mark.parametrize("as_shards", [True, False])
 def test_a_limited_number_of_large_files_holds_all_lines_in_order(spark, output, as_shards):
-    lines = spark.range(0, 40 * 300_000, 300_000).selectExpr("id % 600000 AS key", "id AS position", "string(id) AS line_text")
+    lines = spark.range(0, 40 * 300_000, 300_000).selectExpr(
+        "id % 600000 AS key", "id AS position", "string(id) AS line_text"
+    )
     parts = text.with_limited_parts(lines, ["key"], spark.sql("SELECT 0 AS key, 2 AS n_files"), as_shards)
-    assert (parts.where("key = 0").select("part").distinct().count() > 10) == as_shards == (text.can_concatenate(output) and as_shards)
+    assert text.can_concatenate(output)
+    assert (parts.where("key = 0").select("part").distinct().count() > 10) == as_shards
     folder = text.write_lines(parts, output, "lines", ["key"], ["position"])
     assert len(written_files(output, "lines")["0"]) == 2 and not list(Path(folder).rglob("*shard*"))
-    assert written_lines(output, "lines") == {str(key): list(map(str, range(key, 12_000_000, 600_000))) for key in (0, 300_000)}
+    assert written_lines(output, "lines") == {
+        str(key): list(map(str, range(key, 12_000_000, 600_000))) for key in (0, 300_000)
+    }
 
 
 def test_sorted_files_are_in_order_and_say_so(run, tables):
@@ -148,12 +162,16 @@ def test_corrected_sam_keeps_a_read_together_and_notes_what_changed(run, tables)
     rows = sorted(result.rows, key=lambda row: (starts[row.line_id], row.line_id, row.entry_no))
     expected = grouped(rows, lambda row: str(lines[row.line_id].run_id))
     for run_id, texts in written_lines(result.output, "sam").items():
-        assert {row.line_text for row in tables.sam_lines if str(row.run_id) == run_id and is_header(row.line_text)} <= set(texts)
+        assert {
+            row.line_text for row in tables.sam_lines if str(row.run_id) == run_id and is_header(row.line_text)
+        } <= set(texts)
         body = (line.split("\t") for line in texts if not is_header(line))
         for row, fields in zip(expected[run_id], body, strict=True):
             line, tags = lines[row.line_id], {field[:2]: field[5:] for field in fields[11:]}
             assert fields[:6] == [line.read_name, *map(str, (row.flag, row.contig, row.pos, row.mapq, row.cigar))]
-            assert ("lt" in tags) == any(hit.lifted and hit.number == row.entry_no for hit in slow_sam.lifted_hits(tables, line))
+            assert ("lt" in tags) == any(
+                hit.lifted and hit.number == row.entry_no for hit in slow_sam.lifted_hits(tables, line)
+            )
             if row.entry_no == 0:
                 assert tags.get("om") == (str(row.old_mapq) if row.mapq != row.old_mapq else None)
             else:

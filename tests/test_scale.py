@@ -72,7 +72,9 @@ def test_alignments_do_not_depend_on_partitions_batches_or_join_strategy(spark,
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 6_000_000, 1000).selectExpr("0 AS key", "id")
     with configured(spark, SMALL_CLUSTER):
-        numbered = ordering.with_row_numbers(rows, ["key"], "id", "no").withColumn("task", F.spark_partition_id()).toPandas()
+        numbered = ordering.with_row_numbers(rows, ["key"], "id", "no").withColumn(
+            "task", F.spark_partition_id()
+        ).toPandas()
     assert (numbered["no"] * 1000 == numbered["id"]).all() and numbered["task"].value_counts().max() < 1500
 
 
@@ -86,11 +88,13 @@ def test_a_kmer_that_floods_the_reads_is_split_between_tasks(spark, world):
 
 
 def test_a_molecule_with_most_of_the_copies_is_split_between_tasks(spark, data):
-    text = "concat_ws('\\t', md5(string(id)), '0', 'c', string(if(id % 3 = 0, id + 9, 5)), '9', '4M', '*', '0', '0', '*', '*')"
+    text = "format_string('r%d\t0\tc\t%d\t9\t4M\t*\t0\t0\t*\t*', id, if(id % 3 = 0, id + 9, 5))"
     lines = spark.range(0, 30_000, 1, 6).selectExpr("id AS line_id", "1L AS run_id", f"{text} AS line_text")
     with configured(spark, SMALL_CLUSTER):
         parsed = materialize(sam.alignments(lines), "alignments")
-        marked = duplicates.find_duplicates(parsed, data["seq_runs"]).withColumn("task", F.spark_partition_id()).toPandas()
+        marked = duplicates.find_duplicates(parsed, data["seq_runs"]).withColumn(
+            "task", F.spark_partition_id()
+        ).toPandas()
     assert marked["is_duplicate"].sum() == 19_999 and marked["task"].value_counts().max() < 8000
 
 

@@ -76,6 +76,8 @@ def test_a_greatest_delay_bounds_the_waiting_mates(spark, data, tmp_path, output
 
 
 def test_alignment(replay, run, data, output):
-    replay("fastq_records", lambda records: reads.align_arriving_reads(records, data["seq_runs"], data.index(), output), 2)
+    replay(
+        "fastq_records", lambda records: reads.align_arriving_reads(records, data["seq_runs"], data.index(), output), 2
+    )
     lines = BatchTable(output.child("alignments")).read().where("line_no = 0")
     assert_same_rows(Result.of(lines.select(*RECORD_KEY, "read_name", *align.LINE)), run(align.align_single_end))

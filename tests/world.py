@@ -146,7 +146,9 @@ class World:
     def gene_exons(self):
         spots = [(60, 105), (165, 275), (335, 455)]
         loci = [("chrG", 200, "TG-A"), ("chrG", 715, "TG-B"), ("TG-A*02:01", 0, "TG-A")]
-        rows = [(c, at + start, at + end, gene, no + 1) for c, at, gene in loci for no, (start, end) in enumerate(spots)]
+        rows = [
+            (c, at + start, at + end, gene, no + 1) for c, at, gene in loci for no, (start, end) in enumerate(spots)
+        ]
         for _ in range(40):
             start, gene = self.random.randrange(7000), f"G{self.random.randrange(8)}"
             rows.append((self.random.choice(["chr1", "chr2"]), start, start + self.random.randrange(400), gene, 1))
@@ -237,7 +239,9 @@ class World:
 
     def upload_lines(self):
         records = [[f"@u{n % 9}/1 c{n}\r", self.bases(8), "+", "@IIIIIII"[: 8 - (n == 4)]] for n in range(12)]
-        fasta = ["junk", ">a one", "AC gt", "", "N", ">b", "ACG", ">a", "T", ">c", "AC", ">d", "A", ">e", ">f\r", "A", ">"]
+        fasta = [
+            "junk", ">a one", "AC gt", "", "N", ">b", "ACG", ">a", "T", ">c", "AC", ">d", "A", ">e", ">f\r", "A", ">"
+        ]
         quals = [">c", "1 94", ">b", "1 2", ">a", " 0 93\t7", "007 12\r", ">e", ">f", "x", ">a", "1"]
         files = {
             "lane 1+é.fastq": [line for record in records for line in record][:-1],
@@ -255,7 +259,9 @@ class World:
             qual = None if kind == "assembly" or seq is None else "5" * len(seq)
             rows.append((len(rows) + 1, f"m{len(rows)}", donor, kind, seq, qual))
 
-        errors = {"capillary": (0.01, 0.004), "single_molecule": (0.02, 0.07), "pore": (0.05, 0.05), "assembly": (0.002, 0)}
+        errors = {
+            "capillary": (0.01, 0.004), "single_molecule": (0.02, 0.07), "pore": (0.05, 0.05), "assembly": (0.002, 0)
+        }
         for kind, rates in errors.items():
             for size in (5, 60, 300, 500, 800, 1200):
                 add(kind, orient(self.mutate(self.fragment(size)[2], *rates), self.random.choice("+-")))
@@ -265,7 +271,9 @@ class World:
         add("assembly", chr1[3600:3700] + self.bases(10_200) + chr1[13_900:14_000])
         add("pore", "")
         add("pore", None)
-        self.genotypes = {(1, "TG-A"): ("01:01", "02:01"), (1, "TG-B"): ("02:01", "02:01"), (2, "TG-B"): ("01:02N", "03:10")}
+        self.genotypes = {
+            (1, "TG-A"): ("01:01", "02:01"), (1, "TG-B"): ("02:01", "02:01"), (2, "TG-B"): ("01:02N", "03:10")
+        }
         for (donor, gene), alleles in self.genotypes.items():
             for allele, strand in zip(alleles, "+-"):
                 add("assembly", orient(self.haplotype(f"{gene}*{allele}"), strand), donor)
@@ -283,7 +291,9 @@ class World:
             seq, read_id = orient(self.mutate(exact, 0.02, self.random.choice([0, 0, 0.02])), strand), len(reads) + 1
             qual = self.random.choice([("ABCDE" * 30)[: len(seq)]] * 6 + [None, "II"])
             repeats = self.random.choice([0.0] * 4 + [0.25, None, 1.5])
-            reads.append((read_id, run_id, template_no, mate, f"t{template_no}", seq.replace("TTG", "tNg"), qual, repeats))
+            reads.append(
+                (read_id, run_id, template_no, mate, f"t{template_no}", seq.replace("TTG", "tNg"), qual, repeats)
+            )
             known, length = None if template_no % 4 == 1 else True, min(len(seq), len(exact))
             for left, right in self.random.choice([[(0, length)]] * 8 + [[(0, 38), (41, length)], [(9, length)], []]):
                 place = (start + left, start + right), flip(left, right, len(seq), strand)
@@ -296,7 +306,9 @@ class World:
                 ref, score = (at, at + length - left + self.random.randint(-3, 3)), self.random.randint(19, 80 - left)
                 add_hit(read_id, where, self.random.choice([strand, "+"]), ref, (left, length), score, known and False)
 
-        for run_id, n_pairs, size, strands in ((11, 110, 300, "+-"), (12, 30, 260, "+-"), (13, 40, 400, "-+"), (14, 6, 200, "++")):
+        for run_id, n_pairs, size, strands in (
+            (11, 110, 300, "+-"), (12, 30, 260, "+-"), (13, 40, 400, "-+"), (14, 6, 200, "++")
+        ):
             for template_no in range(n_pairs):
                 contig, start, whole = self.fragment(int(self.random.gauss(size, 25)))
                 ends = [(start, strands[0]), (start + len(whole) - 80, strands[1])][:: self.random.choice([1, -1])]
@@ -325,12 +337,16 @@ class World:
 
         def line(name, flag, contig, start, cigar="60M", score=None):
             length = sum(map(int, re.findall("([0-9]+)[MIS]", cigar))) or 60
-            seq = self.mutate((self.contigs.get(contig, "")[start:] + self.bases(90))[:length], 0.02).replace("AAC", "aRc")
+            seq = self.mutate(
+                (self.contigs.get(contig, "")[start:] + self.bases(90))[:length], 0.02
+            ).replace("AAC", "aRc")
             seq, qual = self.random.choice([(seq, ("ABCDEFG" * 20)[:length])] * 10 + [(seq, "*"), ("*", "*")])
             tags = [f"NM:i:{self.random.randrange(4)}", f"AS:i:{score or self.random.choice([60, 55, 48, 35])}"]
             tags = self.random.choice([tags] * 8 + [[], ["NM:i:-1", *tags], ["junk", "RG:Z:", tags[1]]])
             tags += self.random.sample(["XS:i:55", "RG:Z:g", "pa:f:0.9", "pa:f:1.0", "pa:f:.5"], 2)
-            nearby = [("chr1_alt", start - 7950), ("chr1", start + 7950), ("chrG", start + 200), ("TG-A*02:01", start - 200)]
+            nearby = [
+                ("chr1_alt", start - 7950), ("chr1", start + 7950), ("chrG", start + 200), ("TG-A*02:01", start - 200)
+            ]
             others = [place for place in nearby if place[1] >= 0] + [self.fragment(60)[:2] for _ in range(2)]
             if self.chance(0.45):
                 cigars = ["60M"] * 4 + ["30M2I28M", "5S50M3D5M", "0M"]
@@ -350,7 +366,12 @@ class World:
                     contig, start, whole = "chr1", 4050, "N" * 250
                 flags = self.random.choice([(99, 147), (163, 83)] * 5 + [(0,), (1040,), (73, 133), (611, 147), (20,)])
                 for flag, at in zip(flags, (start, start + len(whole) - 60)):
-                    add(run_id, shard_no, line(name, flag, contig, at, "*" if flag & 4 else self.random.choice(cigars)), hours)
+                    add(
+                        run_id,
+                        shard_no,
+                        line(name, flag, contig, at, "*" if flag & 4 else self.random.choice(cigars)),
+                        hours,
+                    )
                     for extra in self.random.choice([[]] * 6 + [[2048], [2048, 2064], [256] * 2, [272] * 9, [0]]):
                         place = ("chr1_alt", max(0, at - 7950) % 600) if self.chance(0.3) else self.fragment(60)[:2]
                         cigar = self.random.choice(["30H30M", "30M30S", "60M", "60M"])
@@ -378,7 +399,9 @@ class World:
                     rows.append((donor, name, 4, None, None, None, None, None))
                     continue
                 for contig, own in enumerate([*carried, "related"][: 2 + donor % 2]):
-                    nm = 0 if allele.endswith(own) or no == 1 else self.random.choice([None, 1, 2, 3, 9, -1][donor % 3 :])
+                    nm = 0 if allele.endswith(own) or no == 1 else self.random.choice(
+                        [None, 1, 2, 3, 9, -1][donor % 3 :]
+                    )
                     contig = f"{allele[:4]}u{contig}"
                     if own == "related":
                         rows += [(donor, name, 0, contig, 600, 90, f"{length - 10}M10S", nm)] * (no != 3 or donor > 8)
@@ -387,5 +410,7 @@ class World:
                         rows.append((donor, name, 0, contig, 600, 531, f"70M{length - 70}S", nm))
                         rows.append((donor, name, 16, contig + "b", 45, 1, f"45M{length - 45}H", nm))
                     else:
-                        rows.append((donor, name, 0, contig, 600 if self.chance(0.97) else 100, 100 * no, f"{length}M", nm))
+                        rows.append(
+                            (donor, name, 0, contig, 600 if self.chance(0.97) else 100, 100 * no, f"{length}M", nm)
+                        )
         return rows
