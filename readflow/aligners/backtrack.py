@@ -25,8 +25,9 @@ _ALONE_MAPQ, _AT_LIMIT_MAPQ, _CONTESTED_MAPQ = 37, 25, 23
 _ONLY_COMBINATION_MAPQ = 29
 _COST_PER_PENALTY = 10
 _MAX_SIZE_COST = 1000
-# Phred-scaled costs of a mismatch, a gap, a further gap base and a clipped base, for weighing a rescue.
-_PHRED_MISMATCH, _PHRED_GAP, _PHRED_GAP_BASE, _PHRED_CLIP = 24, 104 / 3, 16 / 3, 8
+# For weighing a rescue: the costs of a mismatch, a gap, a further gap base and a clipped base, and their Phred scale.
+_MISMATCH_COST, _GAP_COST, _GAP_BASE_COST, _CLIP_COST = 9, 13, 2, 3
+_PHRED_PER_COST = 8 / 3
 _MAX_KNOWN_TYPE_AMBIGUOUS = 10
 
 _TAGS = {
@@ -270,8 +271,8 @@ def _rescue(
     def unlikeliness(hit: str) -> str:
         n_gaps = f"regexp_count({hit}cigar, '[ID]')"
         gap_bases = f"aggregate(regexp_extract_all({hit}cigar, '([0-9]+)[ID]'), 0, (sum, n) -> sum + int(n))"
-        return f"""({_PHRED_MISMATCH} * ({hit}nm - {gap_bases}) + {_PHRED_GAP}D * {n_gaps}
-            + {_PHRED_GAP_BASE}D * ({gap_bases} - {n_gaps}) + {_PHRED_CLIP} * (aligned - {hit}q_end + {hit}q_start))"""
+        return f"""{_PHRED_PER_COST}D * ({_MISMATCH_COST} * ({hit}nm - {gap_bases}) + {_GAP_COST} * {n_gaps}
+            + {_GAP_BASE_COST} * ({gap_bases} - {n_gaps}) + {_CLIP_COST} * (aligned - {hit}q_end + {hit}q_start))"""
 
     # Staying elsewhere means that the fragment is a chimera, which is unlikely too.
     as_chimera = f"-{PHRED_PER_LOG}D * ln(chimera_prior / {max(index.size.n_bases, 1)}L)"

@@ -13,59 +13,64 @@ from readflow.kernels.paths import DELETE, INSERT, MATCH, Paths
 from readflow.kernels.spans import N, Spans, alike_rows, portions, ragged_range, size_class
 from readflow.options import BacktrackOptions
 
+SEED_PROBE = -1
 _KEY_BASES_AT_ONCE = 1 << 22
 
 
-def _variants(k: int, differences: int, options: BacktrackOptions) -> tuple[np.ndarray, np.ndarray]:
-    """Every way that k reference bases can face a read's start with at most this many differences.
+def _variants(k: int, differences: int, first_gap: int, n_known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every way that k reference bases can face ``n_known`` read bases with at most this many differences.
 
     A variant gives for each reference base a read position, and what to add to that base's code.
     """
     found = []
-    longest = min(differences, options.max_gap_length)
-    gaps = [(0, 0), *product(range(options.gap_margin, k), (gap for gap in range(-longest, longest + 1) if gap))]
+    gaps = [(0, 0), *product(range(first_gap, k), (gap for gap in range(-differences, differences + 1) if gap))]
     for at, gap in gaps:
-        deleted = list(range(at, min(at + gap, k)))
-        sources = [place if place < at else max(place - gap, 0) for place in range(k)]
+        sources = [place if place < at else place - gap for place in range(k)]
+        free = [place for place in range(k) if at <= place < at + gap or sources[place] >= n_known]
         for n_wrong in range(differences - abs(gap) + 1):
-            for wrong in combinations(sorted(set(range(k)) - set(deleted)), n_wrong):
-                for added in product(*[range(4)] * len(deleted), *[range(1, 4)] * n_wrong):
-                    changes = dict(zip([*deleted, *wrong], added))
+            for wrong in combinations(sorted(set(range(k)) - set(free)), n_wrong):
+                for added in product(*[range(4)] * len(free), *[range(1, 4)] * n_wrong):
+                    changes = dict(zip([*free, *wrong], added))
                     found.append((sources, [changes.get(place, 0) for place in range(k)]))
-    return tuple(np.array(column) for column in zip(*found))
+    sources, changes = (np.array(column) for column in zip(*found))
+    return sources.clip(0, n_known - 1), changes
 
 
-def search_keys(batch: pa.RecordBatch, k: int, options: BacktrackOptions) -> KernelOutput:
-    """K-mers of which every allowed placement of a read must hold at least one.
+def search_keys(batch: pa.RecordBatch, k: int, options: BacktrackOptions, thorough: bool) -> KernelOutput:
+    """The k-mers of each read's probes. Any d + 1 probes, taken cheapest first, find all placements with d differences.
 
-    A read with more pieces of k bases than allowed differences has a piece without any: its keys are its pieces.
-    A shorter read is searched by its seed: the first k bases with all variants of them, and if there is room the
-    next k unchanged, which spares one difference. All those keys together count as piece 0.
+    A piece of k bases is a probe. If ``thorough``, the piece with all its one-difference variants is another.
+    The SEED_PROBE finds every placement by itself: it is the start of the read with all the variants that the
+    seed allows. Reads with too few pieces always have it.
     """
     seq, (max_diff,) = Spans.of(batch["seq"]), numbers(batch, "max_diff")
     weights = 4 ** np.arange(k)
 
-    def keys(rows: np.ndarray, offset: np.ndarray, piece: np.ndarray, sources=np.arange(k), changes=0):
-        bases = (seq.codes[(seq.start[rows] + offset)[:, None] + sources] + changes) & 3
-        forward, backward = bases @ weights[::-1], (3 - bases) @ weights
-        kmer, flipped = np.minimum(forward, backward), backward < forward
-        return rows, {"piece": piece, "offset": offset, "kmer": kmer, "flipped": flipped}
-
-    by_pieces = seq.length // k > max_diff
-    rows, piece = ragged_range(seq.length // k * by_pieces)
-    yield keys(rows, piece * k, piece)
-
+    def keys(rows: np.ndarray, offset: np.ndarray | int, probe: np.ndarray | int, *variation: int) -> KernelOutput:
+        if len(rows) == 0:
+            return
+        (sources, changes), (rows, offset, probe) = _variants(k, *variation), np.broadcast_arrays(rows, offset, probe)
+        for some in portions(np.arange(len(rows)), _KEY_BASES_AT_ONCE // sources.size):
+            bases = (seq.codes[(seq.start[rows] + offset)[some, None, None] + sources] + changes).reshape(-1, k) & 3
+            forward, backward, each = bases @ weights[::-1], (3 - bases) @ weights, np.repeat(some, len(sources))
+            kmer, flipped = np.minimum(forward, backward), backward < forward
+            yield rows[each], {"probe": probe[each], "offset": offset[each], "kmer": kmer, "flipped": flipped}
+
+    unchanged = 0, 0, k
+    rows, piece = ragged_range(seq.length // k)
+    yield from keys(rows, piece * k, 2 * piece, *unchanged)
+    # After an insertion, a variant needs the reference base beyond its piece, so the read must go on there.
+    varied = ((piece + 1) * k < seq.length[rows]) & thorough
+    yield from keys(rows[varied], piece[varied] * k, 2 * piece[varied] + 1, 1, 1, k)
+
+    # If the seed has room for a second, unchanged k-mer, the first needs one difference less.
     differences = options.max_seed_differences
-    second_at = k + differences - 1
+    second_at, wanted = k + differences - 1, (seq.length // k <= max_diff) | thorough
     has_room = (np.minimum(seq.length, options.seed_length) >= second_at + k) & (differences > 0)
-    rows = np.flatnonzero(~by_pieces & has_room)
-    yield keys(rows, np.full(len(rows), second_at), 0 * rows)
-    for chosen, radius in ((rows, differences - 1), (np.flatnonzero(~by_pieces & ~has_room), differences)):
-        if len(chosen):
-            sources, changes = _variants(k, radius, options)
-            for some in portions(chosen, _KEY_BASES_AT_ONCE // sources.size):
-                owner, variant = ragged_range(np.full(len(some), len(sources)))
-                yield keys(some[owner], 0 * owner, 0 * owner, sources[variant], changes[variant])
+    roomy, tight = np.flatnonzero(wanted & has_room), np.flatnonzero(wanted & ~has_room)
+    yield from keys(roomy, second_at, SEED_PROBE, *unchanged)
+    yield from keys(roomy, 0, SEED_PROBE, differences - 1, options.gap_margin, second_at)
+    yield from keys(tight, 0, SEED_PROBE, differences, options.gap_margin, k + differences)
 
 
 def check_candidates(batch: pa.RecordBatch, options: BacktrackOptions) -> KernelOutput:

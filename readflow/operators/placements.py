@@ -2,6 +2,7 @@
 
 The search is exact. By the pigeonhole principle a placement with d differences leaves one of any d + 1 pieces of
 the read intact, so an equi-join on the read's d + 1 rarest pieces finds its diagonal, where it is then checked.
+Where too few pieces are rare, the variants of a rare piece stand in for a frequent one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs
+from readflow.functions.bases import count_ambiguous
 from readflow.kernels import placements
 from readflow.kernels.batches import apply_kernel
 from readflow.operators.extension import align_windows
@@ -35,14 +37,14 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
     A row has contig, strand, ref_start, ref_end, n_mismatch, gap_len, penalty, cigar, nm and md; the read's
     ``read_len`` and ``max_diff``; and ``lot``, a hash of bases and place for breaking ties.
 
-    Frequent pieces wait for a second search. By then most reads have a placement, whose penalty bounds the
-    differences that still matter, and only the few reads that their rare pieces do not settle look them up.
+    Costly probes are put off. After the first search most reads have a placement, whose penalty bounds the
+    differences that still matter. Only the reads that this leaves in doubt are searched again, by the cheapest
+    of a wider choice of probes.
     """
     k = piece_length(index.size.n_bases, options)
     kmers = index.kmers(k, options.frequent_occurrences, max_ambiguous=options.max_seed_differences)
-    reads = reads.where(f"read_len >= {options.min_length}").select(
-        "read_id", "read_len", "seq", allowed_differences(options).alias("max_diff")
-    )
+    reads = reads.select("read_id", "read_len", "seq", allowed_differences(options).alias("max_diff"))
+    placeable = reads.where((F.col("read_len") >= options.min_length) & (count_ambiguous("seq") <= F.col("max_diff")))
     occurrences = index.as_join_side(kmers.positions.selectExpr("kmer", "contig", "start", "flipped AS ref_flipped"))
 
     def search(keys: DataFrame) -> DataFrame:
@@ -60,26 +62,50 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
             "xxhash64(seq_hash, contig, strand, ref_start) AS lot",
         )
 
-    returns = "piece int, offset int, kmer bigint, flipped boolean"
-    keys = apply_kernel(reads, placements.search_keys, returns, consumes=["seq"], k=k, options=options)
-    keys = materialize(
-        spread(keys.join(index.as_join_side(kmers.counts), "kmer", "left"), "read_id")
-        .withColumn("piece_occ", F.expr("sum(coalesce(n_occ, 0)) OVER (PARTITION BY read_id, piece)"))
-        .withColumn("rarer_pieces", F.expr("dense_rank() OVER (PARTITION BY read_id ORDER BY piece_occ, piece) - 1"))
-        .where("n_occ > 0 AND rarer_pieces <= max_diff")
-        .withColumn("waits", F.expr(f"piece_occ > {options.frequent_occurrences} AND rarer_pieces > 1")),
-        "search-keys",
-    )
+    def ranked_keys(some_reads: DataFrame, thorough: bool) -> DataFrame:
+        returns = "probe int, offset int, kmer bigint, flipped boolean"
+        settings = {"k": k, "options": options, "thorough": thorough}
+        keys = apply_kernel(some_reads, placements.search_keys, returns, consumes=["seq"], **settings)
+        return _rank_probes(keys.join(index.as_join_side(kmers.counts), "kmer", "left"))
+
+    # A read that lies wholly in a repeat starts with two probes, which settle it if it has a perfect placement.
+    frequent = options.frequent_occurrences
+    waits = f"cost > {frequent} AND (n_cheaper > 1 OR least_cost <= {frequent})"
+    keys = materialize(ranked_keys(placeable, thorough=False).withColumn("waits", F.expr(waits)), "search-keys")
     first = materialize(search(keys.where("NOT waits")), "first-placements")
+
     per_difference = max(1, min(options.mismatch_penalty, options.gap_extend_penalty))
-    bounds = first.groupBy("read_id").agg(
-        F.expr(f"(min(penalty) + {options.mismatch_penalty}) div {per_difference} AS differences")
+    relevant = F.expr(f"(min(penalty) + {options.mismatch_penalty}) div {per_difference} AS differences")
+    in_doubt = (
+        keys.where("waits")
+        .groupBy("read_id")
+        .agg(F.min("n_cheaper").alias("n_searched"))
+        .join(first.groupBy("read_id").agg(relevant), "read_id", "left")
+        .where("differences IS NULL OR differences >= n_searched")
     )
-    waiting = keys.where("waits").join(bounds, "read_id", "left")
-    needed = waiting.where("rarer_pieces <= coalesce(differences, max_diff)")
+    more_keys = ranked_keys(spread(reads.join(in_doubt, "read_id")), thorough=True)
+    needed = more_keys.where("n_cheaper <= least(differences, max_diff)")
     return _keep_best(first.unionByName(search(needed)), options)
 
 
+def _rank_probes(counted_keys: DataFrame) -> DataFrame:
+    """The occurring keys of the cheapest probes that suffice, with their probe's ``cost`` and ``n_cheaper`` probes."""
+    cheapest_first = "OVER (PARTITION BY read_id ORDER BY cost, probe)"
+    is_seed = f"probe = {placements.SEED_PROBE}"
+    return (
+        spread(counted_keys, "read_id")
+        .withColumn("cost", F.expr("sum(coalesce(n_occ, 0)) OVER (PARTITION BY read_id, probe)"))
+        .withColumns(
+            exprs(
+                n_cheaper=f"dense_rank() {cheapest_first} - 1",
+                least_cost=f"min(cost) {cheapest_first}",
+                after_seed=f"max({is_seed}) {cheapest_first} AND NOT {is_seed}",
+            )
+        )
+        .where("n_occ > 0 AND n_cheaper <= max_diff AND NOT after_seed")
+    )
+
+
 def _keep_best(found: DataFrame, options: BacktrackOptions) -> DataFrame:
     read = "OVER (PARTITION BY read_id)"
     same_start = "OVER (PARTITION BY read_id, contig, strand, ref_start ORDER BY penalty, gap_len, ref_end)"

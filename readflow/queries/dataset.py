@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from readflow.sources.tables import read_table
 
 OUTPUT_SETTING = "spark.readflow.output.dir"
 INDEX_SETTING = "spark.readflow.index.dir"
+_index_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Dataset:
     def index(self) -> ReferenceIndex:
         """The stored index, built if there is none. One that ends with the session gets k-mers only on demand."""
         location = self.index_location()
-        if ReferenceIndex.is_built(self.spark, location):
-            return ReferenceIndex.load(self.spark, location)
-        return self.build_index(with_kmers=self.spark.conf.get(INDEX_SETTING, None) is not None)
+        with _index_lock:
+            if ReferenceIndex.is_built(self.spark, location):
+                return ReferenceIndex.load(self.spark, location)
+            return self.build_index(with_kmers=self.spark.conf.get(INDEX_SETTING, None) is not None)

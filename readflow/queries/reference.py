@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import named
 from readflow.functions.bases import count_letters, kmer_text
-from readflow.operators import kmers, match_lengths, reference
+from readflow.operators import kmers, match_lengths
 from readflow.options import SearchOptions
 from readflow.queries.dataset import Dataset
 
@@ -50,12 +50,3 @@ def repeated_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_repeat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive the reference is: its bases by the length of the longest repeated stretch over them."""
     return match_lengths.repeat_histogram(Dataset(spark, data_dir).index())
-
-
-def locate_global_intervals(spark: SparkSession, data_dir: str, step: int = 100, length: int = 150) -> DataFrame:
-    """Tile the concatenated two-strand reference with intervals, and place each on its contig if it has just one."""
-    index = Dataset(spark, data_dir).index()
-    total = index.size.n_bases
-    bounds = named(global_start="id", global_end=f"least(id + {length}, {2 * total}L)")
-    intervals = spark.range(0, 2 * total, step).select(*bounds)
-    return reference.locate_intervals(intervals, index.contigs, total).drop("global_end")

@@ -42,7 +42,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` ahead of a step that costs far more CPU than its bytes suggest.
+    """Partition ``df``, by ``keys`` if any, ahead of a step that costs far more CPU than its bytes suggest.
 
     Adaptive execution sizes tasks by bytes, so it would give such a step too few of them.
     """

@@ -113,7 +113,8 @@ def paired_choices(tables, pairs):
 def judge_placements(tables, bases):
     """A cleaned read's placements, its best ones and its mapping quality."""
     found = placements_of(tables, bases)
-    best = [p for p in found if p.penalty == min(other.penalty for other in found)]
+    least = min((placement.penalty for placement in found), default=None)
+    best = [placement for placement in found if placement.penalty == least]
     n_other = len(found) - len(best)
     if len(best) != 1:
         return found, best, 0

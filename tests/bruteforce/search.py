@@ -39,17 +39,6 @@ def repeated_kmers(tables):
             yield kmer, count, holders[kmer], count > CAP
 
 
-def locate_global_intervals(tables):
-    places = [(name, at) for name, seq in tables.contigs.items() for at in range(len(seq))]
-    both = [(name, "+", at) for name, at in places] + [(name, "-", at) for name, at in reversed(places)]
-    for start in range(0, len(both), 100):
-        names, strands, positions = zip(*both[start : start + 150])
-        if len(set(strands)) > 1 or len(set(names)) > 1:
-            yield start, "bridges_strands" if len(set(strands)) > 1 else "bridges_contigs", None, None, None, None
-        else:
-            yield start, "ok", names[0], strands[0], min(positions), max(positions) + 1
-
-
 def sam_header(tables):
     contigs = [f"@SQ\tSN:{n}\tLN:{len(seq)}" + "\tAH:*" * (n in tables.alt_names) for n, seq in tables.contigs.items()]
     for run in tables.seq_runs:

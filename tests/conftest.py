@@ -1,10 +1,12 @@
 """The session, the tables that the queries are tested on, and a way to run a query once for several tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cache
 
 import pytest
 
+from readflow.cli import QUERIES
 from readflow.queries.dataset import OUTPUT_SETTING, Dataset
 from readflow.session import start_session
 from readflow.sources.storage import Output
@@ -24,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # Not UTC and not a whole hour from it, so that any dependence on the zone shows.
@@ -58,16 +61,19 @@ def output(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def run(spark, tables, tmp_path_factory):
+def run(spark, tables, tmp_path_factory, request):
     """Run a query on the tables, at most once, and give its rows and its output folder."""
-    root = tmp_path_factory.mktemp("outputs")
+    root, session = tmp_path_factory.mktemp("outputs"), spark.newSession()
+    session.conf.set(OUTPUT_SETTING, str(root))
 
     @cache
     def run_once(query):
-        spark.conf.set(OUTPUT_SETTING, str(root))
-        try:
-            return Result.of(query(spark, tables.folder), Output(spark, f"{root}/{query.__name__}"))
-        finally:
-            spark.conf.unset(OUTPUT_SETTING)
-
+        return Result.of(query(session, tables.folder), Output(spark, f"{root}/{query.__name__}"))
+
+    # On tables this small a query mostly waits for its planning, so a large selection is run ahead, side by side.
+    # A failure is not cached, and so comes up again in the test that needs the query.
+    if sum("run" in item.fixturenames for item in request.session.items) > len(QUERIES) / 2:
+        Dataset(session, tables.folder).index()
+        with ThreadPoolExecutor(5) as pool:
+            wait([pool.submit(run_once, query) for query in QUERIES.values()])
     return run_once

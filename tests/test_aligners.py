@@ -186,7 +186,8 @@ def test_backtrack_paired(run, tables):
         lines = iter(written[str(run_id)])
         for (a, b), (one, two) in zip(some, singles):
             found = list(slow.placement_combinations(tables, a.bases, b.bases, (*model[4:6], model[8])))
-            best, row = [c for c in found if c[0] == min(found)[0]], rows[run_id, a.key[2]]
+            least, row = min((cost for cost, *_ in found), default=None), rows[run_id, a.key[2]]
+            best = [combination for combination in found if combination[0] == least]
             assert (row.mapq1, row.mapq2, row.n_combinations, row.n_best) == (one.mapq, two.mapq, len(found), len(best))
             assert (row.best_cost, row.contig, row.pos1, row.pos2) in (best or [(None,) * 4])
             both = next(lines), next(lines)

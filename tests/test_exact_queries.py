@@ -2,23 +2,20 @@
 
 import pytest
 
-from readflow.queries import alignments, genotyping, hits, reads, reference, seeds
-from tests.bruteforce import alignments as slow_alignments
-from tests.bruteforce import alleles as slow_alleles
-from tests.bruteforce import hits as slow_hits
-from tests.bruteforce import reads as slow_reads
-from tests.bruteforce import search as slow_search
+from readflow.cli import QUERIES
+from tests.bruteforce import alignments, alleles, hits, reads, search
 from tests.support import assert_same_rows
 
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (reads, search, hits, alignments, alleles)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 
-def defined_in(*modules):
-    return {name: f for m in modules for name, f in vars(m).items() if getattr(f, "__module__", None) == m.__name__}
 
-
-QUERIES = defined_in(reads, reference, seeds, hits, alignments, genotyping)
-BRUTE_FORCE = defined_in(slow_reads, slow_search, slow_hits, slow_alignments, slow_alleles)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in BRUTE_FORCE])
-def test_query_equals_brute_force(name, run, tables):
-    assert_same_rows(run(QUERIES[name]), BRUTE_FORCE[name](tables))
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_query_equals_brute_force(name, run, tables, request):
+    expected = list(BRUTE_FORCE[name](tables))
+    assert expected or request.config.getoption("--tables"), "the built world must give every query some rows"
+    assert_same_rows(run(QUERIES[name]), expected)
