@@ -40,19 +40,20 @@ def align(
     learned = materialize(insert_size.learn_orientations(hits, options), "learned-sizes")
     models = materialize(insert_size.models_in_force(learned, runs), "size-models")
     if options.rescue_mates:
-        hits = hits.unionByName(_rescued(hits, reads, models, index, options))
-        hits = drop_redundant(spread(hits, "read_id"), options)
+        hits = drop_redundant(_with_rescued(hits, reads, models, index, options), options)
     rated = materialize(rate_hits(mark_primary(hits, options), options), "rated-hits")
     chosen = spread(pairing.choose_placements(rated, models, options), "read_id")
     return Aligned(as_records(reads, chosen, index, options, paired), {"learned_sizes": learned, "size_models": models})
 
 
-def _rescued(
+def _with_rescued(
     hits: DataFrame, reads: DataFrame, models: DataFrame, index: ReferenceIndex, options: MemOptions
 ) -> DataFrame:
     searches = pairing.plan_rescues(hits, reads, models, options).drop("anchor_hit_id", "ref_end", "orientation")
     searches = index.with_alt_marks(searches.distinct(), use_alt=not options.ignore_alt)
-    return extension.search_between(searches, reads, index, options).withColumns(exprs(repeat_frac="0D", n_anchors="0"))
+    found = extension.search_between(searches, reads, index, options)
+    together = spread(hits.unionByName(found, allowMissingColumns=True), "read_id")
+    return together.withColumn("repeat_frac", F.expr("coalesce(max(repeat_frac) OVER (PARTITION BY read_id), 0)"))
 
 
 def as_records(

@@ -18,6 +18,11 @@ def named(**columns: str | Column) -> list[Column]:
     return [column.alias(name) for name, column in exprs(**columns).items()]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once for all uses of ``name`` in ``body``, even those inside a lambda's loop."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def compare_share(value: str, operator: str, share: float, whole: str) -> str:
     """SQL for ``value <operator> share * whole`` in whole numbers, so that a borderline case is decided exactly."""
     fraction = Fraction(str(share))

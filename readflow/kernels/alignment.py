@@ -150,13 +150,20 @@ def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray,
     for seed in np.flatnonzero(nearest < np.arange(len(length))):
         earlier = slice(nearest[seed], seed)
         along_read, along_ref = read_end[seed] - read_end[earlier], ref_end[seed] - ref_end[earlier]
-        added, drift = np.minimum(np.minimum(along_read, along_ref), length[seed]), np.abs(along_read - along_ref)
+        advance, drift = np.minimum(along_read, along_ref), np.abs(along_read - along_ref)
+        # The bases between two seeds are expected to score half as much as those of a seed.
+        gain = scoring.match * (advance + np.minimum(advance, length[seed])) // 2
         gap_cost = (scoring.deletion_open + scoring.deletion_extend * drift) * (drift > 0)
-        total = np.where((added > 0) & (drift <= options.max_gap), score[earlier] + added * scoring.match - gap_cost, 0)
+        total = np.where((advance > 0) & (drift <= options.max_gap), score[earlier] + gain - gap_cost, 0)
         latest_best = len(total) - 1 - total[::-1].argmax()
         if total[latest_best] > score[seed]:
             score[seed], previous[seed] = total[latest_best], nearest[seed] + latest_best
 
+    # In a tandem repeat a short seed lies on several diagonals. The path is left free there, not pinned to one.
+    middle = on_read + length // 2
+    n_covering = np.searchsorted(on_read, middle, "right") - np.searchsorted(np.sort(read_end), middle, "right")
+    is_firm = (n_covering == 1) | (length >= options.band)
+
     used, top = np.zeros(len(length), bool), None
     for last in np.argsort(-score, kind="stable"):
         seeds, seed = [], last
@@ -170,7 +177,7 @@ def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray,
             rivals = score[last] - score[seeds[-1]] + length[seeds[-1]] >= options.drop_ratio * top_score
             adjoins = min(end, top_end) - max(start, top_start) < options.rival_overlap * (end - start)
             if rivals or adjoins:
-                yield np.array(seeds[::-1])
+                yield np.array([seed for seed in seeds[::-1] if is_firm[seed] or seed in (seeds[-1], last)])
 
 
 def align_chains(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:

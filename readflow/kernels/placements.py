@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,59 +75,72 @@ def search_keys(batch: pa.RecordBatch, k: int, options: BacktrackOptions, thorou
     yield from keys(tight, 0, SEED_PROBE, differences, options.gap_margin, k + differences)
 
 
-def check_candidates(batch: pa.RecordBatch, options: BacktrackOptions) -> KernelOutput:
-    """The allowed placements that have their start, their end or all their bases on a row's ``diagonal``.
+class _Found(NamedTuple):
+    """Placements of some ``candidates`` of a stack. A positive ``gap`` is a deletion, a negative one an insertion."""
 
-    Their ``score`` is the penalty. Gaps are tried only where they could come near the gapless placement.
-    """
-    query, target = read_and_window(batch)
-    diagonal, origin, max_diff = numbers(batch, "diagonal", "window_start", "max_diff")
-    reach = options.max_gap_length
-    for rows in alike_rows(size_class(query.length)):
-        length, start, allowed = query.length[rows], (diagonal - origin)[rows], max_diff[rows]
-        ours = query.take(rows).matrix(N)
-        theirs = target.take(rows).between(start - reach, start + length + reach).matrix(N, len(ours) + 2 * reach)
-        place = np.arange(len(ours))[:, None]
-        in_read, unknown = place < length, ours == N
-        in_seed = in_read & (np.where(is_reverse(batch)[rows], length - 1 - place, place) < options.seed_length)
-
-        def wrong(shift: int) -> np.ndarray:
-            return ((ours != theirs[reach + shift : reach + shift + len(ours)]) | unknown) & in_read
-
-        def inside(pairs: np.ndarray, first_shift: int, last_shift: int) -> np.ndarray:
-            end = start[pairs] + last_shift + length[pairs]
-            return (start[pairs] + first_shift >= 0) & (end <= target.length[rows[pairs]])
-
-        straight, everyone = wrong(0), np.arange(len(rows))
-        n_wrong = straight.sum(axis=0)
-        fits = (n_wrong <= allowed) & ((straight & in_seed).sum(axis=0) <= options.max_seed_differences)
-        fits &= inside(everyone, 0, 0)
-        found = [(everyone[fits], 0, 0, length[fits], n_wrong[fits])]
+    candidates: np.ndarray
+    first_shift: np.ndarray | int  # the diagonal of the first base, counted from the candidate's
+    gap: np.ndarray | int
+    gap_at: np.ndarray
+    mismatches: np.ndarray
+
+
+class _Stack:
+    """Candidates with reads of similar length, side by side. ``start`` is where each diagonal enters its window."""
+
+    def __init__(self, query: Spans, target: Spans, start: np.ndarray, reverse: np.ndarray, options: BacktrackOptions):
+        self.length, self.start, self.window_length, self.options = query.length, start, target.length, options
+        self.reach = options.max_gap_length
+        self.ours = query.matrix(N)
+        around = target.between(start - self.reach, start + self.length + self.reach)
+        self.theirs = around.matrix(N, len(self.ours) + 2 * self.reach)
+        place = np.arange(len(self.ours))[:, None]
+        self.in_read, self.unknown = place < self.length, self.ours == N
+        self.in_seed = self.in_read & (np.where(reverse, self.length - 1 - place, place) < options.seed_length)
+
+    def _mismatches(self, shift: int) -> np.ndarray:
+        facing = self.theirs[self.reach + shift :][: len(self.ours)]
+        return ((self.ours != facing) | self.unknown) & self.in_read
+
+    def _is_inside(self, first_shift: int, last_shift: int) -> np.ndarray:
+        return (self.start + first_shift >= 0) & (self.start + last_shift + self.length <= self.window_length)
+
+    def placements(self, allowed: np.ndarray) -> Iterator[_Found]:
+        """Those within ``allowed`` differences. Gaps are tried only where they could come near the gapless one."""
+        options, straight = self.options, self._mismatches(0)
+        n_wrong, n_wrong_in_seed = straight.sum(axis=0), (straight & self.in_seed).sum(axis=0)
+        fits = (n_wrong <= allowed) & (n_wrong_in_seed <= options.max_seed_differences) & self._is_inside(0, 0)
+        yield _Found(np.flatnonzero(fits), 0, 0, self.length[fits], n_wrong[fits])
 
         cheapest_gap = options.gap_open_penalty + options.gap_extend_penalty
         gap_may_count = ~fits | ((n_wrong + 1) * options.mismatch_penalty >= cheapest_gap)
-        longest = min(reach, allowed.max())
-        for shift in (shift for shift in range(-longest, longest + 1) if shift):
-            shifted = wrong(shift)
-            hopeful = gap_may_count & (abs(shift) <= allowed) & ((straight & shifted).sum(axis=0) <= allowed)
-            for first_shift, last_shift, head, tail in ((0, shift, straight, shifted), (shift, 0, shifted, straight)):
-                pairs = np.flatnonzero(hopeful & inside(everyone, first_shift, last_shift))
-                if len(pairs) == 0:
-                    continue
-                gap = last_shift - first_shift
-                marks = head[:, pairs], tail[:, pairs], in_seed[:, pairs]
-                at, mismatches = _best_gap(*marks, length[pairs], gap, options)
-                good = mismatches + abs(gap) <= allowed[pairs]
-                found.append((pairs[good], first_shift, gap, at[good], mismatches[good]))
-
-        pairs, first_shift, gap, at, mismatches = np.concatenate([np.broadcast_arrays(*part) for part in found], axis=1)
-        items, inserted = np.arange(len(pairs)), np.maximum(-gap, 0)
-        operations = (MATCH, at), (INSERT, inserted), (DELETE, gap), (MATCH, length[pairs] - at - inserted)
+        for size, sign in product(range(1, min(self.reach, allowed.max()) + 1), (-1, 1)):
+            shift, shifted = sign * size, self._mismatches(sign * size)
+            hopeful = gap_may_count & (size <= allowed) & ((straight & shifted).sum(axis=0) <= allowed)
+            for first, last, head, tail in ((0, shift, straight, shifted), (shift, 0, shifted, straight)):
+                some = np.flatnonzero(hopeful & self._is_inside(first, last))
+                if len(some):
+                    marks = head[:, some], tail[:, some], self.in_seed[:, some]
+                    at, mismatches = _best_gap(*marks, self.length[some], last - first, options)
+                    good = mismatches + size <= allowed[some]
+                    yield _Found(some[good], first, last - first, at[good], mismatches[good])
+
+
+def check_candidates(batch: pa.RecordBatch, options: BacktrackOptions) -> KernelOutput:
+    """The allowed placements that start or end on a row's ``diagonal``. Their ``score`` is the penalty."""
+    query, target = read_and_window(batch)
+    diagonal, origin, max_diff = numbers(batch, "diagonal", "window_start", "max_diff")
+    start, reverse = diagonal - origin, is_reverse(batch)
+    for rows in alike_rows(size_class(query.length)):
+        stack = _Stack(query.take(rows), target.take(rows), start[rows], reverse[rows], options)
+        found = _Found(*np.hstack([np.broadcast_arrays(*part) for part in stack.placements(max_diff[rows])]))
+        row, items, inserted = rows[found.candidates], np.arange(len(found.gap)), np.maximum(-found.gap, 0)
+        after_gap = query.length[row] - found.gap_at - inserted
+        operations = (MATCH, found.gap_at), (INSERT, inserted), (DELETE, found.gap), (MATCH, after_gap)
         paths = Paths.joined(*(Paths.single(items, op, lengths) for op, lengths in operations))
-        gap_penalty = (options.gap_open_penalty + options.gap_extend_penalty * np.abs(gap)) * (gap != 0)
-        row = rows[pairs]
-        placed = Placed(row, query.take(row), target.take(row), 0 * items, start[pairs] + first_shift, paths)
-        yield placed.report(batch, mismatches * options.mismatch_penalty + gap_penalty)
+        gap_penalty = (options.gap_open_penalty + options.gap_extend_penalty * np.abs(found.gap)) * (found.gap != 0)
+        placed = Placed(row, query.take(row), target.take(row), 0 * items, start[row] + found.first_shift, paths)
+        yield placed.report(batch, found.mismatches * options.mismatch_penalty + gap_penalty)
 
 
 def _best_gap(

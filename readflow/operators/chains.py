@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import compare_share, exprs
+from readflow.functions.arithmetic import compare_share, exprs, let
 from readflow.functions.bases import on_other_strand
 from readflow.operators.greedy import fold_groups, greedy, interval_fields, overlap_enough
 from readflow.operators.intervals import covered_length
 from readflow.options import SearchOptions
 
+SHORT_CHAIN_BASES = 300
 WEAK_CHAIN_SEEDS = 10
 STRONG_CHAIN_FACTOR = 10
 
@@ -112,6 +113,21 @@ def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
     return kept.drop("verdict", "place", "extras")
 
 
+def split_short_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
+    """Give each diagonal of a short chain a row of its own, with its ``seeds`` and their extents.
+
+    Extending each one also finds the copies in a tandem repeat. Left out are only the diagonals that faintly echo
+    the chain's longest seed: their seeds are far shorter and lie mostly within it on the read.
+    """
+    longest = "array_max(transform(seeds, s -> struct(s.n_bases, s.offset)))"
+    is_echo = f"""{is_outweighed("s.n_bases", "longest.n_bases", options)}
+        AND s.offset + s.n_bases div 2 BETWEEN longest.offset AND longest.offset + longest.n_bases"""
+    diagonals = let("longest", longest, f"array_distinct(filter(seeds, s -> NOT ({is_echo})).diagonal)")
+    by_diagonal = f"transform({diagonals}, d -> filter(seeds, s -> s.diagonal = d))"
+    parts = f"if(n_seeds > 1 AND right - left <= {SHORT_CHAIN_BASES}, {by_diagonal}, array(seeds))"
+    return with_extents(chains.withColumn("seeds", F.explode(F.expr(parts))))
+
+
 def mark_weak_chains(chains: DataFrame) -> DataFrame:
     """Add ``dropped``: whether a chain has few seeds and lies, on the read, within one that has many times more."""
     strong = f"if(n_seeds > {STRONG_CHAIN_FACTOR}, struct(q_start, q_end, n_seeds), NULL)"

@@ -18,9 +18,6 @@ from readflow.operators.reference import fetch_windows
 from readflow.options import SearchOptions
 from readflow.sources.index import ReferenceIndex
 
-# A chain up to this long is extended from each of its diagonals, which also finds the copies in a tandem repeat.
-# Only diagonals that faintly echo the chain's longest seed are left out.
-_SHORT_CHAIN = 300
 _SEED_MARGIN = 50
 _MAX_RESCORED_WINDOW = 200
 _CHANCE_SCORE_PER_LOG_LENGTH = 5.5
@@ -85,20 +82,11 @@ def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, u
     chains = chaining.chain_seeds(runs, replace(options, band=options.max_gap), ["repeat_frac"])
     chains = chains.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else chains
     chains = chaining.filter_chains(index.with_alt_marks(chains, use_alt), options)
-    longest = "array_max(transform(seeds, s -> struct(s.n_bases, s.offset)))"
-    is_echo = f"""{chaining.is_outweighed("s.n_bases", "top.n_bases", options)}
-        AND s.offset + s.n_bases div 2 BETWEEN top.offset AND top.offset + top.n_bases"""
-    by_diagonal = f"""transform(array({longest}), top -> transform(
-        array_distinct(filter(seeds, s -> NOT ({is_echo})).diagonal), d -> filter(seeds, s -> s.diagonal = d)))[0]"""
-    candidates = chains.selectExpr(
-        *["read_id", "read_len", "repeat_frac", "contig", "strand", "is_alt"],
+    candidates = _with_extension_window(chaining.split_short_chains(chains, options), options).selectExpr(
+        *["read_id", "read_len", "repeat_frac", "contig", "strand", "is_alt", "seeds", "window_start", "window_end"],
         f"int(weight div {options.seed_length}) AS n_anchors",
-        f"explode(if(n_seeds > 1 AND right - left <= {_SHORT_CHAIN}, {by_diagonal}, array(seeds))) AS seeds",
-    )
-    windows = _with_extension_window(chaining.with_extents(candidates), options)
-    return search_hits(
-        windows.drop("ref_start", "ref_end", "left", "right"), reads, index, alignment.align_chains, options
     )
+    return search_hits(candidates, reads, index, alignment.align_chains, options)
 
 
 def search_between(searches: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:

@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readflow.functions.arithmetic import let
+
 
 def fold_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], **folds: str
@@ -24,7 +26,7 @@ def fold_groups(
     names = [field.rpartition(" AS ")[2] for field in fields]
     item = f"struct(struct({', '.join(order)}), struct({', '.join(fields)}) AS seen, {', '.join(others)})"
     group = f"transform(items, (item, place) -> struct(place, {', '.join(f'item.seen.{name}' for name in names)}))"
-    results = f"transform(array({group}), group -> arrays_zip(items, {', '.join(folds.values())}))[0]"
+    results = let("group", group, f"arrays_zip(items, {', '.join(folds.values())})")
     return (
         df.groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list({item})) AS items"))

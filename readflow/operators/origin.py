@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import exprs, named
+from readflow.functions.arithmetic import exprs, let, named
 from readflow.operators.greedy import fold_groups, interval_fields, overlap_enough
 from readflow.operators.hits import FINDING, mark_redundant
 from readflow.operators.mates import TEMPLATE_KEY
@@ -25,7 +25,9 @@ _NO_MATE_DISTANCE = 1_000_000
 _FEATURES = {
     "rival_share": "share",
     "share_log_odds": "ln((share + 0.01D) / (1.01D - share))",
+    "log_shortfall": "ln(shortfall + 1)",
     "absorbed": "int(is_absorbed)",
+    "absorbed_shortfall": "if(is_absorbed, ln(shortfall + 1), 0)",
     "on_alt": "int(is_alt)",
     "alt_share": "if(is_alt, share, 0)",
     "mate_bonus": "bonus",
@@ -63,11 +65,14 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
             evidence="(bigint(score) + bonus - if(is_alt, 2, 0)) / 2",
         )
     )
+    # Sorted by falling score, so the first contender is the best; a hit that is not absorbed is its own contender.
     contenders = f"filter(group, a -> NOT a.is_absorbed AND {overlap_enough('q')})"
-    relative_total = f"aggregate({contenders}, 0D, (sum, a) -> sum + exp(a.evidence - b.evidence))"
-    share = f"transform(group, b -> if(b.is_absorbed, 0D, 1 / {relative_total}))"
-    fields = ["is_absorbed", "evidence", *interval_fields("q", options.rival_overlap)]
-    shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], fields, share=share)
+    share = "if(b.is_absorbed, 0D, 1 / aggregate(contenders, 0D, (sum, a) -> sum + exp(a.evidence - b.evidence)))"
+    measures = f"struct({share} AS share, greatest(get(contenders, 0).score - b.score, 0) AS shortfall)"
+    standing = f"transform(group, b -> {let('contenders', contenders, measures)})"
+    fields = ["score", "is_absorbed", "evidence", *interval_fields("q", options.rival_overlap)]
+    shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], fields, standing=standing)
+    shared = shared.select("*", "standing.*")
     split = f"""CASE WHEN is_origin IS NULL THEN 'unlabelled'
         WHEN template_no % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
     features = {name: f"double({value})" for name, value in _FEATURES.items()}

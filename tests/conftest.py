@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
         # Not UTC and not a whole hour from it, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = start_session("readflow-tests", "local[*]", settings)
+    session = start_session("readflow-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -69,6 +70,16 @@ def test_alignments_do_not_depend_on_partitions_batches_or_join_strategy(spark,
         assert_same_rows(Result.of(query(spark, tables.folder)), usual)
 
 
+def test_a_task_that_is_lost_while_writing_leaves_no_row_twice(spark, output):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the task")
+
+    rows = spark.range(0, 100, 1, 3).mapInArrow(fail_first_attempt, "id bigint")
+    assert sorted(row.id for row in output.write_table("rows", rows).collect()) == list(range(100))
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 6_000_000, 1000).selectExpr("0 AS key", "id")
     with configured(spark, SMALL_CLUSTER):
