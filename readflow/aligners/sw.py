@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readflow.aligners.result import Aligned
 from readflow.functions import tags
-from readflow.functions.arithmetic import exprs, named
+from readflow.functions.arithmetic import exprs, named, rounded
 from readflow.functions.geometry import PLACE, orientation, other_strand, outer_size
 from readflow.operators import extension, insert_size, pairing, records
 from readflow.operators.hits import drop_redundant, resolve_overlaps
@@ -38,7 +38,7 @@ def align(reads: DataFrame, index: ReferenceIndex, runs: DataFrame | None, optio
     lines = survivors.where(f"score >= {least_score(options)}").withColumns(
         exprs(
             line_no="row_number() OVER (PARTITION BY read_id ORDER BY hit_rank) - 1",
-            mapq="if(is_tied, 0, mapq)",
+            mapq=f"if(is_tied, 0, {rounded('mapq * (1 - repeat_frac)')})",
             proper="false",
         )
     )

@@ -18,7 +18,7 @@ from tests.bruteforce.basics import (
     score_rows,
 )
 from tests.bruteforce.reads import max_diff
-from tests.bruteforce.search import placements_of, seeds_of
+from tests.bruteforce.search import CAP, placements_of, seeds_of, window_counts
 
 SW_SCORES = (1, 3, 3, 5, 2)
 NOISY_SCORES = (1, 1, 1, 1, 1)
@@ -63,6 +63,30 @@ def seeded_hits(tables, bases, scores=DEFAULT_SCORES, k=19, least_cover=0):
     return hits
 
 
+def lies_in_frequent_repeat(tables, bases, scores=DEFAULT_SCORES):
+    """Whether the read has k-mers over the cap and its best alignment starts or ends on no seed's diagonal."""
+    if max(window_counts(tables, bases), default=0) <= CAP:
+        return False
+    seeded = {(seed.contig, seed.strand, seed.diagonal) for seed in seeds_of(tables, bases)}
+    best = max(seeded_hits(tables, bases, scores), key=lambda hit: hit.score, default=None)
+    ends = zip((best.ref_start, best.ref_end), flip(best.q_start, best.q_end, len(bases), best.strand)) if best else ()
+    return not any((best.contig, best.strand, on_contig - on_read) in seeded for on_contig, on_read in ends)
+
+
+def carried_on(tables, bases, hit):
+    """A copy of the hit, with each end lengthened to the read's end where that costs under 5."""
+    hit, seq, contig = Row(**vars(hit)), orient(bases, hit.strand), tables.contigs[hit.contig]
+    left, right = flip(hit.q_start, hit.q_end, len(seq), hit.strand)
+    *_, backwards = score_rows(seq[:left][::-1], contig[max(0, hit.ref_start - 2 * left) : hit.ref_start][::-1])
+    *_, forwards = score_rows(seq[right:], contig[hit.ref_end : hit.ref_end + 2 * (len(seq) - right)])
+    if backwards.max() > -5:
+        left, hit.ref_start = 0, hit.ref_start - int(backwards.argmax())
+    if forwards.max() > -5:
+        right, hit.ref_end = len(seq), hit.ref_end + int(forwards.argmax())
+    hit.q_start, hit.q_end = flip(left, right, len(seq), hit.strand)
+    return hit
+
+
 def due_score(hits, least=30, prefer_primary=True):
     """The score that a read's primary line should have, or None if it should stay unmapped."""
     good = [hit for hit in hits if hit.score >= least]
@@ -95,7 +119,7 @@ def paired_choices(tables, pairs):
     """For pairs of (run_id, bases, bases): each mate's (hit, proper, mapq) by the rules for stored hits."""
     searched = []
     for run_id, *mates in pairs:
-        copies = ([Row(**vars(hit)) for hit in seeded_hits(tables, bases)] for bases in mates)
+        copies = ([carried_on(tables, bases, hit) for hit in seeded_hits(tables, bases)] for bases in mates)
         searched.append([Row(run_id=run_id, bases=b, repeats=0, hits=hits) for b, hits in zip(mates, copies)])
         for read in searched[-1]:
             stored.select(read)
@@ -104,7 +128,8 @@ def paired_choices(tables, pairs):
         for read, other in permutations(pair):
             for anchor, _, strand, *window in stored.rescue_windows(tables, read, other, models[read.run_id]):
                 hit = best_hit(tables, other.bases, anchor.contig, strand, *window)
-                other.hits += [hit] * (hit.score >= 19)
+                if hit.score >= 19:
+                    other.hits.append(carried_on(tables, other.bases, hit))
         for read in pair:
             stored.select(read)
         yield stored.choose(pair, models[pair[0].run_id])

@@ -232,7 +232,8 @@ def test_sw_paired(run, tables):
                 facing = local_score(orient(read.bases, "+-"[mate.strand == "+"]), window, slow.SW_SCORES)
             anywhere = slow.due_score(slow.seeded_hits(tables, read.bases, slow.SW_SCORES), least, prefer_primary=False)
             assert line.score or facing < least, line
-            if line.score not in (anywhere, facing):
+            is_findable = not slow.lies_in_frequent_repeat(tables, read.bases, slow.SW_SCORES)
+            if is_findable and line.score not in (anywhere, facing):
                 misses.append((line, anywhere, facing))
     assert_few(misses, len(tables.pairs), 0.01)
 
