@@ -1,6 +1,7 @@
 """Choosing among a read's hits: redundancy, primary and secondary hits, and mapping qualities.
 
-All steps group by read_id, so one shuffle serves any sequence of them.
+Stored hits that are equal in place and score are one finding, and are collapsed before a read's hits are brought
+together. All later steps group by read_id, so one shuffle serves any sequence of them.
 """
 
 from __future__ import annotations
@@ -24,19 +25,40 @@ _IS_USABLE = """coalesce(contig IS NOT NULL AND strand IN ('+', '-') AND score >
     AND q_start >= 0 AND q_start < q_end AND q_end <= read_len AND ref_start >= 0 AND ref_start < ref_end, false)"""
 
 
-def check_hits(candidate_hits: DataFrame, searched_reads: DataFrame) -> DataFrame:
-    """Stored hits, each once and spread by read, with their read's template, length and whether they are ``usable``."""
+def check_hits(hits: DataFrame, searched_reads: DataFrame) -> DataFrame:
+    """Add to stored hits their read's template, length and repeat share, and whether they are ``usable``."""
     reads = searched_reads.selectExpr(
         *["read_id", "run_id", "template_no", "mate"],
         "length(seq) AS read_len",
         "if(repeat_frac BETWEEN 0 AND 1, repeat_frac, 0D) AS repeat_frac",
     )
-    hits = spread(candidate_hits.distinct(), "read_id").fillna(0, ["tandem_score", "n_anchors"])
-    return hits.join(reads, "read_id", "left").withColumn("usable", F.expr(_IS_USABLE))
+    filled = hits.fillna(0, ["tandem_score", "n_anchors"])
+    return filled.join(reads, "read_id", "left").withColumn("usable", F.expr(_IS_USABLE))
+
+
+def collapse_copies(candidate_hits: DataFrame) -> DataFrame:
+    """One row per finding, spread by read: its hit with the lowest id, which is the only one that can be kept.
+
+    Adds ``n_copies``, the ``scans`` that found it (1 forward, 2 backward) and whether any copy ``has_origin``.
+    """
+    of_first = {name: f"min_by({name}, hit_id)" for name in ("tandem_score", "n_anchors", "is_origin")}
+    of_all = named(
+        n_copies="int(count(DISTINCT hit_id))",
+        scans="bit_or(if(scan_no = 2, 2, 1))",
+        has_origin="max(is_origin <=> true)",
+    )
+    return spread(candidate_hits.groupBy(*FINDING).agg(*named(hit_id="min(hit_id)", **of_first), *of_all), "read_id")
 
 
 def usable_hits(candidate_hits: DataFrame, searched_reads: DataFrame) -> DataFrame:
-    return check_hits(candidate_hits, searched_reads).where("usable").drop("usable")
+    """Every usable stored hit, once."""
+    return check_hits(candidate_hits.distinct(), searched_reads).where("usable").drop("usable")
+
+
+def usable_findings(candidate_hits: DataFrame, searched_reads: DataFrame, *summaries: str) -> DataFrame:
+    """The usable rows of ``collapse_copies``, with only the named ones of the columns that it adds."""
+    unwanted = {"n_copies", "scans", "has_origin"} - set(summaries)
+    return check_hits(collapse_copies(candidate_hits), searched_reads).where("usable").drop("usable", *unwanted)
 
 
 def in_range(hits: DataFrame, contigs: DataFrame) -> DataFrame:
@@ -50,31 +72,24 @@ def hit_type(n_best: str) -> str:
     return f"CASE {n_best} WHEN 0 THEN 'N' WHEN 1 THEN 'U' ELSE 'R' END"
 
 
-def count_hits(checked: DataFrame, searched_reads: DataFrame, options: SearchOptions) -> DataFrame:
+def count_hits(candidate_hits: DataFrame, searched_reads: DataFrame, options: SearchOptions) -> DataFrame:
     """For every read, with or without hits, how many best, other, reportable and unusable hits it has."""
-    findings = checked.groupBy(*FINDING, "usable").agg(F.count("*").alias("n_ids"))
+    findings = check_hits(collapse_copies(candidate_hits), searched_reads)
     findings = findings.withColumn("best_score", F.expr("max(if(usable, score, NULL)) OVER (PARTITION BY read_id)"))
     counts = {
         "n_best": "count_if(usable AND score = best_score)",
         "n_other": "count_if(usable AND score < best_score)",
         "n_reportable": f"count_if(usable AND score >= {options.min_score})",
-        "n_unusable": "sum(if(usable, 0, n_ids))",
+        "n_unusable": "sum(if(usable, 0, n_copies))",
     }
     totals = findings.groupBy("read_id", "best_score").agg(*named(**counts))
     attached = searched_reads.select("read_id", "read_name").join(totals, "read_id", "left").fillna(0, list(counts))
     return attached.withColumn("hit_type", F.expr(hit_type("n_best")))
 
 
-def with_scan_support(hits: DataFrame) -> DataFrame:
-    """Add ``support``: which scans found a hit's finding (1 forward, 2 backward, 3 both; 0 if none ran backward)."""
-    scans = f"bit_or(if(scan_no = 2, 2, 1)) OVER (PARTITION BY {', '.join(FINDING)})"
-    return hits.withColumn("support", F.expr(f"if(max(scan_no = 2) OVER (PARTITION BY read_id), {scans}, 0)"))
-
-
-def merge_scans(hits: DataFrame) -> DataFrame:
-    """One row per finding, under its lowest hit_id, with its number of copies and its support."""
-    findings = with_scan_support(hits).groupBy(*FINDING, "support")
-    return findings.agg(*named(hit_id="min(hit_id)", n_copies="int(count(*))"))
+def with_scan_support(findings: DataFrame) -> DataFrame:
+    """Add ``support``: a finding's ``scans``, or 0 if the backward scan found nothing for its read."""
+    return findings.withColumn("support", F.expr("if(max(scans) OVER (PARTITION BY read_id) >= 2, scans, 0)"))
 
 
 def mark_redundant(hits: DataFrame, options: SearchOptions) -> DataFrame:
@@ -90,7 +105,14 @@ def mark_redundant(hits: DataFrame, options: SearchOptions) -> DataFrame:
     return marked.withColumn("absorbed_by", F.col("cover.hit_id")).drop("cover", "place")
 
 
+def mark_redundant_copies(hits: DataFrame, findings: DataFrame, options: SearchOptions) -> DataFrame:
+    """Add ``absorbed_by`` to every stored hit. A copy goes where its finding does, or else into that finding."""
+    keepers = mark_redundant(findings, options).selectExpr(*FINDING, "coalesce(absorbed_by, hit_id) AS keeper")
+    return hits.join(keepers, FINDING).withColumn("absorbed_by", F.expr("nullif(keeper, hit_id)")).drop("keeper")
+
+
 def drop_redundant(hits: DataFrame, options: SearchOptions) -> DataFrame:
+    """The hits that no better one absorbs."""
     return mark_redundant(hits, options).where("absorbed_by IS NULL").drop("absorbed_by")
 
 

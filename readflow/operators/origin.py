@@ -113,9 +113,9 @@ def measure_error(predictions: DataFrame) -> DataFrame:
     return totals.selectExpr("n_train", "n_test", "model_error", f"{constant_error} AS constant_error")
 
 
-def with_alt_origin(hits: DataFrame) -> DataFrame:
-    """Add ``from_alt``: whether the hit's read is known to come from an ALT contig."""
-    return hits.withColumn("from_alt", F.expr("max(is_alt AND is_origin <=> true) OVER (PARTITION BY read_id)"))
+def with_alt_origin(findings: DataFrame) -> DataFrame:
+    """Add ``from_alt``: whether the finding's read is known to come from an ALT contig."""
+    return findings.withColumn("from_alt", F.expr("max(is_alt AND has_origin) OVER (PARTITION BY read_id)"))
 
 
 def check_mapping_qualities(rated: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
@@ -151,7 +151,7 @@ def locate_intervals(intervals: DataFrame, contigs: DataFrame, total_bases: int)
     return located.select(*intervals.columns, "status", "contig", "strand", "ref_start", "ref_end")
 
 
-def _tiles_between(start: str, end: str):
+def _tiles_between(start: str, end: str) -> Column:
     return F.expr(f"sequence({start} div {TILE_SIZE}, greatest({start}, {end} - 1) div {TILE_SIZE})")
 
 

@@ -20,7 +20,7 @@ _MERGE_SELECTIONS = {"merged": "mate = 0", "unmerged": "mate != 0", "both": "tru
 def ingest_fastq(lines: DataFrame, output: Output) -> DataFrame:
     """Load the lines of FASTQ files (see ``text.read_lines``) into the table ``reads``, and return all its rows.
 
-    Faulty records go to ``quarantine``. A file that is loaded again replaces its earlier rows.
+    Faulty records go to ``quarantine``. A file that is loaded again replaces its earlier reads.
     """
     records = materialize(fastq.check_records(fastq.assemble_records(lines, ["file_name"])), "records")
     reads, quarantine = (BatchTable(output.child(name), ["file_name"]) for name in ("reads", "quarantine"))

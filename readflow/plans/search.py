@@ -61,7 +61,7 @@ def searched_bases(searched_reads: DataFrame) -> DataFrame:
 
 
 def rescue_mates(
-    usable_hits: DataFrame,
+    findings: DataFrame,
     searched_reads: DataFrame,
     runs: DataFrame,
     index: ReferenceIndex,
@@ -73,7 +73,7 @@ def rescue_mates(
     Publishes ``hits``: the stored and the rescued hits together, without redundant ones. Rescued hits have no
     hit_id, but the ``anchor_hit_id`` that led to them.
     """
-    kept = materialize(hits.drop_redundant(usable_hits, options), "hits")
+    kept = materialize(hits.drop_redundant(findings, options), "hits")
     models = insert_size.models_in_force(insert_size.learn_orientations(kept, options), runs)
     reads = searched_reads.withColumn("read_len", F.length("seq"))
     tries = hits.in_range(pairing.plan_rescues(kept, reads, materialize(models, "sizes"), options), index.contigs)
@@ -91,7 +91,7 @@ def rescue_mates(
 
 
 def write_hits_as_sam(
-    usable_hits: DataFrame,
+    findings: DataFrame,
     searched_reads: DataFrame,
     runs: DataFrame,
     index: ReferenceIndex,
@@ -100,7 +100,7 @@ def write_hits_as_sam(
     options: MemOptions = MemOptions(),
 ) -> DataFrame:
     """Publish stored hits as single-end ``sam``, one folder per run, and return the records."""
-    kept = hits.drop_redundant(with_alt_marks(usable_hits, alt_placements), options)
+    kept = hits.drop_redundant(with_alt_marks(findings, alt_placements), options)
     rated = hits.in_range(hits.rate_hits(hits.mark_primary(kept, options), options), index.contigs)
     family_best = "max(score) OVER (PARTITION BY read_id, family_id)"
     renumbered = "if(role IS NULL, NULL, row_number() OVER (PARTITION BY read_id ORDER BY line_no NULLS LAST) - 1)"

@@ -23,16 +23,21 @@ def _usable(data: Dataset) -> DataFrame:
     return hits.usable_hits(data["candidate_hits"], data["searched_reads"])
 
 
-def _with_alt(data: Dataset) -> DataFrame:
-    return hits.usable_hits(with_alt_marks(data["candidate_hits"], data["alt_placements"]), data["searched_reads"])
+def _findings(data: Dataset, *summaries: str) -> DataFrame:
+    return hits.usable_findings(data["candidate_hits"], data["searched_reads"], *summaries)
 
 
-def _marked(usable: DataFrame) -> DataFrame:
-    return hits.mark_primary(hits.drop_redundant(usable, _DEFAULTS), _DEFAULTS)
+def _with_alt(data: Dataset, *summaries: str) -> DataFrame:
+    return with_alt_marks(_findings(data, *summaries), data["alt_placements"])
+
+
+def _marked(findings: DataFrame) -> DataFrame:
+    return hits.mark_primary(hits.drop_redundant(findings, _DEFAULTS), _DEFAULTS)
 
 
 def _survivors(data: Dataset) -> DataFrame:
-    return hits.resolve_overlaps(hits.drop_redundant(hits.with_scan_support(_usable(data)), SwOptions()), SwOptions())
+    supported = hits.with_scan_support(_findings(data, "scans"))
+    return hits.resolve_overlaps(hits.drop_redundant(supported, SwOptions()), SwOptions())
 
 
 def _models(kept: DataFrame, data: Dataset) -> DataFrame:
@@ -55,21 +60,23 @@ def attach_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     checked = hits.check_hits(data["candidate_hits"], data["searched_reads"])
     reason = F.expr("if(read_len IS NULL, 'unknown_read', 'bad_hit') AS reason")
-    unusable = checked.where("NOT usable").select(*data["candidate_hits"].columns, reason)
+    unusable = checked.where("NOT usable").select(*data["candidate_hits"].columns, reason).distinct()
     data.output("attach_hits").write_table("quarantine", unusable)
-    return hits.count_hits(checked, data["searched_reads"], _DEFAULTS).select(
+    return hits.count_hits(data["candidate_hits"], data["searched_reads"], _DEFAULTS).select(
         "read_id", "read_name", "best_score", "n_best", "n_other", "hit_type", "n_reportable", "n_unusable"
     )
 
 
 def scan_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the equal hits of the forward and the backward scan, and tell which scans found each."""
-    return hits.merge_scans(_usable(Dataset(spark, data_dir))).select("hit_id", "read_id", "n_copies", "support")
+    findings = _findings(Dataset(spark, data_dir), "n_copies", "scans")
+    return hits.with_scan_support(findings).select("hit_id", "read_id", "n_copies", "support")
 
 
 def drop_redundant_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the hits that repeat a better hit of their read at nearly the same place."""
-    marked = hits.mark_redundant(_usable(Dataset(spark, data_dir)), _DEFAULTS)
+    data = Dataset(spark, data_dir)
+    marked = hits.mark_redundant_copies(_usable(data), _findings(data), _DEFAULTS)
     return marked.selectExpr("hit_id", "read_id", "absorbed_by IS NULL AS kept", "absorbed_by")
 
 
@@ -96,26 +103,28 @@ def fetch_hit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     index = data.index()
     located = extension.with_oriented_interval(hits.in_range(_usable(data), index.contigs))
     windows = extension.with_reach(located, _DEFAULTS)
-    windows = windows.select("hit_id", "read_id", "contig", "strand", "window_start", "window_end")
+    windows = windows.select("hit_id", "contig", "strand", "window_start", "window_end")
     bases = named(window_end="window_start + length(window)", bases=oriented("window", F.col("strand") == "-"))
-    return fetch_windows(windows, index.tiles, ["read_id"]).select("hit_id", "window_start", *bases)
+    return fetch_windows(windows, index.tiles, ["hit_id"]).select("hit_id", "window_start", *bases)
 
 
 def hit_cigars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base-by-base alignment of every hit: CIGAR, edit distance and MD string."""
     data = Dataset(spark, data_dir)
     index = data.index()
-    located = hits.in_range(_usable(data), index.contigs).select("hit_id", "read_len", *hits.FINDING)
+    finding = F.struct(*hits.FINDING).alias("finding")
+    located = hits.in_range(_findings(data), index.contigs).select(finding, "read_len", *hits.FINDING)
     aligned = extension.align_hits(located, search.searched_bases(data["searched_reads"]), index, _DEFAULTS)
     placement = named(pos="ref_start + 1", cigar=records.clipped_cigar())
-    return aligned.select("hit_id", "global_score", *placement, "nm", "md")
+    copies = data["candidate_hits"].select(finding, "hit_id").distinct()
+    return copies.join(aligned, "finding").select("hit_id", "global_score", *placement, "nm", "md")
 
 
 def patch_colinear_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring hits of a read that are really one alignment broken at a gap."""
     data = Dataset(spark, data_dir)
     index = data.index()
-    kept = materialize(hits.in_range(hits.drop_redundant(_usable(data), _DEFAULTS), index.contigs), "hits")
+    kept = materialize(hits.in_range(hits.drop_redundant(_findings(data), _DEFAULTS), index.contigs), "hits")
     return extension.patch_hits(kept, search.searched_bases(data["searched_reads"]), index, _DEFAULTS)
 
 
@@ -123,7 +132,7 @@ def hits_to_sam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write stored hits as single-end SAM lines, with clipping, orientation and unmapped reads."""
     data = Dataset(spark, data_dir)
     tables = data["searched_reads"], data["seq_runs"], data.index(), data["alt_placements"]
-    lines = search.write_hits_as_sam(_usable(data), *tables, data.output("hits_to_sam"))
+    lines = search.write_hits_as_sam(_findings(data), *tables, data.output("hits_to_sam"))
     absent = {"pos": 0, "contig": "*", "cigar": "*", "seq": "", "qual": "*"}
     lines = lines.withColumn("sam_line", sam.line_text()).fillna(absent)
     return lines.select("read_id", "line_no", "flag", "contig", "pos", "mapq", "cigar", "seq", "qual", "sam_line")
@@ -132,7 +141,7 @@ def hits_to_sam(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store each run's fragment sizes per mate orientation, with the window of proper pairs."""
     data = Dataset(spark, data_dir)
-    learned = insert_size.learn_orientations(hits.drop_redundant(_usable(data), _DEFAULTS), _DEFAULTS)
+    learned = insert_size.learn_orientations(hits.drop_redundant(_findings(data), _DEFAULTS), _DEFAULTS)
     return data.output("insert_size_model").write_table("size_models", learned)
 
 
@@ -163,7 +172,7 @@ def rescue_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for a mate that has no fitting hit in the window where the fragment size says it should lie."""
     data = Dataset(spark, data_dir)
     tables = data["searched_reads"], data["seq_runs"], data.index()
-    return search.rescue_mates(_usable(data), *tables, data.output("rescue_mates")).select(
+    return search.rescue_mates(_findings(data), *tables, data.output("rescue_mates")).select(
         "anchor_hit_id", "orientation", "read_id", "strand", "score", "ref_start", "ref_end", "q_start", "q_end"
     )
 
@@ -176,5 +185,5 @@ def hit_origin_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapq_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether mapping qualities keep their promise on control reads: wrong placements per quality band."""
-    usable = origin.with_alt_origin(_with_alt(Dataset(spark, data_dir)))
-    return origin.check_mapping_qualities(hits.rate_hits(_marked(usable), _DEFAULTS))
+    findings = origin.with_alt_origin(_with_alt(Dataset(spark, data_dir), "has_origin"))
+    return origin.check_mapping_qualities(hits.rate_hits(_marked(findings), _DEFAULTS))

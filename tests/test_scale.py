@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from readflow.cli import QUERIES
-from readflow.operators import clusters, duplicates, ordering, seeds, skew
+from readflow.operators import clusters, duplicates, hits, ordering, seeds, skew
 from readflow.options import SearchOptions
 from readflow.queries import align
 from readflow.queries.dataset import Dataset
@@ -109,6 +109,14 @@ def test_a_molecule_with_most_of_the_copies_is_split_between_tasks(spark, data):
     assert marked["is_duplicate"].sum() == 19_999 and marked["task"].value_counts().max() < 8000
 
 
+def test_copies_of_a_hit_are_collapsed_before_a_read_is_gathered(spark, world):
+    data = Dataset(spark, world.tables.folder)
+    one = hits.usable_hits(data["candidate_hits"], data["searched_reads"]).select(*data["candidate_hits"].columns)
+    copies = one.orderBy("hit_id").limit(1).withColumn("hit_id", F.expr("explode(sequence(5L, 50004L))"))
+    findings = hits.usable_findings(copies, data["searched_reads"], "n_copies")
+    assert [(row.hit_id, row.n_copies) for row in findings.collect()] == [(5, 50_000)]
+
+
 def test_a_hot_key_of_a_join_to_a_summary_is_split_between_tasks(spark):
     rows = spark.range(0, 30_000, 1, 6).selectExpr("if(id % 3 = 0, id, -1) AS key", "md5(string(id)) AS text")
     with configured(spark, SMALL_CLUSTER):
