@@ -30,7 +30,7 @@ def apply_kernel(
     kept = [name for name in df.columns if name not in {*consumes, *added_types}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in _slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole)):
             for rows, columns in kernel(batch, **settings):
                 arrays = [batch[name].take(rows) for name in kept]
                 arrays += [pa.array(columns[name]).cast(data_type) for name, data_type in added_types.items()]
@@ -39,7 +39,8 @@ def apply_kernel(
     return df.mapInArrow(run, StructType([df.schema[name] for name in kept] + added.fields))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of a few megabytes of text."""
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):

@@ -12,16 +12,22 @@ import pyarrow.compute as pc
 _BATCHES_AT_ONCE = 200
 
 
+def least_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ... the least node that the edges (one, other) connect it with."""
+    root = np.arange(n_nodes)
+    while np.any(root[one] != root[other]):
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while np.any(root != root[root]):
+            root = root[root]
+    return root
+
+
 def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges (node, parent) by one edge from each node to the least node that these edges connect it with."""
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(some)
         nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
         one, other = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "parent"))
-        root = np.arange(len(nodes))
-        while np.any(root[one] != root[other]):
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while np.any(root != root[root]):
-                root = root[root]
+        root = least_connected(len(nodes), one, other)
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})

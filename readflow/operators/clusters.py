@@ -15,14 +15,15 @@ _WINDOW_DIGITS = 19
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges (node, parent) between strings, each node but a component's least with that least as ``parent``.
+    """From edges (node, parent) between ids, each node but a component's least with that least as ``parent``.
 
     This is the alternating large-star and small-star method (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014), which needs few passes however long the paths are. A node's neighbours are only ever
     reduced to their minimum, never collected, and each pass first contracts the edges within each task.
     """
+    id_type = edges.schema["node"].dataType.simpleString()
     while True:
-        contracted = edges.mapInArrow(graphs.contract_edges, "node string, parent string")
+        contracted = edges.mapInArrow(graphs.contract_edges, f"node {id_type}, parent {id_type}")
         edges = materialize(contracted.distinct(), "component-edges")
         ends = edges.selectExpr("posexplode(array(node, parent)) AS (as_parent, node)")
         roles = ends.groupBy("node").agg(F.expr("sum(1 - as_parent) + max(as_parent) AS n_roles"))

@@ -11,7 +11,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMPLETE = "_COMPLETE"
+_SCOPE_PROPERTY = "readflow.scratch.scope"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _session_folders: dict[str, str] = {}
 _session_folders_lock = threading.Lock()
 
@@ -68,8 +70,12 @@ def session_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the session's folder."""
-    return f"{session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts as long as the innermost ``scratch_scope``, or else as the session."""
+    return _unused_path(spark, spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY), label)
+
+
+def _unused_path(spark: SparkSession, scope: str | None, label: str) -> str:
+    return "/".join(filter(None, (session_folder(spark), scope, f"{label}-{uuid.uuid4().hex[:12]}")))
 
 
 def save_table(df: DataFrame, folder: str) -> DataFrame:
@@ -87,6 +93,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return save_table(df, scratch_folder(df.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give back the disk space that a block of steps needs only for itself.
+
+    The shuffle files of each step go as soon as it has ended, and the block's scratch tables when the block has.
+    The function yielded works like ``materialize``, but its tables outlast the block.
+    """
+    context, scope = spark.sparkContext, f"scope-{uuid.uuid4().hex[:12]}"
+    outer, cleaned_before = context.getLocalProperty(_SCOPE_PROPERTY), spark.conf.get(_SHUFFLE_CLEANUP)
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda df, label: save_table(df, _unused_path(spark, outer, label))
+    finally:
+        if cleaned_before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, cleaned_before)
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, located = hadoop_path(spark, f"{session_folder(spark)}/{scope}")
+        file_system.delete(located, True)
+
+
 @dataclass(frozen=True)
 class Output:
     """A job's output folder. Each named part lives in ``<folder>/<name>/v<number>``."""
