@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from readflow.llm.kernels import attention, passages
 from readflow.llm.kernels.arrays import bytes_of
 from readflow.llm.kernels.scoring import Classifier
-from readflow.llm.text import map_texts
+from readflow.llm.text import map_texts, use_small_batches
 
 _PASSAGE_BYTES = 2 * passages.N_FEATURES
 
@@ -43,6 +43,7 @@ def fit_classifier(
     Labels other than 0 and 1, null ids and labels without a document are ignored. Several labels of one document
     are averaged, and of several texts under one id the least is used. Without any label every score is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = (
         known.join(docs.select("doc_id").distinct(), "doc_id")
@@ -75,6 +76,7 @@ def score_documents(docs: DataFrame, classifier: Classifier, threshold: float =
     ``attention`` is the weight of each passage, in order. A null or empty text is scored as one empty passage, and
     every passage of a long text counts. Equal texts get equal scores. No rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     judged = docs.withColumn("score", map_texts(classifier.judge, "score double, attention array<float>", "text"))
     score, weights = F.col("score.score"), F.col("score.attention")
     return judged.withColumns({"score": score, "predicted": (score >= threshold).cast("int"), "attention": weights})

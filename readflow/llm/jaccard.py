@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from readflow.functions.arithmetic import named
 from readflow.llm.kernels import minhash
 from readflow.llm.kernels.minhash import Similarity
-from readflow.llm.text import KEY, document_key, keyed_rows, map_texts, one_row_per
+from readflow.llm.text import KEY, document_key, keyed_rows, map_texts, one_row_per, use_small_batches
 from readflow.operators.clusters import connected_components
 from readflow.operators.skew import with_group_summary
 from readflow.session import spread
@@ -60,6 +60,7 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         signed = materialize(_signed(docs, similarity), "signatures")
         nodes = materialize(_distinct_texts(signed), "texts")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from readflow.kernels.batches import apply_kernel
 from readflow.llm.kernels import windows
-from readflow.llm.text import KEY, document_key, keyed_rows, map_texts
+from readflow.llm.text import KEY, document_key, keyed_rows, map_texts, use_small_batches
 from readflow.sources.storage import materialize, scratch_scope
 
 WINDOW = 35
@@ -47,6 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, first_length: int = FI
     whole. A repeated row is a repeat like any other. A null doc_id is allowed. No rows give no rows.
     """
     lengths = level_lengths(window, first_length)
+    use_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         passages = docs.select(*document_key("text"), F.lit(0).alias("start"), "text")
         for level in range(1, len(lengths) + 1):

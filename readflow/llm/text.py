@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readflow.kernels.batches import slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["key", "variant"]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words(text: Column | str) -> Column:
@@ -48,6 +49,16 @@ def one_row_per(df: DataFrame, *keys: str) -> DataFrame:
     return df.select("*", place.alias("place_in_key")).where("place_in_key = 1").drop("place_in_key")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python two megabytes at a time, unless the session names a size of its own.
+
+    A batch of the default size is tens of megabytes of documents, and a task holds several copies of it outside the
+    JVM's heap, where nothing can spill. The setting stays, since results are computed later; none depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def map_texts(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """A column that ``function`` computes from ``columns``, a few megabytes of text at a time.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from readflow.kernels.batches import apply_kernel
 from readflow.llm.kernels import tokens
 from readflow.llm.kernels.tokens import Encoder
-from readflow.llm.text import bind
+from readflow.llm.text import bind, use_small_batches
 
 CROSSING_RULES = ("majority", "first", "last")
 _SECTIONS = "array<struct<name: string, start: bigint, end: bigint>>"
@@ -34,6 +34,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048, end_id:
     little-endian unsigned 32-bit numbers. All pieces but a document's first are full. A null or empty text is the
     one id ``end_id``. Every row is encoded, even a repeated one or one without an id. No rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     returns = "piece int, start bigint, length bigint, ids binary"
     settings = {"encoder": encoder, "capacity": capacity, "end_id": end_id}
     return apply_kernel(docs.select("doc_id", "text"), tokens.cut_pieces, returns, ["text"], **settings)
@@ -57,6 +58,7 @@ def count_tokens(docs: DataFrame, encoder: Encoder, sections: Column, rule: str
     """
     if rule not in CROSSING_RULES:
         raise ValueError(f"rule must be one of {CROSSING_RULES}")
+    use_small_batches(docs.sparkSession)
     typed = F.transform(sections, lambda section: _section(section["name"], section["start"], section["end"]))
     returns = """section_no int, name string, start bigint, end bigint,
         n_tokens bigint, n_crossing bigint, doc_tokens bigint"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
 from readflow.llm.kernels import warc
-from readflow.llm.text import one_row_per
+from readflow.llm.text import one_row_per, use_small_batches
 from readflow.sources.storage import children, hadoop_path, materialize, scratch_scope
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,6 +44,7 @@ def write_archives(
     """
     spark, stamp = pages.sparkSession, f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = _captures(pages, stamp)
+    use_small_batches(spark)
     with scratch_scope(spark):
         headers = materialize(captures.drop("payload"), "headers").where(F.col("payload_bytes") >= min_revisit_bytes)
         revisits = materialize(_revisits(headers), "revisits")
