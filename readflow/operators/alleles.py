@@ -151,9 +151,8 @@ def inconsistent_shares(contigs: DataFrame) -> DataFrame:
     return contigs.groupBy(*GENE_KEY).agg(*named(inconsistent_share="sum(if(is_consistent, 0, weight)) / sum(weight)"))
 
 
-def score_pairs(matches: DataFrame, options: TypingOptions, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """The ``cost`` of explaining each exon's contigs by each pair of its alleles."""
-    exon = [*GENE_KEY, *extra_keys, "exon_no", "is_primary", "n_primary"]
+def _cost_vectors(matches: DataFrame, exon: Sequence[str], options: TypingOptions) -> DataFrame:
+    """Per exon and allele its ``costs``: for each kind of contig their number ``n`` and the allele's cost there."""
     exons = matches.groupBy(*exon).agg(*named(alleles="sort_array(collect_set(allele))", longest_span="max(span)"))
     is_short = f"span < {options.min_span} AND {compare_share('span', '<', options.min_span_ratio, 'longest_span')}"
     costs = f"transform(alleles, a -> least(try_element_at(errors, a), {MAX_COST}))"
@@ -169,21 +168,74 @@ def score_pairs(matches: DataFrame, options: TypingOptions, extra_keys: Sequence
         .groupBy(*exon, "alleles", "costs")
         .agg(F.expr("count(costs) AS n"))
     )
-    pairs = (
-        profiles.withColumn("i", F.expr("explode(sequence(0, size(alleles) - 1))"))
-        .withColumn("j", F.expr("explode(sequence(i, size(alleles) - 1))"))
-        .groupBy(*exon, *named(allele1="alleles[i]", allele2="alleles[j]"))
-        .agg(
-            *named(
-                n_contigs="int(sum(n))",
-                total="coalesce(sum(n * least(costs[i], costs[j])), 0)",
-                n_led="sum(if(if(is_primary, costs[i] < costs[j], costs[j] < costs[i]), n, 0))",
-            )
+    kinds = profiles.groupBy(*exon, "alleles").agg(*named(kinds="collect_list(struct(n, costs)) FILTER (WHERE n > 0)"))
+    by_allele = kinds.select(*exon, "kinds", F.posexplode("alleles").alias("place", "allele"))
+    return by_allele.selectExpr(*exon, "allele", "transform(kinds, k -> struct(k.n, k.costs[place] AS cost)) AS costs")
+
+
+def _pair_cost(leading: str, other: str, is_same_allele: str) -> str:
+    """SQL for what two alleles' costs on one exon come to. Different alleles must each be needed by some contig."""
+    total = f"aggregate(zip_with({leading}, {other}, (x, y) -> x.n * least(x.cost, y.cost)), 0L, (sum, c) -> sum + c)"
+    needs_both = f"size(array_distinct(zip_with({leading}, {other}, (x, y) -> x.cost < y.cost))) = 2"
+    return f"int(if({is_same_allele} OR {needs_both}, least({total}, {MAX_COST}), {MAX_COST}))"
+
+
+def score_pairs(matches: DataFrame, options: TypingOptions) -> DataFrame:
+    """The ``cost`` of explaining each exon's contigs by each pair of its alleles."""
+    exon = [*GENE_KEY, "exon_no", "is_primary"]
+    vectors = _cost_vectors(matches, exon, options)
+    first, second = (vectors.withColumnsRenamed({"allele": f"allele{no}", "costs": f"costs{no}"}) for no in (1, 2))
+    cost = _pair_cost("if(is_primary, costs1, costs2)", "if(is_primary, costs2, costs1)", "allele1 = allele2")
+    scores = named(n_contigs="int(aggregate(costs1.n, 0L, (sum, n) -> sum + n))", cost=cost)
+    return first.join(second, exon).where("allele1 <= allele2").select(*exon, "allele1", "allele2", *scores)
+
+
+def _cheapest_pairs(matches: DataFrame, mode: list[str], options: TypingOptions) -> DataFrame:
+    """The pairs of alleles with the least ``primary_cost`` of each ``mode``, with their costs on the ``others``.
+
+    Alleles that cost the same on every primary exon form a class. Only classes are paired, the least cost is an
+    aggregate over these pairs, and just the cheapest are expanded into pairs of alleles.
+    """
+    exons = "sort_array(collect_list(struct(exon_no, costs)) FILTER (WHERE {}))".format
+    alleles = (
+        _cost_vectors(matches, [*mode, "exon_no", "is_primary", "n_primary"], options)
+        .groupBy(*mode, "n_primary", "allele")
+        .agg(*named(primary=exons("is_primary"), others=exons("NOT is_primary")))
+        .where("size(primary) = n_primary")
+    )
+    classes = alleles.groupBy(*mode, "n_primary", "primary")
+    classes = classes.agg(F.expr("sort_array(collect_list(struct(allele, others))) AS members"))
+    classes = materialize(classes.selectExpr(*mode, "n_primary", "struct(primary, members) AS a"), "allele-classes")
+    # An allele may pair with itself, and with the later alleles of any class.
+    kinds = """array_compact(array(if(a.members[0].allele = b.members[0].allele, true, NULL),
+        if(a.members[0].allele < element_at(b.members, -1).allele, false, NULL)))"""
+    by_exon = f"zip_with(a.primary, b.primary, (p, q) -> {_pair_cost('p.costs', 'q.costs', 'is_same')})"
+    names = named(first="a.members[0].allele", second="b.members[0].allele")
+    priced = materialize(
+        classes.join(classes.selectExpr(*mode, "a AS b"), mode)
+        .withColumn("is_same", F.explode(F.expr(kinds)))
+        .withColumn("primary_cost", F.expr(f"least(aggregate({by_exon}, 0, (sum, c) -> sum + c), {MAX_COST})"))
+        .select(*mode, "n_primary", *names, "is_same", "primary_cost"),
+        "class-pairs",
+    )
+    least = priced.groupBy(*mode).agg(F.min("primary_cost").alias("primary_cost"))
+    firsts, seconds = (
+        classes.selectExpr(*mode, f"a.members[0].allele AS {name}", f"a.members AS {name}s")
+        for name in ("first", "second")
+    )
+    shared = "filter(two.others, q -> q.exon_no = p.exon_no)"
+    other = f"struct(p.exon_no, {_pair_cost('q.costs', 'p.costs', 'is_same')} AS cost)"
+    return (
+        priced.join(splittable(least), [*mode, "primary_cost"])
+        .join(firsts, [*mode, "first"])
+        .join(seconds, [*mode, "second"])
+        .withColumn("one", F.explode("firsts"))
+        .withColumn("two", F.expr("explode(if(is_same, array(one), filter(seconds, s -> s.allele > one.allele)))"))
+        .selectExpr(
+            *[*mode, "n_primary", "one.allele AS allele1", "two.allele AS allele2", "primary_cost"],
+            f"flatten(transform(one.others, p -> transform({shared}, q -> {other}))) AS others",
         )
     )
-    needs_both = "allele1 = allele2 OR n_led BETWEEN 1 AND n_contigs - 1"
-    cost = F.expr(f"int(least(if({needs_both}, total, NULL), {MAX_COST}))")
-    return pairs.withColumn("cost", cost).drop("total", "n_led")
 
 
 def call_genotypes(matches: DataFrame, options: TypingOptions) -> DataFrame:
@@ -204,18 +256,7 @@ def call_genotypes(matches: DataFrame, options: TypingOptions) -> DataFrame:
 
     gene, mode = (f"OVER (PARTITION BY {', '.join(keys)})" for keys in (GENE_KEY, [*GENE_KEY, "perfect_mode"]))
     candidates = (
-        score_pairs(both, options, ["perfect_mode"])
-        .groupBy(*GENE_KEY, "perfect_mode", "n_primary", "allele1", "allele2")
-        .agg(
-            *named(
-                n_scored="count_if(is_primary)",
-                primary_cost=f"int(least(sum(if(is_primary, cost, 0)), {MAX_COST}))",
-                others="collect_list(if(is_primary, NULL, struct(exon_no, cost)))",
-            )
-        )
-        .where("n_scored = n_primary")
-        .withColumn("least_cost", F.expr(f"min(primary_cost) {mode}"))
-        .where("primary_cost = least_cost")
+        _cheapest_pairs(both, [*GENE_KEY, "perfect_mode"], options)
         .withColumn("used", F.expr(f"flatten(collect_set(filter(others, e -> e.cost < {MAX_COST}).exon_no) {mode})"))
         .withColumn("counted", F.expr("filter(others, e -> array_contains(used, e.exon_no))"))
         .withColumns(
