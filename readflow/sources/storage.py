@@ -84,6 +84,28 @@ def save_table(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def save_buckets(df: DataFrame, folder: str, key: str, n_buckets: int) -> None:
+    """Write ``df`` to a new Parquet folder, bucketed by ``key``. The files alone say so; no catalog entry stays."""
+    name = f"readflow_{uuid.uuid4().hex}"
+    df.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=_qualified(df.sparkSession, folder))
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_buckets(spark: SparkSession, folder: str, schema: str, key: str, n_buckets: int) -> DataFrame:
+    """What ``save_buckets`` wrote, such that a join on ``key`` does not shuffle it."""
+    name, location = f"readflow_{uuid.uuid4().hex}", re.sub(r"(['\\])", r"\\\1", _qualified(spark, folder))
+    layout = f"USING parquet CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
+    spark.sql(f"CREATE EXTERNAL TABLE {name} ({schema}) {layout}")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 
@@ -171,13 +193,33 @@ class BatchTable:
         """Store a batch, by default after the last one, and return it as stored."""
         if batch_no is None:
             batch_no = max(self.batch_numbers(), default=-1) + 1
-        numbered = df.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        return self.output.write_table(f"batch-{batch_no:09d}", numbered).drop("batch_no")
+        return self._store(f"batch-{batch_no:09d}", df, batch_no)
+
+    def compact(self, before: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the batches that end just ``before`` a batch, if they fill a span of 4, 16, 64, ... numbers.
+
+        Called before each batch, this leaves a reader a logarithmic number of folders, and rewrites each row as many
+        times. The batches before must be final. ``condense`` may drop or add up rows of a span.
+        """
+        span = max(_spans_ending_at(before), default=1)
+        if span > 1 and (rows := self._read(before - span, before)) is not None:
+            self._store(f"span-{before:09d}-{span}", condense(rows), before - 1)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table as it stands, or as it stood ``before`` a batch; None if nothing had been written."""
-        numbers = (number for number in self.batch_numbers() if before is None or number < before)
-        folders = [folder for number in numbers if (folder := self.output.current(f"batch-{number:09d}"))]
+        return self._read(0, max(self.batch_numbers(), default=-1) + 1 if before is None else before)
+
+    def _store(self, name: str, df: DataFrame, batch_no: int) -> DataFrame:
+        return self.output.write_table(name, df.withColumn("batch_no", F.lit(batch_no).cast("bigint"))).drop("batch_no")
+
+    def _read(self, first: int, end: int) -> DataFrame | None:
+        folders = []
+        while end > first:
+            spans = (span for span in reversed(_spans_ending_at(end)) if span <= end - first)
+            merged = ((span, self.output.current(f"span-{end:09d}-{span}")) for span in spans)
+            span, folder = next((entry for entry in merged if entry[1]), (1, None))
+            folders += filter(None, [folder or self.output.current(f"batch-{end - 1:09d}")])
+            end -= span
         if not folders:
             return None
         rows = self.output.spark.read.parquet(*folders)
@@ -185,3 +227,7 @@ class BatchTable:
             newest = rows.groupBy(*self.keys).agg(F.max("batch_no").alias("batch_no"))
             rows = rows.join(newest, [*self.keys, "batch_no"], "left_semi").select(*rows.columns)
         return rows.drop("batch_no")
+
+
+def _spans_ending_at(end: int) -> list[int]:
+    return [4**level for level in range(1, end.bit_length()) if end % 4**level == 0]

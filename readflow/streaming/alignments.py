@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,7 @@ from readflow.sources.storage import BatchTable, Output, materialize
 from readflow.streaming.batches import each_once, start
 
 _MOLECULE = ["library", "signature"]
+_LIBRARY_BUCKETS = 128
 
 
 def hourly_totals(output: Output) -> BatchTable:
@@ -47,7 +51,12 @@ def track_mapping_totals(
         )
     )
     totals = totals.select("run_id", F.col("window.start").alias("hour_start"), *totals.columns[2:])
-    return start(totals, hourly_totals(output).write, output, "update", interval)
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        hourly_totals(output).compact(batch_no)
+        hourly_totals(output).write(batch, batch_no)
+
+    return start(totals, write, output, "update", interval)
 
 
 def track_duplicate_rates(
@@ -58,16 +67,26 @@ def track_duplicate_rates(
     A template's signature changes when its other mate or an earlier main line arrives. Each batch therefore books
     its changed templates out of their old molecule and into their new one in a ledger, and adjusts the counts by
     the molecules that this empties or opens. Only the ledger rows of those templates and molecules are aggregated.
+
+    The ledger is compacted as it grows and kept sorted by library, so a batch opens few files and reads only the
+    libraries that it touches.
     """
     ledger, libraries = BatchTable(output.child("ledger")), library_counts(output)
 
+    def balanced(entries: DataFrame) -> DataFrame:
+        sums = entries.groupBy("bucket", *TEMPLATE_NAME, *_MOLECULE).agg(F.sum("change").alias("change"))
+        return sums.where("change != 0").sortWithinPartitions("bucket")
+
     def write(batch: DataFrame, batch_no: int) -> None:
-        changed = with_libraries(batch, runs).selectExpr(*TEMPLATE_NAME, *_MOLECULE, "1L AS change")
+        ledger.compact(batch_no, balanced)
+        libraries.compact(batch_no)
+        bucket = f"pmod(xxhash64(library), {_LIBRARY_BUCKETS}) AS bucket"
+        changed = with_libraries(batch, runs).selectExpr(bucket, *TEMPLATE_NAME, *_MOLECULE, "1L AS change")
         changed = materialize(changed, "changed-templates")
-        history = ledger.read(before=batch_no) or changed.limit(0)
+        touched = [F.col("bucket") == row.bucket for row in changed.select("bucket").distinct().collect()]
+        history = (ledger.read(before=batch_no) or changed.limit(0)).where(reduce(or_, touched, F.lit(False)))
         undone = history.join(changed, TEMPLATE_NAME, "left_semi").withColumn("change", -F.col("change"))
-        entries = changed.where("signature != ''").unionByName(undone).groupBy(*TEMPLATE_NAME, *_MOLECULE)
-        entries = ledger.write(entries.agg(F.sum("change").alias("change")).where("change != 0"), batch_no)
+        entries = ledger.write(balanced(changed.where("signature != ''").unionByName(undone)), batch_no)
 
         earlier = history.join(entries, _MOLECULE, "left_semi").withColumn("before", F.col("change"))
         molecules = entries.withColumn("before", F.expr("0L")).unionByName(earlier).groupBy(*_MOLECULE)

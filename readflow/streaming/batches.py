@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from readflow.sources.storage import Output
+from readflow.sources.storage import Output, scratch_scope
 
 
 def each_once(stream: DataFrame, key: Sequence[str], event_time: str, max_delay: str | None) -> DataFrame:
@@ -27,8 +27,13 @@ def start(
     """Run ``write`` on each micro-batch, every ``interval`` or, without one, until what has arrived is done.
 
     Progress and state are kept under the output, so a stream that is started again resumes there. It then repeats
-    at most the last batch, under the same number, which a batch table absorbs.
+    at most the last batch, under the same number, which a batch table absorbs. A batch leaves no scratch tables.
     """
+
+    def write_in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, batch_no)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.folder}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(write).start()
+    return writer.trigger(**trigger).foreachBatch(write_in_scope).start()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from readflow.queries import align
 from readflow.sources.fastq import RECORD_KEY
-from readflow.sources.storage import BatchTable
+from readflow.sources.storage import BatchTable, children, session_folder
 from readflow.sources.tables import stream_table
 from readflow.streaming import alignments, reads
 from tests.bruteforce import alignments as slow_sam
@@ -48,8 +48,10 @@ def test_mapping_totals(replay, tables, output, max_delay):
     assert_same_rows(Result.of(alignments.hourly_totals(output).read()), slow_sam.stream_mapping_totals(tables))
 
 
-def test_duplicate_rates(replay, tables, data, output):
-    replay("sam_lines", lambda lines: alignments.track_duplicate_rates(lines, data["seq_runs"], output))
+def test_duplicate_rates(spark, replay, tables, data, output):
+    scratch = children(spark, session_folder(spark), ".*")
+    replay("sam_lines", lambda lines: alignments.track_duplicate_rates(lines, data["seq_runs"], output), n_batches=6)
+    assert children(spark, session_folder(spark), ".*") == scratch
     counts = alignments.library_counts(output).read().where("n_templates > 0")
     assert_same_rows(Result.of(counts), slow_sam.stream_duplicate_rates(tables))
 
