@@ -81,9 +81,13 @@ def compose(values: dict[str, str]) -> Column:
     return F.expr(f"concat_ws('', {fields})")
 
 
-def without(*names: str) -> Column:
-    """The tag text less all tags of these names."""
-    return F.regexp_replace("tags", f"\t(?:{'|'.join(names)}):[A-Za-z]:[^\t]*", "")
+def updated(values: dict[str, str]) -> Column:
+    """The tag text with these tags at its end, in place of any of the same name. A null value changes nothing."""
+    kept = F.col("tags")
+    for label, value in values.items():
+        old_field = F.when(F.expr(value).isNotNull(), f"\t{label[:2]}:[A-Za-z]:[^\t]*").otherwise("(?!)")
+        kept = F.regexp_replace(kept, old_field, F.lit(""))
+    return F.concat(kept, compose(values))
 
 
 def if_tag_like(comment: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -159,7 +160,8 @@ class Header:
     """What goes into SAM headers, in the order written.
 
     ``@SQ`` lines among the ``extra_lines`` replace those of the ``index``. ``run_lines`` are each run's own lines
-    as (run_id, line_no, line_text), and ``program`` names the job in a final ``@PG`` line.
+    as (run_id, line_no, line_text), and ``program`` names the job in a final ``@PG`` line. If a run's own lines show
+    that the job has been applied before, its ID gets the next free number.
     """
 
     sort_order: str | None = None
@@ -183,14 +185,13 @@ class Header:
         if self.sort_order:
             fixed.append((_FORMAT_LINE, f"@HD\tVN:1.6\tSO:{self.sort_order}"))
         if self.program:
-            fixed.append((PROGRAM_LINE, f"@PG\tID:readflow.{self.program}\tPN:readflow\tVN:{__version__}"))
-        sections, texts = (F.lit([entry[at] for entry in fixed]) for at in (0, 1))
+            number = F.coalesce(F.expr("'.' || program_no"), F.lit(""))
+            before, after = f"@PG\tID:readflow.{self.program}", f"\tPN:readflow\tVN:{__version__}"
+            fixed.append((PROGRAM_LINE, F.concat(F.lit(before), number, F.lit(after))))
+        sections, texts = (F.array(*(F.lit(entry[at]) for entry in fixed)) for at in (0, 1))
         entries = F.arrays_zip(sections.cast("array<int>").alias("section"), texts.cast("array<string>").alias("text"))
-        parts = [
-            files.select("*", F.posexplode(entries).alias("place", "entry")).withColumns(
-                exprs(section="entry.section", line_no="bigint(place)", line_text="entry.text")
-            )
-        ]
+        listed = self._with_program_numbers(files).select("*", F.posexplode(entries).alias("place", "entry"))
+        parts = [listed.withColumns(exprs(section="entry.section", line_no="bigint(place)", line_text="entry.text"))]
         if self.index and not given_contigs:
             parts.append(self._contig_lines(files))
         if self.run_lines is not None:
@@ -198,6 +199,15 @@ class Header:
         columns = [*files.columns, "section", "line_no", "line_text"]
         return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
 
+    def _with_program_numbers(self, files: DataFrame) -> DataFrame:
+        """Add ``program_no``, which is null unless the job's ID is taken in the file's run."""
+        if self.run_lines is None or not self.program:
+            return files.withColumn("program_no", F.expr("int(NULL)"))
+        own_id = rf"^@PG(?:\t.*)?\tID:readflow\.{re.escape(self.program)}(?:\.({cigar.NUMBER}))?(?![^\t])"
+        taken = F.coalesce(F.regexp_extract("line_text", own_id, 1).try_cast("int"), F.lit(0))
+        earlier = self.run_lines.where(F.col("line_text").rlike(own_id))
+        return files.join(earlier.groupBy("run_id").agg((F.max(taken) + 1).alias("program_no")), "run_id", "left")
+
     def _contig_lines(self, files: DataFrame) -> DataFrame:
         """Every file needs every contig. Joining on chunks of the catalogue spreads that over the cluster."""
         contigs = self.index.contigs.select(
@@ -243,6 +253,8 @@ def write_sam(
     else:
         body = text.with_limited_parts(lines, keys, layout.limits, text.can_concatenate(output))
     headers = header.lines_for(text.file_starts(body, keys)).withColumnRenamed("line_no", "position")
+    if layout.limits is not None and not text.can_concatenate(output):
+        body, order = text.as_sorted_passages(body, keys, order), ()
     everything = body.withColumn("section", F.lit(_BODY)).unionByName(headers, allowMissingColumns=True)
     return text.write_lines(everything, output, "sam", keys, ["section", "position", *order])
 

@@ -14,6 +14,7 @@ from readflow.session import spread
 from readflow.sources.storage import Output, hadoop_path
 
 POSITIONS_PER_PART = 1 << 20
+_POSITIONS_PER_PASSAGE = 256
 _SHARD = "-shard-"
 
 
@@ -75,6 +76,17 @@ def file_starts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys, file).agg(F.min("part").alias("part")).drop("file")
 
 
+def as_sorted_passages(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Join the ``line_text`` of each short range of positions into one row, in order.
+
+    Many tasks do that sorting, so the one writer of a large file is left with lining up and appending the passages.
+    """
+    lines = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["position", *order, "line_text"]))))
+    passages = df.groupBy(*keys, "part", F.floor(F.col("position") / _POSITIONS_PER_PASSAGE).alias("passage"))
+    joined = passages.agg(F.array_join(lines["line_text"], "\n").alias("line_text"))
+    return joined.withColumnRenamed("passage", "position")
+
+
 def in_file_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Bring each part's rows together and in order, ready for a write that is partitioned by the keys and ``part``."""
     return spread(df, *keys, "part").sortWithinPartitions(*keys, "part", *order)
