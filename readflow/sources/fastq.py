@@ -56,15 +56,17 @@ def as_records(spark: SparkSession, source: FastqInput) -> DataFrame:
     return source if isinstance(source, DataFrame) else read_fastq(spark, source)
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add ``reason``, the record's first fault or null, and the ``read_name`` and ``comment`` of its header.
+def read_name(header: Column | str, marks: str = "@>") -> Column:
+    """The name in a header line. It loses a final slash and digit, so that both mates of a fragment have the same."""
+    return F.regexp_replace(F.regexp_extract(header, f"^[{marks}]([^ \t]*)", 1), r"(?s)(?<=.)/[0-9]\z", "")
+
 
-    The name loses a final slash and digit, so that both mates of a fragment have the same one.
-    """
+def check_records(records: DataFrame) -> DataFrame:
+    """Add ``reason``, the record's first fault or null, and the ``read_name`` and ``comment`` of its header."""
     return records.withColumns(
         exprs(
             reason=_FAULT,
-            read_name=F.regexp_replace(F.regexp_extract("id_line", "^@([^ \t]*)", 1), r"(?s)(?<=.)/[0-9]\z", ""),
+            read_name=read_name("id_line", "@"),
             comment=F.nullif(F.regexp_extract("id_line", "(?s)^[^ \t]*+[ \t](.*)", 1), F.lit("")),
         )
     )
