@@ -10,12 +10,13 @@ from readflow.functions import cigar, tags
 from readflow.functions.arithmetic import exprs, named, normal_tails, rounded
 from readflow.functions.bases import count_ambiguous
 from readflow.functions.geometry import other_strand
+from readflow.kernels.alignment import align_in_windows
 from readflow.operators import extension, insert_size, pairing, records
 from readflow.operators.hits import MAX_MAPQ, PHRED_PER_LOG, hit_type
 from readflow.operators.mates import TEMPLATE_KEY, of_mate
 from readflow.operators.placements import find_placements
 from readflow.operators.reads import MIN_RESCUE_BASES, can_be_rescued, clean_reads
-from readflow.options import BacktrackOptions, SearchOptions
+from readflow.options import BacktrackOptions
 from readflow.sources.fastq import RECORD_KEY
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import materialize
@@ -187,7 +188,6 @@ def _combine(rated: DataFrame, models: DataFrame, options: BacktrackOptions) ->
                 best_cost="costs[0].cost",
                 choice="costs[0].choice",
                 next_cost="get(costs, 1).cost",
-                n_next="get(costs, 1).n",
             ),
         )
     )
@@ -215,7 +215,7 @@ def _pair(rated: DataFrame, combinations: DataFrame, reads: DataFrame, options:
     """One line per read, mapped or not. Combined reads take their combination's places and share their certainty."""
     pair_mapq = f"""CASE WHEN n_cheapest > 1 THEN 0 WHEN next_cost IS NULL THEN {_ONLY_COMBINATION_MAPQ}
         WHEN next_cost - best_cost > {_COST_PER_PENALTY * options.mismatch_penalty} THEN {_CONTESTED_MAPQ}
-        ELSE greatest(0, int((next_cost - best_cost) div 2) - {_crowding("n_next")}) END"""
+        ELSE greatest(0, int((next_cost - best_cost) div 2) - {_crowding("n_combinations - 1")}) END"""
     chosen = rated.join(combinations, TEMPLATE_KEY, "left").select(
         *rated.columns,
         *named(
@@ -251,22 +251,30 @@ def _pair(rated: DataFrame, combinations: DataFrame, reads: DataFrame, options:
 def _rescue(
     lines: DataFrame, reads: DataFrame, models: DataFrame, index: ReferenceIndex, options: BacktrackOptions
 ) -> DataFrame:
-    """Search near each confident read that is in no combination for its mate, by local alignment."""
+    """Search past each confident read that is in no combination for its mate, by local alignment.
+
+    A find that ties with another place in its window is refused.
+    """
     sizes = models.where("valid").select("run_id", "mean", "std", "chimera_prior")
-    nearest, farthest = "greatest(bigint(mean - 3 * std) - 2 * read_len, 0)", "bigint(mean + 3 * std) + read_len"
+    nearest = "greatest(bigint(mean - 3 * std - 1.5D * read_len), other.ref_end - other.ref_start)"
+    farthest = "ceil(mean + 3 * std + 0.5D * read_len)"
     searches = (
         lines.where(f"NOT proper AND other.mapq >= {options.min_rescue_mapq}")
         .select("read_id", "run_id", "other")
         .join(reads.where(can_be_rescued(count_ambiguous("seq"))).select("read_id", "read_len"), "read_id")
         .join(sizes, "run_id")
-        .selectExpr(
-            *["read_id", "read_len", "other.contig", f"{other_strand('other.strand')} AS strand"],
-            f"if(other.strand = '+', other.ref_start + {nearest}, other.ref_end - ({farthest})) AS search_start",
-            f"if(other.strand = '+', other.ref_start + {farthest}, other.ref_end - {nearest}) AS search_end",
+        .select(
+            *["read_id", "read_len", "other.contig"],
+            *named(
+                strand=other_strand("other.strand"),
+                window_start=f"greatest(if(strand = '-', other.ref_start + {nearest}, other.ref_end - {farthest}), 0)",
+                window_end=f"if(strand = '-', other.ref_start + {farthest}, other.ref_end - {nearest})",
+            ),
         )
+        .where("window_start < window_end")
     )
-    local = SearchOptions(scoring=options.rescue_scoring, seed_length=MIN_RESCUE_BASES)
-    found = extension.search_between(searches, reads, index, local)
+    local = {"scoring": options.rescue_scoring, "least": MIN_RESCUE_BASES * options.rescue_scoring.match}
+    found = extension.search_hits(searches, reads, index, align_in_windows, **local).where("tandem_score < score")
 
     def unlikeliness(hit: str) -> str:
         n_gaps = f"regexp_count({hit}cigar, '[ID]')"

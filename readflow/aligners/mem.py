@@ -62,15 +62,19 @@ def as_records(
     """The SAM records of rated hits that have their CIGARs and are spread by read."""
     lines = records.with_split_links(records.with_alternatives(rated, options)).withColumns(
         exprs(
-            hard_clip=f"role = 'supplementary' AND NOT is_alt AND {not options.soft_clip_supplementary}",
-            runner_up="if(role = 'secondary', NULL, greatest(parent_score, sub_score, tandem_score))",
+            hard_clip=f"role != 'primary' AND NOT is_alt AND {not options.soft_clip_supplementary}",
+            is_secondary="role = 'secondary'",
+            runner_up="if(is_secondary, NULL, greatest(parent_score, sub_score, tandem_score))",
+            alt_score="if(role = 'secondary', NULL, alt_score)",
+            xa=f"if({options.report_secondary}, NULL, xa)",
             role=records.shown_role(options.supplementary_as_secondary),
         )
     )
-    lines = lines.select(*records.LINE_COLUMNS, "is_alt", "score", "runner_up", "alt_score", "sa", "xa")
+    lines = lines.select(*records.LINE_COLUMNS, "is_alt", "is_secondary", "score", "runner_up", "alt_score", "sa", "xa")
     tag_values = _TAGS
     if options.tag_contig_comment:
         comments = index.contigs.selectExpr("contig", "replace(comment, '\\t', ' ') AS contig_comment")
         lines, tag_values = lines.join(comments, "contig"), _TAGS | {"XR:Z": "contig_comment"}
     reads = reads.withColumn("comment", F.expr(f"if({options.carry_comment}, comment, NULL)"))
-    return records.sam_records(reads, lines, tag_values, paired)
+    without_bases = exprs(seq="if(is_secondary, NULL, seq)", qual="if(is_secondary, NULL, qual)")
+    return records.sam_records(reads, lines, tag_values, paired).withColumns(without_bases)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from readflow.aligners.result import Aligned
 from readflow.functions import tags
-from readflow.functions.arithmetic import exprs, named, rounded
+from readflow.functions.arithmetic import exprs, named
 from readflow.functions.geometry import PLACE, orientation, other_strand, outer_size
 from readflow.operators import extension, insert_size, pairing, records
-from readflow.operators.hits import drop_redundant, resolve_overlaps
+from readflow.operators.hits import drop_redundant, resolve_overlaps, sw_mapq
 from readflow.operators.mates import TEMPLATE_KEY, of_mate
 from readflow.operators.reads import least_score
 from readflow.options import SwOptions
@@ -19,6 +19,7 @@ from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import materialize
 
 _MAPQ_FROM_MATE = 20  # what a mate in the expected place adds to a read's mapping quality, up to its own
+_SURE_ANCHORS = 5  # if each line of a read has this many, it does not matter which scans found them
 _TAGS = {
     "AS:i": "score",
     "XS:i": "sub_score",
@@ -26,22 +27,26 @@ _TAGS = {
     "XE:i": "n_anchors",
     "NM:i": "nm",
     "XN:i": records.unknown_reference_bases(),
+    "XI:i": "nullif(n_tied, 0) + 1",  # the equally good places that were found
+    "XT:i": "found_by_mate",  # 1 if the line was found by searching near its mate, 3 if it fits there twice
     "RG:Z": "read_group",
 }
 
 
 def align(reads: DataFrame, index: ReferenceIndex, runs: DataFrame | None, options: SwOptions, paired: bool) -> Aligned:
     """Align reads. A mate that is unmapped, or as good near its mapped mate, is placed there."""
-    hits = drop_redundant(spread(extension.find_hits(reads, index, options, use_alt=False), "read_id"), options)
-    # The seed join covers both strands at once, so there is no second scan to lend support.
-    survivors = resolve_overlaps(hits.withColumn("support", F.lit(0)), options)
-    lines = survivors.where(f"score >= {least_score(options)}").withColumns(
+    hits = extension.find_hits(reads, index, options, use_alt=False).where(f"score >= {least_score(options)}")
+    hits = spread(hits, "read_id").withColumn("scans", F.expr("bit_or(scans) OVER (PARTITION BY read_id, hit_id)"))
+    lines = resolve_overlaps(drop_redundant(hits, options), options).withColumns(
         exprs(
             line_no="row_number() OVER (PARTITION BY read_id ORDER BY hit_rank) - 1",
-            mapq=f"if(is_tied, 0, {rounded('mapq * (1 - repeat_frac)')})",
+            support=f"if(min(n_anchors) OVER (PARTITION BY read_id) >= {_SURE_ANCHORS}, 0, scans)",
+            sub_score="if(n_tied > 0, score, sub_score)",
+            found_by_mate="int(NULL)",
             proper="false",
         )
     )
+    lines = lines.withColumn("mapq", sw_mapq(options))
     reports = {}
     if paired:
         lines = materialize(lines, "lines")
@@ -54,7 +59,7 @@ def align(reads: DataFrame, index: ReferenceIndex, runs: DataFrame | None, optio
         lines.where("contig IS NOT NULL")
         .withColumns(exprs(role="if(line_no = 0, 'primary', 'supplementary')", hard_clip=str(options.hard_clip)))
         .withColumn("role", F.expr(records.shown_role(options.supplementary_as_secondary)))
-        .select(*records.LINE_COLUMNS, "score", "sub_score", "support", "n_anchors")
+        .select(*records.LINE_COLUMNS, "score", "sub_score", "support", "n_anchors", "n_tied", "found_by_mate")
     )
     reads = reads.withColumn("comment", F.when(F.lit(options.carry_comment), tags.if_tag_like("comment")))
     return Aligned(records.sam_records(reads, lines, _TAGS, paired, inherit_place=False), reports)
@@ -95,4 +100,10 @@ def _pair(
     mapq = f"""CASE WHEN is_moved THEN least({_MAPQ_FROM_MATE}, other.mapq)
         WHEN proper AND move_gain IS NULL THEN greatest(mapq, least(mapq + {_MAPQ_FROM_MATE}, other.mapq))
         ELSE mapq END"""
-    return moved.withColumns(exprs(mapq=mapq, n_anchors="if(is_moved, 0, n_anchors)")).drop("other")
+    evidence = exprs(
+        mapq=f"if(is_moved AND rescue.tandem_score >= score, 0, {mapq})",
+        n_anchors="if(is_moved, rescue.n_anchors, n_anchors)",
+        support="if(is_moved, 0, support)",
+        found_by_mate="if(is_moved, if(rescue.tandem_score > 0, 3, 1), NULL)",
+    )
+    return moved.withColumns(evidence).drop("other", "rescue")

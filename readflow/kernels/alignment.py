@@ -1,12 +1,12 @@
 """Kernels that align a read (``seq`` on ``strand``) with the reference ``window`` that Spark has joined to it.
 
 All report ``ref_start`` and ``ref_end`` on the contig, ``left`` and ``right`` as the aligned interval of the
-oriented read, and the ``cigar`` (without clips), ``nm`` and ``md`` of that interval.
+oriented read, and the ``cigar`` (without clips), ``nm`` and ``md`` of that interval. If a batch has
+``piece_start`` and ``piece_end``, its ``seq`` is only that piece of the oriented read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from readflow.kernels import dynamic
 from readflow.kernels.batches import KernelOutput, is_reverse, numbers
 from readflow.kernels.bounds import narrow_targets
+from readflow.kernels.colinear import colinear_sets
 from readflow.kernels.paths import DELETE, LETTERS, MATCH, SKIP, Paths, best_stretch, describe, slide_gaps_left
 from readflow.kernels.spans import N, Spans, alike_rows, size_class
 from readflow.options import Scoring, SearchOptions
 
 PLACEMENT = "score int, ref_start bigint, ref_end bigint, left int, right int, cigar string, nm int, md string"
+HIT = f"{PLACEMENT}, n_anchors int, tandem_score int"
 
 
 class Placed(NamedTuple):
@@ -73,33 +75,47 @@ class Placed(NamedTuple):
         sequences = self.query.take(keep), self.target.take(keep)
         return Placed(self.row[keep], *sequences, self.query_start[keep], self.target_start[keep], paths)
 
-    def report(self, batch: pa.RecordBatch, score: np.ndarray) -> tuple[np.ndarray, dict]:
-        origin = numbers(batch, "window_start")[0][self.row]
+    def report(self, batch: pa.RecordBatch, score: np.ndarray, **by_row: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The paths as a kernel's output, with further columns that are given for each batch row."""
+        origin, skipped = numbers(batch, "window_start")[0][self.row], _piece_start(batch)[self.row]
         query_end, target_end = self.ends()
         on_contig = {"ref_start": origin + self.target_start, "ref_end": origin + target_end}
-        on_read = {"left": self.query_start, "right": query_end}
-        return self.row, {"score": score, **on_contig, **on_read, **describe(*self.from_start())}
+        on_read = {"left": skipped + self.query_start, "right": skipped + query_end}
+        further = {name: values[self.row] for name, values in by_row.items()}
+        return self.row, {"score": score, **on_contig, **on_read, **describe(*self.from_start()), **further}
 
 
 def read_and_window(batch: pa.RecordBatch) -> tuple[Spans, Spans]:
     return Spans.of(batch["seq"]).flipped(is_reverse(batch)), Spans.of(batch["window"])
 
 
-def _locally(query: Spans, target: Spans, inner: Spans, scoring: Scoring, least: int) -> tuple[Placed, np.ndarray]:
-    """The best local alignments with ``inner``, which are stretches of ``target``, where they score ``least``."""
+def _piece_start(batch: pa.RecordBatch) -> np.ndarray:
+    return numbers(batch, "piece_start")[0] if "piece_start" in batch.column_names else np.zeros(len(batch), np.int64)
+
+
+def _is_open(batch: pa.RecordBatch, reaches_end: np.ndarray) -> np.ndarray:
+    """Whether each row's read goes on past an end of its piece that it reaches: first the left ends, then the right."""
+    start, end, read_len = numbers(batch, "piece_start", "piece_end", "read_len")
+    return (reaches_end.reshape(2, -1) & [start > 0, end < read_len]).any(axis=0)
+
+
+def _locally(
+    query: Spans, target: Spans, inner: Spans, scoring: Scoring, least: int
+) -> tuple[Placed, np.ndarray, np.ndarray]:
+    """The best local alignments with ``inner``, which are stretches of ``target``, where they score ``least``.
+
+    Also gives their scores, and for every row its tandem score, or 0 if that is under ``least``.
+    """
     inner = narrow_targets(query, inner, scoring, np.full(len(query.length), least))
     best = dynamic.align_locally(query, inner, scoring)
     in_query, in_target = best.paths.consumed(len(best.score))
     starts = best.query_end - in_query, inner.start - target.start + best.target_end - in_target
-    placed = Placed(np.arange(len(best.score)), query, target, *starts, best.paths)
-    return placed.where(best.score >= least), best.score[best.score >= least]
+    placed, good = Placed(np.arange(len(best.score)), query, target, *starts, best.paths), best.score >= least
+    return placed.where(good), best.score[good], best.tandem_score * (best.tandem_score >= least)
 
 
-def _extended(placed: Placed, options: SearchOptions) -> tuple[Placed, np.ndarray]:
-    """The paths, extended on both sides as far as that pays, and the score gained."""
-    drop = options.score_drop + options.scoring.one_difference
-    best = dynamic.extend(*placed.flanks(), options.scoring, options.band, drop)
-    return placed.lengthened(best.paths), best.score.reshape(2, -1).sum(axis=0)
+def _extension_limits(options: SearchOptions) -> tuple[Scoring, int, int]:
+    return options.scoring, options.band, options.score_drop + options.scoring.one_difference
 
 
 def _clip_penalties(reverse: np.ndarray, scoring: Scoring) -> tuple[np.ndarray, np.ndarray]:
@@ -114,97 +130,53 @@ def _unclipped(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) ->
     return placed.lengthened(tails)
 
 
-def _maximal_stretches(placed: Placed, options: SearchOptions, split: bool = True) -> Iterator[
-    tuple[Placed, np.ndarray]
-]:
+def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> tuple[Placed, np.ndarray, np.ndarray]:
     """Extend the paths, and give each of their maximal stretches that scores as much as a seed, with its score.
 
-    A stretch that had to be cut out of its path may go on better another way, so it is extended once more.
+    A stretch that had to be cut out of its path may go on better another way, so it is extended once more. The last
+    result tells, for each side and batch row, whether an extension was still alive at the end of ``seq``.
     """
-    placed, _ = _extended(placed, options)
-    placed, cut_out = placed._replace(paths=slide_gaps_left(*placed.from_start())), []
-    while len(placed.row):
-        score, begin, end = best_stretch(*placed.from_start(), options.scoring)
-        stretch, good = placed.columns(begin, end), score >= options.seed_score
-        yield stretch.where(good), score[good]
-        before, after = good & (begin > 0), good & (stretch.ends()[0] < placed.ends()[0])
-        if not (split and np.any(before | after)):
+    stretches, scores, is_alive = [], [], np.zeros((2, batch.num_rows), bool)
+    for may_cut in (True, False):
+        best = dynamic.extend_widening(*placed.flanks(), *_extension_limits(options))
+        side, path = np.nonzero(best.is_alive.reshape(2, -1))
+        is_alive[side, placed.row[path]] = True
+        placed = placed.lengthened(best.paths)
+        placed, cut_out = placed._replace(paths=slide_gaps_left(*placed.from_start())), []
+        while True:
+            score, begin, end = best_stretch(*placed.from_start(), options.scoring)
+            stretch, good = placed.columns(begin, end), score >= options.seed_score
+            stretches.append(stretch.where(good))
+            scores.append(score[good])
+            before, after = good & (begin > 0), good & (stretch.ends()[0] < placed.ends()[0])
+            if not (may_cut and np.any(before | after)):
+                break
+            cut_out.append(stretch.where(before | after))
+            placed = placed.columns(0 * begin, begin).where(before).followed_by(placed.columns(end).where(after))
+        if not cut_out:
             break
-        cut_out.append(stretch.where(before | after))
-        placed = placed.columns(0 * begin, begin).where(before).followed_by(placed.columns(end).where(after))
-    if cut_out:
-        yield from _maximal_stretches(reduce(Placed.followed_by, cut_out), options, split=False)
-
-
-def _as_hits(placed: Placed, batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
-    if found := list(_maximal_stretches(placed, options)):
-        stretches, scores = zip(*found)
-        yield _unclipped(reduce(Placed.followed_by, stretches), batch, options).report(batch, np.concatenate(scores))
-
-
-def _colinear_sets(on_read: np.ndarray, on_ref: np.ndarray, length: np.ndarray, options: SearchOptions) -> Iterator:
-    """Subsets of one chain's seeds that one alignment can pass through: the best, and any that rival or adjoin it."""
-    scoring, read_end, ref_end = options.scoring, on_read + length, on_ref + length
-    nearest = np.searchsorted(np.maximum.accumulate(read_end), on_read - options.max_chain_gap)
-    score, previous = length * scoring.match, np.full(len(length), -1)
-    for seed in np.flatnonzero(nearest < np.arange(len(length))):
-        earlier = slice(nearest[seed], seed)
-        along_read, along_ref = read_end[seed] - read_end[earlier], ref_end[seed] - ref_end[earlier]
-        advance, drift = np.minimum(along_read, along_ref), np.abs(along_read - along_ref)
-        # The bases between two seeds are expected to score half as much as those of a seed.
-        gain = scoring.match * (advance + np.minimum(advance, length[seed])) // 2
-        gap_cost = (scoring.deletion_open + scoring.deletion_extend * drift) * (drift > 0)
-        total = np.where((advance > 0) & (drift <= options.max_gap), score[earlier] + gain - gap_cost, 0)
-        latest_best = len(total) - 1 - total[::-1].argmax()
-        if total[latest_best] > score[seed]:
-            score[seed], previous[seed] = total[latest_best], nearest[seed] + latest_best
-
-    # In a tandem repeat a short seed lies on several diagonals. The path is left free there, not pinned to one.
-    middle = on_read + length // 2
-    n_covering = np.searchsorted(on_read, middle, "right") - np.searchsorted(np.sort(read_end), middle, "right")
-    is_firm = (n_covering == 1) | (length >= options.band)
-
-    used, top = np.zeros(len(length), bool), None
-    for last in np.argsort(-score, kind="stable"):
-        seeds, seed = [], last
-        while seed >= 0 and not used[seed]:
-            used[seed] = True
-            seeds.append(seed)
-            seed = previous[seed]
-        if seeds:
-            start, end = on_read[seeds[-1]], read_end[last]
-            top_score, top_start, top_end = top = top or (score[last], start, end)
-            rivals = score[last] - score[seeds[-1]] + length[seeds[-1]] >= options.drop_ratio * top_score
-            adjoins = min(end, top_end) - max(start, top_start) < options.rival_overlap * (end - start)
-            if rivals or adjoins:
-                yield np.array([seed for seed in seeds[::-1] if is_firm[seed] or seed in (seeds[-1], last)])
+        placed = reduce(Placed.followed_by, cut_out)
+    return _unclipped(reduce(Placed.followed_by, stretches), batch, options), np.concatenate(scores), is_alive
 
 
 def align_chains(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
-    """Hits through each row's ``seeds``. Only the bases between and beyond the seeds are aligned."""
+    """Hits through each row's ``seeds``, and whether the row ``is_open``. Only the bases around seeds are aligned."""
     query, target = read_and_window(batch)
     row = pc.list_parent_indices(batch["seeds"]).to_numpy()
-    on_read, diagonal, length = numbers(batch["seeds"].flatten(), "offset", "diagonal", "n_bases")
-    on_ref = on_read + diagonal - numbers(batch, "window_start")[0][row]
-
-    drifting = np.unique(row[1:][(row[1:] == row[:-1]) & (diagonal[1:] != diagonal[:-1])])
-    sets = [np.flatnonzero(~np.isin(row, drifting))]
-    opens = [np.diff(row[sets[0]], prepend=-1) != 0]
-    for begin, end in zip(np.searchsorted(row, drifting), np.searchsorted(row, drifting, side="right")):
-        for seeds in _colinear_sets(on_read[begin:end], on_ref[begin:end], length[begin:end], options):
-            sets.append(begin + seeds)
-            opens.append(seeds == seeds[0])
-    seeds, opens = np.concatenate(sets), np.concatenate(opens)
+    offset, diagonal, length = numbers(batch["seeds"].flatten(), "offset", "diagonal", "n_bases")
+    on_read, on_ref = offset - _piece_start(batch)[row], offset + diagonal - numbers(batch, "window_start")[0][row]
+    seeds, opens = colinear_sets(row, on_read, on_ref, length, options)
     row, on_read, on_ref, length = row[seeds], on_read[seeds], on_ref[seeds], length[seeds]
 
     read_from, ref_from = (np.where(opens, start, np.roll(start + length, 1)) for start in (on_read, on_ref))
     shared = np.maximum(np.maximum(read_from - on_read, ref_from - on_ref), 0)
     between = query.take(row).between(read_from, on_read + shared), target.take(row).between(ref_from, on_ref + shared)
-    links = dynamic.align_ends(*between, options.scoring, max_detour=options.band // 2).paths
+    links = dynamic.align_ends(*between, options.scoring, max_detour=options.max_gap).paths
     by_seed = Paths.joined(links, Paths.single(np.arange(len(row)), MATCH, length - shared))
     paths, row = Paths.joined(by_seed.renumbered(np.cumsum(opens) - 1)), row[opens]
     placed = Placed(row, query.take(row), target.take(row), on_read[opens], on_ref[opens], paths)
-    yield from _as_hits(placed, batch, options)
+    hits, score, is_alive = _as_hits(placed, batch, options)
+    yield hits.report(batch, score, tandem_score=np.zeros(len(batch), np.int64), is_open=_is_open(batch, is_alive))
 
 
 def extend_anchors(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
@@ -212,8 +184,9 @@ def extend_anchors(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutpu
     on_read, diagonal, length = numbers(batch["anchor"], "offset", "diagonal", "n_bases")
     on_ref, rows = on_read + diagonal - numbers(batch, "window_start")[0], np.arange(batch.num_rows)
     anchors = Placed(rows, *read_and_window(batch), on_read, on_ref, Paths.single(rows, MATCH, length))
-    placed, gain = _extended(anchors, options)
-    yield _unclipped(placed, batch, options).report(batch, length * options.scoring.match + gain)
+    best = dynamic.extend(*anchors.flanks(), *_extension_limits(options))
+    score = length * options.scoring.match + best.score.reshape(2, -1).sum(axis=0)
+    yield _unclipped(anchors.lengthened(best.paths), batch, options).report(batch, score)
 
 
 def extend_diagonals(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
@@ -246,8 +219,16 @@ def score_in_windows(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
 def align_in_windows(batch: pa.RecordBatch, scoring: Scoring, least: int) -> KernelOutput:
     """The best local alignment of the whole read with the whole window, if it scores at least ``least``."""
     query, target = read_and_window(batch)
-    placed, score = _locally(query, target, target, scoring, least)
-    yield placed.report(batch, score)
+    placed, score, tandem_score = _locally(query, target, target, scoring, least)
+    yield placed.report(batch, score, tandem_score=tandem_score)
+
+
+def score_tandems(batch: pa.RecordBatch, scoring: Scoring, least: int) -> KernelOutput:
+    """``score`` and ``tandem_score`` of the rows that score ``least``, with the window read ``backwards`` or not."""
+    backwards = batch["backwards"].to_numpy(zero_copy_only=False)
+    best = dynamic.align_locally(*(spans.flipped(backwards) for spans in read_and_window(batch)), scoring)
+    rows, tandem_score = np.flatnonzero(best.score >= least), best.tandem_score * (best.tandem_score >= least)
+    yield rows, {"score": best.score[rows], "tandem_score": tandem_score[rows]}
 
 
 def search_windows(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
@@ -255,20 +236,21 @@ def search_windows(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutpu
     query, target = read_and_window(batch)
     origin, *bounds = numbers(batch, "window_start", "search_start", "search_end")
     inner = target.between(*(np.clip(bound - origin, 0, target.length) for bound in bounds))
-    placed, _ = _locally(query, target, inner, options.scoring, options.seed_score)
-    yield from _as_hits(placed, batch, options)
+    placed, _, tandem_score = _locally(query, target, inner, options.scoring, options.seed_score)
+    if len(placed.row):
+        hits, score, _ = _as_hits(placed, batch, options)
+        yield hits.report(batch, score, tandem_score=tandem_score)
 
 
 def align_end_to_end(batch: pa.RecordBatch, scoring: Scoring) -> KernelOutput:
-    """The best alignment of the oriented read from ``left`` to ``right`` with the whole window, less end deletions."""
+    """The best alignment of the whole piece of the read with the whole window, less end deletions."""
     query, target = read_and_window(batch)
-    left, right = numbers(batch, "left", "right")
-    best = dynamic.align_ends(query.between(left, right), target, scoring)
+    best = dynamic.align_ends(query, target, scoring)
     item, op, length = best.paths
     leading, trailing = (edge & (op == DELETE) for edge in _first_and_last(item))
     skipped = np.bincount(item, length * leading, batch.num_rows).astype(np.int64)
     paths = Paths.joined(Paths(item, op, length * ~(leading | trailing)))
-    yield Placed(np.arange(batch.num_rows), query, target, left, skipped, paths).report(batch, best.score)
+    yield Placed(np.arange(batch.num_rows), query, target, 0 * skipped, skipped, paths).report(batch, best.score)
 
 
 def compare_by_cigar(batch: pa.RecordBatch) -> KernelOutput:
@@ -281,13 +263,13 @@ def compare_by_cigar(batch: pa.RecordBatch) -> KernelOutput:
 
 
 def lengthen_matches(batch: pa.RecordBatch) -> KernelOutput:
-    """The ``offset`` and ``n_bases`` of each exact match once it has been lengthened at both ends."""
+    """The ``offset`` and ``n_bases`` of each exact match, lengthened at both ends, and whether it ``is_open``."""
     offset, diagonal, length, origin = numbers(batch, "offset", "diagonal", "n_bases", "window_start")
-    rows = np.arange(batch.num_rows)
-    matches = Paths.single(rows, MATCH, length)
-    placed = Placed(rows, *read_and_window(batch), offset, offset + diagonal - origin, matches)
-    left, right = _common_prefix(*placed.flanks()).reshape(2, -1)
-    yield rows, {"offset": offset - left, "n_bases": left + length + right}
+    rows, starts = np.arange(batch.num_rows), (offset - _piece_start(batch), offset + diagonal - origin)
+    query, target = Placed(rows, *read_and_window(batch), *starts, Paths.single(rows, MATCH, length)).flanks()
+    gained = _common_prefix(query, target)
+    (left, right), is_open = gained.reshape(2, -1), _is_open(batch, gained == query.length)
+    yield rows, {"offset": offset - left, "n_bases": left + length + right, "is_open": is_open}
 
 
 def _first_and_last(item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,15 +22,21 @@ _WHOLE = 1 << 30  # the band of a matrix that is filled completely
 _CELLS_AT_ONCE = 1 << 24
 _CACHED_CELLS = 1 << 16
 _TRACE_STRIDE = 24
+_FIRST_DETOUR = 24
 
 
 class Aligned(NamedTuple):
-    """Alignments that end after ``query_end`` and ``target_end`` bases."""
+    """Alignments that end after ``query_end`` and ``target_end`` bases.
+
+    An extension ``is_alive`` if more bases could still lengthen it. A local alignment has a ``tandem_score``.
+    """
 
     score: np.ndarray
     query_end: np.ndarray
     target_end: np.ndarray
     paths: Paths
+    is_alive: np.ndarray | None = None
+    tandem_score: np.ndarray | None = None
 
 
 def substitution_scores(ours: np.ndarray, theirs: np.ndarray, scoring: Scoring) -> np.ndarray:
@@ -131,6 +137,14 @@ class ScoreMatrices:
         stored = self.cells[row, :, np.arange(len(row))] - self._added_back(0, np.arange(self.cells.shape[1]))
         return self._first_column(row) + stored.argmax(axis=1)
 
+    def column_best(self, query_length: np.ndarray) -> np.ndarray:
+        """Of whole matrices: by target base and pair, the best score of an alignment that ends at that base."""
+        best = np.full_like(self.cells[0], self.outside)
+        for row, cells in enumerate(self.cells):
+            discount = np.where(row <= query_length, self._added_back(row, 0), -self.outside).astype(best.dtype)
+            np.maximum(best, cells - discount, out=best)
+        return (best - self._added_back(0, np.arange(len(best)))[:, None])[1:]
+
     def trace(self, row: np.ndarray, column: np.ndarray) -> Paths:
         """A best path to each pair's given cell. Diagonal steps are preferred, which puts gaps early."""
         scoring, pair, parts = self.scoring, np.flatnonzero(row + column), []
@@ -215,28 +229,37 @@ def _gapless(query: Spans, target: Spans, scoring: Scoring) -> np.ndarray:
 
 
 def band_class(needed: np.ndarray) -> np.ndarray:
-    """Round bands up to 2, 8, 32 and so on, so that many pairs share a stack."""
-    sizes = np.append(0, 2 << np.arange(0, 30, 2))
+    """Round bands up to a few sizes, so that many pairs share a stack. Wide ones, which fill a stack, grow slowly."""
+    sizes = np.append([0, 2, 8, 32, 64], np.outer(1 << np.arange(6, 29), [2, 3]))
     return sizes[np.searchsorted(sizes, needed)]
 
 
 def align_ends(query: Spans, target: Spans, scoring: Scoring, max_detour: int | None = None) -> Aligned:
-    """Best end-to-end alignments. The band is as wide as a gap could pay for, or as ``max_detour`` allows."""
+    """Best end-to-end alignments, or the best that stray at most ``max_detour`` beyond the difference in length.
+
+    The band starts narrow and grows until the score found in it proves that no wider detour could pay.
+    """
     gap_open, gap_extend = scoring.cheapest_gap
     shorter, surplus = np.minimum(query.length, target.length), np.abs(query.length - target.length)
-    _, _, score = _gapless(query, target, scoring)
-    closing_gap = np.where(
+    score = _gapless(query, target, scoring)[2] - np.where(
         query.length > target.length,
         scoring.insertion_open + scoring.insertion_extend * surplus,
         (scoring.deletion_open + scoring.deletion_extend * surplus) * (surplus > 0),
     )
-    room = scoring.match * shorter - 2 * gap_open - gap_extend * surplus - (score - closing_gap)
-    bands = band_class(surplus + np.clip(room // (scoring.match + 2 * gap_extend), 0, max_detour))
-    parts = [Paths.single(np.flatnonzero(bands == 0), MATCH, shorter[bands == 0])]
-    for rows, matrices in stacked(query, target, scoring, bands):
-        corner = query.length[rows], target.length[rows]
-        score[rows] = matrices.at(*corner, np.arange(len(rows)))
-        parts.append(matrices.trace(*corner).renumbered(rows))
+    ceiling = scoring.match * shorter - 2 * gap_open - gap_extend * surplus
+
+    def sufficient_band(rows: np.ndarray | slice) -> np.ndarray:
+        return surplus[rows] + np.clip((ceiling[rows] - score[rows]) // (scoring.match + 2 * gap_extend), 0, max_detour)
+
+    needed, detour = sufficient_band(slice(None)), _FIRST_DETOUR
+    parts = [Paths.single(np.flatnonzero(needed == 0), MATCH, shorter[needed == 0])]
+    while needed.any():
+        for rows, matrices in stacked(query, target, scoring, band_class(np.minimum(needed, surplus + detour))):
+            score[rows] = matrices.at(query.length[rows], target.length[rows], np.arange(len(rows)))
+            proven = sufficient_band(rows) <= matrices.band
+            needed[rows] = sufficient_band(rows) * ~proven
+            parts.append(matrices.trace(query.length[rows] * proven, target.length[rows] * proven).renumbered(rows))
+        detour *= 4
     return Aligned(score, query.length, target.length, Paths.joined(*parts))
 
 
@@ -244,7 +267,7 @@ def extend(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int)
     """Best alignments that start at the first base of both sequences and end anywhere."""
     gap_open, gap_extend = scoring.cheapest_gap
     score, query_end, _ = _gapless(query, target, scoring)
-    target_end = query_end.copy()
+    target_end, is_alive = query_end.copy(), query.length <= target.length + band
     room = scoring.match * np.minimum(query.length, target.length) - gap_open - score - 1
     needed = narrow_bands(query, target, scoring, np.minimum(room // gap_extend, band), score, to_beat=score)
     bands = np.minimum(band_class(needed), band)
@@ -252,11 +275,27 @@ def extend(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int)
     query, target = query.at_most(target.length + bands), target.at_most(query.length + bands)
     for rows, matrices in stacked(query, target, scoring, bands, drop):
         best = matrices.row_best
-        best[np.logical_or.accumulate(best < np.maximum.accumulate(best) - drop)] = -1
+        has_dropped = np.logical_or.accumulate(best < np.maximum.accumulate(best) - drop)
+        best[has_dropped] = -1
+        is_alive[rows] &= ~has_dropped[query.length[rows], np.arange(len(rows))]
         score[rows], query_end[rows] = best.max(axis=0), best.argmax(axis=0)
         target_end[rows] = matrices.best_column(query_end[rows])
         parts.append(matrices.trace(query_end[rows], target_end[rows]).renumbered(rows))
-    return Aligned(score, query_end, target_end, Paths.joined(*parts))
+    return Aligned(score, query_end, target_end, Paths.joined(*parts), is_alive)
+
+
+def extend_widening(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int) -> Aligned:
+    """Like ``extend``, but a pair whose path comes near the edge of the band is extended again in twice the band."""
+    best = extend(query, target, scoring, band, drop)
+    is_cramped = np.zeros(len(query.length), bool)
+    is_cramped[best.paths.item[4 * np.abs(np.subtract(*best.paths.places())) >= 3 * band]] = True
+    if not is_cramped.any():
+        return best
+    wider = extend(query.take(is_cramped), target.take(is_cramped), scoring, 2 * band, drop)
+    for name in ("score", "query_end", "target_end", "is_alive"):
+        getattr(best, name)[is_cramped] = getattr(wider, name)
+    kept = best.paths.renumbered(np.where(is_cramped, -1, np.arange(len(is_cramped))))
+    return best._replace(paths=Paths.joined(kept, wider.paths.renumbered(np.flatnonzero(is_cramped))))
 
 
 def finish(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int, budget: np.ndarray) -> Paths:
@@ -283,11 +322,20 @@ def finish(query: Spans, target: Spans, scoring: Scoring, band: int, drop: int,
 
 
 def align_locally(query: Spans, target: Spans, scoring: Scoring) -> Aligned:
-    """Best local alignments of the whole sequences; ties take the earliest end."""
-    score, query_end, target_end = np.zeros((3, len(query.length)), np.int64)
+    """Best local alignments of the whole sequences; ties take the earliest end.
+
+    The tandem score is that of the best other alignment whose end lies further from the first best end than the best
+    one has matches, and that the next target base does not improve.
+    """
+    score, query_end, target_end, tandem_score = np.zeros((4, len(query.length)), np.int64)
     parts = []
     for rows, matrices in stacked(query, target, scoring, None):
         score[rows], query_end[rows] = matrices.row_best.max(axis=0), matrices.row_best.argmax(axis=0)
         target_end[rows] = matrices.best_column(query_end[rows])
         parts.append(matrices.trace(query_end[rows], target_end[rows]).renumbered(rows))
-    return Aligned(score, query_end, target_end, Paths.joined(*parts))
+        values = matrices.column_best(query.length[rows])
+        bases = np.arange(len(values))[:, None]
+        values *= bases < target.length[rows]
+        is_far = scoring.match * np.abs(bases - values.argmax(axis=0)) > score[rows]
+        tandem_score[rows] = (values * (is_far & (np.diff(values, axis=0, append=0) <= 0))).max(axis=0)
+    return Aligned(score, query_end, target_end, Paths.joined(*parts), tandem_score=tandem_score)

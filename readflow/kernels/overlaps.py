@@ -15,14 +15,14 @@ from readflow.options import MergeOptions, Scoring
 # Why a pair is or is not merged, by code.
 OUTCOMES = (
     "merged",
-    "no_overlap",
-    "second_mate_starts_first",
-    "first_mate_ends_last",
-    "two_alignments",
+    "low_score",
+    "long_left_end",
+    "long_right_end",
+    "large_second_score",
     "gapped_overlap",
-    "gapless_overlap_disagrees",
-    "tandem_repeat",
-    "too_many_errors",
+    "inconsistent_overlap",
+    "tandem_overlap",
+    "high_error_sum",
 )
 
 

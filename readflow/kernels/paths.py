@@ -13,6 +13,7 @@ from readflow.options import Scoring
 
 LETTERS = "MIDNSH"
 MATCH, INSERT, DELETE, SKIP, SOFT_CLIP, HARD_CLIP = range(len(LETTERS))
+ANCHOR_BASES = 19
 _END = -1
 _USES_QUERY = np.array([letter in "MIS" for letter in LETTERS])
 _USES_TARGET = np.array([letter in "MDN" for letter in LETTERS])
@@ -120,7 +121,10 @@ def _per_item(item: np.ndarray, n_items: int, *pieces: pa.Array) -> pa.Array:
 
 
 def describe(paths: Paths, query: Spans, target: Spans) -> dict[str, np.ndarray | pa.Array]:
-    """The columns ``cigar``, ``nm`` and ``md`` of paths that begin at the first base of both sequences."""
+    """The columns ``cigar``, ``nm`` and ``md`` of paths that begin at the first base of both sequences.
+
+    ``n_anchors`` counts a path's unbroken runs of at least ``ANCHOR_BASES`` matching bases.
+    """
     n_items = len(query.length)
     edits = _edits(paths, query, target)
     shown = edits.op != INSERT
@@ -131,6 +135,7 @@ def describe(paths: Paths, query: Spans, target: Spans) -> dict[str, np.ndarray
         "cigar": _per_item(paths.item, n_items, pa.array(paths.length), pa.array(LETTERS).take(paths.op)),
         "nm": _sums(edits.item, edits.length, n_items),
         "md": _per_item(edits.item[shown], n_items, pa.array(matches), caret, bases),
+        "n_anchors": _sums(edits.item, edits.matches_before >= ANCHOR_BASES, n_items),
     }
 
 

@@ -33,7 +33,7 @@ def kmers(batch: pa.RecordBatch, k: int, max_ambiguous: int = 0, as_reference: b
     """The windows of ``seq``, each as the smaller of itself and its reverse complement (then ``flipped``).
 
     ``before`` and ``after`` are the codes of the neighbouring bases in that orientation, N at an end. A reference
-    also gives its neighbouring k-mers, and lists a window that equals its reverse complement on both strands.
+    lists a window that equals its reverse complement on both strands.
     """
     seq = Spans.of(batch["seq"])
     rows, offset = owned_starts(batch, seq, k)
@@ -58,9 +58,6 @@ def kmers(batch: pa.RecordBatch, k: int, max_ambiguous: int = 0, as_reference: b
         "before": np.where(flipped, np.minimum(3 - right, N), left),
         "after": np.where(flipped, np.minimum(3 - left, N), right),
     }
-    if as_reference:
-        step = np.where(flipped, -1, 1)
-        columns |= {"kmer_before": canonical[at - step], "kmer_after": canonical[at + step]}
     yield rows, columns
 
 

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import compare_share, exprs, let
+from readflow.functions.arithmetic import compare_share, exprs
 from readflow.functions.bases import on_other_strand
-from readflow.operators.greedy import fold_groups, greedy, interval_fields, overlap_enough
+from readflow.operators.greedy import fold_groups, greedy, interval_fields, overlap_enough, with_islands, with_rank
 from readflow.operators.intervals import covered_length
 from readflow.options import SearchOptions
 
-SHORT_CHAIN_BASES = 300
 WEAK_CHAIN_SEEDS = 10
 STRONG_CHAIN_FACTOR = 10
 
@@ -44,27 +43,27 @@ def chain_seeds(seeds: DataFrame, options: SearchOptions, carried: Sequence[str]
             filter(chains, chain -> NOT {linked})),
         chains -> transform(chains, chain -> sort_array(chain)))"""
     chains = bands.withColumn("seeds", F.expr(f"explode(if(extent < {gap}, array(band), {connected}))"))
+    return measure_chains(chains.drop("band_no", "band", "extent"))
 
+
+def measure_chains(chains: DataFrame) -> DataFrame:
+    """Add what follows from the sorted ``seeds``: their intervals, least diagonal, number and ``weight``."""
     on_read, on_contig = (
         covered_length(f"transform(seeds, s -> struct({start} AS start, {start} + s.n_bases AS end))")
         for start in ("s.offset", "s.offset + s.diagonal")
     )
-    weight = f"if(size(seeds) = 1, seeds[0].n_bases, int(least({on_read}, {on_contig})))"
-    measured = with_extents(chains.drop("band_no", "band", "extent"))
     q_start, q_end = on_other_strand("left", "right")
-    return measured.withColumns(
-        exprs(diagonal="array_min(seeds.diagonal)", q_start=q_start, q_end=q_end, n_seeds="size(seeds)", weight=weight)
-    )
-
-
-def with_extents(rows: DataFrame) -> DataFrame:
-    """Add the intervals that the sorted ``seeds`` stretch over, on the contig and on the oriented read."""
-    return rows.withColumns(
+    return chains.withColumns(
         exprs(
             ref_start="array_min(transform(seeds, s -> s.offset + s.diagonal))",
             ref_end="array_max(transform(seeds, s -> s.offset + s.diagonal + s.n_bases))",
             left="seeds[0].offset",
             right="array_max(transform(seeds, s -> s.offset + s.n_bases))",
+            q_start=q_start,
+            q_end=q_end,
+            diagonal="array_min(seeds.diagonal)",
+            n_seeds="size(seeds)",
+            weight=f"if(size(seeds) = 1, seeds[0].n_bases, int(least({on_read}, {on_contig})))",
         )
     )
 
@@ -75,18 +74,19 @@ def is_outweighed(light: str, heavy: str, options: SearchOptions) -> str:
     return f"({heavy} - {light} >= {2 * options.seed_length} AND {as_share})"
 
 
-def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
+def filter_chains(chains: DataFrame, options: SearchOptions, claim: str = "weight") -> DataFrame:
     """Drop chains that a much heavier one shadows on the read. Adds ``chain_rank`` and ``status``.
 
     The status is clear, overlapping, or runner_up for the first chain that a kept one shadows: it stays
-    although outweighed, so that the mapping quality has a second-best hit to go by.
+    although outweighed, so that the mapping quality has a second-best hit to go by. A chain presses on others
+    with its ``weight``, and holds its own with the SQL ``claim``.
     """
 
     def shadows(a: str, b: str) -> str:
         return f"{overlap_enough('q', a, b)} AND {a}.is_alt <= {b}.is_alt AND ({a}.is_short OR {b}.is_short)"
 
     def outweighs(a: str) -> str:
-        return is_outweighed("b.weight", f"{a}.weight", options)
+        return is_outweighed("b.claim", f"{a}.weight", options)
 
     rejects, is_light = f"{outweighs('a')} AND {shadows('a', 'b')}", outweighs("group[0]")
     verdict = f"""named_struct(
@@ -94,44 +94,33 @@ def filter_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
         'is_shadowed', exists(kept, a -> a.place < b.place AND {shadows("a", "b")}),
         'shadows_kept', exists(reverse(kept), later -> later.place > b.place AND {shadows("b", "later")}))"""
     is_short = f"q_end - q_start < {options.max_chain_gap} AS is_short"
+    order = ["-weight", f"-{claim}", "contig", "strand", "diagonal", "ref_start"]
     judged = fold_groups(
-        chains,
-        keys=["read_id"],
-        order=["-weight", "contig", "strand", "diagonal", "ref_start"],
-        fields=["weight", "is_alt", is_short, *interval_fields("q", options.rival_overlap)],
+        with_islands(with_rank(chains, "chain_rank", ["read_id"], order), ["read_id"], "q", options.rival_overlap),
+        keys=["read_id", "q_island"],
+        order=order,
+        fields=["weight", f"{claim} AS claim", "is_alt", is_short, *interval_fields("q", options.rival_overlap)],
         verdict=greedy(rejects, verdict, is_light),
     )
 
-    family = "OVER (PARTITION BY read_id, coalesce(verdict.rejecter, place))"
+    family = "OVER (PARTITION BY read_id, q_island, coalesce(verdict.rejecter, place))"
     status = f"""CASE WHEN verdict.rejecter IS NULL THEN if(verdict.is_shadowed, 'overlapping', 'clear')
         WHEN place = min(if(verdict.rejecter IS NULL, NULL, place)) {family}
             AND NOT max(verdict.rejecter IS NULL AND verdict.shadows_kept) {family} THEN 'runner_up' END"""
-    kept = judged.withColumns(exprs(status=status, chain_rank="place + 1")).where("status IS NOT NULL")
+    kept = judged.withColumn("status", F.expr(status)).where("status IS NOT NULL")
     if options.max_extra_chains is not None:
-        extras = F.expr("count_if(status != 'clear') OVER (PARTITION BY read_id ORDER BY place)")
+        extras = F.expr("count_if(status != 'clear') OVER (PARTITION BY read_id ORDER BY chain_rank)")
         kept = kept.withColumn("extras", extras).where(f"status = 'clear' OR extras <= {options.max_extra_chains}")
-    return kept.drop("verdict", "place", "extras")
+    return kept.drop("verdict", "place", "extras", "q_island")
 
 
-def split_short_chains(chains: DataFrame, options: SearchOptions) -> DataFrame:
-    """Give each diagonal of a short chain a row of its own, with its ``seeds`` and their extents.
+def mark_weak_chains(chains: DataFrame, also: str = "true") -> DataFrame:
+    """Add ``dropped``: whether a chain has few seeds and lies, on the read, within one that has many times more.
 
-    Extending each one also finds the copies in a tandem repeat. Left out are only the diagonals that faintly echo
-    the chain's longest seed: their seeds are far shorter and lie mostly within it on the read.
+    ``also`` is a further SQL condition on the chain and the weight of that ``other`` one.
     """
-    longest = "array_max(transform(seeds, s -> struct(s.n_bases, s.offset)))"
-    is_echo = f"""{is_outweighed("s.n_bases", "longest.n_bases", options)}
-        AND s.offset + s.n_bases div 2 BETWEEN longest.offset AND longest.offset + longest.n_bases"""
-    diagonals = let("longest", longest, f"array_distinct(filter(seeds, s -> NOT ({is_echo})).diagonal)")
-    by_diagonal = f"transform({diagonals}, d -> filter(seeds, s -> s.diagonal = d))"
-    parts = f"if(n_seeds > 1 AND right - left <= {SHORT_CHAIN_BASES}, {by_diagonal}, array(seeds))"
-    return with_extents(chains.withColumn("seeds", F.explode(F.expr(parts))))
-
-
-def mark_weak_chains(chains: DataFrame) -> DataFrame:
-    """Add ``dropped``: whether a chain has few seeds and lies, on the read, within one that has many times more."""
-    strong = f"if(n_seeds > {STRONG_CHAIN_FACTOR}, struct(q_start, q_end, n_seeds), NULL)"
-    dropped = f"""n_seeds < {WEAK_CHAIN_SEEDS} AND exists(strong, other ->
+    strong = f"if(n_seeds > {STRONG_CHAIN_FACTOR}, struct(q_start, q_end, n_seeds, weight), NULL)"
+    dropped = f"""n_seeds < {WEAK_CHAIN_SEEDS} AND exists(strong, other -> {also} AND
         other.n_seeds > {STRONG_CHAIN_FACTOR} * n_seeds AND other.q_start <= q_start AND other.q_end >= q_end)"""
     return (
         chains.withColumn("strong", F.expr(f"collect_set({strong}) OVER (PARTITION BY read_id)"))

@@ -8,15 +8,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readflow.functions import cigar
 from readflow.functions.arithmetic import compare_share, exprs, rounded
 from readflow.functions.bases import on_other_strand
 from readflow.kernels import alignment
 from readflow.kernels.batches import apply_kernel
 from readflow.operators import chains as chaining
 from readflow.operators import seeds as seeding
+from readflow.operators.pieces import join_pieces, read_sizes, with_growing_flanks
 from readflow.operators.reference import fetch_windows
+from readflow.operators.repeats import repeat_seeds
 from readflow.options import SearchOptions
+from readflow.session import spread
 from readflow.sources.index import ReferenceIndex
+from readflow.sources.storage import materialize
+
+# Which searches find a hit. The k-mer join serves a read and its reverse complement alike; the repeat lookup does not.
+FORWARD_SCAN, BOTH_SCANS = 1, 3
 
 _SEED_MARGIN = 50
 _MAX_RESCORED_WINDOW = 200
@@ -32,38 +40,45 @@ def with_oriented_interval(hits: DataFrame) -> DataFrame:
     return hits.withColumns(exprs(left=left, right=right))
 
 
-def with_reach(rows: DataFrame, options: SearchOptions, max_flank: int | None = None, slack: int = 0) -> DataFrame:
-    """Add the window of the contig that extending the rest of the read, or ``max_flank`` of it, could reach.
+def with_reach(rows: DataFrame, options: SearchOptions, slack: int = 0) -> DataFrame:
+    """Add the window of the contig that extending the rest of the read, or of the row's piece of it, could reach.
 
     On each side that is the rest of the read and the longest deletion that it could pay for, at a loss of ``slack``.
     """
     scoring = options.scoring
+    first, last = ("piece_start", "piece_end") if "piece_start" in rows.columns else ("0", "read_len")
 
     def reach(flank: str) -> str:
-        flank = f"({flank})" if max_flank is None else f"least({flank}, {max_flank})"
-        paid_gap = f"({flank} * {scoring.match} + {slack - scoring.deletion_open}) div {scoring.deletion_extend} + 1"
+        paid_gap = f"(({flank}) * {scoring.match} + {slack - scoring.deletion_open}) div {scoring.deletion_extend} + 1"
         return f"({flank} + least({options.max_gap}, greatest(1, {paid_gap})))"
 
-    start, end = f"greatest(ref_start - {reach('left')}, 0)", f"ref_end + {reach('read_len - right')}"
+    start, end = f"greatest(ref_start - {reach(f'left - {first}')}, 0)", f"ref_end + {reach(f'{last} - right')}"
     return rows.withColumns(exprs(window_start=start, window_end=end))
 
 
 def _with_extension_window(rows: DataFrame, options: SearchOptions) -> DataFrame:
-    return with_reach(rows, options, options.max_chain_gap, max(options.scoring.clip5, options.scoring.clip3))
+    return with_reach(rows, options, max(options.scoring.clip5, options.scoring.clip3))
 
 
 def align_windows(
-    rows: DataFrame, reads: DataFrame, index: ReferenceIndex, kernel: Callable, consumes: Sequence[str] = (), **settings
+    rows: DataFrame,
+    reads: DataFrame,
+    index: ReferenceIndex,
+    kernel: Callable,
+    consumes: Sequence[str] = (),
+    returns: str = alignment.PLACEMENT,
+    **settings,
 ) -> DataFrame:
-    """Join distinct rows to their window and, by read_id, to ``reads``; then place the read with a kernel."""
-    with_bases = fetch_windows(rows, index.tiles, ["read_id"]).join(reads, "read_id")
-    placed = apply_kernel(with_bases, kernel, alignment.PLACEMENT, ["seq", "window", *consumes], **settings)
+    """Join distinct rows to their window and to their read, or their piece of it; then place that with a kernel."""
+    windows = fetch_windows(rows, index.tiles, ["read_id"])
+    with_bases = join_pieces(windows, reads) if "piece_start" in rows.columns else windows.join(reads, "read_id")
+    placed = apply_kernel(with_bases, kernel, returns, ["seq", "window", *consumes], **settings)
     q_start, q_end = on_other_strand("left", "right")
     return placed.withColumns(exprs(q_start=q_start, q_end=q_end))
 
 
 def search_hits(
-    rows: DataFrame, reads: DataFrame, index: ReferenceIndex, kernel: Callable, options: SearchOptions
+    rows: DataFrame, reads: DataFrame, index: ReferenceIndex, kernel: Callable, returns: str = alignment.HIT, **settings
 ) -> DataFrame:
     """Like ``align_windows``, for an aligner's own hits: they get their read's template and a ``hit_id``.
 
@@ -71,22 +86,88 @@ def search_hits(
     and the same way whatever the partitioning, the batch or the other reads.
     """
     reads = reads.selectExpr("read_id", "run_id", "template_no", "mate", "seq", "xxhash64(seq) AS seq_hash")
-    hits = align_windows(rows, reads, index, kernel, ["seeds", "window_start", "window_end"], options=options)
+    hits = align_windows(rows, reads, index, kernel, ["seeds", "window_start", "window_end"], returns, **settings)
     hit_id = F.xxhash64("seq_hash", "contig", "strand", "ref_start", "left", "cigar")
-    return hits.withColumns(exprs(hit_id=hit_id, tandem_score="0")).drop("seq_hash", "left", "right")
+    return hits.withColumn("hit_id", hit_id).drop("seq_hash", "left", "right")
 
 
 def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, use_alt: bool = True) -> DataFrame:
-    """The local alignments of reads of any length: seed, chain, filter the chains and extend them."""
-    runs = seeding.with_repeat_share(seeding.match_runs(reads, index, options))
-    chains = chaining.chain_seeds(runs, replace(options, band=options.max_gap), ["repeat_frac"])
-    chains = chains.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else chains
-    chains = chaining.filter_chains(index.with_alt_marks(chains, use_alt), options)
-    candidates = _with_extension_window(chaining.split_short_chains(chains, options), options).selectExpr(
-        *["read_id", "read_len", "repeat_frac", "contig", "strand", "is_alt", "seeds", "window_start", "window_end"],
-        f"int(weight div {options.seed_length}) AS n_anchors",
+    """The local alignments of stored reads of any length: seed, chain, filter the chains, extend and patch.
+
+    ``scans`` says which searches led to a hit. The same hit may be there more than once.
+    """
+    chains = index.with_alt_marks(_all_chains(reads, index, options), use_alt)
+    if options.drop_weak_chains:
+        lighter = chaining.is_outweighed("claim", "other.weight", options)
+        chains = chaining.mark_weak_chains(chains, lighter).where("NOT dropped")
+    hits = _extend(chaining.filter_chains(chains, options, "claim"), reads, index, options)
+    # In a shorter read, any gap that is small enough to be patched is one that a chain bridges.
+    if 2 * _MAX_PATCH_SKEW * read_sizes(reads).longest <= options.max_gap:
+        return hits
+    return _with_patches(materialize(hits, "hits"), reads, index, options)
+
+
+def _all_chains(reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    """The chains of the rare k-mers, and each seed in a repeat as a chain of its own.
+
+    A chain of rare k-mers may go on through the repeat, which its weight does not show. So a seed in a repeat
+    defends itself with its length as its ``claim``, but presses on no other chain.
+    """
+    runs = materialize(seeding.match_runs(reads, index, options), "match-runs")
+    seeds = seeding.with_repeat_share(spread(runs, "read_id"))
+    if options.rescore_seeds:
+        tested = rescore_seeds(seeds.where(worth_rescoring()), reads, index, options).where("kept OR is_cut")
+        seeds = spread(seeds.where(f"NOT {worth_rescoring()}").unionByName(tested.select(*seeds.columns)), "read_id")
+    rare = chaining.chain_seeds(seeds, replace(options, band=options.max_gap), ["repeat_frac"])
+    rare = rare.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else rare
+
+    contexts = index.repeat_contexts(options.seed_length, options.max_occurrences)
+    lone = repeat_seeds(runs, reads, contexts, options).selectExpr(
+        "read_id", "read_len", "repeat_frac", "contig", "strand", "array(struct(offset, diagonal, n_bases)) AS seeds"
+    )
+    unpressing = exprs(claim="weight", weight=str(options.seed_length), scans=str(FORWARD_SCAN))
+    frequent = chaining.measure_chains(lone).withColumns(unpressing)
+    return spread(rare.withColumns(exprs(claim="weight", scans=str(BOTH_SCANS))).unionByName(frequent), "read_id")
+
+
+def _extend(chains: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    described = ["read_id", "read_len", "repeat_frac", "contig", "strand", "is_alt", "scans", "seeds"]
+    extents = ["left", "right", "ref_start", "ref_end"]
+
+    def attempt(pieces: DataFrame) -> DataFrame:
+        candidates, returns = _with_extension_window(pieces, options), f"{alignment.HIT}, is_open boolean"
+        return search_hits(candidates.drop(*extents), reads, index, alignment.align_chains, returns, options=options)
+
+    return with_growing_flanks(chains.select(*described, *extents), reads, attempt)
+
+
+def _with_patches(hits: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    """Add the hits that colinear neighbours make when their gapless blocks are chained across gaps twice as long."""
+    wider = replace(options, band=2 * options.band)
+    neighbours = _colinear_neighbours(hits, options).where(f"drift > {options.max_gap}")
+    # Bridging pays only if each side gains more beyond the other than the gap costs.
+    beyond = f"least(a.score, b.score, {options.scoring.match} * least(b.left - a.left, b.right - a.right))"
+    gap_open, gap_extend = options.scoring.cheapest_gap
+    wanted = neighbours.where(f"{beyond} > {gap_open} + {gap_extend} * drift")
+    wanted = wanted.selectExpr("read_id", "explode(array(a.hit_id, b.hit_id)) AS hit_id")
+    parts = materialize(hits.join(wanted, ["read_id", "hit_id"], "left_semi"), "patchable")
+    if parts.isEmpty():
+        return hits
+
+    def before(letters: str) -> str:
+        used = f"if(op IN {tuple(letters)}, length, 0)"
+        return f"sum({used}) OVER (PARTITION BY read_id, hit_id ORDER BY place) - {used}"
+
+    blocks = (
+        with_oriented_interval(spread(parts, "read_id").dropDuplicates(["read_id", "hit_id"]))
+        .select("*", F.posexplode(cigar.operations("cigar")).alias("place", "operation"))
+        .select("*", "operation.*")
+        .withColumns(exprs(offset=f"int(left + {before('MI')})", start=f"ref_start + {before('MD')}"))
+        .where("op = 'M'")
+        .withColumns(exprs(diagonal="start - offset", n_bases="int(length)", scans=str(BOTH_SCANS)))
     )
-    return search_hits(candidates, reads, index, alignment.align_chains, options)
+    chains = chaining.chain_seeds(blocks, replace(wider, band=wider.max_gap), ["repeat_frac", "is_alt", "scans"])
+    return hits.unionByName(_extend(chains, reads, index, wider))
 
 
 def search_between(searches: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
@@ -94,7 +175,8 @@ def search_between(searches: DataFrame, reads: DataFrame, index: ReferenceIndex,
     windows = searches.withColumns(
         exprs(window_start="greatest(search_start - read_len, 0)", window_end="search_end + read_len")
     )
-    return search_hits(windows, reads, index, alignment.search_windows, options).drop("search_start", "search_end")
+    hits = search_hits(windows, reads, index, alignment.search_windows, options=options)
+    return hits.drop("search_start", "search_end")
 
 
 def extend_diagonals(runs: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
@@ -146,14 +228,9 @@ def rescore_seeds(seeds: DataFrame, reads: DataFrame, index: ReferenceIndex, opt
             window_end="window_start + if(is_long, 0, window_len)",
         )
     )
-    # Bytes are cut in constant time, while characters would be counted from the start of the long read.
-    start, _ = on_other_strand("piece_start", "piece_start + piece_len")
-    piece = F.expr(f"string(substr(bases, {start} + 1, if(is_long, 0, piece_len)))")
-    with_bases = (
-        fetch_windows(widened, index.tiles, ["read_id"])
-        .join(reads.selectExpr("read_id", "binary(seq) AS bases"), "read_id")
-        .select(*seeds.columns, "is_long", "window", piece.alias("seq"))
-    )
+    pieces = widened.withColumn("piece_end", F.expr("piece_start + if(is_long, 0, piece_len)"))
+    with_bases = join_pieces(fetch_windows(pieces, index.tiles, ["read_id"]), reads.select("read_id", "seq"))
+    with_bases = with_bases.select(*seeds.columns, "is_long", "window", "seq")
     scored = apply_kernel(
         with_bases, alignment.score_in_windows, "best int", ["seq", "window"], scoring=options.scoring
     )
@@ -164,16 +241,15 @@ def rescore_seeds(seeds: DataFrame, reads: DataFrame, index: ReferenceIndex, opt
 
 def align_hits(hits: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
     """Align each stored hit end to end. Its ``score`` stays; ``global_score`` is that of the alignment."""
-    windows = with_oriented_interval(hits).withColumnsRenamed(
-        {"ref_start": "window_start", "ref_end": "window_end", "score": "stored_score"}
-    )
+    bounds = {"ref_start": "window_start", "ref_end": "window_end", "left": "piece_start", "right": "piece_end"}
+    windows = with_oriented_interval(hits).withColumnsRenamed(bounds | {"score": "stored_score"})
     aligned = align_windows(windows, reads, index, alignment.align_end_to_end, scoring=options.scoring)
     renamed = aligned.withColumnRenamed("score", "global_score").withColumnRenamed("stored_score", "score")
-    return renamed.drop("window_start", "window_end")
+    return renamed.drop(*bounds.values())
 
 
-def patch_hits(hits: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
-    """Neighbouring hits that align as one nearly as well as their scores predict.
+def _colinear_neighbours(hits: DataFrame, options: SearchOptions) -> DataFrame:
+    """Hits ``a`` and ``b`` that follow each other on read and contig with a small ``drift`` between their diagonals.
 
     Partners are looked up by the bin of their diagonal, so a read's hits are not compared all against all.
     """
@@ -185,31 +261,36 @@ def patch_hits(hits: DataFrame, reads: DataFrame, index: ReferenceIndex, options
     firsts = hits.selectExpr(*keys, f"{place} AS a", f"explode(sequence({leaving} - 1, {leaving} + 1)) AS bin")
     seconds = hits.selectExpr(*keys, f"{place} AS b", f"floor((ref_start - left) / {2 * limit}) AS bin")
     evenly = compare_share("abs(dr * read_span - dq * ref_span)", "<", _MAX_PATCH_SKEW, "slack * ref_span * read_span")
-    stretch = """greatest(ref_span / (a.ref_end - a.ref_start + b.ref_end - b.ref_start),
-        read_span / (a.right - a.left + b.right - b.left))"""
-    neighbours = (
+    return (
         firsts.join(seconds, [*keys, "bin"])
         .where("a.ref_start < b.ref_start AND a.ref_end < b.ref_end AND a.left < b.left AND a.right < b.right")
         .withColumns(
             exprs(
                 dr="a.ref_end - b.ref_start",
                 dq="a.right - b.left",
+                drift="abs(dr - dq)",
                 ref_span="b.ref_end - a.ref_start",
                 read_span="b.right - a.left",
                 slack="if(dr < 0 OR dq < 0, 1, 2)",
             )
         )
-        .where(f"abs(dr - dq) <= slack * {limit} AND {evenly}")
-        .selectExpr(
-            *keys,
-            "a.hit_id AS left_hit_id",
-            "b.hit_id AS right_hit_id",
-            "a.ref_start AS window_start",
-            "b.ref_end AS window_end",
-            "a.left",
-            "b.right",
-            f"{rounded(f'(bigint(a.score) + b.score) * {stretch}')} AS expected",
-        )
+        .where(f"drift <= slack * {limit} AND {evenly}")
+    )
+
+
+def patch_hits(hits: DataFrame, reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    """Neighbouring hits that align as one nearly as well as their scores predict."""
+    stretch = """greatest(ref_span / (a.ref_end - a.ref_start + b.ref_end - b.ref_start),
+        read_span / (a.right - a.left + b.right - b.left))"""
+    neighbours = _colinear_neighbours(hits, options).selectExpr(
+        *["read_id", "read_len", "contig", "strand"],
+        "a.hit_id AS left_hit_id",
+        "b.hit_id AS right_hit_id",
+        "a.ref_start AS window_start",
+        "b.ref_end AS window_end",
+        "a.left AS piece_start",
+        "b.right AS piece_end",
+        f"{rounded(f'(bigint(a.score) + b.score) * {stretch}')} AS expected",
     )
     joined = align_windows(neighbours, reads, index, alignment.align_end_to_end, scoring=options.scoring)
     good = joined.where(compare_share("score", ">=", _MIN_PATCH_RATIO, "expected"))

@@ -1,7 +1,7 @@
 """Greedy selection within a read: take rows best first, and keep those that no kept row covers.
 
-Such a rule is sequential, so it runs as a higher-order fold over one read's rows, inside the JVM. The groups are
-small by construction: a read has at most its length times the occurrence cap in seeds, and usually a few.
+Such a rule is sequential, so it runs as a higher-order fold inside the JVM, which compares each row with those kept
+so far. To keep these few, a read's rows are first cut into islands that cannot cover each other.
 """
 
 from __future__ import annotations
@@ -12,7 +12,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import let
+from readflow.functions.arithmetic import compare_share, let
+
+
+def with_islands(df: DataFrame, keys: Sequence[str], axis: str, share: float) -> DataFrame:
+    """Add ``<axis>_island``, a number that two rows of a group share if they overlap by ``share`` of the shorter.
+
+    In the order of their starts, a row opens an island if no earlier row reaches far enough past its start to cover
+    that share of even the group's shortest interval.
+    """
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY {axis}_start"
+    reached = f"max({axis}_end) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    shortest = f"min({axis}_end - {axis}_start) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    marked = df.withColumn("opens_island", F.expr(compare_share(f"{reached} - {axis}_start", "<", share, shortest)))
+    return marked.withColumn(f"{axis}_island", F.expr(f"count_if(opens_island) OVER ({along})")).drop("opens_island")
+
+
+def with_rank(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 1 by the ascending SQL ``order``."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return df.withColumn(name, F.expr(f"row_number() OVER ({window})"))
 
 
 def fold_groups(

@@ -6,11 +6,19 @@ together. All later steps group by read_id, so one shuffle serves any sequence o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import clamped, compare_share, exprs, named, rounded
-from readflow.operators.greedy import first_cover, fold_groups, greedy, interval_fields, overlap_enough
+from readflow.operators.greedy import (
+    first_cover,
+    fold_groups,
+    greedy,
+    interval_fields,
+    overlap_enough,
+    with_islands,
+    with_rank,
+)
 from readflow.operators.reads import least_score
 from readflow.options import MemOptions, SearchOptions, SwOptions
 from readflow.session import spread
@@ -95,14 +103,17 @@ def with_scan_support(findings: DataFrame) -> DataFrame:
 def mark_redundant(hits: DataFrame, options: SearchOptions) -> DataFrame:
     """Add ``absorbed_by``: the better, kept hit that lies at nearly the same place on read and contig, if any."""
     intervals = (field for axis in ("ref", "q") for field in interval_fields(axis, options.redundant_overlap, True))
+    keys = ["read_id", "contig", "strand"]
+    for axis in ("ref", "q"):
+        hits, keys = with_islands(hits, keys, axis, options.redundant_overlap), [*keys, f"{axis}_island"]
     marked = fold_groups(
         hits,
-        keys=["read_id", "contig", "strand"],
+        keys,
         order=["-score", "hit_id"],
         fields=["hit_id", *intervals],
         cover=first_cover(f"{overlap_enough('ref')} AND {overlap_enough('q')}"),
     )
-    return marked.withColumn("absorbed_by", F.col("cover.hit_id")).drop("cover", "place")
+    return marked.withColumn("absorbed_by", F.col("cover.hit_id")).drop("cover", "place", "ref_island", "q_island")
 
 
 def mark_redundant_copies(hits: DataFrame, findings: DataFrame, options: SearchOptions) -> DataFrame:
@@ -123,10 +134,11 @@ def mark_primary(hits: DataFrame, options: SearchOptions, keys: tuple[str, ...]
     the primary assembly. Adds ``hit_rank``, ``parent_id``, ``parent_score``, the children's best ``sub_score``,
     ``n_close``, ``alt_score``, and ``family_id``, which a hit shares with its parent among all hits.
     """
+    hits = with_rank(hits, "hit_rank", keys, ["-score", "is_alt", "hit_id"])
     judged = fold_groups(
-        hits,
-        keys,
-        order=["-score", "is_alt", "hit_id"],
+        with_islands(hits, keys, "q", options.rival_overlap),
+        [*keys, "q_island"],
+        order=["hit_rank"],
         fields=["hit_id", "score", "is_alt", *interval_fields("q", options.rival_overlap)],
         among_all=first_cover(overlap_enough("q")),
         among_alike=first_cover(f"a.is_alt = b.is_alt AND {overlap_enough('q')}"),
@@ -141,7 +153,6 @@ def mark_primary(hits: DataFrame, options: SearchOptions, keys: tuple[str, ...]
 
     ranked = judged.withColumns(
         exprs(
-            hit_rank="place + 1",
             parent_id="if(is_alt, among_all.hit_id, among_alike.hit_id)",
             parent_score="if(is_alt, among_all.score, among_alike.score)",
             family_id="coalesce(among_all.hit_id, hit_id)",
@@ -152,7 +163,7 @@ def mark_primary(hits: DataFrame, options: SearchOptions, keys: tuple[str, ...]
         sub_score=of_children("max(if({0}.score IS NULL, 0, score))"),
         n_close=of_children(f"count_if({{0}}.score - score <= {options.scoring.one_difference})"),
     )
-    return ranked.withColumns(children).drop("among_all", "among_alike", "place")
+    return ranked.withColumns(children).drop("among_all", "among_alike", "place", "q_island")
 
 
 def mapq_formula(sub_score: str, options: SearchOptions) -> str:
@@ -192,32 +203,30 @@ def rate_hits(marked: DataFrame, options: MemOptions) -> DataFrame:
 
 
 def resolve_overlaps(hits: DataFrame, options: SwOptions) -> DataFrame:
-    """Keep one hit per stretch of the read by the long-read aligner's rules. The hits must have ``support``.
+    """Keep one hit per stretch of the read by the long-read aligner's rules.
 
-    Adds ``sub_score``, ``mapq``, ``hit_rank`` and ``is_tied``, which says that a rival scores the same.
+    Adds ``hit_rank``, ``sub_score`` and ``n_tied``, the number of rivals that score the same.
     """
     staggered = "(a.q_start - b.q_start) * (a.q_end - b.q_end) > 0"
     same_place = "a.contig = b.contig AND a.ref_start < b.ref_end AND b.ref_start < a.ref_end"
     conflict = f"{overlap_enough('q')} AND NOT ({same_place} AND {staggered})"
     verdict = f"""if(array_contains(kept.place, b.place), named_struct(
         'sub_score', coalesce(array_max(filter(group, a -> a.place > b.place AND {conflict}).score), 0),
-        'is_tied', exists(group, a -> a.score = b.score AND a.place != b.place AND {overlap_enough("q")})), NULL)"""
+        'n_tied', size(filter(group, a -> a.score = b.score AND {overlap_enough("q")})) - 1), NULL)"""
+    hits = with_rank(hits, "hit_rank", ["read_id"], ["-score", "hit_id"])
     judged = fold_groups(
-        hits,
-        keys=["read_id"],
-        order=["-score", "hit_id"],
+        with_islands(hits, ["read_id"], "q", options.rival_overlap),
+        keys=["read_id", "q_island"],
+        order=["hit_rank"],
         fields=["score", "contig", "ref_start", "ref_end", *interval_fields("q", options.rival_overlap)],
         verdict=greedy(conflict, verdict),
     )
+    return judged.where("verdict IS NOT NULL").select("*", "verdict.*").drop("verdict", "place", "q_island")
+
+
+def sw_mapq(options: SwOptions) -> Column:
+    """The long-read aligner's mapping quality of a hit that has ``sub_score``, ``support`` and ``n_anchors``."""
     trust = "if(support IN (1, 2), 0.5D, 1D) * if(n_anchors < 2, 0.2D, 1D)"
-    lead = f"(score - greatest(verdict.sub_score, {least_score(options)}))"
+    lead = f"(score - greatest(sub_score, {least_score(options)}))"
     mapq = rounded(f"{trust} * {lead} * (250 / score + 0.03D / {options.scoring.match})")
-    survivors = judged.where("verdict IS NOT NULL").withColumns(
-        exprs(
-            hit_rank="place + 1",
-            sub_score="verdict.sub_score",
-            is_tied="verdict.is_tied",
-            mapq=clamped(mapq, 0, MAX_SW_MAPQ),
-        )
-    )
-    return survivors.drop("verdict", "place")
+    return F.expr(clamped(mapq, 0, MAX_SW_MAPQ))

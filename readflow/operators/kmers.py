@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
-from readflow.functions.bases import kmer_text
+from readflow.functions.bases import kmer_text, reverse_complement
 from readflow.kernels import words
 from readflow.kernels.batches import apply_kernel
 from readflow.kernels.spans import N
@@ -21,11 +21,10 @@ NO_BASE = -1
 
 def reference_kmers(tiles: DataFrame, k: int, max_ambiguous: int = 0) -> DataFrame:
     """One row per occurrence of a k-mer: its contig and ``start``, and what lies on either side of it."""
-    returns = "offset int, kmer bigint, flipped boolean, before tinyint, after tinyint"
     windows = apply_kernel(
         overlapping_tiles(tiles, k),
         words.kmers,
-        f"{returns}, kmer_before bigint, kmer_after bigint",
+        "offset int, kmer bigint, flipped boolean, before tinyint, after tinyint",
         consumes=["seq", "own_start", "own_end"],
         k=k,
         max_ambiguous=max_ambiguous,
@@ -40,19 +39,33 @@ def count_kmers(occurrences: DataFrame) -> DataFrame:
     return by_contig.groupBy("kmer").agg(*named(n_occ="sum(n_occ)", n_contigs="count(*)"))
 
 
-def mark_repeat_borders(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
+def mark_repeat_borders(occurrences: DataFrame, frequent: DataFrame, k: int) -> DataFrame:
     """Tell each occurrence whether its own k-mer, and those beside it, are among the ``frequent`` ones.
 
-    The seed join uses the neighbours to keep only the first and last k-mer of each match.
+    The seed join uses the neighbours to keep only the first and last k-mer of each match. A k-mer and the base beside
+    it determine its neighbour, so one join suffices: to the k-mers that are frequent or can border on a frequent one.
     """
-    for column in ("kmer", "kmer_before", "kmer_after"):
-        marks = frequent.selectExpr(f"kmer AS {column}", f"true AS frequent_{column}")
-        occurrences = occurrences.join(marks, column, "left")
+    other = F.conv(F.translate(reverse_complement(kmer_text("kmer", k)), "ACGT", "0123"), 4, 10).cast("bigint")
+    first_bit, last_base = {"before": 1, "after": 5}, 2 * (k - 1)
+    following = "struct(shiftleft(word, 2) & {mask}L | {base} AS kmer, {before} + shiftright(word, {shift}) AS bit)"
+    preceding = "struct(shiftright(word, 2) | shiftleft({base}L, {shift}) AS kmer, {after} + (word & 3) AS bit)"
+    bordering = (
+        side.format(base=base, mask=4**k - 1, shift=last_base, **first_bit)
+        for side in (following, preceding)
+        for base in range(N)
+    )
+    marks = (
+        frequent.select(F.explode(F.array("kmer", other)).alias("word"))
+        .selectExpr(f"inline(array(struct(word AS kmer, 0L AS bit), {', '.join(bordering)}))")
+        .groupBy("kmer")
+        .agg(F.expr("bit_or(shiftleft(1, int(bit))) AS marks"))
+    )
     sides = {
-        side: f"tinyint(if({side} = {N}, {NO_BASE}, {side} + if(frequent_kmer_{side}, {LEADS_INTO_REPEAT}, 0)))"
-        for side in ("before", "after")
+        side: f"""tinyint(if({side} = {N}, {NO_BASE},
+            {side} + if(getbit(marks, {bit} + {side}) = 1, {LEADS_INTO_REPEAT}, 0)))"""
+        for side, bit in first_bit.items()
     }
-    marked = occurrences.withColumns(exprs(**sides, is_frequent="frequent_kmer IS NOT NULL"))
+    marked = occurrences.join(marks, "kmer", "left").withColumns(exprs(**sides, is_frequent="getbit(marks, 0) <=> 1"))
     return marked.select("kmer", "is_frequent", "contig", "start", "flipped", "before", "after")
 
 

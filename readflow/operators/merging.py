@@ -12,7 +12,7 @@ from readflow.options import MergeOptions
 from readflow.session import spread
 
 MERGED = overlaps.OUTCOMES.index("merged")
-TOO_MANY_ERRORS = overlaps.OUTCOMES.index("too_many_errors")
+TOO_MANY_ERRORS = overlaps.OUTCOMES.index("high_error_sum")
 
 # One position of the overlap, from the bases b1 and b2 and the qualities q1 and q2 that the mates have there.
 _CONSENSUS = """CASE WHEN c.b1 = 'N' THEN named_struct('base', c.b2, 'quality', c.q2, 'error', 0)
@@ -65,8 +65,9 @@ def merge_pairs(pairs: DataFrame, runs: DataFrame, options: MergeOptions) -> Dat
     )
 
 
-def count_outcomes(merged: DataFrame) -> DataFrame:
-    """The number of pairs with each code, zeros included."""
-    codes = merged.sparkSession.range(1).select(F.posexplode(F.lit(list(overlaps.OUTCOMES))).alias("code", "outcome"))
-    counts = merged.where("mate != 2").groupBy("code").agg(F.count("*").alias("n_pairs"))
-    return codes.join(counts, "code", "left").fillna(0, ["n_pairs"])
+def count_outcomes(merged: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The number of pairs with each code, zeros included: in all, or for each row of the keys in ``groups``."""
+    groups = merged.sparkSession.range(1).drop("id") if groups is None else groups
+    codes = groups.select(*groups.columns, F.posexplode(F.lit(list(overlaps.OUTCOMES))).alias("code", "outcome"))
+    counts = merged.where("mate != 2").groupBy(*groups.columns, "code").agg(F.count("*").alias("n_pairs"))
+    return codes.join(counts, [*groups.columns, "code"], "left").fillna(0, ["n_pairs"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, let, named
-from readflow.operators.greedy import fold_groups, interval_fields, overlap_enough
+from readflow.operators.greedy import fold_groups, interval_fields, overlap_enough, with_islands
 from readflow.operators.hits import FINDING, mark_redundant
 from readflow.operators.mates import TEMPLATE_KEY
 from readflow.options import SearchOptions
@@ -65,14 +65,7 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
             evidence="(bigint(score) + bonus - if(is_alt, 2, 0)) / 2",
         )
     )
-    # Sorted by falling score, so the first contender is the best; a hit that is not absorbed is its own contender.
-    contenders = f"filter(group, a -> NOT a.is_absorbed AND {overlap_enough('q')})"
-    share = "if(b.is_absorbed, 0D, 1 / aggregate(contenders, 0D, (sum, a) -> sum + exp(a.evidence - b.evidence)))"
-    measures = f"struct({share} AS share, greatest(get(contenders, 0).score - b.score, 0) AS shortfall)"
-    standing = f"transform(group, b -> {let('contenders', contenders, measures)})"
-    fields = ["score", "is_absorbed", "evidence", *interval_fields("q", options.rival_overlap)]
-    shared = fold_groups(spread(findings, "read_id"), ["read_id"], ["-score", "hit_id"], fields, standing=standing)
-    shared = shared.select("*", "standing.*")
+    shared = _with_standing(spread(findings, "read_id"), options)
     split = f"""CASE WHEN is_origin IS NULL THEN 'unlabelled'
         WHEN template_no % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
     features = {name: f"double({value})" for name, value in _FEATURES.items()}
@@ -80,6 +73,43 @@ def describe_hits(hits: DataFrame, options: SearchOptions) -> DataFrame:
     return copies.select("hit_id", *named(split=split, label="double(is_origin)", **features))
 
 
+def _with_standing(findings: DataFrame, options: SearchOptions) -> DataFrame:
+    """Add a finding's ``share`` of the evidence of its rivals and itself, and its ``shortfall`` from their best score.
+
+    Rivalry depends only on the interval of the read, so the findings of one interval are compared as one: by their
+    greatest evidence, ``top``, and by their ``mass`` relative to that.
+    """
+
+    def mass(items: str, term: str, top: str) -> str:
+        return f"aggregate({items}, 0D, (sum, a) -> sum + {term.format(top)})"
+
+    intervals = findings.groupBy("read_id", "q_start", "q_end").agg(
+        *named(
+            members=f"sort_array(collect_list(struct({', '.join(findings.columns)})))",
+            top="max(evidence) FILTER (WHERE NOT is_absorbed)",
+            best="max(score) FILTER (WHERE NOT is_absorbed)",
+        )
+    )
+    weighed = intervals.withColumn("mass", F.expr(mass("members", "if(a.is_absorbed, 0, exp(a.evidence - {}))", "top")))
+    total = mass("rivals", "a.mass * exp(a.top - {})", "highest")
+    summary = f"struct(highest, {total} AS total, array_max(rivals.best) AS best)"
+    measures = let("highest", "array_max(rivals.top)", summary)
+    rivals = f"filter(group, a -> a.mass > 0 AND {overlap_enough('q')})"
+    compared = fold_groups(
+        with_islands(weighed, ["read_id"], "q", options.rival_overlap),
+        keys=["read_id", "q_island"],
+        order=["q_start", "q_end"],
+        fields=["top", "best", "mass", *interval_fields("q", options.rival_overlap)],
+        standing=f"transform(group, b -> {let('rivals', rivals, measures)})",
+    )
+    return compared.selectExpr("inline(members)", "standing").withColumns(
+        exprs(
+            share="if(is_absorbed, 0D, exp(evidence - standing.highest) / standing.total)",
+            shortfall="greatest(standing.best - score, 0)",
+        )
+    )
+
+
 def fit_model(described: DataFrame) -> PipelineModel | None:
     """A logistic regression on the train hits, or None if there are none."""
     train = described.where("split = 'train'")

@@ -58,21 +58,24 @@ def best_pairs(hits: DataFrame, models: DataFrame, options: MemOptions) -> DataF
             f"greatest(0, {rounded(f'bigint(score1) + score2 + {by_size}')}) AS pair_score",
         )
     )
-    ranked = f"{_TEMPLATE} ORDER BY pair_score DESC, hit_id1, hit_id2"
-    everything = f"OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    close = f"rank > 1 AND pair_score >= second_score - {options.scoring.one_difference}"
+    by_score = combinations.groupBy(*TEMPLATE_KEY, "pair_score").agg(
+        *named(n="count(*)", first="min(struct(hit_id1, hit_id2, orientation, distance))")
+    )
+    close = f"s.pair_score >= second_score - {options.scoring.one_difference}"
     return (
-        combinations.withColumns(
-            exprs(
-                rank=f"row_number() OVER ({ranked})", second_score=f"coalesce(nth_value(pair_score, 2) {everything}, 0)"
-            )
-        )
-        .withColumn("n_second", F.expr(f"count_if({close}) {everything}"))
-        .where("rank = 1")
-        .drop("rank")
+        by_score.groupBy(*TEMPLATE_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(pair_score, n, first)), false) AS scores"))
+        .withColumns(exprs(best="scores[0]", second_score="ifnull(get(scores, if(best.n > 1, 0, 1)).pair_score, 0)"))
+        .withColumn("n_second", F.expr(f"aggregate(scores, -1L, (sum, s) -> sum + if({close}, s.n, 0))"))
+        .select(*TEMPLATE_KEY, "best.first.*", "best.pair_score", "second_score", "n_second")
     )
 
 
+def tandem_cap(options: MemOptions) -> str:
+    """SQL for the most mapping quality that a hit can have beside a shifted copy at its own place."""
+    return f"greatest(0, {rounded(f'{PHRED_PER_SCORE}D * (score - tandem_score) / {options.scoring.match}')})"
+
+
 def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions) -> DataFrame:
     """Decide for each template between its best combination and its mates' separate best hits.
 
@@ -101,7 +104,6 @@ def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions)
     )
     lead = rounded(f"{PHRED_PER_SCORE}D * (pair_score - greatest(second_score, separate)) / {match}")
     pair_mapq = clamped(f"{lead} - {rounded(f'{PHRED_PER_LOG}D * ln(n_second + 1)')}", 0, MAX_MAPQ)
-    tandem_cap = f"greatest(0, {rounded(f'{PHRED_PER_SCORE}D * (score - tandem_score) / {match}')})"
     fits = f"""a.contig = b.contig AND exists(windows, w ->
         w.orientation = {orientation("a", "b")} AND {distance("a", "b")} BETWEEN w.low AND w.high)"""
     decided = templates.withColumns(
@@ -110,11 +112,12 @@ def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions)
             chosen="wins AND hit_id = if(mate = 1, hit_id1, hit_id2)",
             pair_mapq=rounded(f"{pair_mapq} * (1 - repeat_mean)"),
             alone_mapq=f"if(chosen, {mapq_formula('coalesce(parent_score, sub_score)', options)}, NULL)",
+            cap=tandem_cap(options),
             proper=f"wins OR coalesce({options.pair_hits} AND {fits}, false)",
         )
     )
     lines = exprs(
-        mapq=f"if(chosen, least(greatest(alone_mapq, least(pair_mapq, alone_mapq + 40)), {tandem_cap}), mapq)",
+        mapq=f"if(chosen, least(greatest(alone_mapq, least(pair_mapq, alone_mapq + 40)), cap), mapq)",
         line_no="CASE WHEN chosen THEN 0 WHEN NOT wins THEN line_no WHEN is_alt THEN line_no + 1 END",
         role="""CASE WHEN chosen THEN 'primary' WHEN NOT wins THEN role
             WHEN is_alt AND role IS NOT NULL THEN 'supplementary' END""",
@@ -161,10 +164,12 @@ def move_to_mates(lines: DataFrame, found: DataFrame, gain: str) -> DataFrame:
     """Let at most one read of each template take the best hit that was ``found`` for it near its mate.
 
     ``lines`` has a line 0 for every read, mapped or not. ``gain`` is SQL over such a line and its ``rescue`` hit,
-    null or negative where the read should stay. Adds ``is_moved``, ``was_mapped`` and the template's ``move_gain``.
+    null or negative where the read should stay. Adds that ``rescue``, ``is_moved``, ``was_mapped`` and the template's
+    ``move_gain``.
     """
     placement = ["contig", "strand", "ref_start", "ref_end", "q_start", "q_end", "cigar", "nm", "md"]
-    best = found.groupBy("read_id").agg(F.max(F.struct("score", "hit_id", *placement)).alias("rescue"))
+    hit = F.struct("score", "hit_id", "n_anchors", "tandem_score", *placement)
+    best = found.groupBy("read_id").agg(F.max(hit).alias("rescue"))
     move = f"max(if(line_no = 0 AND gain >= 0, struct(gain, mate), NULL)) OVER ({_TEMPLATE})"
     return (
         lines.join(best, "read_id", "left")
@@ -173,5 +178,5 @@ def move_to_mates(lines: DataFrame, found: DataFrame, gain: str) -> DataFrame:
         .withColumns(exprs(is_moved="mate <=> move.mate", was_mapped="contig IS NOT NULL", move_gain="move.gain"))
         .where("line_no = 0 OR NOT is_moved")
         .withColumns(exprs(**{name: f"if(is_moved, rescue.{name}, {name})" for name in ["score", *placement]}))
-        .drop("rescue", "gain", "move")
+        .drop("gain", "move")
     )

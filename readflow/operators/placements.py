@@ -7,8 +7,6 @@ Where too few pieces are rare, the variants of a rare piece stand in for a frequ
 
 from __future__ import annotations
 
-from math import ceil, log
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from readflow.functions.bases import count_ambiguous
 from readflow.kernels import placements
 from readflow.kernels.batches import apply_kernel
 from readflow.operators.extension import align_windows
+from readflow.operators.pieces import read_sizes
 from readflow.operators.reads import allowed_differences
 from readflow.operators.seeds import on_diagonals
 from readflow.options import BacktrackOptions
@@ -25,12 +24,6 @@ from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import materialize
 
 
-def piece_length(reference_length: int, options: BacktrackOptions) -> int:
-    """The shortest pieces that rarely occur by chance, as far as the shortest read and the seed allow."""
-    specific = max(8, ceil(log(8 * max(reference_length, 1), 4)))
-    return min(specific, min(options.min_length, options.seed_length) - options.max_seed_differences)
-
-
 def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackOptions) -> DataFrame:
     """One row per read (read_id, read_len, seq) and placement, spread by read.
 
@@ -41,13 +34,15 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
     differences that still matter. Only the reads that this leaves in doubt are searched again, by the cheapest
     of a wider choice of probes.
     """
-    k = piece_length(index.size.n_bases, options)
+    k = options.piece_length(index.size.n_bases)
     kmers = index.kmers(k, options.frequent_occurrences, max_ambiguous=options.max_seed_differences)
+    n_pieces = read_sizes(reads).n_bases // k
     reads = reads.select("read_id", "read_len", "seq", allowed_differences(options).alias("max_diff"))
     placeable = reads.where((F.col("read_len") >= options.min_length) & (count_ambiguous("seq") <= F.col("max_diff")))
-    occurrences = index.as_join_side(kmers.positions.selectExpr("kmer", "contig", "start", "flipped AS ref_flipped"))
 
-    def search(keys: DataFrame) -> DataFrame:
+    def search(keys: DataFrame, n_keys: int) -> DataFrame:
+        positions = kmers.pruned("positions", keys, n_keys)
+        occurrences = index.as_join_side(positions.selectExpr("kmer", "contig", "start", "flipped AS ref_flipped"))
         diagonals = on_diagonals(keys.join(occurrences, "kmer"), k)
         diagonals = diagonals.select("read_id", "read_len", "max_diff", "contig", "strand", "diagonal").distinct()
         margin = options.max_gap_length
@@ -62,17 +57,20 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
             "xxhash64(seq_hash, contig, strand, ref_start) AS lot",
         )
 
-    def ranked_keys(some_reads: DataFrame, thorough: bool) -> DataFrame:
+    def search_keys(some_reads: DataFrame, thorough: bool) -> DataFrame:
         returns = "probe int, offset int, kmer bigint, flipped boolean"
         settings = {"k": k, "options": options, "thorough": thorough}
-        keys = apply_kernel(some_reads, placements.search_keys, returns, consumes=["seq"], **settings)
-        return _rank_probes(keys.join(index.as_join_side(kmers.counts), "kmer", "left"))
+        return apply_kernel(some_reads, placements.search_keys, returns, consumes=["seq"], **settings)
+
+    def ranked(keys: DataFrame, n_keys: int) -> DataFrame:
+        return _rank_probes(keys.join(index.as_join_side(kmers.pruned("counts", keys, n_keys)), "kmer", "left"))
 
     # A read that lies wholly in a repeat starts with two probes, which settle it if it has a perfect placement.
     frequent = options.frequent_occurrences
     waits = f"cost > {frequent} AND (n_cheaper > 1 OR least_cost <= {frequent})"
-    keys = materialize(ranked_keys(placeable, thorough=False).withColumn("waits", F.expr(waits)), "search-keys")
-    first = materialize(search(keys.where("NOT waits")), "first-placements")
+    keys = ranked(search_keys(placeable, thorough=False), n_pieces)
+    keys = materialize(keys.withColumn("waits", F.expr(waits)), "search-keys")
+    first = materialize(search(keys.where("NOT waits"), n_pieces), "first-placements")
 
     per_difference = max(1, min(options.mismatch_penalty, options.gap_extend_penalty))
     relevant = F.expr(f"(min(penalty) + {options.mismatch_penalty}) div {per_difference} AS differences")
@@ -83,9 +81,10 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
         .join(first.groupBy("read_id").agg(relevant), "read_id", "left")
         .where("differences IS NULL OR differences >= n_searched")
     )
-    more_keys = ranked_keys(spread(reads.join(in_doubt, "read_id")), thorough=True)
-    needed = more_keys.where("n_cheaper <= least(differences, max_diff)")
-    return _keep_best(first.unionByName(search(needed)), options)
+    more_keys = materialize(search_keys(spread(reads.join(in_doubt, "read_id")), thorough=True), "further-keys")
+    n_keys = more_keys.count()
+    needed = materialize(ranked(more_keys, n_keys).where("n_cheaper <= least(differences, max_diff)"), "needed-keys")
+    return _keep_best(first.unionByName(search(needed, n_keys)), options)
 
 
 def _rank_probes(counted_keys: DataFrame) -> DataFrame:

@@ -109,16 +109,22 @@ def fetch_windows(df: DataFrame, tiles: DataFrame, by: Sequence[str]) -> DataFra
     """Add ``window``: the bases of ``contig`` from ``window_start`` (at least 0) to ``window_end`` or its end.
 
     The rows must be distinct. They come back spread by the columns ``by``, ready for a kernel. The join is on
-    (contig, tile), so a hot contig is spread over its tiles and adaptive execution splits a hot tile.
+    (contig, tile), so a hot contig is spread over its tiles and adaptive execution splits a hot tile. A row's arrays
+    may be as long as its window, so they travel with its first tile only, and a hash stands for them on the others.
     """
+    arrays = [name for name, kind in df.dtypes if kind.startswith("array")]
+    identity = [name for name in df.columns if name not in arrays] + ["arrays_hash"] * bool(arrays)
     piece = _substring("tile_seq", f"tile * {TILE_SIZE}", "window_start", "window_end")
     pieces = (
-        df.withColumn("tile", F.explode(_tiles_between("window_start", "window_end")))
+        df.withColumn("arrays_hash", F.xxhash64(F.lit(0), *arrays))
+        .withColumn("tile", F.explode(_tiles_between("window_start", "window_end")))
+        .withColumns(exprs(**{name: f"if(tile = window_start div {TILE_SIZE}, {name}, NULL)" for name in arrays}))
         .join(tiles.selectExpr("contig", "tile", "seq AS tile_seq"), ["contig", "tile"], "left")
-        .select(*df.columns, F.expr(f"struct(tile, {piece} AS piece) AS piece"))
+        .select(*identity, *arrays, F.expr(f"struct(tile, {piece} AS piece) AS piece"))
     )
     window = F.expr("array_join(sort_array(collect_list(piece)).piece, '') AS window")
-    return spread(pieces, *by).groupBy(*df.columns).agg(window)
+    carried = (F.first(name, ignorenulls=True).alias(name) for name in arrays)
+    return spread(pieces, *by).groupBy(*identity).agg(window, *carried).drop("arrays_hash")
 
 
 def locate_intervals(intervals: DataFrame, contigs: DataFrame, total_bases: int) -> DataFrame:

@@ -15,6 +15,7 @@ from readflow.kernels import alignment
 from readflow.kernels.batches import apply_kernel
 from readflow.operators.kmers import LEADS_INTO_REPEAT, NO_BASE, read_kmers
 from readflow.operators.ordering import block_of, with_totals_before
+from readflow.operators.pieces import join_pieces, read_sizes, with_growing_flanks
 from readflow.operators.reference import fetch_windows
 from readflow.options import SearchOptions
 from readflow.session import spread
@@ -41,16 +42,17 @@ def match_runs(reads: DataFrame, index: ReferenceIndex, options: SearchOptions)
     """
     k = options.seed_length
     kmers = index.kmers(k, options.max_occurrences)
-    rare = kmers.positions.where("NOT is_frequent").selectExpr(
-        "kmer", "contig", "start", "flipped AS ref_flipped", "before AS ref_before", "after AS ref_after"
-    )
-    frequent = kmers.frequent.selectExpr("kmer", f"{NO_BASE}Y AS ref_before", f"{NO_BASE}Y AS ref_after")
-    occurrences = index.as_join_side(rare.unionByName(frequent, allowMissingColumns=True))
     windows = read_kmers(
         reads.select("read_id", "read_len", "seq"),
         k,
         "offset int, kmer bigint, flipped boolean, before tinyint, after tinyint",
     )
+    positions = kmers.pruned("positions", windows, read_sizes(reads).n_bases)
+    rare = positions.where("NOT is_frequent").selectExpr(
+        "kmer", "contig", "start", "flipped AS ref_flipped", "before AS ref_before", "after AS ref_after"
+    )
+    frequent = kmers.frequent.selectExpr("kmer", f"{NO_BASE}Y AS ref_before", f"{NO_BASE}Y AS ref_after")
+    occurrences = index.as_join_side(rare.unionByName(frequent, allowMissingColumns=True))
     ends = on_diagonals(windows.join(occurrences, "kmer").where("before != ref_before OR after != ref_after"), k)
     ends = ends.selectExpr(
         *SEED_COLUMNS[:-1],
@@ -97,11 +99,15 @@ def maximal_matches(runs: DataFrame, reads: DataFrame, index: ReferenceIndex) ->
     """Turn stored runs into maximal exact matches, by following the cut ones through their repeats base by base."""
     extras = ["min_occ"] if "min_occ" in runs.columns else []
     runs = runs.where("contig IS NOT NULL")
-    cut = runs.where("is_cut").selectExpr(
-        *SEED_COLUMNS, *extras, "greatest(diagonal, 0) AS window_start", "diagonal + read_len AS window_end"
-    )
-    with_bases = fetch_windows(cut, index.tiles, ["read_id"]).join(reads.select("read_id", "seq"), "read_id")
-    whole = apply_kernel(with_bases, alignment.lengthen_matches, "offset int, n_bases int", consumes=["seq", "window"])
+    cut = runs.where("is_cut").selectExpr(*SEED_COLUMNS, *extras, "offset AS left", "offset + n_bases AS right")
+
+    def lengthen(pieces: DataFrame) -> DataFrame:
+        facing = exprs(window_start="greatest(diagonal + piece_start, 0)", window_end="diagonal + piece_end")
+        windows = fetch_windows(pieces.withColumns(facing), index.tiles, ["read_id"])
+        with_bases, returns = join_pieces(windows, reads.select("read_id", "seq")), "offset int, n_bases int"
+        return apply_kernel(with_bases, alignment.lengthen_matches, f"{returns}, is_open boolean", ["seq", "window"])
+
+    whole = with_growing_flanks(cut, reads, lengthen)
     whole = whole.groupBy(*SEED_COLUMNS).agg(F.count("*"), *(F.min(name).alias(name) for name in extras))
     columns = [*SEED_COLUMNS, *extras]
     return runs.where("NOT is_cut").select(*columns).unionByName(whole.select(*columns))

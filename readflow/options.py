@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass, replace
+from math import ceil, log
 
 MAX_BARCODE_LENGTH = 63
 MAX_KMER_LENGTH = 31  # two bits per base in a non-negative BIGINT
@@ -56,11 +57,14 @@ class SearchOptions:
 
     scoring: Scoring = Scoring()
     seed_length: int = 19
-    max_occurrences: int = 500  # more frequent k-mers start no seed
+    max_occurrences: int = 500  # more frequent k-mers are not paired with each of their occurrences ...
+    matches_per_repeat: int = 4  # ... but this many of the longest matches within each repeat of a read are seeds
     band: int = 100  # how far an alignment may leave a seed's diagonal
     score_drop: int = 100  # an extension ends once it has fallen this far below its best
     max_chain_gap: int = 10_000
     min_chain_weight: int = 0
+    rescore_seeds: bool = False  # drop seeds of long reads that look like chance; faster, but loses short pieces
+    drop_weak_chains: bool = False  # drop chains of few seeds within one of many, even as runners-up
     max_extra_chains: int | None = None  # overlapping and runner-up chains per read; None keeps all
     drop_ratio: float = 0.5  # a shadowed chain or hit below this share of the better one is dropped
     rival_overlap: float = 0.5  # share of the shorter read interval from which two hits are rivals
@@ -134,6 +138,7 @@ class SwOptions(SearchOptions):
 
     scoring: Scoring = Scoring.symmetric(match=1, mismatch=3, ambiguous=3, gap_open=5, gap_extend=2, clip=0)
     band: int = 50
+    drop_weak_chains: bool = True
     length_coefficient: float = 5.5  # the least score also grows with this times ln(read length)
     max_insert: int = 20_000
     rescue_mates: bool = True
@@ -171,6 +176,11 @@ class BacktrackOptions:
         if min(self.min_length, self.seed_length) <= self.max_seed_differences or self.gap_margin < 1:
             raise ValueError("min_length and seed_length must exceed max_seed_differences; gap_margin must be positive")
 
+    def piece_length(self, reference_length: int) -> int:
+        """The shortest pieces that rarely occur by chance, as far as the shortest read and the seed allow."""
+        specific = max(8, ceil(log(8 * max(reference_length, 1), 4)))
+        return min(specific, min(self.min_length, self.seed_length) - self.max_seed_differences)
+
 
 @dataclass(frozen=True)
 class ReseedOptions:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from readflow.aligners import Aligned, mem
 from readflow.functions.arithmetic import compare_share, exprs, named
 from readflow.functions.bases import normalize
-from readflow.kernels.alignment import align_in_windows
-from readflow.operators import extension, hits, insert_size, occurrences, origin, pairing, placements
+from readflow.kernels.alignment import align_in_windows, score_tandems
+from readflow.kernels.batches import apply_kernel
+from readflow.operators import extension, hits, insert_size, occurrences, origin, pairing, placements, seeds
 from readflow.operators.reads import clean_reads, with_read_ids
-from readflow.operators.reference import with_alt_marks
+from readflow.operators.reference import fetch_windows, with_alt_marks
 from readflow.options import BacktrackOptions, MemOptions, SearchOptions
 from readflow.plans.align import publish
-from readflow.session import spread
+from readflow.session import run_together, spread
 from readflow.sources import fastq, sam
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output, materialize
@@ -32,16 +33,50 @@ def list_exact_matches(
     output: Output,
     options: SearchOptions = SearchOptions(seed_length=17),
     max_listed: int = 20,
+    least_occurrences: int = 1,
 ) -> DataFrame:
-    """Publish each read's super-maximal ``matches`` with its name and length, and return them one to a row."""
+    """Publish each read's super-maximal ``matches`` with its name and length, and return them one to a row.
+
+    With ``least_occurrences`` above one, only matches that occur so often count, and their loci are not listed.
+    """
     reads = fastq.valid_reads(fastq.as_records(output.spark, source))
     reads = with_read_ids(reads.select(*fastq.RECORD_KEY, "read_name", "seq"))
-    found = occurrences.find_supermaximal(reads, index, options, max_listed).groupBy("read_id")
-    by_read = found.agg(*named(matches="sort_array(collect_list(struct(q_start, q_end, n_occ, loci)))"))
+    if least_occurrences > 1:
+        found = occurrences.find_common_matches(reads, index, options, least_occurrences)
+        found = found.withColumn("loci", F.expr("string(NULL)"))
+    else:
+        found = occurrences.find_supermaximal(reads, index, options, max_listed)
+    matches = named(matches="sort_array(collect_list(struct(q_start, q_end, n_occ, loci)))")
+    by_read = found.groupBy("read_id").agg(*matches)
     stored = output.write_table("matches", reads.join(by_read, "read_id", "left").drop("read_id", "seq"))
     return stored.select(*fastq.RECORD_KEY, F.inline("matches"))
 
 
+def place_repeat_reads(
+    source: fastq.FastqInput, index: ReferenceIndex, options: MemOptions = MemOptions()
+) -> DataFrame:
+    """The primary lines of the reads that hold a k-mer over the cap, each aligned on its own.
+
+    ``match_len`` is the length of a read's longest exact match, and ``n_copies`` counts all its occurrences.
+    """
+    reads = with_read_ids(fastq.valid_reads(fastq.as_records(index.spark, source)))
+    in_repeats = seeds.measure_repeats(reads, index, options).where("repeat_bases > 0").select(*reads.columns)
+    alone = exprs(template_no="read_id", mate="0", read_group="string(NULL)")
+    reads = materialize(in_repeats.withColumns(alone), "repeat-reads")
+
+    def longest_matches() -> DataFrame:
+        longest = "max(struct(q_end - q_start AS match_len, -q_start, n_occ AS n_copies)) AS longest"
+        matches = occurrences.find_supermaximal(reads, index, options, max_listed=0)
+        by_read = matches.groupBy("read_id").agg(F.expr(longest))
+        return by_read.select("read_id", "longest.match_len", "longest.n_copies")
+
+    def primary_lines() -> DataFrame:
+        return materialize(mem.align(reads, index, None, options, paired=False).records.where("line_no = 0"), "lines")
+
+    matches, lines = run_together(index.spark, longest_matches, primary_lines)
+    return lines.join(matches, "read_id")
+
+
 def store_placements(
     source: fastq.FastqInput,
     runs: DataFrame,
@@ -60,6 +95,32 @@ def searched_bases(searched_reads: DataFrame) -> DataFrame:
     return searched_reads.select("read_id", normalize("seq").alias("seq"))
 
 
+def _rescue_windows(
+    kept: DataFrame, searched_reads: DataFrame, runs: DataFrame, index: ReferenceIndex, options: MemOptions
+) -> DataFrame:
+    models = insert_size.models_in_force(insert_size.learn_orientations(kept, options), runs)
+    reads = searched_reads.withColumn("read_len", F.length("seq"))
+    tries = hits.in_range(pairing.plan_rescues(kept, reads, materialize(models, "sizes"), options), index.contigs)
+    return tries.withColumnsRenamed({"search_start": "window_start", "search_end": "window_end"})
+
+
+def score_rescue_tandems(
+    findings: DataFrame,
+    searched_reads: DataFrame,
+    runs: DataFrame,
+    index: ReferenceIndex,
+    options: MemOptions = MemOptions(),
+) -> DataFrame:
+    """For each successful try of ``rescue_mates``: how well the mate fits a shifted copy, and the ``mapq_cap``."""
+    kept = materialize(hits.drop_redundant(findings, options), "hits")
+    windows = _rescue_windows(kept, searched_reads, runs, index, options)
+    along_anchor = windows.withColumn("backwards", F.expr("(strand = '-') = (orientation IN ('FF', 'RR'))"))
+    settings = {"returns": "score int, tandem_score int", "scoring": options.scoring, "least": options.seed_score}
+    with_bases = fetch_windows(along_anchor, index.tiles, ["read_id"]).join(searched_bases(searched_reads), "read_id")
+    scored = apply_kernel(with_bases, score_tandems, consumes=["seq", "window"], **settings)
+    return scored.withColumn("mapq_cap", F.expr(pairing.tandem_cap(options)))
+
+
 def rescue_mates(
     findings: DataFrame,
     searched_reads: DataFrame,
@@ -74,13 +135,9 @@ def rescue_mates(
     hit_id, but the ``anchor_hit_id`` that led to them.
     """
     kept = materialize(hits.drop_redundant(findings, options), "hits")
-    models = insert_size.models_in_force(insert_size.learn_orientations(kept, options), runs)
-    reads = searched_reads.withColumn("read_len", F.length("seq"))
-    tries = hits.in_range(pairing.plan_rescues(kept, reads, materialize(models, "sizes"), options), index.contigs)
-    windows = tries.withColumnsRenamed({"search_start": "window_start", "search_end": "window_end"})
-    found = extension.align_windows(
-        windows, searched_bases(reads), index, align_in_windows, scoring=options.scoring, least=options.seed_score
-    )
+    windows, bases = _rescue_windows(kept, searched_reads, runs, index, options), searched_bases(searched_reads)
+    settings = {"scoring": options.scoring, "least": options.seed_score}
+    found = extension.align_windows(windows, bases, index, align_in_windows, **settings)
     rescued = materialize(found.select("anchor_hit_id", "orientation", *hits.FINDING), "rescued")
 
     together = kept.select("hit_id", *hits.FINDING).unionByName(rescued, allowMissingColumns=True)

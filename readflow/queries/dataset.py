@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readflow.options import SearchOptions
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output, hadoop_path, scratch_folder, session_folder
 from readflow.sources.tables import read_table
@@ -43,8 +42,8 @@ class Dataset:
 
     def build_index(self, with_kmers: bool = True) -> ReferenceIndex:
         tables = self["reference_lines"], self["alt_placements"]
-        seed_lengths = (SearchOptions().seed_length,) if with_kmers else ()
-        return ReferenceIndex.build(*tables, self.index_location(), seed_lengths)
+        without_kmers = {} if with_kmers else {"seed_lengths": (), "backtrack": None}
+        return ReferenceIndex.build(*tables, self.index_location(), **without_kmers)
 
     def index(self) -> ReferenceIndex:
         """The stored index, built if there is none. One that ends with the session gets k-mers only on demand."""

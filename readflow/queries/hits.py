@@ -37,7 +37,8 @@ def _marked(findings: DataFrame) -> DataFrame:
 
 def _survivors(data: Dataset) -> DataFrame:
     supported = hits.with_scan_support(_findings(data, "scans"))
-    return hits.resolve_overlaps(hits.drop_redundant(supported, SwOptions()), SwOptions())
+    survivors = hits.resolve_overlaps(hits.drop_redundant(supported, SwOptions()), SwOptions())
+    return survivors.withColumn("mapq", hits.sw_mapq(SwOptions()))
 
 
 def _models(kept: DataFrame, data: Dataset) -> DataFrame:
@@ -177,6 +178,13 @@ def rescue_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rescue_tandem_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each rescued mate fits a shifted copy in its window, and the cap that this puts on its quality."""
+    data = Dataset(spark, data_dir)
+    scored = search.score_rescue_tandems(_findings(data), data["searched_reads"], data["seq_runs"], data.index())
+    return scored.select("anchor_hit_id", "orientation", "read_id", "score", "tandem_score", "mapq_cap")
+
+
 def hit_origin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from control reads how likely a hit is its read's true origin, and predict that for every hit."""
     data = Dataset(spark, data_dir)

@@ -5,16 +5,28 @@ from __future__ import annotations
 import hashlib
 import threading
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from readflow.operators import kmers, reference
+from readflow.operators import kmers, reference, repeats
+from readflow.options import BacktrackOptions
 from readflow.session import run_together
 from readflow.sources import fasta
-from readflow.sources.storage import Output, exists, materialize, save_table, session_folder
+from readflow.sources.storage import (
+    Output,
+    exists,
+    hadoop_path,
+    materialize,
+    read_buckets,
+    save_buckets,
+    save_table,
+    session_folder,
+)
 
 _SCHEMAS = {
     "contigs": "contig_no bigint, contig string, comment string, n_bases bigint, global_offset bigint, is_alt boolean",
@@ -25,9 +37,12 @@ _SCHEMAS = {
     "frequent": "kmer bigint, n_occ bigint",
     "positions": """kmer bigint, is_frequent boolean, contig string, start bigint,
         flipped boolean, before tinyint, after tinyint""",
+    "contexts": "text string, is_alt boolean, places array<struct<contig: string, start: bigint, flip: boolean>>",
 }
 _PART = "index"
 _MAX_HASHED_ROWS_PER_TASK = 2_000_000
+_FEW_BUCKETS, _SMALLEST_BUCKET = 8, 50_000
+_PRUNING_GAIN = 4  # pruning costs a job one more pass over its k-mers, so the reference must have this many times more
 _kmer_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
@@ -35,12 +50,25 @@ _kmer_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 class KmerTables:
     """The reference's k-mers: ``counts`` of all, the ``frequent`` ones over the cap, and all ``positions``."""
 
-    k: int
-    max_occurrences: int
+    index: ReferenceIndex
+    folder: str
     counts: DataFrame
     frequent: DataFrame
     positions: DataFrame
 
+    def pruned(self, table: str, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """The rows of "counts" or "positions" that a join to ``wanted``, with about ``n_wanted`` k-mers, needs.
+
+        A job with far fewer k-mers than the reference sends them to the table's buckets, and only what they find is
+        shuffled. A larger job gets the whole table, which then costs no more to shuffle than its own k-mers.
+        """
+        if _PRUNING_GAIN * n_wanted > self.index.size.n_bases:
+            return getattr(self, table)
+        spark, n_buckets = self.index.spark, self.index.n_buckets
+        buckets = read_buckets(spark, f"{self.folder}/{table}", _SCHEMAS[table], "kmer", n_buckets)
+        distinct = wanted.select("kmer").distinct().repartition(n_buckets, "kmer")
+        return buckets.join(distinct.hint("shuffle_hash"), "kmer", "left_semi")
+
 
 @dataclass(frozen=True)
 class ReferenceIndex:
@@ -69,8 +97,12 @@ class ReferenceIndex:
         folder: str,
         seed_lengths: tuple[int, ...] = (19,),
         max_occurrences: int = 500,
+        backtrack: BacktrackOptions | None = BacktrackOptions(),
     ) -> ReferenceIndex:
-        """Index FASTA lines (file_id, line_no, line_text). The result replaces the folder's earlier index."""
+        """Index FASTA lines (file_id, line_no, line_text). The result replaces the folder's earlier index.
+
+        It holds the tables for seeds of ``seed_lengths``, and those of the bounded-difference aligner ``backtrack``.
+        """
         spark = fasta_lines.sparkSession
         lines = fasta.label_lines(fasta_lines, "file_id")
         records = materialize(fasta.list_records(lines, "file_id", []), "fasta-records")
@@ -82,15 +114,21 @@ class ReferenceIndex:
                 lambda: save_table(reference.catalogue_contigs(records, alt_placements), f"{version}/contigs"),
                 lambda: save_table(ignored, f"{version}/ignored_records"),
             )
-            run_together(
-                spark,
-                lambda: save_table(reference.find_holes(tiles), f"{version}/holes"),
-                *(
-                    lambda k=k: _write_kmers(tiles, k, max_occurrences, f"{version}/{_kmer_part(k, max_occurrences)}")
-                    for k in seed_lengths
-                ),
-            )
-        return cls(spark, version)
+            index = cls(spark, version)
+
+            def write_kmers(k: int, cap: int, max_ambiguous: int = 0) -> None:
+                index._write_kmers(k, cap, max_ambiguous, f"{version}/{_kmer_part(k, cap, max_ambiguous)}")
+
+            def write_seed_tables(k: int) -> None:
+                write_kmers(k, max_occurrences)
+                index._write_contexts(k, max_occurrences, f"{version}/{_context_part(k, max_occurrences)}")
+
+            writes = [partial(write_seed_tables, k) for k in set(seed_lengths)]
+            if backtrack:
+                k = backtrack.piece_length(index.size.n_bases)
+                writes.append(partial(write_kmers, k, backtrack.frequent_occurrences, backtrack.max_seed_differences))
+            run_together(spark, lambda: save_table(reference.find_holes(tiles), f"{version}/holes"), *writes)
+        return index
 
     def _table(self, name: str, folder: str | None = None) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{folder or self.folder}/{name}")
@@ -124,23 +162,54 @@ class ReferenceIndex:
         """``n_contigs`` and ``n_bases`` of the whole reference."""
         return self.contigs.selectExpr("count(*) AS n_contigs", "coalesce(sum(n_bases), 0) AS n_bases").first()
 
-    def kmers(self, k: int, max_occurrences: int, max_ambiguous: int = 0) -> KmerTables:
-        """The k-mer tables. Those that were not stored with the index are derived once per session.
+    @cached_property
+    def version(self) -> str:
+        """Text that tells this build of the index from any other, even from a later one at the same path."""
+        file_system, located = hadoop_path(self.spark, f"{self.folder}/contigs")
+        written = file_system.getFileStatus(located)
+        return f"{written.getPath().toString()} {written.getModificationTime()}"
+
+    @property
+    def n_buckets(self) -> int:
+        """Into how many buckets the k-mer tables are hashed."""
+        n_bases = max(self.size.n_bases, 1)
+        return max(min(_FEW_BUCKETS, ceil(n_bases / _SMALLEST_BUCKET)), ceil(n_bases / _MAX_HASHED_ROWS_PER_TASK))
 
-        Windows with up to ``max_ambiguous`` unknown bases are included, with A in place of N.
-        """
-        part = _kmer_part(k, max_occurrences, max_ambiguous)
+    def kmers(self, k: int, max_occurrences: int, max_ambiguous: int = 0) -> KmerTables:
+        """The k-mer tables. Windows with up to ``max_ambiguous`` unknown bases are included, with A in place of N."""
+        settings = k, max_occurrences, max_ambiguous
+        folder = self._located(_kmer_part(*settings), partial(self._write_kmers, *settings))
+        return KmerTables(self, folder, *(self._table(name, folder) for name in ("counts", "frequent", "positions")))
+
+    def repeat_contexts(self, k: int, max_occurrences: int) -> DataFrame:
+        """What follows the k-mers over the cap, as ``repeats.list_contexts`` gives it."""
+        write = partial(self._write_contexts, k, max_occurrences)
+        return self._table("contexts", self._located(_context_part(k, max_occurrences), write))
+
+    def _located(self, part: str, write: Callable[[str], None]) -> str:
+        """The folder of a part. One that was not stored with the index is derived once per session."""
         folder = f"{self.folder}/{part}"
-        if not exists(self.spark, folder):
-            name = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
-            derived = Output(self.spark, f"{session_folder(self.spark)}/derived-{name}")
-            with _kmer_locks[folder]:
-                if derived.current(part) is None:
-                    with derived.publish(part) as version:
-                        _write_kmers(self.tiles, k, max_occurrences, version, max_ambiguous)
-            folder = derived.current(part)
-        tables = (self._table(name, folder) for name in ("counts", "frequent", "positions"))
-        return KmerTables(k, max_occurrences, *tables)
+        if exists(self.spark, folder):
+            return folder
+        name = hashlib.sha256(self.version.encode()).hexdigest()[:16]
+        derived = Output(self.spark, f"{session_folder(self.spark)}/derived-{name}")
+        with _kmer_locks[folder]:
+            if derived.current(part) is None:
+                with derived.publish(part) as version:
+                    write(version)
+        return derived.current(part)
+
+    def _write_kmers(self, k: int, max_occurrences: int, max_ambiguous: int, folder: str) -> None:
+        occurrences = kmers.reference_kmers(self.tiles, k, max_ambiguous).repartition(self.n_buckets, "kmer")
+        counts = occurrences.groupBy("kmer").agg(F.count("*").alias("n_occ"))
+        save_buckets(counts, f"{folder}/counts", "kmer", self.n_buckets)
+        frequent = self._table("counts", folder).where(F.col("n_occ") > max_occurrences).hint("rebalance")
+        positions = kmers.mark_repeat_borders(occurrences, save_table(frequent, f"{folder}/frequent"), k)
+        save_buckets(positions, f"{folder}/positions", "kmer", self.n_buckets)
+
+    def _write_contexts(self, k: int, max_occurrences: int, folder: str) -> None:
+        frequent = self.kmers(k, max_occurrences).positions.where("is_frequent")
+        repeats.list_contexts(frequent, self.tiles, self.contigs, k).write.parquet(f"{folder}/contexts")
 
     def as_join_side(self, per_base_rows: DataFrame) -> DataFrame:
         """Hint how to join a table of about one row per reference base: it is shuffled, never broadcast.
@@ -151,12 +220,9 @@ class ReferenceIndex:
         return per_base_rows.hint("shuffle_hash" if share <= _MAX_HASHED_ROWS_PER_TASK else "merge")
 
 
-def _kmer_part(k: int, max_occurrences: int, max_ambiguous: int = 0) -> str:
-    return f"kmers-{k}-{max_occurrences}-{max_ambiguous}"
+def _kmer_part(k: int, max_occurrences: int, max_ambiguous: int) -> str:
+    return f"kmer-buckets-{k}-{max_occurrences}-{max_ambiguous}"
 
 
-def _write_kmers(tiles: DataFrame, k: int, max_occurrences: int, folder: str, max_ambiguous: int = 0) -> None:
-    occurrences = kmers.reference_kmers(tiles, k, max_ambiguous)
-    counts = save_table(occurrences.groupBy("kmer").agg(F.count("*").alias("n_occ")), f"{folder}/counts")
-    frequent = save_table(counts.where(F.col("n_occ") > max_occurrences).hint("rebalance"), f"{folder}/frequent")
-    save_table(kmers.mark_repeat_borders(occurrences, frequent), f"{folder}/positions")
+def _context_part(k: int, max_occurrences: int) -> str:
+    return f"repeats-{k}-{max_occurrences}"

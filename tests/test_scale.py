@@ -1,6 +1,7 @@
 """What must hold for the jobs to work on a cluster: plans, hot keys, lost tasks and any partitioning."""
 
 import re
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from readflow.cli import QUERIES
-from readflow.operators import clusters, duplicates, hits, ordering, seeds, skew
-from readflow.options import SearchOptions
+from readflow.operators import alleles, clusters, duplicates, hits, ordering, origin, reference, seeds, skew
+from readflow.options import MemOptions, SearchOptions, TypingOptions
 from readflow.queries import align
 from readflow.queries.dataset import Dataset
 from readflow.sources import sam
@@ -117,6 +118,51 @@ def test_copies_of_a_hit_are_collapsed_before_a_read_is_gathered(spark, world):
     assert [(row.hit_id, row.n_copies) for row in findings.collect()] == [(5, 50_000)]
 
 
+@pytest.mark.parametrize(("q_start", "n_primary"), [("id div 2 % 7", 1), ("100 * (id div 2)", 50_000)])
+def test_a_read_with_very_many_different_hits_takes_seconds(spark, q_start, n_primary):
+    """Every second hit nearly repeats the one before it."""
+    read = ["1L read_id", "1L run_id", "1L template_no", "0 AS mate", "9999999 AS read_len", "0D AS repeat_frac"]
+    place = ["'c' AS contig", "'+' AS strand", "30 * (id div 2) + id % 2 AS ref_start", "ref_start + 90 AS ref_end"]
+    scored = [f"int({q_start}) AS q_start", "q_start + 90 AS q_end", "int(90 - id % 2) AS score", "0 AS tandem_score"]
+    many = spark.range(100_000).selectExpr("id AS hit_id", *read, *place, *scored, "false AS is_alt")
+    options, started = MemOptions(), time.monotonic()
+    rated = hits.rate_hits(hits.mark_primary(hits.drop_redundant(many, options), options), options)
+    assert rated.selectExpr("count(*)", "max(hit_id % 2)", "count(role)").first() == (50_000, 0, n_primary)
+    assert len(origin.describe_hits(many.withColumn("is_origin", F.lit(False)), options).toArrow()) == 100_000
+    assert time.monotonic() - started < 120
+
+
+def test_a_gene_with_thousands_of_alleles_is_typed_through_their_classes(spark, monkeypatch):
+    def counting(df, label):
+        sizes[label] = (stored := materialize(df, label)).count()
+        return stored
+
+    sizes, errors = {}, "if(id = if(contig = 'one', 7, 1500), 0, 1 + pmod(hash(id, contig), 4))"
+    monkeypatch.setattr(alleles, "materialize", counting)
+    exon_matches = spark.range(2000).withColumn("contig", F.explode(F.lit(["one", "two"])))
+    exon_matches = exon_matches.selectExpr(
+        *["1L AS donor_id", "format_string('G*%04d:01_2', id) AS exon_name", "0 AS flag", "contig"],
+        *["300 AS contig_len", "1 AS pos", "'200M' AS cigar", f"int({errors}) AS nm"],
+    )
+    calls = alleles.call_genotypes(alleles.read_matches(exon_matches), TypingOptions()).collect()
+    assert [(call.allele1, call.allele2, call.total_cost) for call in calls] == [("G*0007:01", "G*1500:01", 0)]
+    assert sizes["class-pairs"] < 500
+
+
+def test_intervals_of_the_whole_reference_are_located_on_contigs(spark):
+    catalogue = [("a", 0, 5000), ("empty", 5000, 0), ("b", 5000, 100)]
+    contigs = spark.createDataFrame(catalogue, ["contig", "global_offset", "n_bases"])
+    expected = [
+        (4990, 5000, "ok", "a", "+", 4990, 5000),
+        (4990, 5001, "bridges_contigs", None, None, None, None),
+        (5090, 5110, "bridges_strands", None, None, None, None),
+        (5100, 5130, "ok", "b", "-", 70, 100),
+        (10_190, 10_200, "ok", "a", "-", 0, 10),
+    ]
+    intervals = spark.createDataFrame([row[:2] for row in expected], ["global_start", "global_end"])
+    assert_same_rows(reference.locate_intervals(intervals, contigs, 5100).collect(), expected)
+
+
 def test_a_hot_key_of_a_join_to_a_summary_is_split_between_tasks(spark):
     rows = spark.range(0, 30_000, 1, 6).selectExpr("if(id % 3 = 0, id, -1) AS key", "md5(string(id)) AS text")
     with configured(spark, SMALL_CLUSTER):
