@@ -9,16 +9,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from readflow.aligners import DEFAULT_OPTIONS, AlignerOptions
 from readflow.api import Alignment
 from readflow.options import MemOptions
-from readflow.plans.align import align_long_reads
+from readflow.plans.align import align_sequence_files
 from readflow.plans.submission import run_submitted
 from readflow.queries import align, alignments, genotyping, hits, reads, reference, seeds
 from readflow.queries.dataset import INDEX_SETTING, OUTPUT_SETTING, Dataset
 from readflow.session import start_session
-from readflow.sources import fasta, sam
+from readflow.sources import fasta, sam, text
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output
 
@@ -67,9 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     one_run.add_argument("--splits", type=int, help="the most SAM files to write")
     one_run.add_argument("--single-file", action="store_true")
 
-    sequences = command("align-fasta", _align_fasta)
-    sequences.add_argument("fasta")
-    sequences.add_argument("--preset", default="assembly")
+    sequences = command("align-files", _align_files)
+    sequences.add_argument("files", nargs="+", help="files or folders, with file names that differ")
+    sequences.add_argument("--preset", help="single_molecule, pore or assembly; without one, for short reads")
 
     submit = command("submit", _submit)
     submit.add_argument("tables", help="a folder with seq_runs.parquet and fastq_records.parquet")
@@ -121,10 +122,13 @@ def _with_setting(options: AlignerOptions, name: str, value: object) -> AlignerO
     return replace(options, **{head: _with_setting(getattr(options, head), rest, value) if rest else value})
 
 
-def _align_fasta(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Align assembled contigs or long reads from a FASTA file."""
+def _align_files(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Align single reads, long reads or contigs from FASTA or FASTQ files, whose lines may be wrapped."""
     index, output = ReferenceIndex.load(spark, given.index), Output(spark, given.output)
-    align_long_reads(fasta.read_sequences(spark, given.fasta, given.preset), index, output, [given.preset])
+    lines = text.read_lines(spark, given.files)
+    if repeated := lines.groupBy("file_name").agg(F.count_distinct("file_path").alias("n")).where("n > 1").first():
+        raise SystemExit(f"several files are named {repeated.file_name}")
+    align_sequence_files(lines, index, output, MemOptions.preset(given.preset) if given.preset else MemOptions())
     print(output.current("sam"))
 
 

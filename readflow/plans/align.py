@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from readflow import aligners
 from readflow.aligners import Aligned, AlignerOptions, backtrack
-from readflow.functions.arithmetic import named
+from readflow.functions.arithmetic import exprs, named
 from readflow.functions.bases import at_offset_33, normalize
 from readflow.operators import mates
 from readflow.operators.alignments import recover_reads
-from readflow.operators.reads import distinct_long_reads
+from readflow.operators.reads import distinct_long_reads, with_read_ids
 from readflow.options import BacktrackOptions, MemOptions, SwOptions
 from readflow.session import run_together
-from readflow.sources import fastq, sam
+from readflow.sources import fastq, sam, sequences
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output, materialize
 
@@ -130,6 +130,23 @@ def align_long_reads(
     return publish(Aligned(records), sam.Header(index=index, program="align-long"), output, ["line_no"], layout)
 
 
+def align_sequence_files(
+    lines: DataFrame, index: ReferenceIndex, output: Output, options: MemOptions | SwOptions = MemOptions()
+) -> DataFrame:
+    """Align each record of FASTA, wrapped FASTQ or mixed files, given as (file_name, line_no, line_text), on its own.
+
+    Publishes ``sam`` with one folder per file, and the faulty records with their lines as ``quarantine``. Returns
+    the SAM records with their file_name, and their header's line number as ``position``.
+    """
+    records = materialize(sequences.parse_sequences(lines), "sequences")
+    reads = records.where("reason IS NULL").selectExpr("file_name", "line_no AS position", "read_name", "seq", "qual")
+    alone = exprs(run_id="0L", template_no="read_id", mate="0", comment="string(NULL)", read_group="string(NULL)")
+    aligned = aligners.align(with_read_ids(reads).withColumns(alone), index, None, options, paired=False)
+    refused = records.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "lines")
+    header, layout = sam.Header(index=index, program="align-files"), sam.FileLayout(["file_name"])
+    return publish(aligned, header, output, ["line_no"], layout, quarantine=refused)
+
+
 def realign(
     source: sam.SamInput, runs: DataFrame, index: ReferenceIndex, output: Output, options: MemOptions = MemOptions()
 ) -> DataFrame:

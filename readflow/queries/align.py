@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readflow.aligners import AlignerOptions
-from readflow.operators.hits import hit_type
+from readflow.operators.hits import hit_type, in_range, usable_hits
 from readflow.operators.ordering import with_row_numbers
 from readflow.operators.reads import least_score
+from readflow.operators.records import unknown_reference_bases
 from readflow.options import BacktrackOptions, MemOptions, SwOptions
-from readflow.plans import align, submission, workflow
+from readflow.plans import accuracy, align, search, submission, workflow
 from readflow.queries.dataset import Dataset
 from readflow.sources.fastq import RECORD_KEY
 from readflow.sources.storage import Output
@@ -30,6 +31,21 @@ def align_single_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(*RECORD_KEY, "read_name", *LINE)
 
 
+def align_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align single-end reads and report every secondary alignment too; one row per SAM line."""
+    data, options = Dataset(spark, data_dir), MemOptions(report_secondary=True)
+    inputs = data["fastq_records"], data["seq_runs"], data.index()
+    records = align.align_fastq(*inputs, data.output("align_all_hits"), options, ["single"])
+    return records.select(*RECORD_KEY, "line_no", "read_name", *LINE)
+
+
+def place_repeat_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the reads from high-copy repeats, and show how many copies their longest exact match has."""
+    data = Dataset(spark, data_dir)
+    lines = search.place_repeat_reads(data["fastq_records"], data.index())
+    return lines.select(*RECORD_KEY, "match_len", "n_copies", *LINE)
+
+
 def align_paired_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each run's two files, learn its fragment size and align both mates together; one row per read."""
     data = Dataset(spark, data_dir)
@@ -63,6 +79,14 @@ def align_backtrack_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read_table("combinations")
 
 
+def backtrack_paired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of cleaned pairs placed end to end, with rescued mates and the qualities of the reads alone."""
+    data = Dataset(spark, data_dir)
+    lines = _primary_lines(data, data.output("backtrack_paired_lines"), BacktrackOptions(), "paired")
+    placement = ["flag", "contig", "pos", "mapq", "cigar"]
+    return lines.selectExpr(*RECORD_KEY, *placement, *MATE, "own_mapq AS sm", "lesser_mapq AS am")
+
+
 def align_sw_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align capillary reads locally, splitting joined molecules; one row per read with its best line."""
     data, options = Dataset(spark, data_dir), SwOptions()
@@ -71,6 +95,17 @@ def align_sw_single(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.where("line_no = 0").selectExpr("long_id", f"{least_score(options)} AS min_score", *LINE)
 
 
+def sw_alignment_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mapped line of the capillary reads, with the evidence from which its mapping quality follows."""
+    data = Dataset(spark, data_dir)
+    output = data.output("sw_alignment_evidence")
+    records = align.align_long_reads(data["long_reads"], data.index(), output, ["capillary"], SwOptions())
+    return records.where("contig IS NOT NULL").selectExpr(
+        *["long_id", "line_no AS piece_no", "contig", "strand", "pos", "cigar", "score", "sub_score", "n_anchors"],
+        *[f"coalesce({unknown_reference_bases()}, 0) AS n_ambiguous", "support", "mapq"],
+    )
+
+
 def align_sw_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align pairs with the local long-read aligner, placing missing mates near their mapped mates."""
     data = Dataset(spark, data_dir)
@@ -102,13 +137,21 @@ def realign_from_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr("run_id", "read_name", "old_mate AS mate", "read_group", *LINE, *MATE)
 
 
+def aligner_accuracy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the searched reads with all three aligners, and say where each puts the control reads of known origin."""
+    data = Dataset(spark, data_dir)
+    index, reads = data.index(), data["searched_reads"]
+    origins = in_range(usable_hits(data["candidate_hits"].where("is_origin"), reads), index.contigs)
+    return accuracy.compare_aligners(reads, origins, data["seq_runs"], index, data.output("aligner_accuracy_check"))
+
+
 def run_submitted_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run's settings and align it as it asks; one row per run with its status and counts."""
     data = Dataset(spark, data_dir)
     data.index()
     output = data.output("run_submitted_alignments")
     statuses = submission.run_submitted(data["fastq_records"], data["seq_runs"], data.index_location(), output)
-    return statuses.drop("sam_folder")
+    return statuses.drop("sam_folder", "fingerprint")
 
 
 def map_mark_sort_workflow(spark: SparkSession, data_dir: str) -> DataFrame:

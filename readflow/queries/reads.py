@@ -108,6 +108,14 @@ def merge_overlapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_overlapping(data["fastq_records"], data["seq_runs"], data.output("merge_overlapping_pairs"))
 
 
+def merge_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each paired run's pairs under each outcome of merging their mates, zeros included."""
+    data = Dataset(spark, data_dir)
+    runs = data["seq_runs"]
+    merged = merging.merge_pairs(mates.pairs_of(mates.match_files(data["fastq_records"], runs)), runs, MergeOptions())
+    return merging.count_outcomes(merged, runs.where("layout = 'paired'").select("run_id"))
+
+
 def approx_distinct_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's distinct seed-length k-mers, to judge its complexity and size the seed search."""
     reads = valid_reads(Dataset(spark, data_dir)["fastq_records"]).withColumn("seq", normalize("seq"))

@@ -67,20 +67,6 @@ def list_records(labelled: DataFrame, file_key: str, name_scope: Sequence[str])
     return records.withColumn("ignored", ignored).drop("header", "place", "first_place")
 
 
-def read_sequences(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The records of one FASTA file as long reads of this kind, without qualities or donor."""
-    labelled = label_lines(read_fasta_lines(spark, [path]), "file_id")
-    return labelled.groupBy(F.col("record_no").alias("long_id")).agg(
-        *named(
-            read_name="max(if(is_header, regexp_extract(line_text, '^>([^ \\t]*)', 1), NULL))",
-            donor_id="bigint(NULL)",
-            kind=F.lit(kind),
-            seq="array_join(sort_array(collect_list(struct(line_no, letters))).letters, '')",
-            qual="string(NULL)",
-        )
-    )
-
-
 def join_qualities(lines: DataFrame) -> DataFrame:
     """Give the records of each ``.fasta`` file the numeric qualities of the ``.qual`` file named alike.
 

@@ -115,14 +115,33 @@ def checked_hit(tables, bases, line, scores=DEFAULT_SCORES, clip_penalty=5):
     return hit
 
 
+def searched_read(tables, bases, run_id=None):
+    """A read with its seeded hits, chosen and rated by the rules for stored hits."""
+    hits = [carried_on(tables, bases, hit) for hit in seeded_hits(tables, bases)]
+    read = Row(run_id=run_id, bases=bases, repeats=repeat_share(tables, bases), hits=hits)
+    stored.select(read)
+    return read
+
+
+def repeat_share(tables, bases):
+    counts = window_counts(tables, bases)
+    return len({at + step for at, count in enumerate(counts) if count > CAP for step in range(19)}) / len(bases)
+
+
+@cache
+def unseeded_score(tables, bases, scores=DEFAULT_SCORES):
+    """``due_score`` by full dynamic programming against every contig that shares a 19-mer, however frequent."""
+    words = {(strand, orient(bases, strand)[at : at + 19]) for strand in "+-" for at in range(len(bases) - 18)}
+    starts = {(contig, strand, start // 500) for strand, word in words for contig, start in tables.forward_places(word)}
+    windows = ((contig, strand, max(0, 500 * at - 300), 500 * at + 800) for contig, strand, at in starts)
+    return due_score([best_hit(tables, bases, *window, scores) for window in windows])
+
+
 def paired_choices(tables, pairs):
     """For pairs of (run_id, bases, bases): each mate's (hit, proper, mapq) by the rules for stored hits."""
     searched = []
     for run_id, *mates in pairs:
-        copies = ([carried_on(tables, bases, hit) for hit in seeded_hits(tables, bases)] for bases in mates)
-        searched.append([Row(run_id=run_id, bases=b, repeats=0, hits=hits) for b, hits in zip(mates, copies)])
-        for read in searched[-1]:
-            stored.select(read)
+        searched.append([searched_read(tables, bases, run_id) for bases in mates])
     models = stored.models_in_force(tables, searched)
     for pair in searched:
         for read, other in permutations(pair):

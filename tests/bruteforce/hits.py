@@ -6,7 +6,18 @@ from functools import cache
 from itertools import permutations, product
 from statistics import fmean, pstdev
 
-from tests.bruteforce.basics import Row, flip, global_score, grouped, local_score, nearest, normalize, orient, shared
+from tests.bruteforce.basics import (
+    Row,
+    flip,
+    global_score,
+    grouped,
+    local_score,
+    nearest,
+    normalize,
+    orient,
+    score_rows,
+    shared,
+)
 from tests.bruteforce.reads import min_sw_score
 
 
@@ -363,3 +374,14 @@ def rescues(tables):
             if score >= 19:
                 found[anchor.hit_id, orientation] = other, strand, score, anchor.contig, start, end
     return found
+
+
+def rescue_tandem_scores(tables):
+    anchors = {hit.hit_id: hit for hit in tables.candidate_hits}
+    for (anchor_id, orientation), (read, strand, score, contig, start, end) in rescues(tables).items():
+        step = 1 if anchors[anchor_id].strand == "+" else -1
+        mate, window = orient(read.bases, strand)[::step], tables.contigs[contig][start:end][::step]
+        values = [max(column) for column in zip(*(row.tolist() for row in score_rows(mate, window, local=True)))][1:]
+        far = (at for at in range(len(values)) if abs(at - values.index(score)) > score)
+        tandem = max((values[at] for at in far if values[at] >= max(19, *values[at : at + 2])), default=0)
+        yield anchor_id, orientation, read.read_id, score, tandem, nearest(6.02 * (score - tandem))

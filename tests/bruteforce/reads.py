@@ -271,6 +271,32 @@ def merge_overlapping_pairs(tables):
             yield from ((a.run_id, a.record_no, read.file_no, a.name, code, read.seq, read.qual) for read in (a, b))
 
 
+def merge_outcome_report(tables):
+    outcomes = """merged low_score long_left_end long_right_end large_second_score gapped_overlap inconsistent_overlap
+        tandem_overlap high_error_sum""".split()
+    counts = Counter((run_id, code) for run_id, _, mate, _, code, *_ in merge_overlapping_pairs(tables) if mate != 2)
+    for run in (run for run in tables.seq_runs if run.layout == "paired"):
+        yield from ((run.run_id, code, name, counts[run.run_id, code]) for code, name in enumerate(outcomes))
+
+
+def sequence_records(lines):
+    """(line_no, name, bases, qualities, is_sound) of each record in the lines of a FASTA, FASTQ or mixed file."""
+    lines, at = [line.removesuffix("\r") for line in lines], 0
+    while at < len(lines):
+        header, at, seq, qual = at, at + 1, "", None
+        if not lines[header].startswith((">", "@")):
+            continue
+        while at < len(lines) and not lines[at].startswith((">", "@", "+")):
+            seq, at = seq + lines[at], at + 1
+        if at < len(lines) and lines[at].startswith("+"):
+            qual, at = "".join(lines[at + 1 : at + 2]), at + 2
+            while at < len(lines) and len(qual) < len(seq):
+                qual, at = qual + lines[at], at + 1
+        name = name_and_comment(lines[header])[0]
+        fits = qual is None or (len(qual) == len(seq) and all("!" <= letter <= "~" for letter in qual))
+        yield header, name, seq, qual, bool(name and seq and fits)
+
+
 def count_kmers(sequences, k=19):
     windows = (seq[at : at + k] for seq in sequences for at in range(len(seq) - k + 1))
     return Counter(min(window, revcomp(window)) for window in windows if "N" not in window)

@@ -5,12 +5,13 @@ from collections import Counter
 
 import pytest
 
-from readflow.queries import align
+from readflow.queries import align, seeds
 from tests.bruteforce import aligners as slow
 from tests.bruteforce import alignments as slow_sam
-from tests.bruteforce.basics import Row, clips, grouped, local_score, orient, parse_cigar, replay
-from tests.bruteforce.hits import are_rivals, relation, sam_fields
+from tests.bruteforce.basics import Row, clips, grouped, local_score, orient, parse_cigar, replay, total
+from tests.bruteforce.hits import are_rivals, in_range, relation, sam_fields, searched, searched_pairs, select
 from tests.bruteforce.reads import cleaned, interleaved_templates, min_sw_score, read_group
+from tests.bruteforce.search import maximal_intervals
 from tests.support import assert_same_rows, written_alignments, written_files, written_lines
 
 
@@ -36,16 +37,21 @@ def has_tied_rival(hits, placed):
 
 def check_lone_reads(tables, cases):
     """``cases`` are (bases, line)."""
-    misses = []
+    misses, misrated = [], []
     for bases, line in cases:
         placed, hits = slow.checked_hit(tables, bases, line), slow.seeded_hits(tables, bases)
         assert line.flag in (0, 16) if placed else (line.flag, line.contig, line.pos) == (4, None, None)
         assert 0 <= line.mapq <= 60 and (not placed or line.score >= 30)
         if placed and has_tied_rival([hit for hit in hits if not hit.is_alt], placed):
             assert line.mapq == 0, line
-        if line.score != slow.due_score(hits):
-            misses.append((line, slow.due_score(hits)))
+        read = slow.searched_read(tables, bases)
+        if line.score != (due := slow.unseeded_score(tables, bases) if read.repeats else slow.due_score(hits)):
+            misses.append((line, due))
+        if placed and not read.repeats and line.mapq != read.lines[0].mapq:
+            misrated.append((line, read.lines[0].mapq))
     assert_few(misses, len(cases), 0.005)
+    # Brute force finds one hit in a tandem repeat, where the aligner also finds its shifted rivals.
+    assert_few(misrated, len(cases), 0.03)
 
 
 def check_mate_fields(lines, hits, inherit):
@@ -55,15 +61,20 @@ def check_mate_fields(lines, hits, inherit):
 
 
 def check_pairs(tables, cases):
-    """``cases`` are (run_id, bases, bases, line, line)."""
-    misses = []
+    """``cases`` are (run_id, bases, bases, line, line). A pair with a mate in a frequent repeat may do better."""
+    misses, misrated = [], []
     for (_, first, second, *lines), chosen in zip(cases, slow.paired_choices(tables, [case[:3] for case in cases])):
         hits = [slow.checked_hit(tables, bases, line) for bases, line in zip((first, second), lines)]
         check_mate_fields(lines, hits, inherit=True)
         due = [hit and hit.score for hit, _, _ in chosen], chosen[0][1]
-        if ([line.score for line in lines], bool(lines[0].flag & 2)) != due:
+        in_repeat = any(slow.repeat_share(tables, bases) for bases in (first, second))
+        does_better = in_repeat and sum(line.score or 0 for line in lines) > sum(filter(None, due[0]))
+        if ([line.score for line in lines], bool(lines[0].flag & 2)) != due and not does_better:
             misses.append((lines, due))
+        if not in_repeat and [line.mapq for line in lines] != [mapq for *_, mapq in chosen]:
+            misrated.append((lines, [mapq for *_, mapq in chosen]))
     assert_few(misses, len(cases), 0.02)
+    assert_few(misrated, len(cases), 0.05)
 
 
 def test_single_end(run, tables):
@@ -72,6 +83,45 @@ def test_single_end(run, tables):
     check_lone_reads(tables, [(read.bases, lines[read.key]) for read in reads])
 
 
+def test_all_hits(run, tables):
+    result, reads = run(align.align_all_hits), [read for read in tables.reads if read.run.layout == "single"]
+    assert_same_rows((row[:3] + row[4:] for row in result if row[3] == 0), run(align.align_single_end))
+    lines = grouped(sorted(result.rows, key=lambda row: row.line_no), lambda r: (r.run_id, r.file_no, r.record_no))
+    extended = grouped(run(seeds.extend_gapped).rows, lambda hit: (hit.run_id, hit.file_no, hit.record_no))
+    misses, n_due = [], 0
+    for read in reads:
+        first, *later = lines[read.key]
+        assert [line.line_no for line in later] == list(range(1, len(later) + 1))
+        for line in later:
+            assert slow.checked_hit(tables, read.bases, Row(**vars(line) | {"flag": line.flag | 2048})).score >= 30
+            assert line.flag & ~16 in (256, 2048) and (line.contig in tables.alt_names or "S" not in line.cigar)
+            assert line.flag & 2048 or (line.mapq == 0 and line.contig not in tables.alt_names)
+        hits = [Row(**vars(hit), hit_id=hit.chain_rank, tandem_score=0) for hit in extended[read.key]]
+        for hit in hits:
+            hit.is_alt = hit.contig in tables.alt_names
+        select(chosen := Row(hits=hits, repeats=0))
+        due = sorted((hit.score for hit in chosen.lines[1:]), reverse=True)
+        scores, n_due = sorted((line.score for line in later), reverse=True) + [0] * len(due), n_due + len(due)
+        misses += [(read.key, wanted) for wanted, score in zip(due, scores) if score < wanted]
+    assert_few(misses, n_due, 0.05)
+    written = [line for some in written_alignments(result.output).values() for line in some if line.mapped]
+    secondary = [line for line in written if line.flag & 256]
+    assert secondary and not any("XA" in line.tags for line in written)
+    assert all(line.seq == line.qual == "*" and line.tags.keys() - {"RG"} == {"NM", "MD", "AS"} for line in secondary)
+
+
+def test_repeat_reads(run, tables):
+    lines = by_record(run(align.place_repeat_reads))
+    reads = [read for read in tables.reads if slow.repeat_share(tables, read.bases)]
+    assert lines.keys() == {read.key for read in reads}
+    for read in reads:
+        start, end = max(maximal_intervals(tables, read.bases, 19), key=lambda interval: interval[1] - interval[0])
+        line, n_copies = lines[read.key], len(tables.occurrences(read.bases[start:end], 19))
+        assert (line.match_len, line.n_copies) == (end - start, n_copies) and (line.score or end - start < 30)
+        assert line.mapq <= int(60 * (1 - slow.repeat_share(tables, read.bases)) + 0.499)
+    check_lone_reads(tables, [(read.bases, lines[read.key]) for read in reads])
+
+
 def test_paired_end(run, tables):
     lines = by_record(run(align.align_paired_end))
     assert lines.keys() == {read.key for pair in tables.pairs for read in pair}
@@ -199,6 +249,25 @@ def test_backtrack_paired(run, tables):
     assert n_rescued <= sum(row.n_mated + row.n_fixed for row in result.output.read_table("mate_search").collect())
 
 
+def test_backtrack_paired_lines(run, tables):
+    combined, lines = run(align.align_backtrack_paired), by_record(run(align.backtrack_paired_lines))
+    assert len(lines) == 2 * len(combined.rows)
+    for pair in combined.rows:
+        both, alone = [lines[pair.run_id, no, pair.record_no] for no in (1, 2)], [pair.mapq1, pair.mapq2]
+        ends = (line.cigar and line.pos - 1 + total(parse_cigar(line.cigar), "MD") for line in both)
+        places = (dict(contig=a.contig, strand="+-"[a.flag >> 4 & 1], ref_start=(a.pos or 0) - 1) for a in both)
+        check_mate_fields(both, [end and Row(**place, ref_end=end) for place, end in zip(places, ends)], inherit=True)
+        assert all(line.am == (line.cigar and min(other.sm or 0 for other in both)) for line in both)
+        if pair.n_combinations and all(line.sm for line in both):
+            assert [(line.sm, line.mapq) for line in both] == [(own, min(60, sum(alone))) for own in alone]
+        elif pair.n_combinations:
+            assert all(line.mapq == own if line.sm else line.mapq <= 36 for line, own in zip(both, alone))
+        elif both[0].flag & 2:
+            assert all(line.mapq == line.sm <= max(alone) - 8 for line in both) and max(alone) >= 17
+        else:
+            assert [(line.mapq, line.sm or 0) for line in both] == list(zip(alone, alone))
+
+
 def test_sw_single(run, tables):
     result, reads = run(align.align_sw_single), [read for read in tables.long_ones if read.kind == "capillary"]
     lines, misses = {row.long_id: row for row in result.rows}, []
@@ -215,6 +284,46 @@ def test_sw_single(run, tables):
     assert all({"AS", "XS", "XF", "XE", "NM"} <= line.tags.keys() for line in mapped)
 
 
+def test_sw_evidence(run, tables):
+    result, reads = run(align.sw_alignment_evidence), {read.long_id: read.bases for read in tables.long_ones}
+    best = {(r.long_id, r.pos, r.cigar, r.mapq) for r in run(align.align_sw_single).rows if r.score}
+    assert {(r.long_id, r.pos, r.cigar, r.mapq) for r in result.rows if r.piece_no == 0} == best
+    for long_id, lines in grouped(result.rows, lambda line: line.long_id).items():
+        for line in lines:
+            seq, contig = orient(reads[long_id], line.strand), tables.contigs[line.contig]
+            at, place, marks = 0, line.pos - 1, ""
+            for length, op in parse_cigar(line.cigar):
+                facing = zip(seq[at : at + length], contig[place : place + length]) if op == "M" else ["NN"]
+                marks += "".join(" |"[ours == theirs != "N"] for ours, theirs in facing)
+                at, place = at + length * (op != "D"), place + length * (op in "MD")
+            assert line.n_anchors == sum(len(stretch) >= 19 for stretch in marks.split())
+            assert line.n_ambiguous == contig[line.pos - 1 : place].count("N")
+            assert (line.support == 0) == all(other.n_anchors >= 5 for other in lines)
+            trust = (0.5 if line.support in (1, 2) else 1) * (0.2 if line.n_anchors < 2 else 1)
+            lead = line.score - max(line.sub_score, min_sw_score(len(seq)))
+            assert line.mapq == min(250, max(0, int(trust * lead * (250 / line.score + 0.03) + 0.499)))
+
+
+def test_accuracy_check(run, tables):
+    result, paired = run(align.aligner_accuracy_check), {r.read_id for pair in searched_pairs(tables) for r in pair}
+    origins = {r.read_id: [hit for hit in r.hits if hit.is_origin and in_range(tables, hit)] for r in searched(tables)}
+    controls = [read_id for read_id, hits in origins.items() if hits and not any(hit.is_alt for hit in hits)]
+    expected = [(name, read_id, read_id in paired) for name in ("mem", "backtrack", "sw") for read_id in controls]
+    assert_same_rows((row[:3] for row in result), expected)
+    for row in result.rows:
+        if row.verdict == "unmapped":
+            assert (row.contig, row.strand, row.pos, row.cigar, row.mapq) == (None, None, None, None, 0)
+            continue
+        end = row.pos - 1 + total(parse_cigar(row.cigar), "MD")
+        alike = (hit for hit in origins[row.read_id] if (hit.contig, hit.strand) == (row.contig, row.strand))
+        assert (row.verdict == "correct") == any(hit.ref_start < end and hit.ref_end >= row.pos for hit in alike)
+    for rows in grouped(result.rows, lambda row: row.aligner).values():
+        sure = [row.verdict for row in rows if row.mapq >= 20]
+        assert sure.count("correct") > max(0.95 * len(sure), 0.3 * len(rows))
+    counts = Counter((row.aligner, row.paired, row.mapq, row.verdict) for row in result.rows)
+    assert_same_rows(result.output.read_table("verdict_counts").collect(), [(*key, n) for key, n in counts.items()])
+
+
 def test_sw_paired(run, tables):
     result, misses = run(align.align_sw_paired), []
     lines, highs = by_record(result), dict(result.output.read_table("size_models").select("run_id", "high").collect())

@@ -7,13 +7,15 @@ import pytest
 from readflow import cli
 from readflow.api import Alignment
 from readflow.options import BacktrackOptions, MemOptions, Scoring
-from readflow.plans import align, reads, submission
+from readflow.plans import align, reads, search, submission
 from readflow.queries import align as align_queries
 from readflow.queries import hits, seeds
 from readflow.queries.dataset import INDEX_SETTING, OUTPUT_SETTING, Dataset
+from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import Output
 from readflow.sources.tables import SCHEMAS
 from tests.bruteforce.basics import grouped, revcomp
+from tests.bruteforce.search import maximal_intervals
 from tests.support import Result, assert_same_rows, configured, write_text, written_alignments, written_files
 
 
@@ -56,8 +58,8 @@ def test_index_and_align_files_from_the_command_line(spark, world, tmp_path, cap
 def test_align_contigs_of_a_fasta_file(spark, world, index_folder, tmp_path):
     chr1 = world.contigs["chr1"]
     contigs = write_text(tmp_path / "contigs.fa", [">joined one", chr1[4000:4400], revcomp(chr1[12_000:12_200])])
-    cli.main(["align-fasta", contigs, "--index", index_folder, "--output", str(tmp_path / "out")])
-    first, second = written_alignments(Output(spark, str(tmp_path / "out")))["assembly"]
+    cli.main(["align-files", contigs, "--preset", "assembly", "--index", index_folder, "--output", f"{tmp_path}/out"])
+    first, second = written_alignments(Output(spark, str(tmp_path / "out")))["contigs.fa"]
     assert (first.read_name, first.flag, first.start, second.flag, second.start) == ("joined", 0, 4000, 2064, 12_000)
     assert first.tags["SA"].startswith("chr1,12001,-,") and second.tags["SA"].startswith("chr1,4001,+,")
 
@@ -89,6 +91,36 @@ def test_a_restart_aligns_only_the_unfinished_runs(spark, world, index_folder, t
     assert_same_rows([row[:6] for row in statuses], [(1, "mem", "done", 2, 2, 1), (2, "sw", "done", 2, 2, 1)])
 
 
+def test_only_the_same_submission_counts_as_done(spark, world, tmp_path):
+    def build_index(start):
+        lines = spark.createDataFrame([(1, 0, ">g"), (1, 1, chr1[start:900])], SCHEMAS["reference_lines"])
+        ReferenceIndex.build(lines, None, str(tmp_path / "index"), backtrack=None)
+
+    def submit(*sequences, options=MemOptions()):
+        job = Alignment(spark, str(tmp_path / "index")).single(fastq_file(tmp_path / "reads.fq", sequences))
+        return job.using(options).run(str(tmp_path / "out"))
+
+    chr1, strict = world.contigs["chr1"], MemOptions(min_score=70)
+    build_index(0)
+    first = submit(chr1[:60], "ACGT" * 20)
+    assert first.n_mapped == 1 and submit(chr1[:60], "ACGT" * 20) == first
+    assert submit(chr1[:60], chr1[100:180]).n_mapped == 2
+    assert submit(chr1[:60], chr1[100:180], options=strict).n_mapped == 1
+    build_index(500)
+    assert submit(chr1[:60], chr1[100:180], options=strict).n_mapped == 0
+
+
+def test_matches_can_be_required_to_occur_several_times(data, tables, output):
+    found = search.list_exact_matches(data["fastq_records"], data.index(), output, least_occurrences=3).drop("loci")
+    expected = [
+        (*read.key, start, end, len(tables.occurrences(read.bases[start:end], 17)))
+        for read in tables.reads
+        for start, end in maximal_intervals(tables, read.bases, 17, more_than=2)
+    ]
+    assert expected
+    assert_same_rows(Result.of(found), expected)
+
+
 def test_reporting_options_of_the_default_aligner(spark, world, index_folder, tmp_path):
     chr1 = world.contigs["chr1"]
     repeated, joined, on_alt = chr1[6100:6180], chr1[100:160] + chr1[5000:5040], world.contigs["chr1_alt"][20:100]

@@ -1,13 +1,16 @@
 """Jobs that start from text files: FASTQ, FASTA with qualities, SAM and the reference."""
 
 import gzip
+import random
 
 import pytest
 
+from readflow.operators import ordering
 from readflow.plans import alignments, reads
-from readflow.sources import fasta, fastq, sam, text
+from readflow.sources import fasta, fastq, sam, sequences, text
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import BatchTable
+from readflow.sources.tables import SCHEMAS
 from tests.bruteforce import alignments as slow_sam
 from tests.bruteforce import reads as slow_reads
 from tests.bruteforce.basics import grouped
@@ -93,3 +96,39 @@ def test_an_index_is_built_from_files_replaced_by_a_rebuild_and_never_half_loade
     assert_same_rows(index.contigs.collect(), contigs)
     assert_same_rows(index.ignored_records.collect(), [(1, 3, "", "empty_name"), (2, 0, "a", "repeated_name")])
     assert_same_rows(index.kmers(4, 500).counts.collect(), [(int("0123", 4), 2)])
+
+
+def test_wrapped_and_mixed_sequence_files_are_parsed_in_parallel(spark, monkeypatch):
+    # Made-up lines, most of which could be a header, a separator or qualities, in random order.
+    parts = ["@a/1 x", "@", ">b", ">>>>", "@@", "+", "+II", "++++", "ACGT", "AC\r", "", "IIII", "I I", "ACGTACGTAC"]
+    rng = random.Random(5)
+    files = {f"{no}.fq": rng.choices(parts, k=rng.randint(1, 150)) for no in range(40)}
+    files["copies.fq"] = ["@r", "ACGT", "ACGT", "ACGT", "+", "@III", "IIII", "+III"] * 60
+    rows = [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines)]
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    records = sequences.parse_sequences(spark.createDataFrame(rows, SCHEMAS["upload_lines"]))
+    expected = [(name, *record) for name, lines in files.items() for record in slow_reads.sequence_records(lines)]
+    assert_same_rows([(*row[:5], row.reason is None) for row in records.collect()], expected)
+    for row in records.where("reason IS NOT NULL").collect():
+        assert row.lines == [line.removesuffix("\r") for line in files[row.file_name][row.line_no :][: len(row.lines)]]
+
+
+def test_one_file_is_written_in_order_where_files_cannot_be_concatenated(spark, output, monkeypatch):
+    monkeypatch.setattr(text, "can_concatenate", lambda output: False)
+    numbered = spark.range(-999, 3000).selectExpr("1L AS run_id", "floor(id / 3) AS position", "id")
+    lines = numbered.selectExpr("*", "string(id) AS line_text")
+    layout = sam.FileLayout(limits=spark.range(1, 2).selectExpr("id AS run_id", "1 AS n_files"))
+    sam.write_sam(lines.repartition(5), sam.Header(extra_lines=["@CO\tfirst"]), output, ["id"], layout)
+    assert written_lines(output, "sam") == {"1": ["@CO\tfirst", *map(str, range(-999, 3000))]}
+
+
+def test_correcting_for_alt_again_repeats_no_tag_and_no_program_id(spark, data, output):
+    source = data["sam_lines"]
+    run_id = source.groupBy("run_id").count().orderBy("count", "run_id").tail(1)[0].run_id
+    for _ in range(3):
+        alignments.correct_for_alt(source, data["alt_placements"], output)
+        source = {run_id: [f"{output.current('sam')}/run_id={run_id}"]}
+    lines = written_lines(output, "sam")[str(run_id)]
+    own_ids = {line.split("\t")[1] for line in lines if line.startswith("@PG\tID:readflow")}
+    assert own_ids == {f"ID:readflow.correct-alt{number}" for number in ("", ".1", ".2")}
+    assert max(line.count("\tlt:Z:") for line in lines) == max(line.count("\tom:i:") for line in lines) == 1
