@@ -4,7 +4,8 @@ The pruning is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive
 (2012), in the variant that verifies its survivors exactly.
 
 1. Equal texts become one *node*, so copies cost nothing further.
-2. Nodes that agree in a band of their MinHash signatures share a *bucket*; they are candidates.
+2. Nodes that agree in a band of their MinHash signatures share a *bucket*. Candidates agree in three bands, so
+   they still meet if each stays out of its two fullest buckets. Those are the ones that boilerplate fills.
 3. Within a bucket, signatures are compared a few values at a time. A pair is dropped once the posterior
    probability that it reaches the threshold is below the tolerance. No text has moved so far.
 4. Nodes that are probably alike are dealt into bounded *tiles*. A text travels once to each tile that holds a
@@ -23,7 +24,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import named
+from readflow.functions.arithmetic import exprs, named
 from readflow.llm.kernels import minhash
 from readflow.llm.kernels.minhash import Similarity
 from readflow.llm.text import KEY, document_key, keyed_rows, map_texts, one_row_per, use_small_batches
@@ -107,37 +108,49 @@ def _tiled_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     summary = named(band="min(band)", size="count(*)", least="min(node)", content="bit_xor(xxhash64(node))")
     shared = members.groupBy("bucket").agg(*summary).where("size > 1")
     # Near copies fill many buckets with the same nodes; the one of the first band is enough.
-    buckets = shared.groupBy("least", "size", "content").agg(*named(bucket="min_by(bucket, band)", band="min(band)"))
+    merged = named(bucket="min_by(bucket, band)", bands="sort_array(collect_list(band))")
+    buckets = materialize(shared.groupBy("least", "size", "content").agg(*merged), "buckets")
+    # All nodes rank the buckets alike, so the emptiest one that two candidates share is left out by neither.
+    spare = similarity.common_bands - 1
+    n_unused = f"array_max(filter(sequence(0, {spare}), n -> size(flatten(slice(fullest, 1, n).bands)) <= {spare}))"
+    used = named(
+        unused_bands="flatten(slice(fullest, 1, n_unused).bands)",
+        buckets="slice(fullest, n_unused + 1, size(fullest))",
+        anchor="array_min(buckets.least)",
+    )
     candidates = (
         members.drop("band")
-        .join(materialize(buckets, "buckets"), "bucket")
+        .join(buckets, "bucket")
         .groupBy("node")
-        .agg(*named(anchor="min(least)", buckets="collect_list(struct(bucket, band, size))"))
+        .agg(F.expr("sort_array(collect_list(struct(size, bucket, bands, least)), false) AS fullest"))
+        .withColumn("n_unused", F.expr(n_unused))
+        .where("n_unused < size(fullest)")
+        .select("node", *used)
         .join(nodes, "node")
     )
     # Any tiles would give the same links. Putting nodes with a common anchor together keeps the traffic low.
     n_tiles = f"ceil(greatest(count(*) / {TILE_NODES}, sum(n_shingles) / {TILE_SHINGLES}))"
     sized = with_group_summary(materialize(candidates, "anchored"), ["anchor"], ["node"], n_tiles=n_tiles)
     tile = "xxhash64(anchor, pmod(xxhash64(digest), n_tiles)) AS tile"
-    return sized.selectExpr("node", *KEY, "copies", "signature", "buckets", tile)
+    return sized.selectExpr("node", *KEY, "copies", "signature", "buckets", "unused_bands", tile)
 
 
 def _partner_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node that keeps a candidate through the pruning, the tiles where those candidates are."""
     members = (
-        tiled.selectExpr("node", "tile", "signature", "inline(buckets)")
-        .withColumn("n_parts", F.ceil(F.col("size") / BUCKET_NODES))
-        .withColumn("part", F.expr("pmod(xxhash64(node), n_parts)"))
+        tiled.selectExpr("node", "tile", "signature", "unused_bands", "inline(buckets)")
+        .withColumns(exprs(band="bands[0]", n_parts=f"ceil(size / {BUCKET_NODES})", part="pmod(hash(node), n_parts)"))
         .withColumn("other_part", F.expr("explode(sequence(0, n_parts - 1))"))
     )
-    blocks = _in_blocks(members, F.col("part"), F.col("other_part"), ["bucket"], "tile", "band", "signature")
+    described = "tile", "band", "unused_bands", "signature"
+    blocks = _in_blocks(members, F.col("part"), F.col("other_part"), ["bucket"], *described)
     found = blocks.mapInArrow(partial(minhash.prune_buckets, similarity=similarity), "node bigint, partner_tile bigint")
     return found.groupBy("node").agg(F.collect_set("partner_tile").alias("partner_tiles"))
 
 
 def _verified(docs: DataFrame, tiled: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
     """Per node and block the true links found there, and as ``parent`` the least node that they reach."""
-    wanted = materialize(tiled.drop("buckets").join(partners, "node"), "survivors")
+    wanted = materialize(tiled.drop("buckets", "unused_bands").join(partners, "node"), "survivors")
     texts = one_row_per(docs.select(*document_key("text"), "text").join(wanted, KEY), "node")
     members = texts.withColumn("other_tile", F.explode("partner_tiles"))
     blocks = _in_blocks(members, F.col("tile"), F.col("other_tile"), [], "copies", "signature", "text")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import cached_property
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +29,27 @@ Pairs = tuple[np.ndarray, np.ndarray]
 class Similarity:
     """When two texts are linked, and how unlikely it must be that a link is overlooked.
 
-    ``tolerance`` bounds both the chance that a pair at the threshold shares no band, and the posterior probability
-    of reaching the threshold at which a pair is dropped. The signature is made as long as that takes.
+    ``tolerance`` bounds both the chance that a pair at the threshold is no candidate, and the posterior probability
+    of reaching the threshold at which a candidate is dropped. The signature is made as long as that takes.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     tolerance: float = 1e-8
     band_size: int = 5
+    common_bands: int = 3  # the bands in which two signatures must agree to be certain candidates
     step: int = 32  # MinHash values compared between two looks at the posterior
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1):
             raise ValueError("threshold must lie in (0, 1] and tolerance in (0, 1)")
 
-    @property
+    @cached_property
     def n_bands(self) -> int:
-        differs = 1 - self.threshold**self.band_size
-        return math.ceil(math.log(self.tolerance) / math.log(differs)) if differs else 1
+        def too_few(n_bands: int) -> float:
+            return sum(_binomial(n, n_bands, self.threshold**self.band_size) for n in range(self.common_bands))
+
+        return next(n_bands for n_bands in count(self.common_bands) if too_few(n_bands) <= self.tolerance)
 
     @property
     def n_values(self) -> int:
@@ -104,7 +108,7 @@ def prune_buckets(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
     for batch, blocks in whole_groups(batches, "block"):
         node, tile, band, side = numbers(batch, "node", "tile", "band", "side")
         signatures = _matrix(batch["signature"])
-        band_keys = _band_keys(signatures, similarity)
+        band_keys = _band_keys(signatures, batch["unused_bands"], similarity)
         tiles, tile_code = np.unique(tile, return_inverse=True)
         for one, other in _block_pairs(blocks, side):
             one, other = _likely(*_in_first_common_band(one, other, band, band_keys), signatures, least_matches)
@@ -166,10 +170,13 @@ def _matrix(signatures: pa.Array) -> np.ndarray:
     return bytes_of(signatures)[0].view("<u2").reshape(len(signatures), -1)
 
 
-def _band_keys(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """One number per band and row that stands for the band's values."""
+def _band_keys(signatures: np.ndarray, unused_bands: pa.ListArray, similarity: Similarity) -> np.ndarray:
+    """One number per band and row, which two rows have in common if they meet in that band's bucket."""
     weights = mix(np.arange(1, similarity.band_size + 1, dtype=np.uint64))
-    return (signatures.reshape(len(signatures), -1, similarity.band_size) @ weights).T.copy()
+    keys = (signatures.reshape(len(signatures), -1, similarity.band_size) @ weights).T.copy()
+    rows = np.repeat(np.arange(len(signatures)), unused_bands.value_lengths().to_numpy())
+    keys[unused_bands.flatten().to_numpy(), rows] = rows
+    return keys
 
 
 def _block_pairs(blocks: np.ndarray, side: np.ndarray) -> Iterator[Pairs]:
