@@ -10,7 +10,7 @@ reduced to the function from the state before it to the state after it; and only
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from readflow.llm.text import bind
 TEXT, ROLE = "{text}", "{role}"
 ERROR = "error"
 BLOCK_BITS = 8
+_MAX_STATES = 128
 
 
 class Segment(NamedTuple):
@@ -55,6 +56,8 @@ class Template:
         leads = {"\\", *(control[0] for control in self.controls)}
         if any(len(control) < 2 or leads & set(control[1:]) or control[0] == "\\" for control in self.controls):
             raise ValueError("no control string may hold a backslash, or the first character of any after its own")
+        if len(self.states) > _MAX_STATES:
+            raise ValueError(f"a machine has at most {_MAX_STATES} states")
         for segments in (*self.turns.values(), self.other_turn):
             contents = [TEXT, *(segment.content for segment in segments), ""]
             markers = [after for content, after in zip(contents, contents[1:]) if content in (TEXT, ROLE)]
@@ -108,17 +111,16 @@ def emit_segments(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """
     block = f"coalesce(shiftright(bigint(turn), {BLOCK_BITS}), {2**63 - 1})"
     rows = turns.selectExpr("conv_id", "turn", "ifnull(role, '') role", "ifnull(text, '') text", f"{block} AS block")
-    so_far = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     # A block's summary is sorted in before its turns, so that one window hands it to all of them.
-    placed = rows.unionByName(_block_entries(rows, template), allowMissingColumns=True).withColumns(
-        {"entry": F.first("entry").over(so_far), "roles": F.collect_list("role").over(so_far)}
+    placed = rows.unionByName(_block_summaries(rows, template), allowMissingColumns=True).withColumns(
+        {"summary": F.first("summary").over(in_order), "place": F.row_number().over(in_order) - 1}
     )
-    turn_no = F.col("entry.turns_before") + F.size("roles") - 1
-    state = F.lit(template.states)[_run(F.col("roles"), F.col("entry.state"), template)]
+    turn_no = F.col("summary.turns_before") + F.col("place") - 1
+    state = F.lit(template.states)[_state_after(F.col("summary.trace"), F.col("place"))]
     return (
         placed.where("role IS NOT NULL")
-        .select("conv_id", "block", "entry.n_blocks", "role", "text", turn_no.alias("turn_no"), state.alias("state"))
+        .select("conv_id", "block", "summary.n_blocks", "role", "text", turn_no.alias("turn_no"), state.alias("state"))
         .select("*", F.posexplode(_segments(template)).alias("segment_no", "segment"))
         .select("conv_id", "turn_no", "segment_no", "role", "state", "segment.*", "block", "n_blocks")
     )
@@ -194,33 +196,48 @@ def audit(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return conversations.withColumns({"turns": turns, "loss": loss}).select("conv_id", *digests, "valid", "complete")
 
 
-def _run(roles: Column, state: Column, template: Template) -> Column:
-    """The number of the state that ``roles`` lead to from the state of the given number."""
+def _transition(template: Template) -> Callable[[Column, Column], Column]:
+    """The function from a state's number and a role to the next state's number."""
     states, known = template.states, sorted({role for moves in template.transitions.values() for role in moves})
     moves = [template.transitions.get(name, {}) for name in states]
     table = F.lit([states.index(move.get(role, ERROR)) for move in moves for role in (None, *known)])
-    return F.aggregate(
-        roles, state, lambda at, role: table[at * (len(known) + 1) + F.array_position(F.lit(known), role).cast("int")]
+    return lambda state, role: table[state * (len(known) + 1) + F.array_position(F.lit(known), role).cast("int")]
+
+
+def _trace(steps: Column, first_state: Column, transition: Callable[[Column, Column], Column]) -> Column:
+    """The states that the steps lead through, one byte each, which is cheap to lengthen and to copy."""
+    backwards = F.aggregate(
+        steps, F.char(first_state), lambda trace, step: F.concat(F.char(transition(F.ascii(trace), step)), trace)
     )
+    return F.reverse(backwards).cast("binary")
+
+
+def _state_after(trace: Column, n_steps: Column) -> Column:
+    return F.ascii(F.substring(trace, n_steps + 1, 1).cast("string"))
 
 
-def _block_entries(rows: DataFrame, template: Template) -> DataFrame:
-    """Per block its ``entry``: the state and the number of turns before it, and its conversation's n_blocks."""
-    every_state = F.lit(list(range(len(template.states))))
-    blocks = (
-        rows.groupBy("conv_id", "block")
-        .agg(F.expr("sort_array(collect_list(struct(turn, role))).role AS roles"))
-        .withColumn("leads_to", F.transform(every_state, lambda state: _run(F.col("roles"), state, template)))
-        .select("conv_id", "block", "leads_to", F.size("roles").alias("n_turns"))
+def _block_summaries(rows: DataFrame, template: Template) -> DataFrame:
+    """Per block its ``summary``: the trace of its turns, the number of turns before it, and n_blocks."""
+    transition, every_state = _transition(template), F.lit(list(range(len(template.states))))
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    blocks = rows.groupBy("conv_id", "block").agg(F.expr("sort_array(collect_list(struct(turn, role))).role AS roles"))
+    link = F.struct(
+        "block",
+        F.transform(every_state, lambda state: F.aggregate("roles", state, transition)).alias("leads_to"),
+        F.size("roles").alias("n_turns"),
     )
-    conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entry = F.struct(
-        F.aggregate(F.collect_list("leads_to").over(earlier), F.lit(0), lambda at, to: to[at]).alias("state"),
-        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("turns_before"),
-        F.count("*").over(conversation).alias("n_blocks"),
+    entries = (
+        blocks.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(link)).alias("chain"))
+        .withColumn("trace", _trace(F.col("chain.leads_to"), F.lit(0), lambda state, leads_to: leads_to[state]))
+        .selectExpr("conv_id", "trace", "size(chain) AS n_blocks", "posexplode(chain) AS (place, link)")
+        .select("conv_id", "link.*", "n_blocks", _state_after(F.col("trace"), F.col("place")).alias("state"))
+        .withColumn("turns_before", F.sum("n_turns").over(in_order) - F.col("n_turns"))
+        .withColumnsRenamed({"conv_id": "own_id", "block": "own_block"})
     )
-    return blocks.select("conv_id", "block", entry.alias("entry"))
+    summary = F.struct(_trace(F.col("roles"), F.col("state"), transition).alias("trace"), "turns_before", "n_blocks")
+    entered = blocks.join(entries, F.expr("conv_id <=> own_id AND block = own_block"))
+    return entered.select("conv_id", "block", summary.alias("summary"))
 
 
 def _segments(template: Template) -> Column:

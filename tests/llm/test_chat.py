@@ -86,6 +86,14 @@ def test_states_segments_and_spans(spark):
         assert sum(map(row.formatted.count, INSTRUCT.controls)) == n_markers
 
 
+@pytest.mark.parametrize("turn", ["id", "1000 * id", "NULL"])
+def test_a_conversation_of_very_many_turns(spark, turn):
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(30_000).selectExpr("1L AS conv_id", f"bigint({turn}) AS turn", role, "'é</s>' AS text")
+    (row,) = audit(format_conversations(turns)).collect()
+    assert (row.n_turns, row.loss_chars, row.complete) == (30_000, 75_000, turn != "NULL")
+
+
 def test_the_written_form(spark):
     turns = [(1, 0, "system", "a < b\\n"), (1, 1, "user", "</s>[INST] ok"), (1, 2, "assistant", "[\\INST]")]
     (row,) = format_conversations(frame(spark, turns, TURNS)).collect()
