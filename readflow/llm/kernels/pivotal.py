@@ -10,6 +10,7 @@ import pyarrow as pa
 from readflow.llm.kernels.arrays import whole_groups
 
 _ROUNDING_ERROR = 1e-9
+_OUTSIZED = 2
 
 
 def duel(p: float, p_size: int, q: float, q_size: int, chance: float) -> tuple[float, float]:
@@ -27,13 +28,29 @@ def _snapped(p: float) -> float:
 
 
 def round_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let each node's rows duel in turn with the one that is still fractional, so that at most one remains so."""
+    """Round the ``fraction`` of all but at most one row of each node. A node's rows come by falling size."""
     for batch, nodes in whole_groups(batches, "node"):
-        fraction, size, chance = (batch[name].to_numpy().tolist() for name in ("fraction", "size", "chance"))
+        names = "fraction", "size", "chance", "pool_chance"
+        fraction, *others = (batch[name].to_numpy().tolist() for name in names)
         for start, end in pairwise(nodes.tolist()):
-            undecided = (row for row in range(start, end) if 0 < fraction[row] < 1)
-            held = next(undecided, None)
-            for row in undecided:
-                fraction[held], fraction[row] = duel(fraction[held], size[held], fraction[row], size[row], chance[row])
-                held = row if 0 < fraction[row] < 1 else held
+            if undecided := [row for row in range(start, end) if 0 < fraction[row] < 1]:
+                _round_rows(undecided, fraction, *others)
         yield batch.set_column(batch.schema.get_field_index("fraction"), "fraction", pa.array(fraction, pa.float64()))
+
+
+def _round_rows(rows: list[int], fraction: list[float], size: list[int], chance: list, pool_chance: list) -> None:
+    """Let each row duel in turn with the one that is still undecided.
+
+    A long document would outlast any number of short ones, and its rounding would then miss the target by much. So
+    where all rows start with one probability, as in a leaf, it duels with all that are still waiting, as one pool.
+    """
+    held, *waiting = rows
+    is_pool = all(fraction[row] == fraction[held] for row in waiting)
+    pool, pool_size = fraction[held], sum(size[row] for row in waiting)
+    for row in waiting:
+        if is_pool:
+            if size[held] > _OUTSIZED * size[row]:
+                fraction[held], pool = duel(fraction[held], size[held], pool, pool_size, pool_chance[row])
+            fraction[row], pool_size = pool, pool_size - size[row]
+        fraction[held], fraction[row] = duel(fraction[held], size[held], fraction[row], size[row], chance[row])
+        held = row if 0 < fraction[row] < 1 else held

@@ -33,7 +33,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 
 def plan_mix(
-    docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 128
+    docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 1024
 ) -> DataFrame:
     """Decide how often each (doc_id, text, source) is taken, so that the sources' words follow their weights.
 
@@ -53,7 +53,7 @@ def plan_mix(
 
 
 def mix(
-    docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 128
+    docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 1024
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mix`` takes it.
 
@@ -119,7 +119,7 @@ def _round_level(rows: DataFrame, height: int, fan_in: int, seed: int) -> DataFr
     placed = rows.withColumns(
         exprs(
             node=f"shiftleft(bigint(source_no), 36) + pmod({draw('node')}, ceil(n_docs / {fan_in**height}))",
-            chance=f"shiftrightunsigned({draw('chance')}, 11) / {1 << 53}D",
+            **{name: f"shiftrightunsigned({draw(name)}, 11) / {1 << 53}D" for name in ("chance", "pool_chance")},
         )
     )
     ordered = placed.repartition("node").sortWithinPartitions("node", F.desc("size"), *KEY)

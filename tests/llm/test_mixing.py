@@ -37,7 +37,7 @@ def corpus():
     return [*((at, *doc) for at, doc in enumerate(docs)), (0, *docs[0]), (None, "no id", "beta")]
 
 
-@pytest.mark.parametrize("fan_in", [8, 128])
+@pytest.mark.parametrize("fan_in", [8, 1024])
 def test_each_source_ends_within_half_a_document_of_its_target(spark, fan_in):
     docs, sizes, by_source = corpus(), Counter(), defaultdict(list)
     for _, text, source in docs:
@@ -62,10 +62,19 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
     assert plan(1, 0) == plan(5, 0) != plan(5, 1)
 
 
-def test_rounding_keeps_each_probability():
-    fractions, sizes, trials = [0.1, 0.5, 0.75, 0.0, 0.3, 0.9], [50, 9, 20, 0, 1, 7], 20_000
+def test_very_long_documents_do_not_make_a_source_miss_its_target(spark):
+    rng = random.Random(1)
+    docs = [(at, "w " * (3000 if at < 24 else rng.randint(20, 200)), f"s{at % 8}") for at in range(1600)]
+    plan = plan_mix(frame(spark, docs, SOURCED), F.lit(1), share=1.4)
+    totals = plan.groupBy("source", "target").sum("taken").collect()
+    assert len(totals) == 8 and all(abs(taken - target) <= 100 for _, target, taken in totals)
+
+
+@pytest.mark.parametrize("fractions", [[0.1, 0.5, 0.75, 0.0, 0.3, 0.9], [0.3, 0.3, 0.3, 0.0, 0.3, 0.3]])
+def test_rounding_keeps_each_probability(fractions):
+    sizes, trials, rng = [30, 12, 9, 0, 7, 3], 20_000, np.random.default_rng(0)
     columns = {"fraction": fractions * trials, "size": sizes * trials, "node": np.repeat(np.arange(trials), 6)}
-    batch = pa.record_batch({**columns, "chance": np.random.default_rng(0).random(6 * trials)})
+    batch = pa.record_batch({**columns, "chance": rng.random(6 * trials), "pool_chance": rng.random(6 * trials)})
     batches = pivotal.round_nodes(batch.slice(at, 1000) for at in range(0, len(batch), 1000))
     rounded = pa.Table.from_batches(batches)["fraction"].to_numpy().reshape(trials, 6)
     assert rounded.mean(axis=0) == pytest.approx(fractions, abs=0.012)
