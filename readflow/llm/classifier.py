@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readflow.llm.kernels import attention, passages
-from readflow.llm.kernels.arrays import bytes_of
 from readflow.llm.kernels.scoring import Classifier
 from readflow.llm.text import map_texts, use_small_batches
 
@@ -61,13 +60,15 @@ def fit_classifier(
         .where(n_passages <= max_passages / 10)
         .withColumn("so_far", F.sum(n_passages).over(Window.partitionBy(F.lit(0)).orderBy("draw", "doc_id")))
         .where(F.col("so_far") <= max_passages)
-        .toArrow()
-        .sort_by("so_far")
+        .orderBy("so_far")
     )
-    data, offsets = bytes_of(sample["features"].combine_chunks())
-    rows = data.view("<f2").reshape(-1, passages.N_FEATURES)
-    network = attention.train(rows, offsets // _PASSAGE_BYTES, sample["label"].to_numpy(), steps, seed)
-    return Classifier(network, passage_words)
+    data, ends, targets = bytearray(), [], []
+    for label, described in sample.select("label", "features").toLocalIterator():
+        data += described
+        ends.append(len(data) // _PASSAGE_BYTES)
+        targets.append(label)
+    rows = np.frombuffer(data, "<f2").reshape(-1, passages.N_FEATURES)
+    return Classifier(attention.train(rows, np.array([0, *ends]), np.array(targets), steps, seed), passage_words)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier, threshold: float = 0.7) -> DataFrame:
