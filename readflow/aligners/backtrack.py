@@ -174,7 +174,7 @@ def _combine(rated: DataFrame, models: DataFrame, options: BacktrackOptions) ->
         forward.join(reverse, [*keys, "mate", "bin"])
         .withColumn("size", F.expr("b.ref_end - a.ref_start"))
         .where("b.ref_start > a.ref_start AND size BETWEEN greatest(a.aligned, b.aligned) AND max_size")
-        .withColumn("tails", F.expr(normal_tails("coalesce((size - mean) / std, 0D)")))
+        .withColumns(exprs(z="coalesce((size - mean) / std, 0D)", tails=normal_tails("z")))
         .groupBy(*TEMPLATE_KEY, F.expr(f"{_COST_PER_PENALTY} * (a.penalty + b.penalty) + {size_cost} AS cost"))
         .agg(*named(n="count(*)", choice=f"min({choice})"))
     )

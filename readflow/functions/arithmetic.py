@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -42,9 +43,15 @@ def clamped(value: str, low: int, high: int) -> str:
 def normal_tails(z: str) -> str:
     """SQL for the probability that a normal variable lies more than ``|z|`` deviations from its mean.
 
-    Spark SQL has no erfc; the one in Commons Math ships with Spark and keeps the work in the JVM.
+    Spark SQL has no erfc. This is the trapezoidal rule for its integral, with the correction for the pole (Matta and
+    Reichel, "Uniform computation of the error function and other related functions", 1971), good to 12 digits.
     """
-    return f"double(java_method('org.apache.commons.math3.special.Erf', 'erfc', abs({z}) / sqrt(2D)))"
+    x, step = f"(abs({z}) / sqrt(2D))", 0.5
+    nodes = ((n * step) ** 2 for n in range(1, 12))
+    terms = " + ".join(f"{math.exp(-node):.17e} / ({node}D + {x} * {x})" for node in nodes)
+    trapezoids = f"{2 * step}D / pi() * exp(-{x} * {x}) * (0.5D / {x} + {x} * ({terms}))"
+    pole = f"if({x} < pi() / {step}D, 2 / expm1(2 * pi() / {step}D * {x}), 0D)"
+    return f"if({x} < 1e-4, 1 - 2 / sqrt(pi()) * {x}, {trapezoids} - {pole})"
 
 
 def period_start(timestamp: str, hours: int) -> Column:

@@ -52,7 +52,7 @@ def best_pairs(hits: DataFrame, models: DataFrame, options: MemOptions) -> DataF
         firsts.join(seconds, [*TEMPLATE_KEY, "contig", "mate_strand", "bin"])
         .where("target BETWEEN mate_low AND mate_high")
         .withColumn("distance", F.expr("int(abs(target - origin))"))
-        .withColumn("tails", F.expr(normal_tails("coalesce(try_divide(distance - mean, std), 0D)")))
+        .withColumns(exprs(z="coalesce(try_divide(distance - mean, std), 0D)", tails=normal_tails("z")))
         .selectExpr(
             *[*TEMPLATE_KEY, "hit_id1", "hit_id2", "orientation", "distance"],
             f"greatest(0, {rounded(f'bigint(score1) + score2 + {by_size}')}) AS pair_score",

@@ -1,10 +1,13 @@
 """The batch kernels against plain dynamic programming, on random sequences that are prone to ties and repeats."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from readflow.functions.arithmetic import normal_tails
 from readflow.kernels import dynamic, graphs, words
 from readflow.kernels.bounds import narrow_targets
 from readflow.kernels.paths import best_stretch, describe, slide_gaps_left
@@ -129,3 +132,9 @@ def test_contraction_links_every_node_to_the_least_of_its_component():
     edges = pa.record_batch({"node": ["d", "c", "e", "z", "e"], "parent": ["c", "b", "d", "y", "a"]})
     (stars,) = graphs.contract_edges(iter([edges]))
     assert stars.to_pydict() == {"node": list("bcdez"), "parent": list("aaaay")}
+
+
+def test_normal_tails_equal_erfc(spark):
+    deviations = [0.0, 1e-9, 1.4e-4, 1.5e-4, *(step / 10 for step in range(-370, 371))]
+    for z, tails in spark.createDataFrame(zip(deviations), "z double").selectExpr("z", normal_tails("z")).collect():
+        assert math.isclose(tails, math.erfc(abs(z) / math.sqrt(2)), rel_tol=2e-12)
