@@ -113,16 +113,16 @@ def _all_chains(reads: DataFrame, index: ReferenceIndex, options: SearchOptions)
     A chain of rare k-mers may go on through the repeat, which its weight does not show. So a seed in a repeat
     defends itself with its length as its ``claim``, but presses on no other chain.
     """
-    runs = materialize(seeding.match_runs(reads, index, options), "match-runs")
-    seeds = seeding.with_repeat_share(spread(runs, "read_id"))
+    seeds = seeding.with_repeat_share(seeding.match_runs(reads, index, options))
     if options.rescore_seeds:
+        seeds = materialize(seeds, "seeds")
         tested = rescore_seeds(seeds.where(worth_rescoring()), reads, index, options).where("kept OR is_cut")
         seeds = spread(seeds.where(f"NOT {worth_rescoring()}").unionByName(tested.select(*seeds.columns)), "read_id")
     rare = chaining.chain_seeds(seeds, replace(options, band=options.max_gap), ["repeat_frac"])
     rare = rare.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else rare
 
-    contexts = index.repeat_contexts(options.seed_length, options.max_occurrences)
-    lone = repeat_seeds(runs, reads, contexts, options).selectExpr(
+    table = options.seed_length, options.max_occurrences
+    lone = repeat_seeds(reads, index.kmers(*table).frequent, index.repeat_contexts(*table), options).selectExpr(
         "read_id", "read_len", "repeat_frac", "contig", "strand", "array(struct(offset, diagonal, n_bases)) AS seeds"
     )
     unpressing = exprs(claim="weight", weight=str(options.seed_length), scans=str(FORWARD_SCAN))

@@ -23,6 +23,8 @@ from readflow.session import spread
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import materialize
 
+_KEYS_PER_BASE = 2  # roughly, with the variants of the reads' seeds
+
 
 def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackOptions) -> DataFrame:
     """One row per read (read_id, read_len, seq) and placement, spread by read.
@@ -36,7 +38,7 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
     """
     k = options.piece_length(index.size.n_bases)
     kmers = index.kmers(k, options.frequent_occurrences, max_ambiguous=options.max_seed_differences)
-    n_pieces = read_sizes(reads).n_bases // k
+    n_bases = read_sizes(reads).n_bases
     reads = reads.select("read_id", "read_len", "seq", allowed_differences(options).alias("max_diff"))
     placeable = reads.where((F.col("read_len") >= options.min_length) & (count_ambiguous("seq") <= F.col("max_diff")))
 
@@ -68,9 +70,9 @@ def find_placements(reads: DataFrame, index: ReferenceIndex, options: BacktrackO
     # A read that lies wholly in a repeat starts with two probes, which settle it if it has a perfect placement.
     frequent = options.frequent_occurrences
     waits = f"cost > {frequent} AND (n_cheaper > 1 OR least_cost <= {frequent})"
-    keys = ranked(search_keys(placeable, thorough=False), n_pieces)
+    keys = ranked(search_keys(placeable, thorough=False), _KEYS_PER_BASE * n_bases)
     keys = materialize(keys.withColumn("waits", F.expr(waits)), "search-keys")
-    first = materialize(search(keys.where("NOT waits"), n_pieces), "first-placements")
+    first = materialize(search(keys.where("NOT waits"), keys.count()), "first-placements")
 
     per_difference = max(1, min(options.mismatch_penalty, options.gap_extend_penalty))
     relevant = F.expr(f"(min(penalty) + {options.mismatch_penalty}) div {per_difference} AS differences")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, let, named
 from readflow.functions.bases import oriented
+from readflow.operators.kmers import read_kmers
 from readflow.operators.pieces import join_pieces
 from readflow.operators.reference import TILE_SIZE, overlapping_tiles
 from readflow.operators.skew import splittable
@@ -48,30 +49,32 @@ def list_contexts(frequent_positions: DataFrame, tiles: DataFrame, contigs: Data
     )
 
 
-def repeat_seeds(runs: DataFrame, reads: DataFrame, contexts: DataFrame, options: SearchOptions) -> DataFrame:
-    """Seeds from the ``match_runs`` without a contig: the longest matches within each repeat of a read.
+def repeat_seeds(reads: DataFrame, frequent: DataFrame, contexts: DataFrame, options: SearchOptions) -> DataFrame:
+    """The longest matches within each repeat of a read, as seeds with their read's ``repeat_frac``.
 
-    A read's repeat ends where more than ``band`` bases have no frequent k-mer. The seeds have ``repeat_frac``.
+    A read's repeat ends where more than ``band`` bases have none of the ``frequent`` k-mers.
     """
     k, along = options.seed_length, "OVER (PARTITION BY read_id ORDER BY offset)"
-    stretch_end = f"max(offset) OVER (PARTITION BY read_id, stretch) + {k}"
+    windows = read_kmers(reads.select("read_id", "seq"), k, "offset int, kmer bigint")
     pieces = (
-        runs.where("contig IS NULL")
-        .withColumns(exprs(stretch=f"offset - row_number() {along}", skipped=f"offset - lag(offset) {along}"))
+        windows.join(frequent, "kmer", "left_semi")
+        .withColumns(exprs(stretch=f"offset - row_number() {along}", step=f"offset - lag(offset) {along}"))
         .select(
-            *["read_id", "read_len", "strand"],
+            "read_id",
             *named(
-                repeat_no=f"count_if(skipped > {options.band + k}) {along}",
-                repeat_frac="sum(n_bases) OVER (PARTITION BY read_id) / read_len",
+                strand="'+'",
+                repeat_no=f"count_if(step > {options.band + k}) {along}",
+                repeat_bases=f"sum(least(step, {k})) OVER (PARTITION BY read_id)",
                 piece_start="offset",
-                piece_end=f"least({stretch_end}, offset + {CONTEXT_BASES})",
+                piece_end=f"least(max(offset) OVER (PARTITION BY read_id, stretch) + {k}, offset + {CONTEXT_BASES})",
             ),
         )
     )
-    texts = join_pieces(pieces, reads.select("read_id", "seq")).withColumnRenamed("seq", "text")
+    texts = join_pieces(pieces, reads.select("read_id", "read_len", "seq")).withColumnRenamed("seq", "text")
     repeat = "PARTITION BY read_id, repeat_no, is_alt"
     earlier = "ORDER BY piece_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     placed = exprs(
+        repeat_frac="repeat_bases / read_len",
         strand="if(flip, '-', '+')",
         offset="if(flip, read_len - piece_start - n_bases, piece_start)",
         diagonal=f"start + if(flip, {k} - n_bases, 0) - offset",

@@ -42,7 +42,7 @@ _SCHEMAS = {
 _PART = "index"
 _MAX_HASHED_ROWS_PER_TASK = 2_000_000
 _FEW_BUCKETS, _SMALLEST_BUCKET = 8, 50_000
-_PRUNING_GAIN = 4  # pruning costs a job one more pass over its k-mers, so the reference must have this many times more
+_PRUNING_GAIN = 8  # pruning costs a job one more pass over its k-mers, so the reference must have this many times more
 _kmer_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
