@@ -98,9 +98,11 @@ def _longest_matches(texts: DataFrame, contexts: DataFrame, k: int) -> DataFrame
     head = f"left(text, {k})"
     context = "struct(text, is_alt, places) AS context"
     both = texts.unionByName(contexts.selectExpr("text", context), allowMissingColumns=True)
+    # Of the contexts that start with a whole text, the first may end right there, which leaves an extension no room.
+    # So one pass sorts the text in after all of them.
     nearest = ", ".join(
-        f"last({kind}) IGNORE NULLS OVER (PARTITION BY {head} ORDER BY text {direction})"
-        for direction in ("ASC", "DESC")
+        f"last({kind}) IGNORE NULLS OVER (PARTITION BY {head} ORDER BY {order})"
+        for order in ("if(context IS NULL, text || '~', text)", "text DESC")
         for kind in ("context", "if(context.is_alt, NULL, context)")
     )
     halves = ", ".join(str(CONTEXT_BASES >> shift) for shift in range(CONTEXT_BASES.bit_length()))

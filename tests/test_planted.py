@@ -79,9 +79,9 @@ def aligned(index, templates, options=MemOptions(), reads=None, **run):
 
 def test_reads_from_repeats_of_any_frequency_are_placed(index):
     mostly_junk = bases("junk", 60) + "N" * 9 + FAMILY[20:51]
-    reads = [FAMILY, revcomp(FAMILY), changed(FAMILY, 50), (UNIT * 8)[7:157], mostly_junk]
+    reads = [FAMILY, revcomp(FAMILY), changed(FAMILY, 50), changed((UNIT * 8)[7:157], 135), mostly_junk]
     found = [(line.contig, line.score) for (line,) in aligned(index, reads)]
-    assert found == [("copies", 100), ("copies", 100), ("copies", 95), ("satellite", 150), ("copies", 31)]
+    assert found == [("copies", 100), ("copies", 100), ("copies", 95), ("satellite", 145), ("copies", 31)]
     for options in (MemOptions(), SwOptions()):
         assert [(line.cigar, line.mapq) for (line,) in aligned(index, reads[:3], options)] == [("100M", 0)] * 3
 
