@@ -6,12 +6,15 @@ the last return documents again, and each one's result is stored as Parquet befo
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readflow.llm import classifier, jaccard, mixing, packing, substrings, tokens
 from readflow.llm.queries import cycling_weights, fit_quality_classifier, read_table
-from readflow.queries.dataset import Dataset
+from readflow.queries.dataset import OUTPUT_SETTING, Dataset
+from readflow.session import start_session
 from readflow.sources.storage import scratch_scope
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder to publish each stage's result to")
+    given = parser.parse_args()
+    pieces = run(start_session("corpus-pipeline", settings={OUTPUT_SETTING: given.output}), given.tables)
+    pieces.selectExpr("count(*) AS pieces", "sum(length) AS tokens", "max(sequence_id) + 1 AS sequences").show()
+
+
+if __name__ == "__main__":
+    main()
