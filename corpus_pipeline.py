@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the input tables. All but
 the last return documents again, and each one's result is stored as Parquet before the next reads it.
+
+A null text counts as empty, texts of any length are taken whole, and further columns pass through untouched. Of a
+repeated row, the second stage keeps one. A score exactly at the threshold passes; without any label nothing does.
+The copies that mixing makes share their doc_id. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from readflow.sources.storage import scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, trained on the table ``labels``, accepts."""
-    return classifier.keep_accepted(docs, fit_quality_classifier(docs, read_table(spark, sf_dir, "labels")))
+    """Keep the documents that a classifier accepts, which learns from the tables ``documents`` and ``labels``."""
+    trained = fit_quality_classifier(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return classifier.keep_accepted(docs, trained)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
