@@ -109,8 +109,8 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
     )
     wanted = revisits.selectExpr("stated_digest", "explode(array(refers_to_id, '')) AS refers_to_id").distinct()
     keys = ["stated_digest", "refers_to_id"]
-    originals = listed.join(materialize(wanted, "wanted"), keys).groupBy(*keys).agg(F.max("named").alias("named"))
-    originals = materialize(originals, "originals")
+    latest = listed.groupBy(*keys).agg(F.max("named").alias("named"))
+    originals = materialize(latest.join(materialize(wanted, "wanted"), keys, "left_semi"), "originals")
     stand_ins = originals.where("refers_to_id = ''").selectExpr("stated_digest", "named AS stand_in")
     resolved = (
         revisits.drop(*content)
