@@ -10,6 +10,7 @@ import pyarrow as pa
 from readflow.kernels.spans import ragged_range
 
 _LONG = np.iinfo(np.int64)
+_QUERIES_AT_ONCE = 512
 
 
 class InnerProduct:
@@ -134,7 +135,8 @@ def search_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, metr
     largest = np.abs(np.vstack([queries, tree.low[:1], tree.high[:1]]), dtype=np.float64).max()
     if is_whole and dimensions * (2 * largest) ** 2 >= _LONG.max:
         queries = queries.astype(object)
-    tree.search(queries, scores, ids, query_ids if skip_own else None, METRICS[metric])
+    for some in (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(queries), _QUERIES_AT_ONCE)):
+        tree.search(queries[some], scores[some], ids[some], query_ids[some] if skip_own else None, METRICS[metric])
     row, place = np.nonzero((scores != floor) | (ids != floor_id))
     return pa.table({"query_id": query_ids[row], "vec_id": ids[row, place], "score": scores[row, place]})
 

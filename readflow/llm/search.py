@@ -32,7 +32,7 @@ def top_k(
     metric: str = "inner_product",
     skip_own_id: bool = True,
     shard_size: int = 8192,
-    block_size: int = 512,
+    block_size: int = 8192,
     leaf_size: int = 64,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: query_id, rank (from 1), vec_id, score.
