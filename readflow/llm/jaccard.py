@@ -13,12 +13,14 @@ The pruning is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive
 5. Links are counted where they are found. Only counts and a spanning forest leave a task, and the forest's
    connected components are the classes.
 
-No pair ever becomes a row. A large group of near copies still costs comparisons by the square of its size, since
-every link is counted, but they are spread over blocks of bounded size.
+No pair ever becomes a row. To count every link, a large group of near copies costs comparisons by the square of its
+size, spread over blocks of bounded size. Deduplication needs only the classes, and there such a group costs no more
+than its size: it is first joined into a *crowd* through neighbouring tiles, whose members then no longer meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,9 @@ BUCKET_NODES = 4096
 TILE_NODES = 512
 TILE_SHINGLES = 400_000
 
+# From the documents and their tiled candidates to links, as ``_verified`` gives them.
+LinkSearch = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Link the documents (doc_id, text) whose similarity reaches the threshold. One row for each row of ``docs``:
@@ -51,22 +56,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     is one shingle; a null text or one without words is linked to nothing; long texts are compared whole. Repeated
     rows are copies of each other. A null doc_id takes part, but names no class. No rows give no rows.
     """
-    return _classify(docs, similarity).drop(*KEY, "leads")
+    return _classify(docs, similarity, _all_links).drop(*KEY, "leads")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that have the least doc_id of their class, unchanged; exactly one for each class."""
-    followers = _classify(docs, similarity).where("NOT leads").select(*KEY).distinct()
+    followers = _classify(docs, similarity, _spanning_links).where("NOT leads").select(*KEY).distinct()
     return one_row_per(keyed_rows(docs, "text"), *KEY).join(followers, KEY, "left_anti").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity, find_links: LinkSearch) -> DataFrame:
     use_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         signed = materialize(_signed(docs, similarity), "signatures")
         nodes = materialize(_distinct_texts(signed), "texts")
-        tiled = materialize(_tiled_candidates(nodes, similarity), "candidates")
-        links = materialize(_verified(docs, tiled, _partner_tiles(tiled, similarity), similarity), "links")
+        links = find_links(docs, _in_tiles(_candidates(nodes, similarity)), similarity)
         classes = materialize(_classes(nodes, links), "classes")
         columns = named(
             class_id="coalesce(leader.doc_id, doc_id)",
@@ -99,8 +103,8 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _tiled_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a bucket with another, each with those ``buckets`` and a ``tile``."""
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share a bucket with another, each with those ``buckets`` and their least node as ``anchor``."""
     width = similarity.band_size * minhash.VALUE_BYTES
     members = nodes.selectExpr("node", "signature", f"explode(sequence(0, {similarity.n_bands - 1})) AS band")
     values = f"substr(signature, band * {width} + 1, {width})"
@@ -118,7 +122,7 @@ def _tiled_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         buckets="slice(fullest, n_unused + 1, size(fullest))",
         anchor="array_min(buckets.least)",
     )
-    candidates = (
+    return (
         members.drop("band")
         .join(buckets, "bucket")
         .groupBy("node")
@@ -126,39 +130,99 @@ def _tiled_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("n_unused", F.expr(n_unused))
         .where("n_unused < size(fullest)")
         .select("node", *used)
-        .join(nodes, "node")
+        .join(nodes.select("node", *KEY, "copies", "n_shingles", "signature"), "node")
     )
-    # Any tiles would give the same links. Putting nodes with a common anchor together keeps the traffic low.
-    n_tiles = f"ceil(greatest(count(*) / {TILE_NODES}, sum(n_shingles) / {TILE_SHINGLES}))"
-    sized = with_group_summary(materialize(candidates, "anchored"), ["anchor"], ["node"], n_tiles=n_tiles)
-    tile = "xxhash64(anchor, pmod(xxhash64(digest), n_tiles)) AS tile"
-    return sized.selectExpr("node", *KEY, "copies", "signature", "buckets", "unused_bands", tile)
-
-
-def _partner_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node that keeps a candidate through the pruning, the tiles where those candidates are."""
-    members = (
-        tiled.selectExpr("node", "tile", "signature", "unused_bands", "inline(buckets)")
-        .withColumns(exprs(band="bands[0]", n_parts=f"ceil(size / {BUCKET_NODES})", part="pmod(hash(node), n_parts)"))
-        .withColumn("other_part", F.expr("explode(sequence(0, n_parts - 1))"))
+
+
+def _n_tiles() -> str:
+    """The SQL aggregate of how many tiles some nodes fill."""
+    return f"least(count(*), ceil(greatest(count(*) / {TILE_NODES}, sum(n_shingles) / {TILE_SHINGLES})))"
+
+
+def _tile(step: int = 0) -> Column:
+    """A node's tile, or one that is ``step`` further round the ring of its anchor's tiles."""
+    return F.expr(f"xxhash64(anchor, pmod(bigint(variant) + {step}, n_tiles))")
+
+
+def _in_tiles(candidates: DataFrame) -> DataFrame:
+    """Add ``tile``. Any tiles give the same links; keeping an anchor's nodes together keeps the traffic low."""
+    sized = with_group_summary(materialize(candidates, "anchored"), ["anchor"], ["node"], n_tiles=_n_tiles())
+    return materialize(sized.withColumn("tile", _tile()), "candidates")
+
+
+def _all_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link, each counted once."""
+    no_crowds = exprs(crowd="bigint(NULL)", in_main="false", main_size="0")
+    members = tiled.select("*", F.inline("buckets")).withColumns(no_crowds)
+    return _verified(docs, tiled.join(_partner_tiles(members, similarity), "node"), similarity)
+
+
+def _spanning_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that make the same classes as all links do. Their counts mean nothing.
+
+    Where an anchor's nodes fill several tiles, each tile is compared with its two neighbours. A component of those
+    links that still fills several tiles is a crowd. The full search then leaves out only the pairs within a crowd.
+    """
+    neighbours = F.array_distinct(F.array(_tile(-1), _tile(1)))
+    ringed = tiled.where("n_tiles > 1").withColumn("partner_tiles", neighbours)
+    if ringed.isEmpty():
+        return _all_links(docs, tiled, similarity)
+    first_links = _verified(docs, ringed, similarity)
+    linked = tiled.join(_roots(first_links), "node", "left").withColumn("crowd", F.coalesce("parent", "node"))
+    sized = with_group_summary(linked.select("node", "crowd", "n_shingles"), ["crowd"], ["node"], n_tiles=_n_tiles())
+    crowds = materialize(sized.where("n_tiles > 1").select("node", "crowd"), "crowds")
+    # Nodes are not negative, so each crowd gets tiles of its own.
+    apart = tiled.drop("tile", "n_tiles").join(crowds, "node", "left")
+    tiled = _in_tiles(apart.withColumn("anchor", F.expr("coalesce(~crowd, anchor)")))
+    partners = _partner_tiles(_with_main_crowd(tiled.select("*", F.inline("buckets"))), similarity)
+    return first_links.union(_verified(docs, tiled.join(partners, "node"), similarity))
+
+
+def _with_main_crowd(members: DataFrame) -> DataFrame:
+    """Tell the members of each bucket the ``main_size`` of its largest crowd, and whether they are ``in_main``."""
+    summary = named(n_members="sum(count)", main="max(struct(count, crowd)) FILTER (WHERE crowd IS NOT NULL)")
+    crowded = members.groupBy("bucket", "crowd").count().groupBy("bucket").agg(*summary).where("main IS NOT NULL")
+    told = exprs(size="nvl(n_members, size)", in_main="(crowd = main.crowd) IS TRUE", main_size="nvl(main.count, 0)")
+    return members.join(materialize(crowded, "crowded-buckets"), "bucket", "left").withColumns(told)
+
+
+def _partner_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node that keeps a candidate through the pruning, the tiles where those candidates are.
+
+    A bucket is cut into parts that all meet, but the last ones, which hold its main crowd, meet only the others.
+    """
+    parts = exprs(
+        n_loose=f"ceil((size - main_size) / {BUCKET_NODES})",
+        n_main=f"ceil(main_size / {BUCKET_NODES})",
+        part="if(in_main, n_loose + pmod(hash(node), n_main), pmod(hash(node), n_loose))",
     )
-    described = "tile", "band", "unused_bands", "signature"
-    blocks = _in_blocks(members, F.col("part"), F.col("other_part"), ["bucket"], *described)
+    other_part = F.expr("explode(sequence(0, n_loose + if(in_main, 0, n_main) - 1))")
+    placed = members.where("size > main_size").withColumns(parts).withColumn("other_part", other_part)
+    described = "tile", F.coalesce("crowd", "node").alias("crowd"), F.expr("bands[0] AS band"), "unused_bands"
+    blocks = _in_blocks(placed, F.col("part"), F.col("other_part"), ["bucket"], *described, "signature")
     found = blocks.mapInArrow(partial(minhash.prune_buckets, similarity=similarity), "node bigint, partner_tile bigint")
     return found.groupBy("node").agg(F.collect_set("partner_tile").alias("partner_tiles"))
 
 
-def _verified(docs: DataFrame, tiled: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node and block the true links found there, and as ``parent`` the least node that they reach."""
-    wanted = materialize(tiled.drop("buckets", "unused_bands").join(partners, "node"), "survivors")
+def _verified(docs: DataFrame, paired: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare nodes with their ``partner_tiles``.
+
+    One row per node and block: the true links found there, and as ``parent`` the least node that they reach.
+    """
+    wanted = materialize(paired.select("node", *KEY, "copies", "signature", "tile", "partner_tiles"), "survivors")
     texts = one_row_per(docs.select(*document_key("text"), "text").join(wanted, KEY), "node")
     members = texts.withColumn("other_tile", F.explode("partner_tiles"))
     blocks = _in_blocks(members, F.col("tile"), F.col("other_tile"), [], "copies", "signature", "text")
     returns = "node bigint, n_links bigint, n_texts bigint, best double, parent bigint"
-    return blocks.mapInArrow(partial(minhash.verify_tiles, similarity=similarity), returns)
+    return materialize(blocks.mapInArrow(partial(minhash.verify_tiles, similarity=similarity), returns), "links")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """As ``parent`` the least node of each node's component, for all nodes but those least ones."""
+    return connected_components(links.where("node != parent").select("node", "parent"))
 
 
-def _in_blocks(members: DataFrame, own: Column, other: Column, within: list[str], *columns: str) -> DataFrame:
+def _in_blocks(members: DataFrame, own: Column, other: Column, within: list[str], *columns: Column | str) -> DataFrame:
     """Bring the nodes of two parts, or of one part that meets itself, together as consecutive rows of a task."""
     block = F.xxhash64(*within, F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
@@ -168,7 +232,6 @@ def _in_blocks(members: DataFrame, own: Column, other: Column, within: list[str]
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The texts that have a copy or a link, by digest, each with its class's ``leader`` and size."""
-    roots = connected_components(links.where("node != parent").select("node", "parent"))
     totals = links.groupBy("node").agg(*named(n_links="sum(n_links)", n_texts="sum(n_texts)", best="max(best)"))
     columns = named(
         root="coalesce(parent, node)",
@@ -177,7 +240,7 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
         best="if(copies > 1, 1D, best)",
     )
     grouped = (
-        nodes.join(totals.join(roots, "node", "left"), "node", "left")
+        nodes.join(totals.join(_roots(links), "node", "left"), "node", "left")
         .where("copies > 1 OR n_links > 0")
         .select("digest", "doc_id", "copies", *columns)
     )

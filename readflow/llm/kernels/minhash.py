@@ -103,15 +103,17 @@ def sign(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
 
 
 def prune_buckets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """From blocks of band buckets, each node with the tiles that hold a partner which survives the pruning."""
+    """From blocks of buckets, each node with the tiles of its partners outside its crowd that survive pruning."""
     least_matches = similarity.least_matches()
     for batch, blocks in whole_groups(batches, "block"):
-        node, tile, band, side = numbers(batch, "node", "tile", "band", "side")
+        node, tile, crowd, band, side = numbers(batch, "node", "tile", "crowd", "band", "side")
         signatures = _matrix(batch["signature"])
         band_keys = _band_keys(signatures, batch["unused_bands"], similarity)
         tiles, tile_code = np.unique(tile, return_inverse=True)
         for one, other in _block_pairs(blocks, side):
-            one, other = _likely(*_in_first_common_band(one, other, band, band_keys), signatures, least_matches)
+            apart = crowd[one] != crowd[other]
+            one, other = _in_first_common_band(one[apart], other[apart], band, band_keys)
+            one, other = _likely(one, other, signatures, least_matches)
             both_ways = np.append(one * len(tiles) + tile_code[other], other * len(tiles) + tile_code[one])
             row, partner = np.divmod(np.unique(both_ways), len(tiles))
             yield pa.record_batch({"node": node[row], "partner_tile": tiles[partner]})
