@@ -15,12 +15,13 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
 from readflow.llm.kernels import pivotal
 from readflow.llm.text import KEY, document_key, keyed_rows, one_row_per, word_count
+from readflow.operators.ordering import with_sort_numbers
 from readflow.sources.storage import materialize, scratch_scope
 
 _PLAN = ["doc_id", "size", "source_size", "target", "taken", "source", "copies"]
@@ -68,24 +69,31 @@ def mix(
 def source_targets(sizes: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
     """From (source, size) rows, one row per source with its source_no, source_size, n_docs and target.
 
-    A target is the source's weight times a common level, or its cap if that is less. Taken in the order in which
-    they reach their caps, each source gives the level that would hold if just those before it were capped; the
-    highest of these is the true one. The windows see one row per source.
+    A target is the source's weight times a common level, or its cap if that is less. The sources are numbered by a
+    range-partitioned sort and the level comes from sums, so there may be as many of them as there are documents.
     """
-    sources = sizes.groupBy("source").agg(*named(source_size="sum(size)", n_docs="count(*)"))
-    everything = Window.partitionBy(F.lit(0))
-    by_name, by_cap = everything.orderBy(F.asc_nulls_last("source")), everything.orderBy("fills_at", "source_no")
+    sources = materialize(sizes.groupBy("source").agg(*named(source_size="sum(size)", n_docs="count(*)")), "totals")
+    by_name = sources.withColumn("is_unnamed", F.col("source").isNull())
     weighted = (
-        sources.withColumn("source_no", F.row_number().over(by_name) - 1)
+        with_sort_numbers(by_name, [], ["is_unnamed", "source"], "source_no")
         .withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
-        .withColumns(exprs(cap=f"if(weight > 0, {max_copies} * source_size, 0)", fills_at="try_divide(cap, weight)"))
+        .withColumn("cap", F.expr(f"if(weight > 0, {max_copies} * source_size, 0)"))
     )
-    capped = F.sum("cap").over(by_cap) - F.col("cap")
-    free_weight = F.sum("weight").over(everything.orderBy(F.desc("fills_at"), F.desc("source_no")))
-    level = F.try_divide(share * F.sum("source_size").over(everything) - capped, free_weight)
-    target = F.least(F.col("cap").cast("double"), F.col("weight") * F.max("level").over(everything))
-    levelled = weighted.withColumn("level", level)
-    return levelled.select("source", "source_no", "source_size", "n_docs", target.alias("target"))
+    weighted = materialize(weighted, "weights")
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * _common_level(weighted, share))
+    return weighted.select("source", "source_no", "source_size", "n_docs", target.alias("target"))
+
+
+def _common_level(weighted: DataFrame, share: float) -> float:
+    """The words per unit of weight. What capped sources cannot take is shared out again until the level stays."""
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        words_left = share * F.sum("source_size") - F.sum(F.when(is_capped, F.col("cap")).otherwise(0))
+        raised = weighted.agg(F.try_divide(words_left, F.sum(F.when(~is_capped, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _plan(docs: DataFrame, weight: Column, share: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
@@ -94,7 +102,7 @@ def _plan(docs: DataFrame, weight: Column, share: float, max_copies: int, seed:
     with scratch_scope(docs.sparkSession) as keep:
         sized = docs.select(*document_key("text", "source"), "doc_id", "source", word_count("text").alias("size"))
         sized = materialize(sized, "sizes")
-        sources = materialize(source_targets(sized, weight, share, max_copies), "sources")
+        sources = source_targets(sized, weight, share, max_copies)
         most_docs = sources.agg(F.max("n_docs")).first()[0] or 0
         owed = exprs(rate="if(size > 0, target / source_size, 0)", whole="floor(rate)", fraction="rate - whole")
         undecided = (
@@ -118,7 +126,7 @@ def _round_level(rows: DataFrame, height: int, fan_in: int, seed: int) -> DataFr
     draw = f"xxhash64({seed}L, {height}, key, variant, '{{}}')".format
     placed = rows.withColumns(
         exprs(
-            node=f"shiftleft(bigint(source_no), 36) + pmod({draw('node')}, ceil(n_docs / {fan_in**height}))",
+            node=f"shiftleft(source_no, 32) + pmod({draw('node')}, ceil(n_docs / {fan_in**height}))",
             **{name: f"shiftrightunsigned({draw(name)}, 11) / {1 << 53}D" for name in ("chance", "pool_chance")},
         )
     )

@@ -55,6 +55,20 @@ def test_each_source_ends_within_half_a_document_of_its_target(spark, fan_in):
         assert abs(sum(row.taken for row in own) - targets[source]) <= 30
 
 
+def test_there_may_be_about_as_many_sources_as_documents(spark):
+    rng, sizes = random.Random(2), Counter()
+    docs = [(at, "w " * int(rng.paretovariate(1.2)), f"host{rng.randrange(3000)}.example") for at in range(4000)]
+    for _, text, source in docs:
+        sizes[source] += len(words(text))
+    plan = plan_mix(frame(spark, docs, SOURCED), cycling_weights())
+    assert {row.source: row.target for row in plan.collect()} == pytest.approx(brute_force_targets(sizes))
+
+
+def test_a_share_beyond_all_caps_takes_every_document_as_often_as_allowed(spark):
+    plan = plan_mix(frame(spark, [(1, "a b", "s"), (2, "c", "t"), (3, "d", None)], SOURCED), cycling_weights(), share=5)
+    assert [row.copies for row in plan.collect()] == [3, 3, 3]
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def plan(partitions, seed):
         return Counter(plan_mix(frame(spark, corpus(), SOURCED, partitions), cycling_weights(), seed=seed).collect())
