@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs
-from readflow.session import task_count
+from readflow.session import tasks_for
 from readflow.sources.storage import materialize
 
 BLOCK_BITS = 16
@@ -71,7 +71,7 @@ def with_row_numbers(df: DataFrame, keys: Sequence[str], ordinal: str, name: str
 
 def with_sort_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in any total order, by one range-partitioned sort."""
-    ordered = df.repartitionByRange(task_count(df.sparkSession), *keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = df.repartitionByRange(tasks_for(df), *keys, *order).sortWithinPartitions(*keys, *order)
     return with_scan_numbers(ordered.withColumn("piece", F.spark_partition_id()), keys, name)
 
 

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from readflow import session
 from readflow.cli import QUERIES
 from readflow.operators import alleles, clusters, duplicates, hits, ordering, origin, reference, seeds, skew
 from readflow.options import MemOptions, SearchOptions, TypingOptions
@@ -81,6 +82,13 @@ def test_a_task_that_is_lost_while_writing_leaves_no_row_twice(spark, output):
     assert sorted(row.id for row in output.write_table("rows", rows).collect()) == list(range(100))
 
 
+def test_the_number_of_tasks_grows_with_the_stored_input(spark, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_TASK", 50_000)
+    small, large = (materialize(spark.range(n).selectExpr("xxhash64(id) AS key"), "keys") for n in (100, 100_000))
+    frames = small, spark.createDataFrame([(1,)], "key bigint"), large, small.union(large)
+    assert [session.spread(df, "key").rdd.getNumPartitions() for df in frames] == [3, 3, 24, 24]
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 6_000_000, 1000).selectExpr("0 AS key", "id")
     with configured(spark, SMALL_CLUSTER):
