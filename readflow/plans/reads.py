@@ -71,17 +71,19 @@ def prepare(source: fastq.FastqInput, runs: DataFrame, output: Output, barcode_l
 def pair_files(source: fastq.FastqInput, runs: DataFrame, output: Output) -> DataFrame:
     """Publish each run's numbered ``pairs`` in at most its n_splits files, and return them.
 
-    The files always hold consecutive ranges of records, in order. Records in no pair go to ``quarantine``.
+    The files always hold consecutive ranges of records, in order. They are JSON lines, so that even a run's one
+    file is sorted and written in shards by many tasks. Records in no pair go to ``quarantine``.
     """
     matched = materialize(mates.match_files(fastq.as_records(output.spark, source), runs), "matched")
     pairs = with_row_numbers(mates.pairs_of(matched), ["run_id"], "record_no", "pair_no")
 
     def write_pairs() -> None:
-        limits = runs.selectExpr("run_id", "n_splits AS n_files")
-        placed = pairs.withColumn("position", F.col("pair_no"))
-        parts = text.with_limited_parts(placed, ["run_id"], limits, as_shards=False).drop("position")
-        with output.publish("pairs") as folder:
-            text.in_file_order(parts, ["run_id"], ["pair_no"]).write.partitionBy("run_id", "part").parquet(folder)
+        limits, as_shards = runs.selectExpr("run_id", "n_splits AS n_files"), text.can_concatenate(output)
+        lines = pairs.selectExpr("run_id", "pair_no AS position", "to_json(struct(* EXCEPT (run_id))) AS line_text")
+        parts = text.with_limited_parts(lines, ["run_id"], limits, as_shards)
+        if not as_shards:
+            parts = text.as_sorted_passages(parts, ["run_id"], ())
+        text.write_lines(parts, output, "pairs", ["run_id"], ["position"])
 
     run_together(output.spark, write_pairs, lambda: output.write_table("quarantine", mates.unpaired_records(matched)))
     return pairs

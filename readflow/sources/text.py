@@ -87,16 +87,11 @@ def as_sorted_passages(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     return joined.withColumnRenamed("passage", "position")
 
 
-def in_file_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Bring each part's rows together and in order, ready for a write that is partitioned by the keys and ``part``."""
-    return spread(df, *keys, "part").sortWithinPartitions(*keys, "part", *order)
-
-
 def write_lines(df: DataFrame, output: Output, name: str, keys: Sequence[str], order: Sequence[str]) -> str:
     """Publish ``line_text`` as one file per group and ``part``, in order when read by name; return the folder."""
     with output.publish(name) as folder:
-        lines = in_file_order(df, keys, order).select(*keys, "part", "line_text")
-        lines.write.partitionBy(*keys, "part").text(folder)
+        ordered = spread(df, *keys, "part").sortWithinPartitions(*keys, "part", *order)
+        ordered.select(*keys, "part", "line_text").write.partitionBy(*keys, "part").text(folder)
         _join_shards(output.spark, folder, len(keys))
     return folder
 

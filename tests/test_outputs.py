@@ -1,10 +1,11 @@
 """What the jobs write beside the rows that they return."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from readflow.plans import alignments as alignment_jobs
 from readflow.plans import reads as read_jobs
@@ -21,13 +22,32 @@ def test_rejects_and_good_records_are_all_records(run, tables):
     assert result.output.read_table("good").count() == len(tables.reads) == len(tables.fastq_records) - len(result.rows)
 
 
+def assert_files_hold_pairs(files, pairs):
+    written = [json.loads(line) for file in files for line in file]
+    assert written == [
+        dict(record_no=a.record_no, read_name=a.name, seq1=a.seq, qual1=a.qual, seq2=b.seq, qual2=b.qual, pair_no=no)
+        for no, (a, b) in enumerate(pairs)
+    ]
+
+
+@pytest.mark.parametrize("concatenates", [True, False])
+def test_one_file_of_pairs_is_put_together_from_small_sorted_ranges(data, tables, output, monkeypatch, concatenates):
+    monkeypatch.setattr(text, "POSITIONS_PER_PART", 16)
+    monkeypatch.setattr(text, "_POSITIONS_PER_PASSAGE", 16)
+    monkeypatch.setattr(text, "can_concatenate", lambda output: concatenates)
+    read_jobs.pair_files(data["fastq_records"], data["seq_runs"].withColumn("n_splits", F.lit(1)), output)
+    files = written_files(output, "pairs")
+    for run_id, pairs in grouped(tables.pairs, lambda pair: str(pair[0].run_id)).items():
+        assert len(files[run_id]) == 1
+        assert_files_hold_pairs(files[run_id], pairs)
+
+
 def test_pairs_are_written_in_order_and_in_at_most_the_wanted_files(run, tables):
     result = run(reads.pair_mates)
-    root = Path(result.output.current("pairs"))
+    files_by_run = written_files(result.output, "pairs")
     for run_id, pairs in grouped(tables.pairs, lambda pair: pair[0].run_id).items():
-        files = sorted(root.glob(f"run_id={run_id}/*/*.parquet"))
-        numbers = [number for file in files for number in pq.ParquetFile(file).read()["record_no"].to_pylist()]
-        assert numbers == [first.record_no for first, _ in pairs]
+        files = files_by_run[str(run_id)]
+        assert_files_hold_pairs(files, pairs)
         assert (tables.runs[run_id].n_splits or 0) <= 0 or len(files) <= tables.runs[run_id].n_splits
     n_records = sum(tables.runs[record.run_id].layout == "paired" for record in tables.fastq_records)
     assert result.output.read_table("quarantine").count() == n_records - 2 * len(tables.pairs)
