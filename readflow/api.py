@@ -77,7 +77,7 @@ class Alignment:
     def run(self, output_folder: str) -> Row:
         """Align, and return the run's status with its counts and ``sam_folder``.
 
-        An output folder belongs to one run: if it already holds the finished run, nothing is aligned again.
+        Nothing is aligned again if the folder holds the finished run of the same reads, settings, options and index.
         """
         if not self.files:
             raise ValueError("name the reads with single(), paired() or interleaved()")
