@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from readflow.aligners import DEFAULT_OPTIONS, AlignerOptions
 from readflow.api import Alignment
 from readflow.options import MemOptions
-from readflow.plans.align import align_sequence_files
+from readflow.plans.align import align_sequence_files, align_sequence_pairs
 from readflow.plans.submission import run_submitted
 from readflow.queries import align, alignments, genotyping, hits, reads, reference, seeds
 from readflow.queries.dataset import INDEX_SETTING, OUTPUT_SETTING, Dataset
 from readflow.session import start_session
 from readflow.sources import fasta, sam, text
 from readflow.sources.index import ReferenceIndex
-from readflow.sources.storage import Output
+from readflow.sources.storage import Output, is_file
+from readflow.sources.tables import SCHEMAS
 
 QUERIES: dict[str, Callable] = {
     name: function
@@ -70,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sequences = command("align-files", _align_files)
     sequences.add_argument("files", nargs="+", help="files or folders, with file names that differ")
+    sequences.add_argument("--paired", action="store_true", help="the two files hold first and second mates")
     sequences.add_argument("--preset", help="single_molecule, pore or assembly; without one, for short reads")
 
     submit = command("submit", _submit)
@@ -123,12 +126,21 @@ def _with_setting(options: AlignerOptions, name: str, value: object) -> AlignerO
 
 
 def _align_files(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Align single reads, long reads or contigs from FASTA or FASTQ files, whose lines may be wrapped."""
+    """Align reads, pairs or contigs from FASTA or FASTQ files, whose lines may be wrapped."""
+    if given.paired and [is_file(spark, path) for path in given.files] != [True, True]:
+        raise SystemExit("--paired takes exactly two files")
     index, output = ReferenceIndex.load(spark, given.index), Output(spark, given.output)
+    options = MemOptions.preset(given.preset) if given.preset else MemOptions()
     lines = text.read_lines(spark, given.files)
     if repeated := lines.groupBy("file_name").agg(F.count_distinct("file_path").alias("n")).where("n > 1").first():
         raise SystemExit(f"several files are named {repeated.file_name}")
-    align_sequence_files(lines, index, output, MemOptions.preset(given.preset) if given.preset else MemOptions())
+    if given.paired:
+        listed = [(posixpath.basename(path), 1, file_no) for file_no, path in enumerate(given.files, start=1)]
+        files = spark.createDataFrame(listed, "file_name string, run_id bigint, file_no int")
+        runs = spark.createDataFrame([{"run_id": 1}], SCHEMAS["seq_runs"])
+        align_sequence_pairs(lines, files, runs, index, output, options)
+    else:
+        align_sequence_files(lines, index, output, options)
     print(output.current("sam"))
 
 

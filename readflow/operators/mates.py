@@ -210,6 +210,24 @@ def gather_templates(records: DataFrame, runs: DataFrame, layouts: Sequence[str]
     return reduce(DataFrame.unionByName, parts)
 
 
+def match_sequences(records: DataFrame) -> DataFrame:
+    """Like ``gather_templates``, for the records of ``parse_sequences`` with their run_id and file_no, 1 or 2.
+
+    Mates are found by their number in their files. Faulty records are counted too, so they shift no later pair.
+    """
+    read = "struct(int(file_no) AS mate, file_name, line_no AS header_no, read_name, seq, qual, reason, lines)"
+    unpaired = """CASE WHEN size(reads) != 2 OR exists(reads.reason, fault -> fault IS NOT NULL) THEN 'lone_mate'
+        WHEN reads[0].read_name != reads[1].read_name THEN 'name_mismatch' END"""
+    judged = F.transform("reads", lambda one: one.withField("reason", F.coalesce(one["reason"], "unpaired")))
+    return (
+        with_row_numbers(records, ["run_id", "file_no"], "line_no", "position")
+        .groupBy("run_id", "position")
+        .agg(*named(reads=f"collect_list({read})", comment="string(NULL)"))
+        .withColumn("unpaired", F.expr(unpaired))
+        .select("run_id", "position", "comment", judged.alias("reads"))
+    )
+
+
 def number_templates(templates: DataFrame) -> DataFrame:
     """The one or two ``reads`` of each row as rows of their own, with a ``template_no`` and a ``read_id``.
 

@@ -28,17 +28,22 @@ def take_in(records: DataFrame, runs: DataFrame, layouts: Sequence[str]) -> tupl
     """The reads of the runs with these layouts as the aligners need them, and the records that were refused."""
     if not layouts or not set(layouts) <= set(mates.LAYOUTS):
         raise ValueError(f"layouts must be among {mates.LAYOUTS}, not {list(layouts)}")
+    reads, refused = _store_reads(mates.gather_templates(records, runs, layouts), runs)
+    return reads.drop("id_line", "aux"), refused.select(*fastq.RECORD_KEY, "reason", *fastq.RECORD_LINES)
+
+
+def _store_reads(templates: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The templates' reads, numbered and cleaned by their run's settings, and those that have a ``reason``."""
     settings = sam.with_read_groups(runs).selectExpr("run_id", "quality_offset", "read_group_id AS read_group")
     accepted = F.col("reason").isNull()
-    numbered = mates.number_templates(mates.gather_templates(records, runs, layouts).join(settings, "run_id"))
+    numbered = mates.number_templates(templates.join(settings, "run_id"))
     cleaned = {
         "seq": F.when(accepted, normalize("seq")).otherwise(F.col("seq")),
         "qual": F.when(accepted, at_offset_33("qual", "quality_offset")).otherwise(F.col("qual")),
         "read_len": F.length("seq"),
     }
     stored = materialize(numbered.withColumns(cleaned), "reads")
-    reads = stored.where(accepted).drop("reason", "id_line", "aux", "quality_offset")
-    return reads, stored.where(~accepted).select(*fastq.RECORD_KEY, "reason", *fastq.RECORD_LINES)
+    return stored.where(accepted).drop("reason", "quality_offset"), stored.where(~accepted)
 
 
 def publish(
@@ -147,6 +152,28 @@ def align_sequence_files(
     return publish(aligned, header, output, ["line_no"], layout, quarantine=refused)
 
 
+def align_sequence_pairs(
+    lines: DataFrame,
+    files: DataFrame,
+    runs: DataFrame,
+    index: ReferenceIndex,
+    output: Output,
+    options: MemOptions | SwOptions = MemOptions(),
+) -> DataFrame:
+    """Like ``align_sequence_files``, but the n-th records of a run's two files are aligned as mates.
+
+    ``files`` gives each file_name its run_id and its file_no, 1 or 2. Publishes ``sam`` with one folder per run, the
+    size models, and as ``quarantine`` the faulty records, lone mates and mates whose names differ. Returns the SAM
+    records with their file_name, and their record's number in the file as ``position``.
+    """
+    records = materialize(sequences.parse_sequences(lines).join(files, "file_name"), "sequences")
+    reads, refused = _store_reads(mates.match_sequences(records), runs)
+    aligned = aligners.align(reads.drop("header_no", "lines"), index, runs, options, paired=True)
+    header = sam.Header(index=index, run_lines=sam.read_group_lines(runs), program="align-files")
+    refused = refused.selectExpr("file_name", "header_no AS line_no", "reason", "read_name", "seq", "qual", "lines")
+    return publish(aligned, header, output, ["mate", "line_no"], quarantine=refused)
+
+
 def realign(
     source: sam.SamInput, runs: DataFrame, index: ReferenceIndex, output: Output, options: MemOptions = MemOptions()
 ) -> DataFrame:

@@ -36,6 +36,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.isFile(located)
+
+
 def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a regular expression; none if the folder is missing."""
     file_system, located = hadoop_path(spark, folder)

@@ -7,7 +7,7 @@ import pytest
 from readflow import cli
 from readflow.api import Alignment
 from readflow.options import BacktrackOptions, MemOptions, Scoring
-from readflow.plans import align, reads, search, submission
+from readflow.plans import align, reads, submission
 from readflow.queries import align as align_queries
 from readflow.queries import hits, seeds
 from readflow.queries.dataset import INDEX_SETTING, OUTPUT_SETTING, Dataset
@@ -64,6 +64,34 @@ def test_align_contigs_of_a_fasta_file(spark, world, index_folder, tmp_path):
     assert first.tags["SA"].startswith("chr1,12001,-,") and second.tags["SA"].startswith("chr1,4001,+,")
 
 
+def test_align_mates_from_a_fasta_and_a_wrapped_fastq_file(spark, world, index_folder, tmp_path):
+    genome, first, second = world.contigs["chr1"], [], []
+    starts = {n: 4000 + 70 * n for n in range(16)}
+    for n, at in starts.items():
+        one, other = genome[at : at + 70], revcomp(genome[at + 230 + n : at + 300 + n])
+        # Made-up damage: pair 2 has a first mate without bases, and pair 5 has names that differ.
+        first += [f">r{n}/1", *([] if n == 2 else [one[:50], one[50:]])]
+        second += [f"@{'x' if n == 5 else 'r'}{n}/2", other[:30], other[30:], "+", "@" * 30, ">" * 40]
+    files = write_text(tmp_path / "1.fa", [*first, ">extra", "ACGT"]), write_text(tmp_path / "2.fq", second)
+    cli.main(["align-files", *files, "--paired", "--index", index_folder, "--output", f"{tmp_path}/out"])
+
+    output, sound = Output(spark, f"{tmp_path}/out"), {n: at for n, at in starts.items() if n not in (2, 5)}
+    lines = [(line.read_name, line.flag, line.start) for line in written_alignments(output)["1"]]
+    assert lines == [(f"r{n}", *line) for n, at in sound.items() for line in ((99, at), (147, at + 230 + n))]
+    assert_same_rows(
+        output.read_table("quarantine").select("file_name", "read_name", "reason").collect(),
+        [
+            ("1.fa", "r2", "empty_sequence"),
+            ("2.fq", "r2", "lone_mate"),
+            ("1.fa", "r5", "name_mismatch"),
+            ("2.fq", "x5", "name_mismatch"),
+            ("1.fa", "extra", "lone_mate"),
+        ],
+    )
+    with pytest.raises(SystemExit, match="two files"):
+        cli.main(["align-files", files[0], "--paired", "--index", index_folder, "--output", f"{tmp_path}/out"])
+
+
 def test_a_query_from_the_command_line(spark, tables, tmp_path):
     with configured(spark, {OUTPUT_SETTING: "unused", INDEX_SETTING: "unused"}):
         cli.main(["query", "input_size_report", tables.folder, "--output", str(tmp_path)])
@@ -110,15 +138,14 @@ def test_only_the_same_submission_counts_as_done(spark, world, tmp_path):
     assert submit(chr1[:60], chr1[100:180], options=strict).n_mapped == 0
 
 
-def test_matches_can_be_required_to_occur_several_times(data, tables, output):
-    found = search.list_exact_matches(data["fastq_records"], data.index(), output, least_occurrences=3).drop("loci")
+def test_matches_can_be_required_to_occur_several_times(run, tables):
     expected = [
         (*read.key, start, end, len(tables.occurrences(read.bases[start:end], 17)))
         for read in tables.reads
         for start, end in maximal_intervals(tables, read.bases, 17, more_than=2)
     ]
     assert expected
-    assert_same_rows(Result.of(found), expected)
+    assert_same_rows(run(seeds.common_exact_matches), expected)
 
 
 def test_reporting_options_of_the_default_aligner(spark, world, index_folder, tmp_path):
