@@ -39,6 +39,8 @@ from readflow.sources.storage import materialize, scratch_scope
 BUCKET_NODES = 4096
 TILE_NODES = 512
 TILE_SHINGLES = 400_000
+# Up to this many tiles, comparing them all costs less than the further pass over the documents that a crowd takes.
+FEW_TILES = 8
 
 # From the documents and their tiled candidates to links, as ``_verified`` gives them.
 LinkSearch = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
@@ -160,11 +162,11 @@ def _all_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> Dat
 def _spanning_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that make the same classes as all links do. Their counts mean nothing.
 
-    Where an anchor's nodes fill several tiles, each tile is compared with its two neighbours. A component of those
+    Where an anchor's nodes fill many tiles, each tile is compared with its two neighbours. A component of those
     links that still fills several tiles is a crowd. The full search then leaves out only the pairs within a crowd.
     """
     neighbours = F.array_distinct(F.array(_tile(-1), _tile(1)))
-    ringed = tiled.where("n_tiles > 1").withColumn("partner_tiles", neighbours)
+    ringed = tiled.where(F.col("n_tiles") > FEW_TILES).withColumn("partner_tiles", neighbours)
     if ringed.isEmpty():
         return _all_links(docs, tiled, similarity)
     first_links = _verified(docs, ringed, similarity)
