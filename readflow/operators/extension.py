@@ -23,7 +23,7 @@ from readflow.session import spread
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import materialize
 
-# Which searches find a hit. The k-mer join serves a read and its reverse complement alike; the repeat lookup does not.
+# Which searches find a hit. Rare k-mers vouch for a read and its reverse complement alike; frequent ones count once.
 FORWARD_SCAN, BOTH_SCANS = 1, 3
 
 _SEED_MARGIN = 50
@@ -108,25 +108,23 @@ def find_hits(reads: DataFrame, index: ReferenceIndex, options: SearchOptions, u
 
 
 def _all_chains(reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
-    """The chains of the rare k-mers, and each seed in a repeat as a chain of its own.
+    """The chains of the rare k-mers, and those of the frequent ones.
 
-    A chain of rare k-mers may go on through the repeat, which its weight does not show. So a seed in a repeat
-    defends itself with its length as its ``claim``, but presses on no other chain.
+    A chain of rare k-mers may go on through the repeat, which its weight does not show. So a chain in a repeat
+    defends itself with its weight as its ``claim``, but presses on no other chain.
     """
     seeds = seeding.with_repeat_share(seeding.match_runs(reads, index, options))
     if options.rescore_seeds:
         seeds = materialize(seeds, "seeds")
         tested = rescore_seeds(seeds.where(worth_rescoring()), reads, index, options).where("kept OR is_cut")
         seeds = spread(seeds.where(f"NOT {worth_rescoring()}").unionByName(tested.select(*seeds.columns)), "read_id")
-    rare = chaining.chain_seeds(seeds, replace(options, band=options.max_gap), ["repeat_frac"])
+    bridging = replace(options, band=options.max_gap)
+    rare = chaining.chain_seeds(seeds, bridging, ["repeat_frac"])
     rare = rare.where(f"weight >= {options.min_chain_weight}") if options.min_chain_weight else rare
 
-    table = options.seed_length, options.max_occurrences
-    lone = repeat_seeds(reads, index.kmers(*table).frequent, index.repeat_contexts(*table), options).selectExpr(
-        "read_id", "read_len", "repeat_frac", "contig", "strand", "array(struct(offset, diagonal, n_bases)) AS seeds"
-    )
     unpressing = exprs(claim="weight", weight=str(options.seed_length), scans=str(FORWARD_SCAN))
-    frequent = chaining.measure_chains(lone).withColumns(unpressing)
+    in_repeats = repeat_seeds(reads, index, options)
+    frequent = chaining.chain_seeds(in_repeats, bridging, ["repeat_frac"]).withColumns(unpressing)
     return spread(rare.withColumns(exprs(claim="weight", scans=str(BOTH_SCANS))).unionByName(frequent), "read_id")
 
 

@@ -17,6 +17,7 @@ from readflow.sources.storage import materialize
 LEADS_INTO_REPEAT = 8
 # The neighbour of a position at a contig's end or beside an N. It equals no code on a read's side.
 NO_BASE = -1
+CONTEXT_KEY = ["kmer", "ref_before", "ref_after", "block"]
 
 
 def reference_kmers(tiles: DataFrame, k: int, max_ambiguous: int = 0) -> DataFrame:
@@ -69,6 +70,19 @@ def mark_repeat_borders(occurrences: DataFrame, frequent: DataFrame, k: int) ->
     return marked.select("kmer", "is_frequent", "contig", "start", "flipped", "before", "after")
 
 
+def list_repeat_places(positions: DataFrame, frequent: DataFrame, max_occurrences: int) -> DataFrame:
+    """Every occurrence of the ``frequent`` k-mers under its context: the k-mer, the bases beside it and a ``block``.
+
+    The blocks deal a k-mer's places out so that a join key has about as many of them as a k-mer at the cap.
+    """
+    places = positions.where("is_frequent").join(frequent, "kmer")
+    return places.selectExpr(
+        *["kmer", "before AS ref_before", "after AS ref_after"],
+        f"pmod(xxhash64(contig, start), ceil(n_occ / {max_occurrences})) AS block",
+        *["contig", "start", "flipped AS ref_flipped"],
+    )
+
+
 def read_kmers(reads: DataFrame, k: int, returns: str = "offset int, kmer bigint, flipped boolean") -> DataFrame:
     """One row per window without N of the normalized ``seq``. The reads' other columns are repeated on each."""
     return apply_kernel(reads, words.kmers, returns, consumes=["seq"], k=k)

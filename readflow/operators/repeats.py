@@ -1,9 +1,9 @@
 """Seeds for the stretches of reads that consist only of frequent k-mers.
 
-Pairing such a k-mer with each of its occurrences would cost too much, and dropping it would lose the read. So the
-index lists the distinct *contexts* of the frequent k-mers: the bases from an occurrence to the end of its repeat,
-each with a few of its places. A read's stretches are sorted in among them, where a text's longest match over all
-copies is one of its two neighbours.
+Pairing each such k-mer with each of its occurrences would cost a row per base and copy. But a match is known by its
+first and last k-mer, and the bases beside a k-mer tell whether it is one of those. So the index groups the
+occurrences into *contexts* by these bases, and a read's k-mer fetches the places of only the contexts in which a match
+begins or ends. That gives every match at every copy, however long it is, for two rows each.
 """
 
 from __future__ import annotations
@@ -11,105 +11,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readflow.functions.arithmetic import exprs, let, named
-from readflow.functions.bases import oriented
-from readflow.operators.kmers import read_kmers
-from readflow.operators.pieces import join_pieces
-from readflow.operators.reference import TILE_SIZE, overlapping_tiles
-from readflow.operators.skew import splittable
+from readflow.functions.arithmetic import exprs
+from readflow.operators.kmers import CONTEXT_KEY, LEADS_INTO_REPEAT, read_kmers
+from readflow.operators.seeds import SEED_COLUMNS, on_diagonals
 from readflow.options import SearchOptions
-
-CONTEXT_BASES = 256  # a longer match is seeded by its start, and then extended like any other
-PLACES_PER_CONTEXT = 4
-
-
-def list_contexts(frequent_positions: DataFrame, tiles: DataFrame, contigs: DataFrame, k: int) -> DataFrame:
-    """Each distinct context on either strand as ``text``, with its ``places``; ``is_alt`` if all lie on ALT contigs."""
-    near = f"sequence(greatest(start - {CONTEXT_BASES}, 0) div {TILE_SIZE}, (start + {CONTEXT_BASES}) div {TILE_SIZE})"
-    repeat = "OVER (PARTITION BY contig, tile, repeat_no)"
-    lengths = exprs(
-        onwards=f"least(max(start) {repeat} + {k} - start, {CONTEXT_BASES})",
-        backwards=f"least(start + {k} - min(start) {repeat}, {CONTEXT_BASES})",
+from readflow.session import spread
+from readflow.sources.index import ReferenceIndex
+
+
+def repeat_seeds(reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    """All maximal runs of consecutive shared k-mers over the cap, with their read's ``repeat_frac``, spread by read."""
+    k, seed = options.seed_length, [*SEED_COLUMNS[:-1], "repeat_frac"]
+    contexts, places = index.repeat_contexts(k, options.max_occurrences)
+    stops = {f"stops_{side}": f"ref_{side} - {side} != {LEADS_INTO_REPEAT}" for side in ("before", "after")}
+    ends = (
+        _frequent_windows(reads, index, options)
+        .join(contexts, "kmer")
+        .withColumns(exprs(**stops))
+        .where("stops_before OR stops_after")
+        .join(places, CONTEXT_KEY)
     )
-    bases = overlapping_tiles(tiles, CONTEXT_BASES).withColumn("tile", F.expr(f"(origin + own_start) div {TILE_SIZE}"))
-    context = f"substr(seq, start - origin + 1 + if(flip, {k} - backwards, 0), if(flip, backwards, onwards))"
-    drawn = "row_number() OVER (PARTITION BY text ORDER BY is_alt, xxhash64(text, contig, start, flip))"
+    ends = on_diagonals(ends, k).selectExpr(
+        *seed,
+        "if(ref_flipped, stops_after, stops_before) AS is_first",
+        "if(ref_flipped, stops_before, stops_after) AS is_last",
+    )
+    following = "lead(offset) OVER (PARTITION BY read_id, contig, strand, diagonal ORDER BY offset)"
     return (
-        frequent_positions.selectExpr("contig", "start", f"explode({near}) AS tile")
-        .withColumn("repeat_no", F.expr("start - dense_rank() OVER (PARTITION BY contig, tile ORDER BY start)"))
-        .withColumns(lengths)
-        .where(f"tile = start div {TILE_SIZE}")
-        .join(bases.join(contigs.select("contig", "is_alt"), "contig"), ["contig", "tile"])
-        .withColumn("flip", F.expr("explode(array(false, true))"))
-        .select("contig", "start", "flip", "is_alt", oriented(F.expr(context), F.col("flip")).alias("text"))
-        .withColumn("drawn", F.expr(drawn))
-        .where(f"drawn <= {PLACES_PER_CONTEXT}")
-        .groupBy("text")
-        .agg(*named(is_alt="min(is_alt)", places="sort_array(collect_set(struct(contig, start, flip)))"))
+        spread(ends, "read_id")
+        .withColumn("n_bases", F.expr(f"if(is_last, 0, {following} - offset) + {k}"))
+        .where("is_first")
+        .select(*seed, "n_bases")
     )
 
 
-def repeat_seeds(reads: DataFrame, frequent: DataFrame, contexts: DataFrame, options: SearchOptions) -> DataFrame:
-    """The longest matches within each repeat of a read, as seeds with their read's ``repeat_frac``.
-
-    A read's repeat ends where more than ``band`` bases have none of the ``frequent`` k-mers.
-    """
-    k, along = options.seed_length, "OVER (PARTITION BY read_id ORDER BY offset)"
-    windows = read_kmers(reads.select("read_id", "seq"), k, "offset int, kmer bigint")
-    pieces = (
-        windows.join(frequent, "kmer", "left_semi")
-        .withColumns(exprs(stretch=f"offset - row_number() {along}", step=f"offset - lag(offset) {along}"))
-        .select(
-            "read_id",
-            *named(
-                strand="'+'",
-                repeat_no=f"count_if(step > {options.band + k}) {along}",
-                repeat_bases=f"sum(least(step, {k})) OVER (PARTITION BY read_id)",
-                piece_start="offset",
-                piece_end=f"least(max(offset) OVER (PARTITION BY read_id, stretch) + {k}, offset + {CONTEXT_BASES})",
-            ),
-        )
-    )
-    texts = join_pieces(pieces, reads.select("read_id", "read_len", "seq")).withColumnRenamed("seq", "text")
-    repeat = "PARTITION BY read_id, repeat_no, is_alt"
-    earlier = "ORDER BY piece_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    placed = exprs(
-        repeat_frac="repeat_bases / read_len",
-        strand="if(flip, '-', '+')",
-        offset="if(flip, read_len - piece_start - n_bases, piece_start)",
-        diagonal=f"start + if(flip, {k} - n_bases, 0) - offset",
+def _frequent_windows(reads: DataFrame, index: ReferenceIndex, options: SearchOptions) -> DataFrame:
+    """The reads' k-mers over the cap, with the bases beside them and the share of their read that they cover."""
+    k = options.seed_length
+    windows = read_kmers(
+        reads.select("read_id", "read_len", "seq"),
+        k,
+        "offset int, kmer bigint, flipped boolean, before tinyint, after tinyint",
     )
+    frequent = windows.join(index.kmers(k, options.max_occurrences).frequent, "kmer", "left_semi")
     return (
-        texts.join(splittable(_longest_matches(texts.select("text").distinct(), contexts, k)), "text")
-        .withColumn("reached", F.expr(f"max(piece_start + n_bases) OVER ({repeat} {earlier})"))
-        .where("piece_start + n_bases > coalesce(reached, 0)")
-        .withColumn("rank", F.expr(f"dense_rank() OVER ({repeat} ORDER BY n_bases DESC, piece_start)"))
-        .where(f"rank <= {options.matches_per_repeat}")
-        .selectExpr("*", "inline(places)")
-        .withColumns(placed)
-        .groupBy("read_id", "read_len", "repeat_frac", "repeat_no", "contig", "strand", "diagonal")
-        .agg(*named(offset="max(struct(n_bases, offset)).offset", n_bases="max(n_bases)"))
-        .drop("repeat_no")
-    )
-
-
-def _longest_matches(texts: DataFrame, contexts: DataFrame, k: int) -> DataFrame:
-    """Each text's longest prefix on the primary assembly, and a longer one on ALT contigs: n_bases, is_alt, places."""
-    head = f"left(text, {k})"
-    context = "struct(text, is_alt, places) AS context"
-    both = texts.unionByName(contexts.selectExpr("text", context), allowMissingColumns=True)
-    # Of the contexts that start with a whole text, the first may end right there, which leaves an extension no room.
-    # So one pass sorts the text in after all of them.
-    nearest = ", ".join(
-        f"last({kind}) IGNORE NULLS OVER (PARTITION BY {head} ORDER BY {order})"
-        for order in ("if(context IS NULL, text || '~', text)", "text DESC")
-        for kind in ("context", "if(context.is_alt, NULL, context)")
+        spread(frequent, "read_id")
+        .withColumn("added", F.expr(f"least({k}, offset - lag(offset) OVER (PARTITION BY read_id ORDER BY offset))"))
+        .withColumn("repeat_frac", F.expr("sum(added) OVER (PARTITION BY read_id) / read_len"))
+        .drop("added")
     )
-    halves = ", ".join(str(CONTEXT_BASES >> shift) for shift in range(CONTEXT_BASES.bit_length()))
-    holds = "n + more <= length(text) AND startswith(c.text, left(text, n + more))"
-    common = f"aggregate(array({halves}), {k}, (n, more) -> if({holds}, n + more, n))"
-    matches = f"transform(array_distinct(array_compact(nearest)), c -> struct({common} AS n_bases, c.is_alt, c.places))"
-    on_primary = "coalesce(array_max(filter(matches, m -> NOT m.is_alt).n_bases), 0)"
-    best = let("matches", matches, f"filter(matches, m -> m.n_bases >= {on_primary} + int(m.is_alt))")
-    found = both.withColumn("nearest", F.expr(f"array({nearest})")).where("context IS NULL")
-    return found.selectExpr("text", f"inline({best})")

@@ -57,8 +57,7 @@ class SearchOptions:
 
     scoring: Scoring = Scoring()
     seed_length: int = 19
-    max_occurrences: int = 500  # more frequent k-mers are not paired with each of their occurrences ...
-    matches_per_repeat: int = 4  # ... but this many of the longest matches within each repeat of a read are seeds
+    max_occurrences: int = 500  # more frequent k-mers meet their occurrences only where a match begins or ends
     band: int = 100  # how far an alignment may leave a seed's diagonal
     score_drop: int = 100  # an extension ends once it has fallen this far below its best
     max_chain_gap: int = 10_000

@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from readflow.operators import kmers, reference, repeats
+from readflow.operators import kmers, reference
 from readflow.options import BacktrackOptions
 from readflow.session import run_together
 from readflow.sources import fasta
@@ -37,7 +37,9 @@ _SCHEMAS = {
     "frequent": "kmer bigint, n_occ bigint",
     "positions": """kmer bigint, is_frequent boolean, contig string, start bigint,
         flipped boolean, before tinyint, after tinyint""",
-    "contexts": "text string, is_alt boolean, places array<struct<contig: string, start: bigint, flip: boolean>>",
+    "contexts": "kmer bigint, ref_before tinyint, ref_after tinyint, block bigint",
+    "places": """kmer bigint, ref_before tinyint, ref_after tinyint, block bigint,
+        contig string, start bigint, ref_flipped boolean""",
 }
 _PART = "index"
 _MAX_HASHED_ROWS_PER_TASK = 2_000_000
@@ -181,10 +183,10 @@ class ReferenceIndex:
         folder = self._located(_kmer_part(*settings), partial(self._write_kmers, *settings))
         return KmerTables(self, folder, *(self._table(name, folder) for name in ("counts", "frequent", "positions")))
 
-    def repeat_contexts(self, k: int, max_occurrences: int) -> DataFrame:
-        """What follows the k-mers over the cap, as ``repeats.list_contexts`` gives it."""
-        write = partial(self._write_contexts, k, max_occurrences)
-        return self._table("contexts", self._located(_context_part(k, max_occurrences), write))
+    def repeat_contexts(self, k: int, max_occurrences: int) -> tuple[DataFrame, DataFrame]:
+        """The distinct contexts of the k-mers over the cap, and all their places (``kmers.list_repeat_places``)."""
+        folder = self._located(_context_part(k, max_occurrences), partial(self._write_contexts, k, max_occurrences))
+        return self._table("contexts", folder), self._table("places", folder)
 
     def _located(self, part: str, write: Callable[[str], None]) -> str:
         """The folder of a part. One that was not stored with the index is derived once per session."""
@@ -208,8 +210,9 @@ class ReferenceIndex:
         save_buckets(positions, f"{folder}/positions", "kmer", self.n_buckets)
 
     def _write_contexts(self, k: int, max_occurrences: int, folder: str) -> None:
-        frequent = self.kmers(k, max_occurrences).positions.where("is_frequent")
-        repeats.list_contexts(frequent, self.tiles, self.contigs, k).write.parquet(f"{folder}/contexts")
+        tables = self.kmers(k, max_occurrences)
+        places = kmers.list_repeat_places(tables.positions, tables.frequent, max_occurrences)
+        save_table(places, f"{folder}/places").select(*kmers.CONTEXT_KEY).distinct().write.parquet(f"{folder}/contexts")
 
     def as_join_side(self, per_base_rows: DataFrame) -> DataFrame:
         """Hint how to join a table of about one row per reference base: it is shuffled, never broadcast.
@@ -225,4 +228,4 @@ def _kmer_part(k: int, max_occurrences: int, max_ambiguous: int) -> str:
 
 
 def _context_part(k: int, max_occurrences: int) -> str:
-    return f"repeats-{k}-{max_occurrences}"
+    return f"repeat-places-{k}-{max_occurrences}"
