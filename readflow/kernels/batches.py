@@ -16,21 +16,29 @@ KernelOutput = Iterator[tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]]
 
 # Kernels build several arrays per base, so a batch of long sequences is handed over in slices of this size.
 _BASES_AT_ONCE = 1 << 22
+# A kernel that gives a row for every base needs some two hundred bytes for each, and so takes smaller slices.
+WORDS_AT_ONCE = 1 << 17
 
 
 def apply_kernel(
-    df: DataFrame, kernel: Callable[..., KernelOutput], returns: str, consumes: Sequence[str] = (), **settings
+    df: DataFrame,
+    kernel: Callable[..., KernelOutput],
+    returns: str,
+    consumes: Sequence[str] = (),
+    at_once: int = _BASES_AT_ONCE,
+    **settings,
 ) -> DataFrame:
     """Call ``kernel(batch, **settings)`` on every batch and add the columns that the DDL ``returns`` declares.
 
     A kernel may give any number of rows for an input row. They keep its columns, except those it ``consumes``.
+    It gets about ``at_once`` bases in a call.
     """
     added = StructType.fromDDL(returns)
     added_types = {field.name: to_arrow_type(field.dataType) for field in added}
     kept = [name for name in df.columns if name not in {*consumes, *added_types}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole, at_once)):
             for rows, columns in kernel(batch, **settings):
                 arrays = [batch[name].take(rows) for name in kept]
                 arrays += [pa.array(columns[name]).cast(data_type) for name, data_type in added_types.items()]
@@ -39,13 +47,13 @@ def apply_kernel(
     return df.mapInArrow(run, StructType([df.schema[name] for name in kept] + added.fields))
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of a few megabytes of text."""
+def slices(batch: pa.RecordBatch, at_once: int = _BASES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``at_once`` bytes of text."""
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _BASES_AT_ONCE, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // at_once, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
 

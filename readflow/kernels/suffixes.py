@@ -9,40 +9,61 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from readflow.kernels.batches import KernelOutput, numbers
-from readflow.kernels.spans import N, Spans, portions
+from readflow.kernels.spans import N, Spans, portions, ragged_range
 from readflow.kernels.words import owned_starts, pack
 
 MAX_LENGTH = 255
-_PACKED_BYTES = 64
-_KEY_BYTES = _PACKED_BYTES + 1
+HEAD_LENGTH = 24  # so many bases and their number fit into a bigint
 _KEYS_AT_ONCE = 1 << 17
 
 
-def suffix_keys(batch: pa.RecordBatch, both_strands: bool) -> KernelOutput:
-    """The bases from every position up to an N, the end or MAX_LENGTH, as a ``key`` that sorts like the text.
+def _packed_bytes(longest: int) -> int:
+    return (longest + 3) // 4
 
-    A key is the bases at two bits each, filled up with zeros, and then their number. Keys of the reverse strand
-    have the ``position`` -1.
+
+def _as_column(keys: np.ndarray) -> pa.Array:
+    """Rows of bytes as values that sort alike: numbers if they fit, or else binary."""
+    width = keys.shape[1]
+    if width < 8:
+        return pa.array(np.pad(keys, ((0, 0), (8 - width, 0))).ravel().view(">i8").astype(np.int64))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(keys), [None, pa.py_buffer(keys.ravel())])
+
+
+def _as_bytes(keys: pa.Array, width: int) -> np.ndarray:
+    if width < 8:
+        return keys.to_numpy().astype(">i8").view(np.uint8).reshape(-1, 8)[:, -width:]
+    keys = keys.cast(pa.binary(width))
+    return np.frombuffer(keys.buffers()[1], np.uint8, len(keys) * width, keys.offset * width).reshape(-1, width)
+
+
+def suffix_keys(batch: pa.RecordBatch, shortest: int, longest: int) -> KernelOutput:
+    """The bases from every position up to an N, the end or ``longest``, as a ``key`` that sorts like the text.
+
+    A key is the bases at two bits each, filled up with zeros, and then their number, which is at least ``shortest``.
+    Tiles ``in_reference`` also give the ``flipped`` keys of the reverse strand. ``position`` is where a key's bases
+    begin on the forward strand.
     """
     seq = Spans.of(batch["seq"])
     rows, offset = owned_starts(batch, seq, 1)
     known = seq.codes[seq.start[rows] + offset] != N
     rows, offset = rows[known], offset[known]
-    strands = [(seq, offset, numbers(batch, "origin")[0][rows] + offset)]
-    if both_strands:
-        strands.append((seq.flipped(), seq.length[rows] - 1 - offset, np.full(len(rows), -1)))
-    masks = np.packbits(np.arange(8 * _PACKED_BYTES) < 2 * np.arange(MAX_LENGTH + 1)[:, None], axis=1)
-
-    for spans, offset, position in strands:
-        at, unknown = spans.start[rows] + offset, np.append(np.flatnonzero(spans.codes == N), len(spans.codes))
+    two_stranded = batch["in_reference"].to_numpy(zero_copy_only=False)[rows]
+    strands = (seq, rows, offset, False), (seq.flipped(), rows[two_stranded], offset[two_stranded], True)
+    (origin,), width = numbers(batch, "origin"), _packed_bytes(longest)
+    masks = np.packbits(np.arange(8 * width) < 2 * np.arange(longest + 1)[:, None], axis=1)
+
+    for spans, rows, offset, flipped in strands:
+        along = spans.length[rows] - 1 - offset if flipped else offset
+        at, unknown = spans.start[rows] + along, np.append(np.flatnonzero(spans.codes == N), len(spans.codes))
         until_unknown = unknown[np.searchsorted(unknown, at)] - at
-        length = np.minimum(until_unknown, spans.length[rows] - offset).clip(max=MAX_LENGTH)
-        quads = np.append(pack(spans.codes, 4).astype(np.uint8), np.zeros(4 * _PACKED_BYTES, np.uint8))
-        packed = np.lib.stride_tricks.sliding_window_view(quads, 4 * _PACKED_BYTES)[:, ::4]
-        for some in portions(np.arange(len(rows)), _KEYS_AT_ONCE):
+        length = np.minimum(until_unknown, spans.length[rows] - along).clip(max=longest)
+        position = origin[rows] + offset - flipped * (length - 1)
+        quads = np.append(pack(spans.codes, 4).astype(np.uint8), np.zeros(4 * width, np.uint8))
+        packed = np.lib.stride_tricks.sliding_window_view(quads, 4 * width)[:, ::4]
+        for some in portions(np.flatnonzero(length >= shortest), _KEYS_AT_ONCE):
             keys = np.column_stack([packed[at[some]] & masks[length[some]], length[some].astype(np.uint8)])
-            key = pa.FixedSizeBinaryArray.from_buffers(pa.binary(_KEY_BYTES), len(some), [None, pa.py_buffer(keys)])
-            yield rows[some], {"key": key, "position": position[some]}
+            columns = {"key": _as_column(keys), "position": position[some], "flipped": np.full(len(some), flipped)}
+            yield rows[some], columns
 
 
 def _shared_bases(keys: np.ndarray) -> np.ndarray:
@@ -60,37 +81,62 @@ def _minimum_since(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate(values - step) + step
 
 
-def nearest_matches(batches: Iterator[pa.RecordBatch], borders: dict[int, list[bytes | None]]) -> Iterator[
-    pa.RecordBatch
-]:
-    """For one sorted ``block`` of suffixes: the most bases that each shares with another suffix ``in_reference``.
+def _shared_with(marked: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The most bases that each sorted suffix shares with another, ``marked`` one: the nearest before or after it."""
+    before = _minimum_since(np.pad(shared, (1, 0)), np.append(True, marked[:-1])).astype(np.uint8)
+    after = _minimum_since(np.pad(shared[::-1], (1, 0)), np.append(True, marked[:0:-1])).astype(np.uint8)
+    return np.maximum(before, after[::-1])
+
 
-    That suffix is the nearest one before or after it. ``borders`` holds, per block, the nearest outside it.
+def nearest_matches(block: pa.Table, longest: int, within_reference: bool, tile_size: int) -> tuple[pa.Table, pa.Table]:
+    """The ``matches`` within a sorted block of suffixes by tile, and the suffixes that other blocks have to see.
+
+    Each suffix with a ``position`` gets the most bases that it shares with another one ``in_reference``. Unless the
+    search is ``within_reference``, a reference suffix instead gets its whole key if a read has that too.
     """
-    shared, columns, previous, following = [], [], None, None
-    for batch in batches:
-        if previous is None:
-            previous, following = (
-                np.frombuffer(key or bytes(_KEY_BYTES), np.uint8)[None] for key in borders[batch["block"][0].as_py()]
-            )
-        keys = batch["key"].cast(pa.binary(_KEY_BYTES))
-        keys = np.frombuffer(keys.buffers()[1], np.uint8, len(keys) * _KEY_BYTES).reshape(-1, _KEY_BYTES)
-        shared.append(_shared_bases(np.concatenate([previous, keys])).astype(np.uint8))
-        columns.append([np.array(batch[name]) for name in ("in_reference", "sequence_no", "position")])
-        previous = keys[-1:].copy()
-    if previous is None:
-        return
-    shared = np.concatenate([*shared, _shared_bases(np.concatenate([previous, following]))])
-    in_reference, sequence_no, position = (np.concatenate(column) for column in zip(*columns))
-    before = _minimum_since(shared[:-1], np.append(True, in_reference[:-1]))
-    after = _minimum_since(shared[:0:-1], np.append(True, in_reference[:0:-1]))[::-1]
-    asked = position >= 0
-    length = np.maximum(before, after)[asked].astype(np.int32)
-    yield pa.record_batch({"sequence_no": sequence_no[asked], "position": position[asked], "length": length})
-
-
-def count_covering_lengths(batch: pa.RecordBatch, tile_size: int) -> KernelOutput:
-    """For each tile, how many of its bases have each ``match_len`` as the longest of its ``matches`` over them.
+    width = _packed_bytes(longest) + 1
+    parts = (block["key"].slice(at, _KEYS_AT_ONCE + 1) for at in range(0, len(block), _KEYS_AT_ONCE))
+    shared = np.concatenate([_shared_bases(_as_bytes(keys.combine_chunks(), width)).astype(np.uint8) for keys in parts])
+    in_reference = block["in_reference"].to_numpy()
+    length, encloses = _shared_with(in_reference, shared), [(in_reference[:-1], in_reference[1:])]
+    if not within_reference:
+        length[in_reference] = longest * (_shared_with(~in_reference, shared)[in_reference] == longest)
+        encloses.append((shared < longest, shared < longest))
+
+    is_settled = np.ones(len(block), bool)
+    for from_before, from_after in encloses:
+        is_settled &= np.logical_or.accumulate(np.append(False, from_before))
+        is_settled &= np.logical_or.accumulate(np.append(False, from_after[::-1]))[::-1]
+    found = (block["position"].to_numpy() >= 0) & (length > 0)
+    return _by_tile(block.drop_columns("key").filter(found), length[found], tile_size), block.filter(~is_settled)
+
+
+def _by_tile(starts: pa.Table, length: np.ndarray, tile_size: int) -> pa.Table:
+    """The ``matches`` that touch each tile, in the form that ``cover_tiles`` takes."""
+    position = starts["position"].to_numpy()
+    crossing = np.flatnonzero(position % tile_size + length > tile_size)
+    rows = np.append(np.arange(len(position)), crossing)
+    labels = {name: starts[name].to_numpy()[rows] for name in ("in_reference", "sequence_no")}
+    labels["tile"] = np.append(position, position[crossing] + tile_size) // tile_size
+    matches = ((position[rows] - labels["tile"] * tile_size + MAX_LENGTH) * 256 + length[rows]).astype(np.int32)
+
+    order, opens = np.lexsort(list(labels.values())), np.ones(len(rows), bool)
+    opens[1:] = np.any([np.diff(label[order]) != 0 for label in labels.values()], axis=0)
+    lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), len(rows)).astype(np.int32), matches[order])
+    return pa.table({name: label[order[opens]] for name, label in labels.items()} | {"matches": lists})
+
+
+def match_block(batches: Iterator[pa.RecordBatch], **settings) -> Iterator[pa.RecordBatch]:
+    """Both results of ``nearest_matches`` for a sorted partition, with nulls in the columns that a row lacks."""
+    if batches := [batch for batch in batches if len(batch)]:
+        results = nearest_matches(pa.Table.from_batches(batches), **settings)
+        yield from pa.concat_tables(results, promote_options="default").to_batches(_KEYS_AT_ONCE)
+
+
+def cover_tiles(batch: pa.RecordBatch, tile_size: int, cap: int) -> KernelOutput:
+    """For each tile, the ``counts`` of its bases by the longest of its ``matches`` over them, from 1 to ``cap``.
+
+    In its new ``seq``, the bases that fall short of ``cap`` are N.
 
     A match is start * 256 + length, with the start counted from MAX_LENGTH before the tile. It is entered as two
     blocks of a power-of-two size, and blocks are then halved down to single bases.
@@ -106,6 +152,8 @@ def count_covering_lengths(batch: pa.RecordBatch, tile_size: int) -> KernelOutpu
         np.maximum.at(longest, start[chosen], length[chosen])
         np.maximum.at(longest, start[chosen] + length[chosen] - size, length[chosen])
     own = longest.reshape(-1, width)[:, MAX_LENGTH : MAX_LENGTH + tile_size]
-    counts = np.stack([np.bincount(tile, minlength=MAX_LENGTH + 1) for tile in own])[:, 1:]
-    rows, shorter = np.nonzero(counts)
-    yield rows, {"match_len": shorter + 1, "n_bases": counts[rows, shorter]}
+    counts = np.stack([np.bincount(tile, minlength=cap + 1) for tile in own])[:, 1:]
+    seq = Spans.of(batch["seq"])
+    masked = seq._replace(codes=np.where(own[ragged_range(seq.length)] == cap, seq.flat(), np.uint8(N)))
+    columns = {"counts": pa.FixedSizeListArray.from_arrays(pa.array(counts.ravel()), cap), "seq": masked.strings()}
+    yield np.arange(batch.num_rows), columns

@@ -3,29 +3,47 @@
 In sorted order, the suffix that shares most with a given one is next to it. One range-partitioned sort of all
 suffixes therefore answers every position, and a repeat costs its copies rather than their pairs. Equal suffixes
 are split between tasks by their position.
+
+Most matches are short, so the suffixes are first sorted by their *heads* alone, which take one number each. That
+settles every base that lies in no shared head. A longer match consists of shared heads, so only the stretches that
+those cover are sorted again, with keys of full length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.functions.arithmetic import exprs, named
 from readflow.functions.bases import normalize
 from readflow.kernels import suffixes
-from readflow.kernels.batches import apply_kernel
-from readflow.kernels.suffixes import MAX_LENGTH
+from readflow.kernels.batches import WORDS_AT_ONCE, apply_kernel
+from readflow.kernels.suffixes import HEAD_LENGTH, MAX_LENGTH
 from readflow.operators.reference import TILE_SIZE, overlapping_tiles
 from readflow.session import spread, task_count
 from readflow.sources.index import ReferenceIndex
-from readflow.sources.storage import materialize, shared_folder
+from readflow.sources.storage import materialize, scratch_scope
+
+
+class _Sort(NamedTuple):
+    shortest: int
+    longest: int
+    key_type: str
+    suffixes_per_task: int
 
-_SUFFIXES_PER_TASK = 4_000_000
+
+_BY_HEADS = _Sort(1, HEAD_LENGTH, "bigint", 1_000_000)
+_IN_FULL = _Sort(HEAD_LENGTH, MAX_LENGTH, "binary", 500_000)
+_TILE = ["in_reference", "sequence_no", "tile"]
+_MATCHES = "in_reference boolean, sequence_no bigint, tile bigint, matches array<int>"
 
 
 def repeat_histogram(index: ReferenceIndex) -> DataFrame:
     """How many reference bases have each ``match_len`` as the longest repeated stretch over them."""
-    counts = _count_bases(_reference_suffixes(index), 2 * index.size.n_bases)
+    counts = _count_bases(_reference_tiles(index), 2 * index.size.n_bases, within_reference=True)
     totals = index.spark.range(1).selectExpr("'reference' AS kind", f"{index.size.n_bases}L AS total")
     return _whole_histogram(counts.withColumn("kind", F.lit("reference")), totals).drop("kind")
 
@@ -35,68 +53,94 @@ def match_histogram(long_reads: DataFrame, index: ReferenceIndex) -> DataFrame:
     reads = materialize(long_reads.select("long_id", "kind", normalize("seq").alias("seq")), "long-reads")
     totals = reads.groupBy("kind").agg(F.sum(F.length("seq")).alias("total"))
     tiles = reads.selectExpr(
-        "long_id AS contig", f"posexplode(regexp_extract_all(seq, '.{{1,{TILE_SIZE}}}', 0)) AS (tile, seq)"
+        "false AS in_reference",
+        "long_id AS sequence_no",
+        f"posexplode(regexp_extract_all(seq, '.{{1,{TILE_SIZE}}}', 0)) AS (tile, seq)",
     )
-    searched = _reference_suffixes(index).withColumn("position", F.expr("-1L"))
     n_suffixes = 2 * index.size.n_bases + (totals.agg(F.sum("total")).first()[0] or 0)
-    counts = _count_bases(searched.unionByName(_suffixes(tiles, in_reference=False)), n_suffixes)
-    return _whole_histogram(counts.join(reads.selectExpr("long_id AS sequence_no", "kind"), "sequence_no"), totals)
+    counts = _count_bases(_reference_tiles(index).unionByName(tiles), n_suffixes, within_reference=False)
+    kinds = reads.selectExpr("long_id AS sequence_no", "kind")
+    return _whole_histogram(counts.where("NOT in_reference").join(kinds, "sequence_no"), totals)
 
 
-def _reference_suffixes(index: ReferenceIndex) -> DataFrame:
-    numbered = index.tiles.join(index.contigs, "contig").selectExpr("contig_no AS contig", "tile", "seq")
-    return _suffixes(numbered, in_reference=True)
+def _reference_tiles(index: ReferenceIndex) -> DataFrame:
+    numbered = index.tiles.join(index.contigs, "contig")
+    return numbered.selectExpr("true AS in_reference", "contig_no AS sequence_no", "tile", "seq")
 
 
-def _suffixes(tiles: DataFrame, in_reference: bool) -> DataFrame:
+def _count_bases(tiles: DataFrame, n_suffixes: int, within_reference: bool) -> DataFrame:
+    """Per sequence and tile, the bases (``n_bases``) by their positive ``match_len``."""
+    by_heads = _cover(tiles, n_suffixes, _BY_HEADS, within_reference)
+    n_shared = f"element_at(counts, {HEAD_LENGTH})"
+    n_suffixes = by_heads.selectExpr(f"sum({n_shared} * if(in_reference, 2, 1))").first()[0] or 0
+    in_full = _cover(by_heads.where(f"{n_shared} > 0").drop("counts"), n_suffixes, _IN_FULL, within_reference)
+    settled = by_heads.withColumn("counts", F.slice("counts", 1, HEAD_LENGTH - 1)).unionByName(in_full)
+    counts = settled.selectExpr(*_TILE, "posexplode(counts) AS (shorter, n_bases)").where("n_bases > 0")
+    return counts.selectExpr(*_TILE, "shorter + 1 AS match_len", "n_bases")
+
+
+def _cover(tiles: DataFrame, n_suffixes: int, sort: _Sort, within_reference: bool) -> DataFrame:
+    """The tiles as ``suffixes.cover_tiles`` gives them after one sort. Nothing else of that sort stays on disk."""
+    with scratch_scope(tiles.sparkSession) as keep:
+        found = _find_matches(_suffixes(tiles, sort, within_reference), n_suffixes, sort, within_reference)
+        by_tile = spread(found, *_TILE).groupBy(*_TILE).agg(*named(matches="flatten(collect_list(matches))"))
+        covered = apply_kernel(
+            by_tile.join(tiles.hint("merge"), _TILE),
+            suffixes.cover_tiles,
+            "counts array<int>, seq string",
+            consumes=["matches"],
+            at_once=WORDS_AT_ONCE,
+            tile_size=TILE_SIZE,
+            cap=sort.longest,
+        )
+        return keep(covered, "covered-tiles")
+
+
+def _suffixes(tiles: DataFrame, sort: _Sort, within_reference: bool) -> DataFrame:
+    """The suffixes of the tiles. Those whose own match is of no interest have the ``position`` -1."""
+    sequences = tiles.selectExpr("struct(in_reference, sequence_no) AS contig", "tile", "seq")
     keys = apply_kernel(
-        overlapping_tiles(tiles, MAX_LENGTH),
+        overlapping_tiles(sequences, sort.longest).select("*", "contig.*").drop("contig"),
         suffixes.suffix_keys,
-        "key binary, position bigint",
+        f"key {sort.key_type}, position bigint, flipped boolean",
         consumes=["seq", "origin", "own_start", "own_end"],
-        both_strands=in_reference,
+        at_once=WORDS_AT_ONCE,
+        shortest=sort.shortest,
+        longest=sort.longest,
     )
-    return keys.selectExpr("key", "contig AS sequence_no", "position", f"{in_reference} AS in_reference")
-
-
-def _count_bases(all_suffixes: DataFrame, n_suffixes: int) -> DataFrame:
-    """Per sequence and tile, the bases (``n_bases``) by their positive ``match_len``."""
-    spark = all_suffixes.sparkSession
-    shared_folder(spark)
-    blocks = all_suffixes.repartitionByRange(
-        max(task_count(spark), n_suffixes // _SUFFIXES_PER_TASK), "key", "sequence_no", "position"
-    )
-    # A checkpoint, unlike a table, keeps the partitions and their order.
-    ordered = blocks.sortWithinPartitions("key").withColumn("block", F.spark_partition_id()).checkpoint()
-
-    in_order = Window.orderBy("block")
-    edges = ordered.groupBy("block").agg(
-        *named(least="min(if(in_reference, key, NULL))", greatest="max(if(in_reference, key, NULL))")
-    )
-    neighbours = edges.select(
-        "block",
-        F.max("greatest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        F.min("least").over(Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    # Two keys for each task of the sort: small by construction.
-    borders = spark.sparkContext.broadcast({block: keys for block, *keys in neighbours.collect()})
-    matches = ordered.mapInArrow(
-        lambda batches: suffixes.nearest_matches(
-            batches, borders.value
-        ), "sequence_no bigint, position bigint, length int"
-    )
-
-    touched = f"explode(sequence(position div {TILE_SIZE}, (position + length - 1) div {TILE_SIZE}))"
-    packed = f"int(position - tile * {TILE_SIZE} + {MAX_LENGTH}) * 256 + length AS match"
-    entries = matches.where("length > 0").withColumn("tile", F.expr(touched)).selectExpr("sequence_no", "tile", packed)
-    tiles = spread(entries, "sequence_no", "tile").groupBy("sequence_no", "tile")
-    return apply_kernel(
-        tiles.agg(F.collect_list("match").alias("matches")),
-        suffixes.count_covering_lengths,
-        "match_len int, n_bases bigint",
-        consumes=["matches"],
-        tile_size=TILE_SIZE,
+    is_wanted = "NOT flipped" if within_reference else f"NOT in_reference OR {sort.longest < MAX_LENGTH}"
+    return keys.selectExpr("in_reference", "sequence_no", "key", f"if({is_wanted}, position, -1) AS position")
+
+
+def _find_matches(all_suffixes: DataFrame, n_suffixes: int, sort: _Sort, within_reference: bool) -> DataFrame:
+    """Lists of ``matches`` by tile, among them the longest from each position."""
+    settings = {"longest": sort.longest, "within_reference": within_reference, "tile_size": TILE_SIZE}
+    n_blocks = max(task_count(all_suffixes.sparkSession), n_suffixes // sort.suffixes_per_task)
+    blocks = all_suffixes.repartitionByRange(n_blocks, "key", "sequence_no", "position")
+    ordered = blocks.sortWithinPartitions("key").withColumn("block", F.spark_partition_id())
+    returns = f"{_MATCHES}, key {sort.key_type}, position bigint, block int"
+    found = materialize(ordered.mapInArrow(partial(suffixes.match_block, **settings), returns), "suffix-matches")
+
+    edges = found.where("matches IS NULL").drop("tile", "matches")
+    across_blocks = (
+        edges.unionByName(_nearest_outside(edges))
+        .groupBy("block")
+        .applyInArrow(lambda block: suffixes.nearest_matches(block.sort_by("key"), **settings)[0], _MATCHES)
     )
+    return found.where("matches IS NOT NULL").select(*across_blocks.columns).unionByName(across_blocks)
+
+
+def _nearest_outside(edges: DataFrame) -> DataFrame:
+    """For each block, the nearest keys of the reference and of the reads among the edges of the other blocks."""
+    ends, nearest = {}, []
+    for side in ("true", "false"):
+        for extreme, order in (("max", "block"), ("min", "block DESC")):
+            ends[f"{extreme}_{side}"] = f"{extreme}(if(in_reference = {side}, key, NULL))"
+            earlier = f"OVER (ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+            nearest.append(f"struct({side} AS in_reference, {extreme}({extreme}_{side}) {earlier} AS key)")
+    # The windows get one row for each task of the sort: small by construction.
+    borders = edges.groupBy("block").agg(*named(**ends)).selectExpr("block", f"array({', '.join(nearest)}) AS nearest")
+    return borders.selectExpr("block", "0L AS sequence_no", "-1L AS position", "inline(nearest)").dropna(subset="key")
 
 
 def _whole_histogram(counts: DataFrame, totals: DataFrame) -> DataFrame:

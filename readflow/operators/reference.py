@@ -14,6 +14,7 @@ from readflow.operators.skew import splittable
 from readflow.session import spread
 
 TILE_SIZE = 2048
+_WORD_EXPANSION = 32  # a row for the word at every base is at least this many times larger than the stored bases
 
 
 def with_alt_marks(df: DataFrame, alt_placements: DataFrame | None) -> DataFrame:
@@ -91,7 +92,7 @@ def overlapping_tiles(tiles: DataFrame, margin: int) -> DataFrame:
         named_struct('owner', tile, 'head', '', 'own', seq, 'tail', ''),
         named_struct('owner', tile + 1, 'head', right(seq, {margin}), 'own', '', 'tail', '')))"""
     return (
-        spread(tiles.selectExpr("contig", shares), "contig", "owner")
+        spread(tiles.selectExpr("contig", shares), "contig", "owner", expansion=_WORD_EXPANSION)
         .groupBy("contig", "owner")
         .agg(*named(head="max(head)", own="max(own)", tail="max(tail)"))
         .where("own != ''")

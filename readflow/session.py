@@ -45,26 +45,27 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(df: DataFrame) -> int:
+def tasks_for(df: DataFrame, expansion: int = 1) -> int:
     """The session's ``task_count``, doubled until each task has a small share of the largest table under ``df``.
 
     Doubling gives steps with inputs of like size the same count, so that a join between them shuffles neither.
+    A step that makes many times its input says so by ``expansion``, and gets that much smaller shares.
     """
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
     largest = max((table.computeStats().sizeInBytes() for table in tables), default=0)
     n_tasks = task_count(df.sparkSession)
-    while n_tasks * STORED_BYTES_PER_TASK < largest < _UNKNOWN_SIZE and 2 * n_tasks <= _MOST_TASKS:
+    while n_tasks * STORED_BYTES_PER_TASK // expansion < largest < _UNKNOWN_SIZE and 2 * n_tasks <= _MOST_TASKS:
         n_tasks *= 2
     return n_tasks
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, expansion: int = 1) -> DataFrame:
     """Partition ``df``, by ``keys`` if any, ahead of a step that costs far more CPU than its bytes suggest.
 
     Adaptive execution sizes tasks by bytes, so it would give such a step too few of them.
     """
-    return df.repartition(tasks_for(df), *keys)
+    return df.repartition(tasks_for(df, expansion), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,11 +1,12 @@
 """Comparing results and reading written files."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
-from readflow.sources.storage import Output
+from readflow.sources.storage import Output, shared_folder
 from tests.bruteforce.alignments import parse
 from tests.bruteforce.basics import Row
 
@@ -82,6 +83,26 @@ def configured(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def disk_meter(spark):
+    """Yield a counter that, after the block, holds its ``shuffled_rows`` and the ``bytes`` it shuffled or stored."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, Counter()
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("part-*"))
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    written["bytes"] = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - earlier)
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        written.update(bytes=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
+    assert written["shuffled_rows"] > 0
+
+
 def write_text(path, lines):
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(path)
