@@ -67,3 +67,16 @@ def test_matching_reads_writes_no_long_keys_for_the_rest_of_the_reference(spark,
         found = counts.where("n_bases > 0").collect()
     assert_same_rows(found, [("pore", 255, len(UNIQUE))])
     assert written["bytes"] < 50 * plain_index.size.n_bases
+
+
+def test_repeats_find_their_copies_in_other_tasks(spark, index):
+    with configured(spark, {"spark.sql.shuffle.partitions": "17"}):
+        assert_same_rows(match_lengths.repeat_histogram(index).collect(), histogram(CONTIGS.values(), 2))
+
+
+def test_a_reference_without_repeats_writes_no_long_keys(spark, plain_index):
+    with disk_meter(spark) as written:
+        counts = match_lengths.repeat_histogram(plain_index)
+        found = counts.where("match_len > 0").collect()
+    assert sum(row.n_bases for row in found) == plain_index.size.n_bases
+    assert written["bytes"] < 50 * plain_index.size.n_bases
