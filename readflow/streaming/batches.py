@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from readflow.sources.storage import Output, scratch_scope
 
+_BATCH_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+
 
 def each_once(stream: DataFrame, key: Sequence[str], event_time: str, max_delay: str | None) -> DataFrame:
     """Drop rows that have come before.
@@ -21,6 +24,30 @@ def each_once(stream: DataFrame, key: Sequence[str], event_time: str, max_delay:
     return stream.withWatermark(event_time, max_delay).dropDuplicates([*key, event_time])
 
 
+@contextmanager
+def planned_like(owner: SparkSession, batch: DataFrame) -> Iterator[None]:
+    """Plan a block's work on a micro-batch as the session ``owner`` would plan a batch job.
+
+    A stream has a session of its own, without adaptive execution and with as many partitions as its state was given
+    at its first start. That number says nothing about the static tables that a batch is joined to.
+    """
+    conf = batch.sparkSession.conf
+
+    def apply(settings: dict[str, str | None]) -> None:
+        for name, value in settings.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+    of_stream = {name: conf.get(name, None) for name in _BATCH_SETTINGS}
+    apply({name: owner.conf.get(name, None) for name in _BATCH_SETTINGS})
+    try:
+        yield
+    finally:
+        apply(of_stream)
+
+
 def start(
     stream: DataFrame, write: Callable[[DataFrame, int], object], output: Output, mode: str, interval: str | None
 ) -> StreamingQuery:

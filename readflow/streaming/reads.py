@@ -14,7 +14,7 @@ from readflow.session import run_together
 from readflow.sources import fastq, sam
 from readflow.sources.index import ReferenceIndex
 from readflow.sources.storage import BatchTable, Output, materialize
-from readflow.streaming.batches import each_once, start
+from readflow.streaming.batches import each_once, planned_like, start
 
 
 def align_arriving_reads(
@@ -29,14 +29,15 @@ def align_arriving_reads(
     """Append the SAM records of single-end runs to the table ``alignments``, and faulty records to ``quarantine``."""
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        reads, refused = take_in(batch, runs, ["single"])
-        aligned = aligners.align(reads, index, runs, options, paired=False).records
-        columns = [*fastq.RECORD_KEY, "line_no", *sam.FIELDS, "nm", "score", "tags"]
-        run_together(
-            output.spark,
-            lambda: BatchTable(output.child("alignments")).write(aligned.select(*columns), batch_no),
-            lambda: BatchTable(output.child("quarantine")).write(refused, batch_no),
-        )
+        with planned_like(index.spark, batch):
+            reads, refused = take_in(batch, runs, ["single"])
+            aligned = aligners.align(reads, index, runs, options, paired=False).records
+            columns = [*fastq.RECORD_KEY, "line_no", *sam.FIELDS, "nm", "score", "tags"]
+            run_together(
+                output.spark,
+                lambda: BatchTable(output.child("alignments")).write(aligned.select(*columns), batch_no),
+                lambda: BatchTable(output.child("quarantine")).write(refused, batch_no),
+            )
 
     new_records = each_once(of_layout(records, runs, "single"), fastq.RECORD_KEY, "sent_at", max_delay)
     return start(new_records, write, output, "append", interval)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from readflow.queries import align
 from readflow.sources.fastq import RECORD_KEY
 from readflow.sources.storage import BatchTable, children, session_folder
-from readflow.sources.tables import stream_table
+from readflow.sources.tables import read_table, stream_table
 from readflow.streaming import alignments, reads
 from tests.bruteforce import alignments as slow_sam
 from tests.bruteforce import reads as slow_reads
@@ -83,3 +83,22 @@ def test_alignment(replay, run, data, output):
     )
     lines = BatchTable(output.child("alignments")).read().where("line_no = 0")
     assert_same_rows(Result.of(lines.select(*RECORD_KEY, "read_name", *align.LINE)), run(align.align_single_end))
+
+
+def test_a_batch_is_joined_to_the_index_in_the_partitions_that_the_index_was_sized_for(
+    spark, tables, data, output, tmp_path, monkeypatch
+):
+    def note_settings_and_stop(batch, *_):
+        seen.extend(map(batch.sparkSession.conf.get, ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"]))
+        raise OSError("a made-up stop")
+
+    seen, with_small_state, folder = [], spark.newSession(), tmp_path / "arrivals"
+    monkeypatch.setattr(reads, "take_in", note_settings_and_stop)
+    with_small_state.conf.set("spark.sql.shuffle.partitions", "1")
+    folder.mkdir()
+    write_table(folder / "0.parquet", "fastq_records", [vars(row) for row in tables.fastq_records][:10])
+    records = stream_table(with_small_state, str(folder), "fastq_records")
+    runs = read_table(with_small_state, tables.folder, "seq_runs")
+    with pytest.raises(StreamingQueryException, match="made-up stop"):
+        reads.align_arriving_reads(records, runs, data.index(), output).awaitTermination()
+    assert seen == [spark.conf.get("spark.sql.shuffle.partitions"), "true"]
