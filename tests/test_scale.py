@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readflow import session
 from readflow.cli import QUERIES
-from readflow.operators import alleles, clusters, duplicates, hits, ordering, origin, reference, seeds, skew
+from readflow.operators import alleles, chains, clusters, duplicates, hits, ordering, origin, reference, seeds, skew
 from readflow.options import MemOptions, SearchOptions, TypingOptions
 from readflow.queries import align
 from readflow.queries.dataset import Dataset
@@ -140,6 +140,16 @@ def test_a_read_with_very_many_different_hits_takes_seconds(spark, q_start, n_pr
     assert time.monotonic() - started < 120
 
 
+def test_a_read_with_very_many_chains_is_filtered_in_seconds(spark):
+    """Every second chain is light enough to be dropped."""
+    place = ["1L AS read_id", "'c' AS contig", "'+' AS strand", "false AS is_alt", "id AS diagonal", "id AS ref_start"]
+    many = spark.range(60_000).selectExpr(*place, "0 AS q_start", "if(id % 2 = 0, 100, 20) AS q_end", "q_end AS weight")
+    started = time.monotonic()
+    kept = chains.filter_chains(many, SearchOptions()).groupBy("status").agg(F.count("*"), F.min("diagonal")).collect()
+    assert_same_rows(kept, [("clear", 1, 0), ("overlapping", 29_999, 2)])
+    assert time.monotonic() - started < 40
+
+
 def test_a_gene_with_thousands_of_alleles_is_typed_through_their_classes(spark, monkeypatch):
     def counting(df, label):
         sizes[label] = (stored := materialize(df, label)).count()
