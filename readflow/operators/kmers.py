@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readflow.functions.arithmetic import exprs, named
 from readflow.functions.bases import kmer_text, reverse_complement
 from readflow.kernels import words
-from readflow.kernels.batches import apply_kernel
+from readflow.kernels.batches import WORDS_AT_ONCE, apply_kernel
 from readflow.kernels.spans import N
 from readflow.operators.reference import overlapping_tiles
 from readflow.sources.storage import materialize
@@ -27,6 +27,7 @@ def reference_kmers(tiles: DataFrame, k: int, max_ambiguous: int = 0) -> DataFra
         words.kmers,
         "offset int, kmer bigint, flipped boolean, before tinyint, after tinyint",
         consumes=["seq", "own_start", "own_end"],
+        at_once=WORDS_AT_ONCE,
         k=k,
         max_ambiguous=max_ambiguous,
         as_reference=True,
@@ -85,7 +86,7 @@ def list_repeat_places(positions: DataFrame, frequent: DataFrame, max_occurrence
 
 def read_kmers(reads: DataFrame, k: int, returns: str = "offset int, kmer bigint, flipped boolean") -> DataFrame:
     """One row per window without N of the normalized ``seq``. The reads' other columns are repeated on each."""
-    return apply_kernel(reads, words.kmers, returns, consumes=["seq"], k=k)
+    return apply_kernel(reads, words.kmers, returns, consumes=["seq"], at_once=WORDS_AT_ONCE, k=k)
 
 
 def estimate_distinct_kmers(reads: DataFrame, k: int) -> DataFrame:
