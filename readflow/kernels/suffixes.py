@@ -36,19 +36,19 @@ def _as_bytes(keys: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(keys.buffers()[1], np.uint8, len(keys) * width, keys.offset * width).reshape(-1, width)
 
 
-def suffix_keys(batch: pa.RecordBatch, shortest: int, longest: int) -> KernelOutput:
+def suffix_keys(batch: pa.RecordBatch, shortest: int, longest: int, initials: range = range(N)) -> KernelOutput:
     """The bases from every position up to an N, the end or ``longest``, as a ``key`` that sorts like the text.
 
     A key is the bases at two bits each, filled up with zeros, and then their number, which is at least ``shortest``.
     Tiles ``in_reference`` also give the ``flipped`` keys of the reverse strand. ``position`` is where a key's bases
-    begin on the forward strand.
+    begin on the forward strand. Only the keys whose first base has a code among ``initials`` are made.
     """
     seq = Spans.of(batch["seq"])
     rows, offset = owned_starts(batch, seq, 1)
-    known = seq.codes[seq.start[rows] + offset] != N
-    rows, offset = rows[known], offset[known]
+    base = seq.codes[seq.start[rows] + offset]
     two_stranded = batch["in_reference"].to_numpy(zero_copy_only=False)[rows]
-    strands = (seq, rows, offset, False), (seq.flipped(), rows[two_stranded], offset[two_stranded], True)
+    forward, reverse = np.isin(base, initials), np.isin(3 - base, initials) & two_stranded
+    strands = (seq, rows[forward], offset[forward], False), (seq.flipped(), rows[reverse], offset[reverse], True)
     (origin,), width = numbers(batch, "origin"), _packed_bytes(longest)
     masks = np.packbits(np.arange(8 * width) < 2 * np.arange(longest + 1)[:, None], axis=1)
 

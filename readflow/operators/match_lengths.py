@@ -7,11 +7,14 @@ are split between tasks by their position.
 Most matches are short, so the suffixes are first sorted by their *heads* alone, which take one number each. That
 settles every base that lies in no shared head. A longer match consists of shared heads, so only the stretches that
 those cover are sorted again, with keys of full length.
+
+Suffixes with different first bases share nothing. A large sort therefore takes one first base at a time, and only
+that part of the keys is ever on disk.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +24,7 @@ from readflow.functions.arithmetic import exprs, named
 from readflow.functions.bases import normalize
 from readflow.kernels import suffixes
 from readflow.kernels.batches import WORDS_AT_ONCE, apply_kernel
+from readflow.kernels.spans import N
 from readflow.kernels.suffixes import HEAD_LENGTH, MAX_LENGTH
 from readflow.operators.reference import TILE_SIZE, overlapping_tiles
 from readflow.session import spread, task_count
@@ -81,8 +85,15 @@ def _count_bases(tiles: DataFrame, n_suffixes: int, within_reference: bool) -> D
 
 def _cover(tiles: DataFrame, n_suffixes: int, sort: _Sort, within_reference: bool) -> DataFrame:
     """The tiles as ``suffixes.cover_tiles`` gives them after one sort. Nothing else of that sort stays on disk."""
+    is_large = n_suffixes > sort.suffixes_per_task * tiles.sparkSession.sparkContext.defaultParallelism
+    passes = [range(base, base + 1) for base in range(N)] if is_large else [range(N)]
+
+    def matches(initials: range) -> DataFrame:
+        some = _suffixes(tiles, sort, within_reference, initials)
+        return _find_matches(some, n_suffixes // len(passes), sort, within_reference)
+
     with scratch_scope(tiles.sparkSession) as keep:
-        found = _find_matches(_suffixes(tiles, sort, within_reference), n_suffixes, sort, within_reference)
+        found = reduce(DataFrame.unionByName, map(matches, passes))
         by_tile = spread(found, *_TILE).groupBy(*_TILE).agg(*named(matches="flatten(collect_list(matches))"))
         covered = apply_kernel(
             by_tile.join(tiles.hint("merge"), _TILE),
@@ -96,7 +107,7 @@ def _cover(tiles: DataFrame, n_suffixes: int, sort: _Sort, within_reference: boo
         return keep(covered, "covered-tiles")
 
 
-def _suffixes(tiles: DataFrame, sort: _Sort, within_reference: bool) -> DataFrame:
+def _suffixes(tiles: DataFrame, sort: _Sort, within_reference: bool, initials: range) -> DataFrame:
     """The suffixes of the tiles. Those whose own match is of no interest have the ``position`` -1."""
     sequences = tiles.selectExpr("struct(in_reference, sequence_no) AS contig", "tile", "seq")
     keys = apply_kernel(
@@ -107,6 +118,7 @@ def _suffixes(tiles: DataFrame, sort: _Sort, within_reference: bool) -> DataFram
         at_once=WORDS_AT_ONCE,
         shortest=sort.shortest,
         longest=sort.longest,
+        initials=initials,
     )
     is_wanted = "NOT flipped" if within_reference else f"NOT in_reference OR {sort.longest < MAX_LENGTH}"
     return keys.selectExpr("in_reference", "sequence_no", "key", f"if({is_wanted}, position, -1) AS position")

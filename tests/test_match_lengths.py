@@ -80,3 +80,16 @@ def test_a_reference_without_repeats_writes_no_long_keys(spark, plain_index):
         found = counts.where("match_len > 0").collect()
     assert sum(row.n_bases for row in found) == plain_index.size.n_bases
     assert written["bytes"] < 50 * plain_index.size.n_bases
+
+
+def test_a_large_sort_holds_only_a_part_of_its_keys_at_a_time(index, monkeypatch):
+    def counting(some, *settings, find_matches=match_lengths._find_matches):
+        n_sorted.append(some.count())
+        return find_matches(some, *settings)
+
+    n_sorted = []
+    monkeypatch.setattr(match_lengths, "_find_matches", counting)
+    for sort in ("_BY_HEADS", "_IN_FULL"):
+        monkeypatch.setattr(match_lengths, sort, getattr(match_lengths, sort)._replace(suffixes_per_task=1000))
+    assert_same_rows(match_lengths.repeat_histogram(index).collect(), histogram(CONTIGS.values(), 2))
+    assert max(n_sorted) < 0.4 * 2 * index.size.n_bases
