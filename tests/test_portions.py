@@ -6,7 +6,7 @@ The genome and all reads are made up for these tests.
 import pytest
 
 from readflow.operators import pieces, portions, repeats
-from readflow.options import MemOptions
+from readflow.options import MemOptions, SwOptions
 from readflow.sources.storage import materialize
 from tests.bruteforce.basics import revcomp
 from tests.support import assert_same_rows
@@ -36,6 +36,7 @@ def test_seeds_in_repeats_are_counted_without_listing_them(spark, index):
     [
         (PAIRS, MemOptions(max_occurrences=10)),
         ([first for first, _ in PAIRS], MemOptions(max_occurrences=10, report_secondary=True)),
+        (PAIRS, SwOptions(max_occurrences=10)),
     ],
 )
 def test_portions_give_the_same_lines_from_fewer_candidates_at_a_time(index, monkeypatch, templates, options):
