@@ -5,11 +5,12 @@ All sequences are made up for these tests.
 
 import pytest
 
-from readflow.operators import placements
+from readflow.operators import placements, reference
 from readflow.options import BacktrackOptions
 from tests.support import assert_same_rows
 from tests.test_planted import bases, changed, stored_reads
 from tests.test_repeat_copies import index_of
+from tests.test_scale import plan_of
 
 UNIQUE, REPEAT = bases("unique", 60_000), bases("repeat", 100)
 VARIANT = changed(REPEAT, 3, 50, 80)
@@ -33,3 +34,13 @@ def test_other_copies_are_checked_only_while_they_could_matter(spark, index, mon
     expected = [(0, 0)] if seq == VARIANT else [(101 * copy, 6) for copy in range(1, 301)]
     assert_same_rows(found.select("ref_start", "penalty").collect(), expected)
     assert sum(n_checked) < n_placements + 20
+
+
+def test_short_windows_are_cut_whole_even_across_tiles(spark, index):
+    starts = [0, 1899, 2047, 2048, 4000, 59_900, 60_000, 61_439, 70_000]
+    wanted = [(name, at, at + width) for name in ("unique", "unknown") for at in starts for width in (-3, 0, 1, 150)]
+    rows = spark.createDataFrame(wanted, "contig string, window_start bigint, window_end bigint")
+    windows = reference.fetch_windows(rows, index.tiles, ["window_start"], widest=150)
+    expected = [(name, start, end, CONTIGS.get(name, "")[start : max(start, end)]) for name, start, end in wanted]
+    assert_same_rows(windows.collect(), expected)
+    assert "collect_list" not in plan_of(windows)
