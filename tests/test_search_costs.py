@@ -5,8 +5,8 @@ All sequences are made up for these tests.
 
 import pytest
 
-from readflow.operators import placements, reference
-from readflow.options import BacktrackOptions
+from readflow.operators import occurrences, placements, reference
+from readflow.options import BacktrackOptions, SearchOptions
 from tests.support import assert_same_rows
 from tests.test_planted import bases, changed, stored_reads
 from tests.test_repeat_copies import index_of
@@ -14,7 +14,12 @@ from tests.test_scale import plan_of
 
 UNIQUE, REPEAT = bases("unique", 60_000), bases("repeat", 100)
 VARIANT = changed(REPEAT, 3, 50, 80)
-CONTIGS = {"unique": UNIQUE, "copies": "N".join([VARIANT] + [REPEAT] * 300)}
+WHOLE = bases("whole", 60)
+CONTIGS = {
+    "unique": UNIQUE,
+    "copies": "N".join([VARIANT] + [REPEAT] * 300),
+    "parts": "N".join(WHOLE[start:end] for start in range(20) for end in range(41, 61)),
+}
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +49,15 @@ def test_short_windows_are_cut_whole_even_across_tiles(spark, index):
     expected = [(name, start, end, CONTIGS.get(name, "")[start : max(start, end)]) for name, start, end in wanted]
     assert_same_rows(windows.collect(), expected)
     assert "collect_list" not in plan_of(windows)
+
+
+def test_common_matches_are_found_from_the_outermost_seeds(spark, index, monkeypatch):
+    def counting(entries, by_read=occurrences._by_read):
+        n_entries.append(entries.count())
+        return by_read(entries)
+
+    n_entries = []
+    monkeypatch.setattr(occurrences, "_by_read", counting)
+    found = occurrences.find_common_matches(stored_reads(spark, [WHOLE]), index, SearchOptions(), 3)
+    assert_same_rows(found.drop("read_id").collect(), [(0, 58, 3), (1, 59, 4), (2, 60, 3)])
+    assert n_entries[0] < 50
