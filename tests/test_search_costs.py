@@ -7,6 +7,7 @@ import pytest
 
 from readflow.operators import occurrences, placements, reference
 from readflow.options import BacktrackOptions, SearchOptions
+from readflow.sources.storage import materialize
 from tests.support import assert_same_rows
 from tests.test_planted import bases, changed, stored_reads
 from tests.test_repeat_copies import index_of
@@ -61,3 +62,15 @@ def test_common_matches_are_found_from_the_outermost_seeds(spark, index, monkeyp
     found = occurrences.find_common_matches(stored_reads(spark, [WHOLE]), index, SearchOptions(), 3)
     assert_same_rows(found.drop("read_id").collect(), [(0, 58, 3), (1, 59, 4), (2, 60, 3)])
     assert n_entries[0] < 50
+
+
+def test_matches_within_a_longer_one_are_not_stored(spark, index, monkeypatch):
+    def counting(df, label):
+        sizes[label] = (stored := materialize(df, label)).count()
+        return stored
+
+    sizes = {}
+    monkeypatch.setattr(occurrences, "materialize", counting)
+    found = occurrences.find_supermaximal(stored_reads(spark, [WHOLE]), index, SearchOptions(), 20)
+    assert_same_rows(found.drop("read_id").collect(), [(0, 60, 1, f"parts:+{CONTIGS['parts'].index(WHOLE) + 1}")])
+    assert sizes["match-runs"] == 1
