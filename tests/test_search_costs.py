@@ -3,15 +3,17 @@
 All sequences are made up for these tests.
 """
 
+from itertools import product
+
 import pytest
 
-from readflow.operators import occurrences, placements, reference
+from readflow.operators import kmers, occurrences, placements, reference, seeds
 from readflow.options import BacktrackOptions, SearchOptions
 from readflow.sources.storage import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, disk_meter
 from tests.test_planted import bases, changed, stored_reads
 from tests.test_repeat_copies import index_of
-from tests.test_scale import plan_of
+from tests.test_scale import NO_BROADCASTS, plan_of
 
 UNIQUE, REPEAT = bases("unique", 60_000), bases("repeat", 100)
 VARIANT = changed(REPEAT, 3, 50, 80)
@@ -74,3 +76,21 @@ def test_matches_within_a_longer_one_are_not_stored(spark, index, monkeypatch):
     found = occurrences.find_supermaximal(stored_reads(spark, [WHOLE]), index, SearchOptions(), 20)
     assert_same_rows(found.drop("read_id").collect(), [(0, 60, 1, f"parts:+{CONTIGS['parts'].index(WHOLE) + 1}")])
     assert sizes["match-runs"] == 1
+
+
+def test_a_packed_place_keeps_every_position_and_neighbour(spark):
+    sides = range(kmers.NO_BASE, kmers.LEADS_INTO_REPEAT + 4)
+    places = list(product([0, 1, 2**40 + 5], [False, True], sides, sides))
+    rows = spark.createDataFrame(places, "start bigint, flipped boolean, before tinyint, after tinyint")
+    packed = rows.selectExpr(f"{kmers.packed_place('start')} AS place")
+    assert_same_rows(kmers.unpack_place(packed, "place", "start").collect(), places)
+
+
+def test_the_seed_join_shuffles_few_bytes_for_a_kmer(spark, index):
+    starts, options = range(0, len(UNIQUE), 100), SearchOptions()
+    reads = stored_reads(spark, [UNIQUE[start : start + 100] for start in starts])
+    index.kmers(options.seed_length, options.max_occurrences)
+    with configured(spark, NO_BROADCASTS), disk_meter(spark) as written:
+        runs = seeds.match_runs(reads, index, options).collect()
+    assert_same_rows([(run.diagonal, run.n_bases) for run in runs], [(start, 100) for start in starts])
+    assert written["bytes"] / written["shuffled_rows"] < 18
