@@ -202,7 +202,9 @@ class ReferenceIndex:
         return derived.current(part)
 
     def _write_kmers(self, k: int, max_occurrences: int, max_ambiguous: int, folder: str) -> None:
-        occurrences = kmers.reference_kmers(self.tiles, k, max_ambiguous).repartition(self.n_buckets, "kmer")
+        occurrences = kmers.reference_kmers(self.tiles, k, max_ambiguous)
+        packed = occurrences.selectExpr("kmer", "contig", f"{kmers.packed_place('start')} AS place")
+        occurrences = kmers.unpack_place(packed.repartition(self.n_buckets, "kmer"), "place", "start")
         counts = occurrences.groupBy("kmer").agg(F.count("*").alias("n_occ"))
         save_buckets(counts, f"{folder}/counts", "kmer", self.n_buckets)
         frequent = self._table("counts", folder).where(F.col("n_occ") > max_occurrences).hint("rebalance")

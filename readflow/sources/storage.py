@@ -106,8 +106,10 @@ def save_table(df: DataFrame, folder: str) -> DataFrame:
 def save_buckets(df: DataFrame, folder: str, key: str, n_buckets: int) -> None:
     """Write ``df`` to a new Parquet folder, bucketed by ``key``. The files alone say so; no catalog entry stays."""
     name = f"readflow_{uuid.uuid4().hex}"
+    # The second version of the format stores a number in only as many bits as it needs.
+    writer = df.write.option("parquet.writer.version", "v2").bucketBy(n_buckets, key)
     with _releasing_shuffles(df.sparkSession):
-        df.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=_qualified(df.sparkSession, folder))
+        writer.saveAsTable(name, "parquet", path=_qualified(df.sparkSession, folder))
     df.sparkSession.sql(f"DROP TABLE {name}")
 
 

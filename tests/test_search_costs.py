@@ -94,3 +94,11 @@ def test_the_seed_join_shuffles_few_bytes_for_a_kmer(spark, index):
         runs = seeds.match_runs(reads, index, options).collect()
     assert_same_rows([(run.diagonal, run.n_bases) for run in runs], [(start, 100) for start in starts])
     assert written["bytes"] / written["shuffled_rows"] < 18
+
+
+def test_the_kmer_tables_take_few_bytes_for_a_base(spark, tmp_path):
+    plain = index_of(spark, {"unique": UNIQUE}, tmp_path)
+    with disk_meter(spark) as written:
+        tables = plain.kmers(19, 500)
+    assert sorted(row.start for row in tables.positions.collect()) == list(range(len(UNIQUE) - 18))
+    assert written["bytes"] / len(UNIQUE) < 39
