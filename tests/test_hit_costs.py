@@ -18,3 +18,14 @@ def test_the_overlapping_hits_in_a_long_tandem_repeat_are_thinned_in_seconds(spa
     marked = hits.mark_redundant(many, MemOptions())
     assert marked.where("absorbed_by <=> if(hit_id % 2 = 1, hit_id - 1, NULL)").count() == 40_000
     assert time.monotonic() - started < 60
+
+
+def test_many_primary_hits_of_one_island_are_marked_in_seconds(spark):
+    """Each hit overlaps the next by half on the read, so every second one is the child of the one before it."""
+    scored = ["int(50 * id) AS q_start", "q_start + 100 AS q_end", "100 AS score", "false AS is_alt"]
+    many = spark.range(40_000).selectExpr("id AS hit_id", "1L AS read_id", *scored)
+    started = time.monotonic()
+    marked = hits.mark_primary(many, MemOptions())
+    as_parent = "parent_id IS NULL AND sub_score = 100 AND n_close = 1"
+    assert marked.where(f"if(hit_id % 2 = 0, {as_parent}, parent_id = hit_id - 1)").count() == 40_000
+    assert time.monotonic() - started < 60
