@@ -39,7 +39,8 @@ def align(
         return drop_redundant(spread(hits, "read_id"), options)
 
     def alone(some: DataFrame) -> DataFrame:
-        rated = rate_hits(mark_primary(hits_of(some), options), options).withColumn("proper", F.lit(False))
+        marked = mark_primary(hits_of(some), options).where(records.bears_on_lines(options))
+        rated = rate_hits(marked, options).withColumn("proper", F.lit(False))
         return as_records(some, rated, index, options, paired)
 
     portions = split_reads(reads, index, options)

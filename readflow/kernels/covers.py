@@ -89,6 +89,9 @@ def rank_hits(batch: pa.RecordBatch, keys: Sequence[str], close: int) -> KernelO
         return totals
 
     sub_score, n_close = np.where(is_alt, of_children(among_all), of_children(among_alike))
+    kind = 2 * among_all + is_alt
+    by_kind, sibling_no = np.argsort(kind, kind="stable"), np.zeros_like(rows)
+    sibling_no[by_kind] = rows - np.searchsorted(kind[by_kind], kind[by_kind])
     columns = {
         "hit_rank": rows - np.searchsorted(group, group) + 1,
         "parent_id": _of_other(batch["hit_id"], parent),
@@ -97,5 +100,6 @@ def rank_hits(batch: pa.RecordBatch, keys: Sequence[str], close: int) -> KernelO
         "alt_score": _of_other(batch["score"], np.where(is_alt[among_all] & ~is_alt, among_all, rows)),
         "sub_score": sub_score,
         "n_close": n_close,
+        "sibling_no": sibling_no,
     }
     yield rows, columns

@@ -35,6 +35,15 @@ def unknown_reference_bases() -> str:
     return "nullif(regexp_count(md, 'N'), 0)"
 
 
+def bears_on_lines(options: MemOptions) -> str:
+    """SQL for whether a marked hit could be a line of a read on its own, or could change the ``xa`` of any line.
+
+    If a hit is good enough to be listed, so are its better siblings, and too many of those leave nothing to list.
+    """
+    most_listed = max(options.max_alternatives, options.max_alternatives_with_alt)
+    return f"({options.report_secondary} OR parent_id IS NULL OR sibling_no <= {most_listed + 1})"
+
+
 def with_alternatives(hits: DataFrame, options: MemOptions) -> DataFrame:
     """Keep the hits that are lines, and add ``xa``: the other good hits for the same stretch of the read.
 
