@@ -57,7 +57,7 @@ def align(
         if options.rescue_mates:
             hits = drop_redundant(_with_rescued(hits, some, models, index, options), options)
         rated = materialize(rate_hits(mark_primary(hits, options), options), "rated-hits")
-        chosen = spread(pairing.choose_placements(rated, models, options), "read_id")
+        chosen = spread(pairing.choose_placements(rated, models, options, records.bears_on_lines(options)), "read_id")
         return as_records(some, chosen, index, options, paired)
 
     return Aligned(in_portions(as_pairs, "records", portions, found), {"learned_sizes": learned, "size_models": models})

@@ -76,11 +76,12 @@ def tandem_cap(options: MemOptions) -> str:
     return f"greatest(0, {rounded(f'{PHRED_PER_SCORE}D * (score - tandem_score) / {options.scoring.match}')})"
 
 
-def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions) -> DataFrame:
+def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions, wanted: str = "true") -> DataFrame:
     """Decide for each template between its best combination and its mates' separate best hits.
 
     Returns the rated hits with ``proper``. Where the combination wins, its hits become the primary lines with
-    their paired ``mapq``, and only lines on ALT contigs stay beside them.
+    their paired ``mapq``, and only lines on ALT contigs stay beside them. All hits are combined, but besides the best
+    combination only those are returned for which the SQL ``wanted`` holds. It must hold for hits without a parent.
     """
     match = options.scoring.match
     pairs = best_pairs(rated, models, options).drop("orientation", "distance").where(F.lit(options.pair_hits))
@@ -92,6 +93,7 @@ def choose_placements(rated: DataFrame, models: DataFrame, options: MemOptions)
     templates = (
         rated.join(splittable(windows), "run_id", "left")
         .join(pairs, TEMPLATE_KEY, "left")
+        .where(f"{wanted} OR hit_id IN (hit_id1, hit_id2)")
         .withColumns(
             exprs(
                 separate=f"{of_both('if(is_alt, NULL, bigint(score))')} - {options.unpaired_penalty}",
