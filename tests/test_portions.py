@@ -3,11 +3,14 @@
 The genome and all reads are made up for these tests.
 """
 
+from pathlib import Path
+
 import pytest
 
+from readflow.aligners import mem
 from readflow.operators import pieces, portions, repeats
 from readflow.options import MemOptions, SwOptions
-from readflow.sources.storage import materialize
+from readflow.sources.storage import materialize, session_folder
 from tests.bruteforce.basics import revcomp
 from tests.support import assert_same_rows
 from tests.test_planted import aligned, bases, changed, stored_reads
@@ -52,3 +55,18 @@ def test_portions_give_the_same_lines_from_fewer_candidates_at_a_time(index, mon
     assert aligned(index, templates, options) == at_once
     whole, *parts = n_candidates
     assert sum(parts) == whole and max(parts) < 0.7 * whole
+
+
+def scratch_tables(spark, label):
+    return set(Path(session_folder(spark).removeprefix("file:")).rglob(f"{label}-*"))
+
+
+def test_the_hits_of_only_a_few_portions_wait_for_the_size_model(spark, index, monkeypatch):
+    options = MemOptions(max_occurrences=10)
+    at_once = aligned(index, PAIRS, options)
+    earlier = scratch_tables(spark, "hits"), scratch_tables(spark, "pair-sizes")
+    monkeypatch.setattr(portions, "_SMALLEST_PORTION", 2000)
+    monkeypatch.setattr(portions, "_BASES_PER_SEED", 1000)
+    monkeypatch.setattr(mem, "_STORED_PORTIONS", 1, raising=False)
+    assert aligned(index, PAIRS, options) == at_once
+    assert len(scratch_tables(spark, "hits") - earlier[0]) == 1 < len(scratch_tables(spark, "pair-sizes") - earlier[1])
