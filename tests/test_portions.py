@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from readflow.aligners import mem
-from readflow.operators import pieces, portions, repeats
-from readflow.options import MemOptions, SwOptions
+from readflow.operators import pieces, placements, portions, repeats
+from readflow.options import BacktrackOptions, MemOptions, SwOptions
 from readflow.sources.storage import materialize, session_folder
 from tests.bruteforce.basics import revcomp
 from tests.support import assert_same_rows
@@ -70,3 +70,18 @@ def test_the_hits_of_only_a_few_portions_wait_for_the_size_model(spark, index, m
     monkeypatch.setattr(mem, "_STORED_PORTIONS", 1, raising=False)
     assert aligned(index, PAIRS, options) == at_once
     assert len(scratch_tables(spark, "hits") - earlier[0]) == 1 < len(scratch_tables(spark, "pair-sizes") - earlier[1])
+
+
+def test_short_reads_get_the_same_placements_from_fewer_candidates_at_a_time(spark, index, monkeypatch):
+    def counting(candidates, *inputs, align_windows=placements.align_windows, **settings):
+        n_checked.append(candidates.count())
+        return align_windows(candidates, *inputs, **settings)
+
+    n_checked, reads = [], stored_reads(spark, [REPEAT] * 24)
+    monkeypatch.setattr(placements, "align_windows", counting)
+    at_once = placements.find_placements(reads, index, BacktrackOptions()).collect()
+    whole, n_checked = max(n_checked), []
+    monkeypatch.setattr(portions, "_SMALLEST_PORTION", 1000)
+    monkeypatch.setattr(portions, "_BASES_PER_SEED", 1000)
+    assert_same_rows(placements.find_placements(reads, index, BacktrackOptions()).collect(), at_once)
+    assert len(at_once) == 24 * len(COPIES) and max(n_checked) < 0.7 * whole
