@@ -24,6 +24,7 @@ from readflow.options import Scoring, SearchOptions
 
 PLACEMENT = "score int, ref_start bigint, ref_end bigint, left int, right int, cigar string, nm int, md string"
 HIT = f"{PLACEMENT}, n_anchors int, tandem_score int"
+_PATH_BASES_AT_ONCE = 1 << 21
 
 
 class Placed(NamedTuple):
@@ -166,17 +167,31 @@ def align_chains(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:
     offset, diagonal, length = numbers(batch["seeds"].flatten(), "offset", "diagonal", "n_bases")
     on_read, on_ref = offset - _piece_start(batch)[row], offset + diagonal - numbers(batch, "window_start")[0][row]
     seeds, opens = colinear_sets(row, on_read, on_ref, length, options)
-    row, on_read, on_ref, length = row[seeds], on_read[seeds], on_ref[seeds], length[seeds]
-
+    pins = np.array([row[seeds], on_read[seeds], on_ref[seeds], length[seeds]])
+
+    # In a tandem repeat a chain has a path for every shift, so the batch's size does not bound the bases of its paths.
+    portion = np.cumsum(query.length[row[seeds]] * opens) // _PATH_BASES_AT_ONCE
+    reports, is_alive = [], np.zeros((2, len(batch)), bool)
+    for some in alike_rows(portion):
+        placed = _through_seeds(query, target, pins[:, some], opens[some], options)
+        hits, score, still_alive = _as_hits(placed, batch, options)
+        reports.append(hits.report(batch, score, tandem_score=np.zeros(len(batch), np.int64)))
+        is_alive |= still_alive
+    is_open = _is_open(batch, is_alive)
+    for rows, columns in reports:
+        yield rows, columns | {"is_open": is_open[rows]}
+
+
+def _through_seeds(query: Spans, target: Spans, pins: np.ndarray, opens: np.ndarray, options: SearchOptions) -> Placed:
+    """A path through each set of seeds. ``pins`` are their batch rows, starts in query and target, and lengths."""
+    row, on_read, on_ref, length = pins
     read_from, ref_from = (np.where(opens, start, np.roll(start + length, 1)) for start in (on_read, on_ref))
     shared = np.maximum(np.maximum(read_from - on_read, ref_from - on_ref), 0)
     between = query.take(row).between(read_from, on_read + shared), target.take(row).between(ref_from, on_ref + shared)
     links = dynamic.align_ends(*between, options.scoring, max_detour=options.max_gap).paths
     by_seed = Paths.joined(links, Paths.single(np.arange(len(row)), MATCH, length - shared))
     paths, row = Paths.joined(by_seed.renumbered(np.cumsum(opens) - 1)), row[opens]
-    placed = Placed(row, query.take(row), target.take(row), on_read[opens], on_ref[opens], paths)
-    hits, score, is_alive = _as_hits(placed, batch, options)
-    yield hits.report(batch, score, tandem_score=np.zeros(len(batch), np.int64), is_open=_is_open(batch, is_alive))
+    return Placed(row, query.take(row), target.take(row), on_read[opens], on_ref[opens], paths)
 
 
 def extend_anchors(batch: pa.RecordBatch, options: SearchOptions) -> KernelOutput:

@@ -3,10 +3,12 @@
 All sequences are made up for these tests.
 """
 
+import tracemalloc
+
 import pyarrow as pa
 
-from readflow.kernels import placements
-from readflow.options import BacktrackOptions
+from readflow.kernels import alignment, placements
+from readflow.options import BacktrackOptions, MemOptions
 from tests.test_planted import bases, changed
 
 
@@ -17,3 +19,31 @@ def test_placements_far_behind_another_of_their_read_are_not_reported():
     rows = [shared | {"read_id": read, "window": changed(seq, *range(40, 40 + 10 * n, 10))} for read, n in n_wrong]
     ((reported, columns),) = placements.check_candidates(pa.RecordBatch.from_pylist(rows), BacktrackOptions())
     assert list(zip(reported, columns["score"])) == [(0, 0), (1, 9), (2, 3), (3, 12)]
+
+
+def tandem_chains(n_chains, read_len):
+    """Chains of a read's first 1000 bases with a seed, and so a path, at each of 200 shifts."""
+    unit, seeds = bases("unit", 10), [{"offset": 0, "diagonal": 10 * shift, "n_bases": 1000} for shift in range(200)]
+    row = {"seq": unit * 100, "window": unit * 300, "strand": "+", "window_start": 0, "seeds": seeds}
+    return pa.RecordBatch.from_pylist([row | {"piece_start": 0, "piece_end": 1000, "read_len": read_len}] * n_chains)
+
+
+def test_chains_with_many_paths_are_extended_in_little_memory():
+    batch, options = tandem_chains(150, 1000), MemOptions.preset("pore")
+    tracemalloc.start()
+    try:
+        scores = [score for _, columns in alignment.align_chains(batch, options) for score in columns["score"]]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scores == [1000] * 150 * 200
+    assert peak < 100 << 20
+
+
+def test_a_chain_is_open_in_all_portions_of_its_paths(monkeypatch):
+    """Only the first path leaves the read room to go on in the window."""
+    seeds = [{"offset": 0, "diagonal": diagonal, "n_bases": 500} for diagonal in (0, 2500)]
+    (row,) = tandem_chains(1, 5000).to_pylist()
+    monkeypatch.setattr(alignment, "_PATH_BASES_AT_ONCE", 1000)
+    found = alignment.align_chains(pa.RecordBatch.from_pylist([row | {"seeds": seeds}]), MemOptions.preset("pore"))
+    assert [columns["is_open"].tolist() for _, columns in found] == [[True], [True]]
