@@ -13,3 +13,9 @@ def test_placing_repeat_reads_keeps_no_seeds_or_candidates(spark, tables):
     earlier = search_tables(spark)
     assert align.place_repeat_reads(spark, tables.folder).count() > 0
     assert search_tables(spark) == earlier
+
+
+def test_the_workflow_keeps_no_candidates_or_hits(spark, tables):
+    earlier = search_tables(spark)
+    assert align.map_mark_sort_workflow(spark, tables.folder).count() > 0
+    assert search_tables(spark) == earlier
